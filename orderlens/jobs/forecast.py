@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs import FACT_TABLE, FORECAST_TABLE, METRICS_TABLE, READINESS_TABLE
 from orderlens.operators.facts import per_order
-from orderlens.operators.forecasting import (
-    METRIC_COLUMNS,
-    collect_series,
-    forecast_table,
-    refit_and_forecast,
-    score_models,
-)
+from orderlens.operators.forecasting import METRIC_COLUMNS, forecast_table, refit_and_forecast, score_models
 from orderlens.operators.frames import with_known
-from orderlens.operators.series import lag_features, monthly_totals, series_readiness
+from orderlens.operators.series import collect_series, monthly_totals, series_readiness
 from orderlens.session import run_together
 from orderlens.settings import ForecastSettings
 from orderlens.sources.scratch import materialize
@@ -53,7 +47,7 @@ def store_metrics(
     store: Store, monthly: DataFrame, settings: ForecastSettings = ForecastSettings(), keys: Sequence[str] = ()
 ) -> DataFrame:
     """Backtest every model on every series, store and export the errors, and return the ranked series."""
-    scored = materialize(score_models(collect_series(lag_features(monthly, keys, settings), keys), keys, settings))
+    scored = materialize(score_models(collect_series(monthly, keys, settings), keys, settings))
     store.write(METRICS_TABLE, scored.select(*keys, *METRIC_COLUMNS))
     store.export(METRICS_TABLE)
     return scored

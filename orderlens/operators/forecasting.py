@@ -1,7 +1,7 @@
 """Backtests and recursive forecasts, with models of its own for every series.
 
-Each series is one row whose ``months`` array holds its feature rows, so the calendar bounds its
-size and the work spreads over the series. Python only fits. A fitted model is a struct column,
+Each series is one row of :func:`~orderlens.operators.series.collect_series`, so the calendar bounds
+its size and the work spreads over the series. Python only fits. A fitted model is a struct column,
 and predictions, errors, the choice of a winner and the recursion are Spark expressions.
 """
 
@@ -26,13 +26,6 @@ METRIC_COLUMNS = ("model", "mae", "rmse", "baseline_mae", "pct_improvement")
 _MODELS_PER_BATCH = 200
 
 
-def collect_series(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row of ``keys`` and ``months`` for each series that has a month to train on besides its holdout."""
-    month = F.struct("year_month", "revenue", "order_count", "t", "lag1", "lag2", "lag3", "rolling3", "is_holdout")
-    series = features.groupBy(*keys).agg(F.sort_array(F.collect_list(month)).alias("months"))
-    return series.where(F.size(training_months()) > 0)
-
-
 def training_months() -> Column:
     """A series' months before its holdout."""
     return F.filter("months", lambda month: ~month["is_holdout"])
@@ -97,27 +90,24 @@ def predict(month: Column, settings: ForecastSettings = ForecastSettings()) -> C
     return fitted["intercept"] + F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
 
-def month_ahead(history: Column) -> Column:
-    """The features of the month that follows an array of months; its revenue is still null.
+def month_ahead(last: Column) -> Column:
+    """The features of the month after ``last``; its revenue is still null.
 
     The lags are the last three revenues, and the order count is the truncated mean of the last
     three counts.
     """
-    last, before, earliest = (F.element_at(history, -back) for back in range(1, LAGS + 1))
-
-    def recent_mean(name: str) -> Column:
-        return (earliest[name] + before[name] + last[name]) / LAGS
-
     return F.struct(
         month_after(last["year_month"]).alias("year_month"),
         F.lit(None).cast("double").alias("revenue"),
-        F.floor(recent_mean("order_count")).alias("order_count"),
+        F.floor((last["order_count"] + last["orders_lag1"] + last["orders_lag2"]) / LAGS).alias("order_count"),
         (last["t"] + 1).alias("t"),
         last["revenue"].alias("lag1"),
-        before["revenue"].alias("lag2"),
-        earliest["revenue"].alias("lag3"),
-        recent_mean("revenue").alias("rolling3"),
+        last["lag1"].alias("lag2"),
+        last["lag2"].alias("lag3"),
+        ((last["revenue"] + last["lag1"] + last["lag2"]) / LAGS).alias("rolling3"),
         F.lit(False).alias("is_holdout"),
+        last["order_count"].alias("orders_lag1"),
+        last["orders_lag1"].alias("orders_lag2"),
     )
 
 
@@ -127,14 +117,13 @@ def with_forecast(month: Column, prediction: Column) -> Column:
 
 
 def forecast_months(history: Column, horizon: int, model: Callable[[Column], Column]) -> Column:
-    """The ``horizon`` months after ``history``. Each forecast joins the history of the next."""
+    """The ``horizon`` months after an array of months. Each forecast feeds the features of the next."""
 
     def extend(months: Column, _: Column) -> Column:
-        ahead = F.transform(F.array(month_ahead(months)), lambda month: with_forecast(month, model(month)))
-        return F.concat(months, ahead)
+        ahead = F.transform(F.slice(months, -1, 1), month_ahead)
+        return F.concat(months, F.transform(ahead, lambda month: with_forecast(month, model(month))))
 
-    extended = F.aggregate(F.array_repeat(F.lit(0), horizon), F.slice(history, -LAGS, LAGS), extend)
-    return F.slice(extended, LAGS + 1, horizon)
+    return F.slice(F.aggregate(F.array_repeat(F.lit(0), horizon), F.slice(history, -1, 1), extend), 2, horizon)
 
 
 def backtest(

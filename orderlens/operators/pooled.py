@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.forecasting import array_mean, baseline, month_ahead, training_months, with_forecast
 from orderlens.operators.frames import stack, task_count
-from orderlens.operators.series import LAGS
 from orderlens.session import run_together
 from orderlens.settings import ForecastSettings
 from orderlens.sources.scratch import checkpoint, materialize
@@ -94,10 +93,10 @@ def _predict(rows: DataFrame, model: Transformer, settings: ForecastSettings) ->
 
 def _forecast(series: DataFrame, model: Transformer, settings: ForecastSettings) -> DataFrame:
     """One row per series and future ``month``."""
-    state = series.withColumn("months", F.slice("months", -LAGS, LAGS))
+    state = series.withColumn("months", F.slice("months", -1, 1))
     for step in range(settings.horizon):
         if step and step % _STEPS_PER_PLAN == 0:
             state = materialize(state)
-        ahead = state.withColumn("month", F.explode(F.array(month_ahead(F.col("months")))))
+        ahead = state.withColumn("month", F.explode(F.transform(F.slice("months", -1, 1), month_ahead)))
         state = _predict(ahead, model, settings).withColumn("months", F.concat("months", F.array("month")))
-    return state.withColumn("month", F.explode(F.slice("months", LAGS + 1, settings.horizon))).drop("months")
+    return state.withColumn("month", F.explode(F.slice("months", 2, settings.horizon))).drop("months")

@@ -59,20 +59,20 @@ def lag_features(
     An incomplete last month is dropped first. Lags count the months that exist, so a month
     without sales is skipped and is not a zero. ``is_holdout`` marks each series' last rows.
     """
-    series = Window.partitionBy(*keys)
-    in_time = series.orderBy("year_month")
-    kept = mark_incomplete_month(monthly, keys, settings).where(~F.col("is_incomplete"))
-    lagged = kept.select(
-        *keys,
-        "year_month",
-        "revenue",
-        "order_count",
-        (F.row_number().over(in_time) - 1).cast("long").alias("t"),
-        *(F.lag("revenue", back).over(in_time).alias(f"lag{back}") for back in range(1, LAGS + 1)),
-        F.avg("revenue").over(in_time.rowsBetween(-LAGS, -1)).alias("rolling3"),
-        F.lead("year_month", settings.holdout).over(in_time).isNull().alias("is_holdout"),
-    )
-    return lagged.where(F.col("t") >= LAGS)
+    return _lagged(monthly, keys, settings).drop("orders_lag1", "orders_lag2")
+
+
+def collect_series(
+    monthly: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """One row of ``keys`` and ``months`` for each series that has a month to train on besides its holdout.
+
+    ``months`` holds the series' :func:`lag_features` in time order. Each also has the two order
+    counts before it, so that a forecast can start from any one month.
+    """
+    lagged = _lagged(monthly, keys, settings)
+    months = F.sort_array(F.collect_list(F.struct(*lagged.drop(*keys).columns)))
+    return lagged.groupBy(*keys).agg(months.alias("months")).where(F.size("months") > settings.holdout)
 
 
 def series_readiness(
@@ -93,3 +93,19 @@ def series_readiness(
     )
     feature_rows = F.greatest(F.col("month_count") - F.col("last_dropped").cast("long") - LAGS, F.lit(0))
     return summary.withColumns({"feature_rows": feature_rows, "can_forecast": feature_rows > settings.holdout})
+
+
+def _lagged(monthly: DataFrame, keys: Sequence[str], settings: ForecastSettings) -> DataFrame:
+    in_time = Window.partitionBy(*keys).orderBy("year_month")
+    kept = mark_incomplete_month(monthly, keys, settings).where(~F.col("is_incomplete"))
+    lags = {f"lag{back}": F.lag("revenue", back).over(in_time) for back in range(1, LAGS + 1)}
+    lagged = kept.select(*keys, "year_month", "revenue", "order_count").withColumns(
+        {
+            "t": (F.row_number().over(in_time) - 1).cast("long"),
+            **lags,
+            "rolling3": sum(lags.values()) / LAGS,
+            "is_holdout": F.lead("year_month", settings.holdout).over(in_time).isNull(),
+            **{f"orders_lag{back}": F.lag("order_count", back).over(in_time) for back in range(1, LAGS)},
+        }
+    )
+    return lagged.where(F.col("t") >= LAGS)

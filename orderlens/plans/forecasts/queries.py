@@ -12,7 +12,7 @@ from orderlens.operators.facts import order_sales, sold_items
 from orderlens.operators.fences import fit_fences
 from orderlens.operators.frames import with_known
 from orderlens.operators.pooled import pooled_forecast
-from orderlens.operators.series import lag_features, monthly_sales, monthly_totals, series_readiness
+from orderlens.operators.series import collect_series, lag_features, monthly_sales, monthly_totals, series_readiness
 from orderlens.settings import BOOSTED, FOREST, LINEAR, ForecastSettings
 from orderlens.sources.schemas import CATEGORY, STATE
 from orderlens.sources.store import Store
@@ -80,8 +80,8 @@ def forecast_without_price_anomalies(spark: SparkSession, data_dir: str) -> Data
         .withColumnRenamed("revenue", "all")
         .unpivot(["year_month", "item_count"], ["all", "without_anomalies"], "variant", "revenue")
     )
-    features = lag_features(monthly_totals(with_known(variants, ["revenue"]), keys), keys)
-    forecasts = forecasting.forecast_linearly(forecasting.collect_series(features, keys))
+    monthly = monthly_totals(with_known(variants, ["revenue"]), keys)
+    forecasts = forecasting.forecast_linearly(collect_series(monthly, keys))
     return forecasting.forecast_steps(forecasts, keys).select(*keys, "step", "year_month", "revenue")
 
 
@@ -149,4 +149,4 @@ def _features(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> D
 
 
 def _series(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> DataFrame:
-    return forecasting.collect_series(_features(spark, data_dir, keys), keys)
+    return collect_series(monthly_sales(read_tables(spark, data_dir), keys), keys)
