@@ -1,5 +1,7 @@
 """Isolation trees, after Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008)."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 from orderlens.models.trees import Trees, grow_trees
@@ -7,7 +9,11 @@ from orderlens.models.trees import Trees, grow_trees
 EULER_GAMMA = 0.5772156649
 
 # Points walked at once. Their nodes in all trees then stay in the processor's cache.
-_POINTS_PER_WALK = 128
+_POINTS_PER_WALK = 256
+
+# A table gives the same paths as a walk. It takes time to build, and grows fast with the features.
+_POINTS_WORTH_A_TABLE = 10_000
+_MAX_TABLE_FEATURES = 3
 
 
 def typical_path(size: np.ndarray | int) -> np.ndarray:
@@ -40,9 +46,17 @@ def grow_isolation_trees(pool: np.ndarray, tree_count: int, sample_size: int, se
     return grow_trees(pool, np.array(samples), split_at_random)
 
 
-def relative_paths(trees: Trees, points: np.ndarray) -> np.ndarray:
-    """Each point's mean path length, where 1 is typical. The isolation score is ``2 ** -path``."""
-    return np.concatenate([trees.leaf_values(part).mean(axis=1) for part in _parts(points)])
+def path_meter(trees: Trees) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives each point's mean path length, where 1 is typical. The score is ``2 ** -path``."""
+    leaf_values = None
+
+    def relative_paths(points: np.ndarray) -> np.ndarray:
+        nonlocal leaf_values
+        if leaf_values is None and len(points) >= _POINTS_WORTH_A_TABLE and points.shape[1] <= _MAX_TABLE_FEATURES:
+            leaf_values = trees.tabulated(points.shape[1])
+        return np.concatenate([(leaf_values or trees.leaf_values)(part).mean(axis=1) for part in _parts(points)])
+
+    return relative_paths
 
 
 def path_savings(trees: Trees, points: np.ndarray) -> np.ndarray:

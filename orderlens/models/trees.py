@@ -1,11 +1,14 @@
 """Binary decision trees as flat arrays, grown and walked one level at a time."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 
-TREES_SCHEMA = "roots array<int>, feature array<int>, threshold array<double>, left array<int>, value array<double>, depth int"
+TREES_SCHEMA = (
+    "roots array<int>, feature array<int>, threshold array<double>, left array<int>, value array<double>, depth int"
+)
 
 # Given a level's point indices, the node of each (ascending) and the level's depth, returns every
 # node's feature, threshold and value. An infinite threshold makes a leaf.
@@ -46,6 +49,46 @@ class Trees(NamedTuple):
         *_, leaves = self.walk(points)
         return self.value.take(leaves)
 
+    def tabulated(self, feature_count: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A faster :meth:`leaf_values` for many points of few features.
+
+        A tree's thresholds cut space into a grid, and the tree is constant in each cell. A point's
+        rank among all thresholds of each feature therefore tells its cell in every tree at once.
+        """
+        cuts, grids = zip(*(self._grid(root, feature_count) for root in self.roots))
+        values = np.concatenate([grid.ravel() for grid in grids])
+        starts = np.cumsum([0, *(grid.size for grid in grids[:-1])], dtype=np.int32)
+        edges, offsets = [], []
+        for axis, axis_cuts in enumerate(zip(*cuts)):
+            edges.append(np.unique(np.concatenate(axis_cuts)))
+            places = np.column_stack([np.searchsorted(own, edges[axis]) for own in axis_cuts])
+            offsets.append((places * [math.prod(grid.shape[axis + 1 :]) for grid in grids]).astype(np.int32))
+
+        def look_up(points: np.ndarray) -> np.ndarray:
+            ranks = map(np.searchsorted, edges, points.T)
+            return values.take(sum((offset.take(rank, axis=0) for offset, rank in zip(offsets, ranks)), starts))
+
+        return look_up
+
+    def _grid(self, root: int, feature_count: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """One tree as the upper bounds of its cells along each feature, and its value in every cell."""
+        axes, everywhere = np.eye(feature_count, dtype=bool), np.full(feature_count, np.inf)
+        leaves, waiting = [], [(root, -everywhere, everywhere)]
+        while waiting:
+            node, low, high = waiting.pop()
+            axis, threshold, left = axes[self.feature[node]], self.threshold[node], self.left[node]
+            if left == node:
+                leaves.append((self.value[node], low, high))
+            else:
+                waiting += [(left, low, np.where(axis, threshold, high)), (left + 1, np.where(axis, threshold, low), high)]
+        values, lows, highs = map(np.array, zip(*leaves))
+        cuts = [np.unique(bounds) for bounds in highs.T]
+        grid = np.empty([len(own) for own in cuts])
+        spans = (map(slice, *own.searchsorted([low, high], "right")) for own, low, high in zip(cuts, lows.T, highs.T))
+        for value, box in zip(values, zip(*spans)):
+            grid[box] = value
+        return cuts, grid
+
 
 def grow_trees(points: np.ndarray, samples: np.ndarray, split_rule: SplitRule) -> Trees:
     """Grow one tree for each row of ``samples``, which lists the indices of that tree's points."""

@@ -4,14 +4,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import money_sum, nan_to_null, percentage, total
-from orderlens.operators.frames import join_groups, stack, with_known
+from orderlens.operators.frames import stack, with_known
 from orderlens.operators.quantiles import (
     approx_quantiles,
     exact_quantiles,
+    fits_in_tasks,
     quantiles_of_counts,
     running_quantiles,
     value_counts,
@@ -84,11 +87,15 @@ def outside_fences(rows: DataFrame, column: str, fences: Fences) -> DataFrame:
 def outside_group_fences(
     rows: DataFrame, column: str, keys: Sequence[str], multiplier: float = FENCE_MULTIPLIER
 ) -> DataFrame:
-    """The rows beyond the fences of their own group, with those fences. A null key is no group."""
-    rows = with_known(rows, keys)
+    """The rows beyond the fences of their own group, with those fences. A null key is no group.
+
+    The rows are needed twice and are computed once, so pass only the columns that are wanted.
+    """
+    rows = materialize(with_known(rows, [*keys, column]))
     fences = with_fences(exact_quantiles(rows, column, QUARTILES, keys), multiplier)
     fences = materialize(fences.select(*keys, "lower_fence", "upper_fence"))
-    return rows.join(fences, list(keys)).where(Fences.in_row().outside(column))
+    flagged = rows.join(fences, list(keys)).where(Fences.in_row().outside(column))
+    return flagged.select(*rows.columns, "lower_fence", "upper_fence")
 
 
 def unusual_months(
@@ -223,30 +230,48 @@ def stable_fences(
 ) -> DataFrame:
     """Refit each group's fences without the values beyond them, until no value is.
 
-    ``rounds`` counts the refits that removed something. The rows are read once; every refit works
-    on the value counts of the groups that are still changing.
+    ``rounds`` counts the refits that removed something. The rows are read once, into value counts.
+    While a group has too many values for one task, every refit is a Spark job over the groups
+    that still change; the remaining refits then run in one task per group.
     """
+    keys = list(keys)
     counts = value_counts(with_known(rows, keys), column, keys)
     remaining, settled = counts, []
-    for refits in count():
+    while not fits_in_tasks(remaining, keys):
         quantiles = quantiles_of_counts(remaining, {"lowest": 0.0, **QUARTILES, "highest": 1.0}, keys)
         fences = materialize(with_fences(quantiles, multiplier))
         changing = Fences.in_row().below("lowest") | Fences.in_row().above("highest")
-        settled.append(fences.where(~changing).withColumn("rounds", F.lit(refits)))
-        if fences.where(changing).isEmpty():
-            break
-        within = remaining.join(fences.where(changing), list(keys)).where(~Fences.in_row().outside("value"))
+        settled.append(fences.where(~changing).withColumn("rounds", F.lit(len(settled))))
+        within = remaining.join(fences.where(changing), keys).where(~Fences.in_row().outside("value"))
         remaining = materialize(within.select(counts.columns))
-    sizes = counts.groupBy(*keys).agg(F.sum("weight").alias("all_items"))
-    return join_groups(stack(settled), sizes, keys).select(
-        *keys,
-        "rounds",
-        F.col("value_count").alias("kept_items"),
-        (F.col("all_items") - F.col("value_count")).alias("removed_items"),
-        "lower_fence",
-        "upper_fence",
+    settled.append(_refit_in_tasks(remaining, keys, multiplier, refits_done=len(settled)))
+
+    sizes = counts.groupBy(keys).agg(F.sum("weight").alias("all_items"))
+    kept, removed = F.col("value_count"), F.col("all_items") - F.col("value_count")
+    return (
+        stack(settled)
+        .join(sizes, keys)
+        .select(*keys, "rounds", kept.alias("kept_items"), removed.alias("removed_items"), "lower_fence", "upper_fence")
     )
 
 
+def _refit_in_tasks(counts: DataFrame, keys: list[str], multiplier: float, refits_done: int) -> DataFrame:
+    def refit(group: pd.DataFrame) -> pd.DataFrame:
+        kept = group.sort_values("value")
+        for refits in count(refits_done):
+            values, ends = kept["value"].to_numpy(), kept["weight"].to_numpy().cumsum()
+            positions = np.multiply(list(QUARTILES.values()), ends[-1] - 1)
+            below, above = values[ends.searchsorted([np.floor(positions), np.ceil(positions)], "right")]
+            q1, q3 = below + (above - below) * (positions % 1)
+            lower, upper = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1)
+            within = kept["value"].between(lower - FENCE_TOLERANCE, upper + FENCE_TOLERANCE)
+            if within.all() or not within.any():
+                return group[keys][:1].assign(rounds=refits, value_count=ends[-1], lower_fence=lower, upper_fence=upper)
+            kept = kept[within]
+
+    schema = f"{counts.select(keys).schema.toDDL()}, rounds int, value_count long, lower_fence double, upper_fence double"
+    return counts.groupBy(keys).applyInPandas(refit, schema)
+
+
 def _constants(measured: Row, names: Iterable[str]) -> dict[str, Column]:
     return {name: F.lit(measured[name]).cast("double") for name in names}

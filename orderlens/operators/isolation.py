@@ -10,20 +10,21 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.functions.numbers import nan_to_null
-from orderlens.models.isolation import grow_isolation_trees, path_savings, relative_paths
+from orderlens.models.isolation import grow_isolation_trees, path_meter, path_savings
 from orderlens.models.trees import TREES_SCHEMA, Trees
 from orderlens.operators.frames import small_frame, task_count, with_known
 from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
 from orderlens.settings import AnomalySettings
 from orderlens.sources.scratch import materialize
 
-# A group's points are scored in shards of about this many, each with a copy of the group's forest.
-POINTS_PER_SHARD = 100_000
+# A group's rows are scored in shards of about this many, each with a copy of the group's forest.
+ROWS_PER_SHARD = 250_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,11 +41,11 @@ class IsolationForest:
 
     def score(self) -> Column:
         """A row's isolation score: near 1 if few splits isolate it, about 0.5 or less if it is ordinary."""
-        trees = self.trees
+        measure = path_meter(self.trees)
 
         @F.pandas_udf("double")
         def relative_path(points: pd.DataFrame) -> pd.Series:
-            return pd.Series(relative_paths(trees, _matrix(points)))
+            return pd.Series(measure(_matrix(points)))
 
         return _score(relative_path(_point(self.features)))
 
@@ -79,11 +80,9 @@ class IsolationForest:
         return cls(tuple(row["features"]), Trees.from_record(row), row["score_cut"])
 
 
-def feature_points(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """A scratch table of ``keys``, each distinct ``point`` (missing values as 0) and its ``weight``."""
-    values = [_feature(name) for name in features]
-    counted = rows.groupBy(*keys, *values).agg(F.count("*").alias("weight"))
-    return materialize(counted.select(*keys, F.struct(*features).alias("point"), "weight"))
+def feature_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A scratch table of each distinct ``point`` (missing values as 0) and its ``weight`` in rows."""
+    return materialize(_count_points(rows, features, []))
 
 
 def grow_forest(points: DataFrame, settings: AnomalySettings = AnomalySettings()) -> IsolationForest:
@@ -121,33 +120,36 @@ def isolation_scores_by_group(
 ) -> DataFrame:
     """Score and label every row with a forest and a cut of its own group. A null key is no group.
 
-    Nothing bounds the number of groups, so the forests stay in a table and meet their points in
-    a shuffle. A large group is spread over many shards.
+    Nothing bounds the number of groups, so the forests stay in a table and meet their rows in a
+    shuffle. A large group is dealt out over many shards, even if all its rows are copies.
     """
-    keys, rows = list(keys), with_known(rows, keys)
-    points = feature_points(rows, settings.features, keys)
-    shard_count = F.ceil(F.count("*") / POINTS_PER_SHARD).alias("shard_count")
-    sizes = materialize(points.groupBy(keys).agg(F.sum("weight").alias("group_weight"), shard_count))
-    sized = points.join(sizes, keys)
-    forests = materialize(_grow(sized, [*keys, "shard_count"], settings))
+    keys, features = list(keys), list(settings.features)
+    rows = materialize(with_known(rows, keys))
+    shard_count = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shard_count")
+    sizes = materialize(rows.groupBy(keys).agg(F.count("*").alias("group_weight"), shard_count))
+    forests = _grow(_count_points(rows, features, keys).join(sizes, keys), [*keys, "shard_count"], settings)
 
-    def score_shard(shard: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
-        paths = relative_paths(Trees.from_record(forest.iloc[0]), _matrix(shard[list(settings.features)]))
-        return shard.assign(path=paths)
+    def score_shard(shard: pa.Table, forest: pa.Table) -> pa.Table:
+        trees = Trees.from_record(forest.to_pandas().iloc[0])
+        paths = path_meter(trees)(np.column_stack(shard["point"].flatten()))
+        return shard.drop_columns(["point", "shard"]).append_column("path", pa.array(paths))
 
     place, tasks = [*keys, "shard"], task_count(rows.sparkSession)
-    shards = sized.select(*keys, "point.*", "weight", F.pmod(F.xxhash64("point"), "shard_count").alias("shard"))
-    copies = forests.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shard_count") - 1)))
+    dealt = (
+        rows.withColumn("salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .join(sizes, keys)
+        .select(*rows.columns, _point(features).alias("point"), F.pmod("salt", "shard_count").alias("shard"))
+    )
+    copies = materialize(forests).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shard_count") - 1)))
     scored = materialize(
-        shards.repartition(tasks, *place)
+        dealt.repartition(tasks, *place)
         .groupBy(place)
         .cogroup(copies.repartition(tasks, *place).groupBy(place))
-        .applyInPandas(score_shard, f"{shards.schema.toDDL()}, path double")
-        .select(*keys, F.struct(*settings.features).alias("point"), "weight", _score(F.col("path")))
+        .applyInArrow(score_shard, f"{rows.schema.toDDL()}, path double")
+        .select(*rows.columns, _score(F.col("path")))
     )
-    cuts = materialize(exact_quantiles(scored, "isolation_score", _cut(settings), keys, "weight"))
-    labels = _labelled(scored.join(cuts, keys)).drop("weight", "value_count")
-    return rows.withColumn("point", _point(settings.features)).join(labels, [*keys, "point"]).drop("point")
+    cuts = exact_quantiles(scored, "isolation_score", _cut(settings), keys).drop("value_count")
+    return _labelled(scored.join(materialize(cuts), keys))
 
 
 def explain_flags(rows: DataFrame, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
@@ -164,6 +166,11 @@ def explain_flags(rows: DataFrame, settings: AnomalySettings = AnomalySettings()
     )
 
 
+def _count_points(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    counted = rows.groupBy(*keys, *map(_feature, features)).agg(F.count("*").alias("weight"))
+    return counted.select(*keys, F.struct(*features).alias("point"), "weight")
+
+
 def _grow(points: DataFrame, keys: Sequence[str], settings: AnomalySettings) -> DataFrame:
     """One forest for each group of points, which carry their group's total as ``group_weight``.
 

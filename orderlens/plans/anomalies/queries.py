@@ -29,7 +29,8 @@ def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_scores_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from one forest per customer state, so that normal freight to remote regions is not flagged."""
-    scored = isolation.isolation_scores_by_group(sold_items(read_tables(spark, data_dir), [STATE]), [STATE])
+    sales = sold_items(read_tables(spark, data_dir), [STATE]).select(*_LINE, STATE, *_AMOUNTS, "revenue")
+    scored = isolation.isolation_scores_by_group(sales, [STATE])
     return scored.select(*_LINE, STATE, *_AMOUNTS, "isolation_score", "iso_anomaly")
 
 

@@ -11,7 +11,6 @@ from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import read_tables
 
 _LINE = ("order_id", "order_item_id")
-_FENCES = ("lower_fence", "upper_fence")
 
 
 def price_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +29,13 @@ def iqr_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_anomalies_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that are unusual within their own category, so that costly categories do not fill the list."""
     sales = sold_items(read_tables(spark, data_dir), [CATEGORY])
-    return fences.outside_group_fences(sales, "price", [CATEGORY]).select(*_LINE, CATEGORY, "price", *_FENCES)
+    return fences.outside_group_fences(sales.select(*_LINE, CATEGORY, "price"), "price", [CATEGORY])
 
 
 def freight_anomalies_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight charges that are unusual for their state; freight varies too much by region for one fence."""
     sales = sold_items(read_tables(spark, data_dir), [STATE])
-    flagged = fences.outside_group_fences(sales, "freight_value", [STATE])
-    return flagged.select(*_LINE, STATE, "freight_value", *_FENCES)
+    return fences.outside_group_fences(sales.select(*_LINE, STATE, "freight_value"), "freight_value", [STATE])
 
 
 def order_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
