@@ -25,8 +25,8 @@ def stored_tables(store: Store) -> Tables:
 
 
 def store_facts(store: Store, tables: Tables, settings: CleanSettings = CleanSettings()) -> DataFrame:
-    """Build the fact table and store it by purchase month, so that a refresh can leave most months alone."""
-    return store.write(FACT_TABLE, build_fact_orders(tables, settings), partition_by="year_month")
+    """Build the fact table, replace the stored one, and return the new copy."""
+    return store.write(FACT_TABLE, build_fact_orders(tables, settings), "year_month" if settings.by_month else None)
 
 
 def run(store: Store, settings: CleanSettings = CleanSettings(), tables: Tables | None = None) -> Row:

@@ -1,64 +1,50 @@
 """Queries that run a stream until it has caught up, and return the table that it keeps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.operators.facts import sold_items
 from orderlens.sources.store import BATCH_ID, Store
-from orderlens.sources.tables import read_tables
-from orderlens.streaming import alerts, ingest, orders, sales
-from orderlens.streaming.runtime import read_stream
+from orderlens.streaming import alerts, ingest, orders, sales, watch
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a stream of CSV records has loaded and quarantined, per drop and table."""
-    store = Store.temporary(spark)
-    ingest.start_record_ingest(store, read_stream(spark, data_dir, "csv_records")).awaitTermination()
-    return ingest.ingest_report(store)
+    return ingest.ingest_report(_catch_up(watch.records, spark, data_dir))
 
 
 def stream_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows built from a stream of orders and a stream of items, whichever arrived first."""
-    store = Store.temporary(spark)
-    headers, items = read_stream(spark, data_dir, "shop_orders"), read_stream(spark, data_dir, "order_items")
-    sales.start_fact_rows(store, headers, items, read_tables(spark, data_dir)).awaitTermination()
-    return store.read(sales.LIVE_FACT_TABLE).drop(BATCH_ID)
+    return _catch_up(watch.facts, spark, data_dir).read(sales.LIVE_FACT_TABLE).drop(BATCH_ID)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, items and distinct orders per month and state, kept current from a stream of items."""
-    store, items = Store.temporary(spark), read_stream(spark, data_dir, "order_items")
-    sales.start_monthly_revenue(store, items, read_tables(spark, data_dir)).awaitTermination()
-    return store.read(sales.LIVE_REVENUE_TABLE).drop(BATCH_ID)
+    return _catch_up(watch.revenue, spark, data_dir).read(sales.LIVE_REVENUE_TABLE).drop(BATCH_ID)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving line priced outside the fences of the months before its purchase."""
-    store, tables = Store.temporary(spark), read_tables(spark, data_dir)
-    alerts.save_fences(store, sold_items(tables), tables["shop_orders"])
-    items = read_stream(spark, data_dir, "order_items")
-    alerts.start_price_alerts(store, items, tables["shop_orders"]).awaitTermination()
-    return store.read(alerts.ALERT_TABLE).drop(BATCH_ID)
+    return _catch_up(watch.price_alerts, spark, data_dir).read(alerts.ALERT_TABLE).drop(BATCH_ID)
 
 
 def stream_isolation_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving items scored by a saved isolation forest, without retraining."""
-    store, tables = Store.temporary(spark), read_tables(spark, data_dir)
-    alerts.save_forest(store, sold_items(tables))
-    items = read_stream(spark, data_dir, "order_items")
-    alerts.start_isolation_scoring(store, items, tables["shop_orders"]).awaitTermination()
-    return store.read(alerts.SCORE_TABLE).drop(BATCH_ID)
+    return _catch_up(watch.scores, spark, data_dir).read(alerts.SCORE_TABLE).drop(BATCH_ID)
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current status, from a stream of repeated and out-of-order updates."""
-    store = Store.temporary(spark)
-    orders.start_order_statuses(store, read_stream(spark, data_dir, "order_updates")).awaitTermination()
-    return store.read(orders.STATUS_TABLE).drop(orders.CHANGE_MONTH)
+    return _catch_up(watch.statuses, spark, data_dir).read(orders.STATUS_TABLE).drop(orders.CHANGE_MONTH)
 
 
 def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose balance is open, from a stream of items and a stream of payments."""
+    return _catch_up(watch.balances, spark, data_dir).read(orders.BALANCE_TABLE)
+
+
+def _catch_up(start: Callable[[Store, str], StreamingQuery], spark: SparkSession, data_dir: str) -> Store:
     store = Store.temporary(spark)
-    items, payments = read_stream(spark, data_dir, "order_items"), read_stream(spark, data_dir, "order_payments")
-    orders.start_open_balances(store, items, payments).awaitTermination()
-    return store.read(orders.BALANCE_TABLE)
+    start(store, data_dir).awaitTermination()
+    return store

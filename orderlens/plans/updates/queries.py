@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import FACT_TABLE, clean, update
 from orderlens.operators.updates import latest_versions, restate_months
+from orderlens.settings import CleanSettings
 from orderlens.sources.schemas import CATEGORY, PURCHASE_TIME, STATE
 from orderlens.sources.store import Store
 from orderlens.sources.tables import read_tables
@@ -20,7 +21,7 @@ def upsert_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after a refresh that rebuilds only the rows of updated orders."""
     store, tables = Store.temporary(spark), read_tables(spark, data_dir)
-    clean.store_facts(store, tables)
+    clean.store_facts(store, tables, CleanSettings(by_month=True))
     update.refresh_facts(store, tables, latest_versions(tables["order_updates"]))
     return store.read(FACT_TABLE).select(
         "order_id",

@@ -1,6 +1,8 @@
 """Business rules and model parameters, with their defaults."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
+from typing import Any
 
 # Order statuses that count as a sale. They are compared as exact text.
 SOLD_STATUSES = ("delivered", "shipped", "invoiced")
@@ -29,10 +31,15 @@ def _require(condition: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class CleanSettings:
-    """Which orders reach the fact table, and where its price-outlier flag starts."""
+    """Which orders reach the fact table, where its price-outlier flag starts, and how it is stored.
+
+    ``by_month`` partitions the table by purchase month. That costs one more shuffle of the whole
+    table, and pays when it is then refreshed in place or read a few months at a time.
+    """
 
     statuses: tuple[str, ...] = SOLD_STATUSES
     outlier_quantile: float = OUTLIER_QUANTILE
+    by_month: bool = False
 
     def __post_init__(self) -> None:
         _require(0 <= self.outlier_quantile <= 1, "outlier_quantile must lie between 0 and 1")
@@ -90,3 +97,14 @@ class Settings:
     clean: CleanSettings = CleanSettings()
     anomaly: AnomalySettings = AnomalySettings()
     forecast: ForecastSettings = ForecastSettings()
+
+    @classmethod
+    def from_dict(cls, by_stage: Mapping[str, Mapping[str, Any]]) -> "Settings":
+        """Settings from plain values, such as ``{"forecast": {"horizon": 6}}``; the rest keep their defaults."""
+        stage_types = {field.name: field.type for field in fields(cls)}
+        _require(set(by_stage) <= set(stage_types), f"settings belong to one of {tuple(stage_types)}")
+
+        def frozen(values: Mapping[str, Any]) -> dict[str, Any]:
+            return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+
+        return cls(**{stage: stage_types[stage](**frozen(values)) for stage, values in by_stage.items()})
