@@ -91,9 +91,12 @@ def _stream(args: Args) -> None:
 
 def _query(args: Args) -> DataFrame:
     """Run a ready-made query on a folder of raw Parquet tables."""
-    spark = build_session(args.master)
-    result = all_queries()[args.name](spark, args.data)
-    return Store(spark, args.output).write(args.name, result) if args.output else result
+    result = all_queries()[args.name](build_session(args.master), args.data)
+    if not args.output:
+        return result
+    store = _store(args)
+    store.write(args.name, result)
+    return store.read(args.name)
 
 
 def _list(args: Args) -> None:

@@ -15,9 +15,9 @@ log = logging.getLogger(__name__)
 def run(store: Store, settings: AnomalySettings = AnomalySettings()) -> Row:
     """Score the stored fact table, store and export its anomalies, and return their count and share."""
     fact = store.read(FACT_TABLE)
-    anomalies = store.write(ANOMALY_TABLE, detect_anomalies(fact, settings).hint("rebalance"))
+    store.write(ANOMALY_TABLE, detect_anomalies(fact, settings).hint("rebalance"))
     store.export(ANOMALY_TABLE)
-    flagged, items = anomalies.count(), fact.count()
+    flagged, items = store.read(ANOMALY_TABLE).count(), fact.count()
     share = 100 * flagged / items if items else None
     log.info("Flagged %d of %d items (%.1f%%)", flagged, items, share or 0)
     return Row(anomaly_count=flagged, item_count=items, anomaly_pct=share)

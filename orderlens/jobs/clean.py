@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
 from orderlens.jobs import FACT_TABLE
 from orderlens.operators.audits import audit_rows
@@ -24,9 +24,9 @@ def stored_tables(store: Store) -> Tables:
     return Tables(lambda name: store.read(name).drop("drop_no", BATCH_ID, PURCHASE_MONTH, *VERSION_COLUMNS))
 
 
-def store_facts(store: Store, tables: Tables, settings: CleanSettings = CleanSettings()) -> DataFrame:
-    """Build the fact table, replace the stored one, and return the new copy."""
-    return store.write(FACT_TABLE, build_fact_orders(tables, settings), "year_month" if settings.by_month else None)
+def store_facts(store: Store, tables: Tables, settings: CleanSettings = CleanSettings()) -> None:
+    """Build the fact table and replace the stored one."""
+    store.write(FACT_TABLE, build_fact_orders(tables, settings), "year_month" if settings.by_month else None)
 
 
 def run(store: Store, settings: CleanSettings = CleanSettings(), tables: Tables | None = None) -> Row:

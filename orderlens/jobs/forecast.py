@@ -54,15 +54,16 @@ def store_metrics(
 
 
 def _store_readiness(store: Store, monthly: DataFrame, settings: ForecastSettings, keys: Sequence[str]) -> Row:
-    readiness = store.write(READINESS_TABLE, series_readiness(monthly, keys, settings))
+    store.write(READINESS_TABLE, series_readiness(monthly, keys, settings))
+    readiness = store.read(READINESS_TABLE)
     summary = readiness.agg(
         F.count("*").alias("series"),
         F.count_if(~F.col("can_forecast")).alias("too_short"),
         F.count_if("last_dropped").alias("trimmed"),
-        F.max(F.when(F.col("last_dropped"), F.col("last_month"))).alias("latest_dropped_month"),
+        F.max(F.when(F.col("last_dropped"), F.col("last_month"))).alias("latest_dropped"),
     ).first()
     if summary.trimmed:
-        log.info("Dropped an incomplete last month from %d series, latest %s", summary.trimmed, summary.latest_dropped_month)
+        log.info("Dropped the incomplete last month of %d series, latest %s", summary.trimmed, summary.latest_dropped)
     if summary.too_short:
         log.warning("Skipped %d of %d series as too short; see %s", summary.too_short, summary.series, READINESS_TABLE)
     return summary

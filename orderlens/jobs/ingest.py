@@ -81,8 +81,8 @@ def reload_drops(store: Store, records: DataFrame) -> DataFrame:
     def load(drop_no: int, table: str) -> tuple:
         if (drop_no, table) not in exports:
             return drop_no, table, SKIPPED, *held.get(table, (None, None))
-        rows = parse_leniently(records.where(F.col("drop_no") == drop_no), table)
-        held[table] = drop_no, store.write(table, rows).count()
+        store.write(table, parse_leniently(records.where(F.col("drop_no") == drop_no), table))
+        held[table] = drop_no, store.read(table).count()
         return drop_no, table, LOADED, *held[table]
 
     report = []
@@ -95,13 +95,15 @@ def reload_drops(store: Store, records: DataFrame) -> DataFrame:
 
 def load_records(store: Store, records: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Store a table's sound records as typed rows and the others in ``<table>_quarantine``; return both."""
+    quarantine = f"{table}_quarantine"
     with cached(check_records(records, table)) as checked:
         sound = F.col("reject_reason").isNull()
         accepted = checked.where(sound).select("drop_no", *SCHEMAS[table].names)
         rejected = checked.where(~sound).select(
             "drop_no", "record_id", "reject_reason", F.col("record_text").alias("rejected_text")
         )
-        return store.write(table, accepted), store.write(f"{table}_quarantine", rejected)
+        run_together(store.spark, partial(store.write, table, accepted), partial(store.write, quarantine, rejected))
+    return store.read(table), store.read(quarantine)
 
 
 def _table_report(store: Store, table: str, status: str) -> DataFrame:

@@ -84,4 +84,5 @@ def _read_state(store: Store) -> dict:
 
 
 def _write_state(store: Store, attempt: int, finished: list[dict]) -> None:
-    files.write_marker(store.spark, f"{store.root}/progress.json", json.dumps({"attempt": attempt, "finished": finished}))
+    text = json.dumps({"attempt": attempt, "finished": finished})
+    files.write_marker(store.spark, f"{store.root}/progress.json", text)

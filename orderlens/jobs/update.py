@@ -37,9 +37,11 @@ def merge_orders(store: Store, updates: DataFrame) -> DataFrame:
     in any order. Only the months that gain or lose a row are written.
     """
     store.finish_rewrite(ORDER_TABLE)
-    if PURCHASE_MONTH not in store.read(ORDER_TABLE).columns:
-        store.rewrite(ORDER_TABLE, _mergeable(store.read(ORDER_TABLE)), PURCHASE_MONTH)
-    concerned = store.read(ORDER_TABLE).join(updates.select("order_id").distinct(), "order_id", "left_semi")
+    stored = store.read(ORDER_TABLE)
+    if PURCHASE_MONTH not in stored.columns:
+        store.rewrite(ORDER_TABLE, _mergeable(stored), PURCHASE_MONTH)
+        stored = store.read(ORDER_TABLE)
+    concerned = stored.join(updates.select("order_id").distinct(), "order_id", "left_semi")
     current = materialize(latest_versions(stack([concerned, _mergeable(updates)]).select(concerned.columns)))
     replace_keys(store, ORDER_TABLE, current.select("order_id"), current, PURCHASE_MONTH)
     return current
@@ -60,7 +62,7 @@ def refresh_facts(
     details = {name: tables[name].join(ids, "order_id", "left_semi") for name in ("order_items", "order_payments")}
     rebuilt = materialize(fact_rows(tables.replacing(shop_orders=changed, **details), settings.statuses))
 
-    refreshed = stack([stored.join(ids, "order_id", "left_anti"), rebuilt])
+    refreshed = stack([stored.join(ids, "order_id", "left_anti"), rebuilt]).select(stored.columns)
     flag = price_outlier_flag(refreshed, settings.outlier_quantile)
     removed, turned = stored.join(ids, "order_id", "left_semi"), stored.where(F.col("price_outlier") != flag)
     touched = partitions_of("year_month", removed, rebuilt, turned)

@@ -80,7 +80,8 @@ class Trees(NamedTuple):
             if left == node:
                 leaves.append((self.value[node], low, high))
             else:
-                waiting += [(left, low, np.where(axis, threshold, high)), (left + 1, np.where(axis, threshold, low), high)]
+                waiting.append((left, low, np.where(axis, threshold, high)))
+                waiting.append((left + 1, np.where(axis, threshold, low), high))
         values, lows, highs = map(np.array, zip(*leaves))
         cuts = [np.unique(bounds) for bounds in highs.T]
         grid = np.empty([len(own) for own in cuts])

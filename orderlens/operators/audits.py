@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import money_sum, nan_to_null, to_cents, total
 from orderlens.functions.times import parse_time
 from orderlens.operators.facts import has_price, has_sold_status, join_items, payment_totals, priced_items, sold_orders
-from orderlens.operators.frames import stack
+from orderlens.operators.frames import stack, with_known
 from orderlens.settings import SOLD_STATUSES
 from orderlens.sources.schemas import CATEGORY, ORDER_TIMES, PURCHASE_TIME
 from orderlens.sources.tables import Tables
@@ -53,7 +53,7 @@ def rejected_rows(orders: DataFrame, items: DataFrame, statuses: Sequence[str] =
     Spark cannot split a hot key on the optional side of an outer join, so the orders without
     items are found apart from the inner join.
     """
-    orders = orders.select("order_id", "order_status", PURCHASE_TIME, parse_time(PURCHASE_TIME).isNull().alias("undated"))
+    orders = orders.withColumn("undated", parse_time(PURCHASE_TIME).isNull())
     with_items = join_items(items, orders).withColumn("empty", F.lit(False))
     without = orders.join(items.select("order_id").distinct(), "order_id", "left_anti")
     reason = (
@@ -63,9 +63,8 @@ def rejected_rows(orders: DataFrame, items: DataFrame, statuses: Sequence[str] =
         .when(~has_sold_status(statuses), "status")
     )
     joined = stack([with_items, without.withColumn("empty", F.lit(True))])
-    return joined.select(
-        "order_id", "order_item_id", "order_status", PURCHASE_TIME, nan_to_null("price").alias("price"), reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    rejected = with_known(joined.withColumns({"price": nan_to_null("price"), "reason": reason}), ["reason"])
+    return rejected.select("order_id", "order_item_id", "order_status", PURCHASE_TIME, "price", "reason")
 
 
 def audit_rows(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SOLD_STATUSES) -> DataFrame:
@@ -133,9 +132,14 @@ def untranslated_sales(tables: Tables) -> DataFrame:
         .when(F.col(CATEGORY).isNull(), "null_name")
         .otherwise("translated")
     )
-    reasons = products.join(translations, "product_category_name", "left").select(*products.columns, reason.alias("reason"))
-    items = priced_items(tables["order_items"]).join(reasons, "product_id", "left").fillna({"reason": "unknown_product"})
-    sales = join_items(items.where(F.col("reason") != "translated"), sold_orders(tables["shop_orders"]))
+    reasons = products.join(translations, "product_category_name", "left").withColumn("reason", reason)
+    items = (
+        priced_items(tables["order_items"])
+        .join(reasons, "product_id", "left")
+        .fillna({"reason": "unknown_product"})
+        .where(F.col("reason") != "translated")
+    )
+    sales = join_items(items, sold_orders(tables["shop_orders"]))
     return sales.groupBy("reason", "product_category_name").agg(
         F.count("*").alias("item_count"),
         F.count_distinct("product_id").alias("product_count"),

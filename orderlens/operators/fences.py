@@ -269,8 +269,8 @@ def _refit_in_tasks(counts: DataFrame, keys: list[str], multiplier: float, refit
                 return group[keys][:1].assign(rounds=refits, value_count=ends[-1], lower_fence=lower, upper_fence=upper)
             kept = kept[within]
 
-    schema = f"{counts.select(keys).schema.toDDL()}, rounds int, value_count long, lower_fence double, upper_fence double"
-    return counts.groupBy(keys).applyInPandas(refit, schema)
+    results = "rounds int, value_count long, lower_fence double, upper_fence double"
+    return counts.groupBy(keys).applyInPandas(refit, f"{counts.select(keys).schema.toDDL()}, {results}")
 
 
 def _constants(measured: Row, names: Iterable[str]) -> dict[str, Column]:

@@ -51,7 +51,7 @@ def pooled_forecast(
     levels = {f"{name}_level": _training_level(name) for name in ("revenue", "order_count")}
     series = materialize(series.withColumns({"baseline": baseline(), **levels}))
     months = series.withColumn("month", F.explode("months")).drop("months")
-    holdout = months.where("month.is_holdout").withColumns({"type": F.lit("holdout"), "revenue": F.col("month.revenue")})
+    holdout = months.where("month.is_holdout").select("*", "month.revenue", F.lit("holdout").alias("type"))
     columns = [*keys, "month.year_month", "type", "revenue", "baseline", F.col("month.revenue").alias("predicted")]
     month_count = months.count()
     if month_count == 0:
@@ -59,11 +59,9 @@ def pooled_forecast(
 
     # MLlib samples rows to choose its thresholds, so equal reruns need equal partitions and order.
     tasks = min(task_count(series.sparkSession), math.ceil(month_count / _MIN_ROWS_PER_TASK))
-    examples = checkpoint(
-        months.repartition(tasks, *keys)
-        .sortWithinPartitions(*keys, "month.t")
-        .select(_features(settings), (F.col("month.revenue") / F.col("revenue_level")).alias("label"), "month.is_holdout")
-    )
+    in_order = months.repartition(tasks, *keys).sortWithinPartitions(*keys, "month.t")
+    label = (F.col("month.revenue") / F.col("revenue_level")).alias("label")
+    examples = checkpoint(in_order.select(_features(settings), label, "month.is_holdout"))
     regressor = regressor or boosted_regressor(settings)
     tested, refitted = run_together(
         series.sparkSession,

@@ -75,9 +75,13 @@ def infer_record_types(records: DataFrame) -> DataFrame:
 
     Only data records with the right number of fields count, but a file without any is still listed.
     """
-    usable = split_records(records).withColumn("fields", F.when(F.col("is_data") & F.col("fits"), F.col("fields")))
-    cells = usable.select("drop_no", "table_name", "fields", F.posexplode("column_names").alias("place", "column_name"))
-    cells = cells.withColumn("text", unquote(F.get("fields", "place"))).withColumn("value", null_if_missing(F.col("text")))
+    cells = (
+        split_records(records)
+        .withColumn("fields", F.when(F.col("is_data") & F.col("fits"), F.col("fields")))
+        .select("drop_no", "table_name", "fields", F.posexplode("column_names").alias("place", "column_name"))
+        .withColumn("text", unquote(F.get("fields", "place")))
+        .withColumn("value", null_if_missing(F.col("text")))
+    )
     return cells.groupBy("drop_no", "table_name", (F.col("place") + 1).alias("column_no"), "column_name").agg(
         F.count("value").alias("value_count"),
         (F.count("text") - F.count("value")).alias("null_count"),

@@ -33,7 +33,7 @@ def satisfaction(order_rows: DataFrame, reviews: DataFrame, keys: Sequence[str],
 
 def score_sellers(order_sellers: DataFrame, reviews: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller: state, revenue, price anomalies and satisfaction, from one row per order and seller."""
-    figures = [money_sum("revenue").alias("revenue"), *(F.sum(name).alias(name) for name in ("item_count", "iqr_count"))]
-    cards = satisfaction(order_sellers, reviews, ["seller_id"], *figures)
+    counts = (F.sum(name).alias(name) for name in ("item_count", "iqr_count"))
+    cards = satisfaction(order_sellers, reviews, ["seller_id"], money_sum("revenue").alias("revenue"), *counts)
     located = cards.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
     return located.select("seller_id", "seller_state", *cards.columns[1:])

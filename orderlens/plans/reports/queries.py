@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.jobs import ANOMALY_TABLE, clean, dashboard
+from orderlens.jobs import ANOMALY_TABLE, FACT_TABLE, clean, dashboard
 from orderlens.operators import kpis, satisfaction, shipping
 from orderlens.operators.anomalies import detect_anomalies
 from orderlens.operators.facts import order_sales, sold_items, with_customer
@@ -17,8 +17,8 @@ from orderlens.sources.tables import Tables, read_tables
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures and their labels, from the stored fact and anomaly tables."""
     store = Store.temporary(spark)
-    fact = clean.store_facts(store, read_tables(spark, data_dir))
-    store.write(ANOMALY_TABLE, detect_anomalies(fact))
+    clean.store_facts(store, read_tables(spark, data_dir))
+    store.write(ANOMALY_TABLE, detect_anomalies(store.read(FACT_TABLE)))
     return dashboard.headline(store)
 
 
@@ -30,8 +30,9 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders by month and category and their roll-ups, answered from stored sketches alone."""
-    sketches = kpis.order_sketches(sold_items(read_tables(spark, data_dir), [CATEGORY]))
-    return kpis.roll_up_sketches(Store.temporary(spark).write("order_sketches", sketches))
+    store = Store.temporary(spark)
+    store.write("order_sketches", kpis.order_sketches(sold_items(read_tables(spark, data_dir), [CATEGORY])))
+    return kpis.roll_up_sketches(store.read("order_sketches"))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def read_csv_text(spark: SparkSession, path: str, large_file_bytes: int = LARGE_
     if blocks.where(F.col("switches") > 0).isEmpty():
         return spark.read.schema(whole_files.schema).options(**_DIALECT).csv(path)
     fields = _records(lines, blocks).select(split_record(F.col("text")).alias("fields"))
-    return fields.select(*(unquote(F.get("fields", place)).alias(name) for place, name in enumerate(whole_files.columns)))
+    columns = (unquote(F.get("fields", place)).alias(name) for place, name in enumerate(whole_files.columns))
+    return fields.select(*columns)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -90,6 +91,7 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     data, is_part = numbered.where(~F.col("is_header")), F.col("switches") | (F.col("switch_no") % 2 == 1)
     parts = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))["text"]
-    joined = data.where(is_part).groupBy("file", F.ceil(F.col("switch_no") / 2)).agg(F.array_join(parts, "\n").alias("text"))
+    long_records = data.where(is_part).groupBy("file", F.ceil(F.col("switch_no") / 2))
+    joined = long_records.agg(F.array_join(parts, "\n").alias("text"))
     records = data.where(~is_part).select("text").union(joined.select("text"))
     return records.select(F.rtrim("text", F.lit("\r")).alias("text")).where(F.col("text") != "")

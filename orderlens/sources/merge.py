@@ -27,7 +27,7 @@ def replace_keys(
         store.write(name, rows, partition_by)
         return
     stored = store.read(name)
-    merged = stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+    merged = stored.join(keys, keys.columns, "left_anti").unionByName(rows).select(stored.columns)
     touched = None
     if partition_by:
         touched = partitions_of(partition_by, stored.join(keys, keys.columns, "left_semi"), rows)

@@ -59,14 +59,13 @@ class Store:
         schema = StructType.fromJson(layout["schema"])
         return self.spark.read.schema(schema).parquet(self.table_path(name)).to(schema)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table and return the stored copy. A large partition is shared among tasks."""
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Replace a table. A large partition is shared among tasks."""
         if self._pending_mode(name):
             self._set_layout(name, {})
             self._set_pending_mode(name, "")
         balanced = rows.hint("rebalance", partition_by) if partition_by else rows
         self._save(name, balanced, partition_by, "static")
-        return self.read(name)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch as a partition of its own. A replayed batch replaces its first copy."""

@@ -41,6 +41,7 @@ def ingest_report(store: Store) -> DataFrame:
     counts = [quarantined.agg(F.count("*").alias("quarantined_rows"))]
     for table in RECORD_TABLES:
         loaded = store.read(landing_table(table)).groupBy("drop_no", F.lit(table).alias("table_name"))
-        counts.append(loaded.agg(F.count("*").alias("loaded_rows"), null_cells(SCHEMAS[table].names).alias("null_cells")))
+        nulls = null_cells(SCHEMAS[table].names)
+        counts.append(loaded.agg(F.count("*").alias("loaded_rows"), nulls.alias("null_cells")))
     sums = (total(name).alias(name) for name in ("loaded_rows", "quarantined_rows", "null_cells"))
     return stack(counts).groupBy("drop_no", "table_name").agg(*sums)
