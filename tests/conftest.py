@@ -26,7 +26,7 @@ def sample_shop() -> str:
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
-    """The sample marketplace at ten times the size, enough to judge a model's accuracy."""
+    """The sample marketplace at ten times the size, enough to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
@@ -63,7 +63,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -66,7 +66,7 @@ UPDATES = [
 ITEM_HEADER = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value"
 
 RECORDS = [
-    (1, "order_items", "﻿" + ITEM_HEADER),
+    (1, "order_items", "\ufeff" + ITEM_HEADER),
     (1, "order_items", ""),
     (1, "order_items", "a,1,p,s,2024-01-01 00:00:00,10.50,2"),
     (1, "order_items", "a,1,p,s,2024-01-01 00:00:00,10.50,2"),

@@ -13,15 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlens.plans.catalog import sql_definition
 from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.store import Store
 
 
 def land(folder: Path | str, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one Parquet file of rows to a table."""
+    """Add one Parquet file of rows to a table. A running stream never sees it half-written."""
     schema = to_arrow_schema(SCHEMAS[table])
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), directory / f"{uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), directory / "_incoming")
+    (directory / "_incoming").rename(directory / f"{uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, rows_by_table: Mapping[str, Iterable[Sequence]]) -> str:
@@ -75,3 +77,10 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(store: Store, table: str, partition: str = "") -> set[Path]:
+    """The Parquet files of a stored table or of one partition. Every write gives them new names."""
+    files = set(Path(store.table_path(table), partition).rglob("*.parquet"))
+    assert files
+    return files

@@ -182,7 +182,8 @@ def test_tree_models_beat_the_baseline_and_the_ranking_reports_their_errors(spar
     ranking = queries.compare_forecast_models(spark, large_shop).collect()
     assert [row.model_rank for row in sorted(ranking, key=lambda row: row.mae)] == [1, 2, 3]
     metrics = {row.model: row for row in ranking}
-    for model, query, training_share in [(FOREST, queries.forest_backtest, 0.4), (BOOSTED, queries.boosted_backtest, 0.02)]:
+    backtests = [(FOREST, queries.forest_backtest, 0.4), (BOOSTED, queries.boosted_backtest, 0.02)]
+    for model, query, training_share in backtests:
         rows = query(spark, large_shop).collect()
         assert error(rows, "predicted", False) < training_share * error(rows, "baseline", False)
         assert error(rows, "predicted", True) < 0.6 * error(rows, "baseline", True)

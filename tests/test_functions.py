@@ -56,12 +56,13 @@ def test_a_money_sum_is_null_without_amounts_and_takes_huge_ones(spark):
 
 
 def test_half_cents_go_away_from_zero(spark):
-    assert evaluate(spark, numbers.to_cents, [1.005, -1.005, 0.004, 19.99, None], "double") == [101, -101, 0, 1999, None]
+    amounts = [1.005, -1.005, 0.004, 19.99, None]
+    assert evaluate(spark, numbers.to_cents, amounts, "double") == [101, -101, 0, 1999, None]
 
 
 def test_labels_group_thousands_and_take_halves_to_even(spark):
-    amounts = [1234567.5, 2.5, None]
-    assert evaluate(spark, lambda value: labels.money_label(value, 0), amounts, "double") == ["R$1,234,568", "R$2", None]
+    amounts = evaluate(spark, lambda value: labels.money_label(value, 0), [1234567.5, 2.5, None], "double")
+    assert amounts == ["R$1,234,568", "R$2", None]
     shares = evaluate(spark, lambda value: labels.share_label(F.lit(1234), value), [2.25, None], "double")
     assert shares == ["1,234 (2.2%)", None]
 
@@ -69,5 +70,5 @@ def test_labels_group_thousands_and_take_halves_to_even(spark):
 def test_distances_from_one_point(spark):
     origin = F.struct(F.lit(0.0).alias("lat"), F.lit(0.0).alias("lng"))
     ends = [(0.0, 0.0), (90.0, 0.0), (0.0, 180.0), None]
-    distances = evaluate(spark, lambda end: numbers.great_circle_km(origin, end), ends, "struct<lat double, lng double>")
-    assert distances == [0, pytest.approx(10007.54, abs=0.01), pytest.approx(20015.09, abs=0.01), None]
+    km = evaluate(spark, lambda end: numbers.great_circle_km(origin, end), ends, "struct<lat double, lng double>")
+    assert km == [0, pytest.approx(10007.54, abs=0.01), pytest.approx(20015.09, abs=0.01), None]

@@ -13,6 +13,9 @@ from tests.brute_force import Month
 
 SETTINGS = ForecastSettings()
 
+# Few revenues, some of them multiples of one price, so that features often depend on each other.
+RECURRING_CENTS = st.sampled_from([1990, 1990, 3980, 5970, 12345, 99999])
+
 
 def predictions(fitted: dict, x: np.ndarray) -> np.ndarray:
     if "weights" in fitted:
@@ -30,7 +33,7 @@ def assert_exact_linear_fit(months: list[Month]) -> None:
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.tuples(st.sampled_from([1990, 1990, 3980, 5970, 12345, 99999]), st.integers(1, 3)), min_size=7, max_size=16))
+@given(st.lists(st.tuples(RECURRING_CENTS, st.integers(1, 3)), min_size=7, max_size=16))
 def test_the_linear_fit_is_the_smallest_among_equally_good_ones(cents_and_orders):
     assert_exact_linear_fit([Month("", Fraction(cents, 100), orders) for cents, orders in cents_and_orders])
 

@@ -41,7 +41,8 @@ def test_thinning_keeps_the_quantiles_of_awkward_groups_exact(spark, tiny_tasks)
     result = quantiles.exact_quantiles(rows, "x", PROBABILITIES, ["key"]).collect()
     assert len(result) == len(groups)
     for key, *found in result:
-        assert found == pytest.approx(expected(groups[key]), rel=1e-12 if key != "neighbouring doubles" else 3e-16, abs=0)
+        tolerance = 3e-16 if key == "neighbouring doubles" else 1e-12
+        assert found == pytest.approx(expected(groups[key]), rel=tolerance, abs=0)
 
 
 def test_thinning_leaves_few_values_for_the_last_task(spark, monkeypatch):
