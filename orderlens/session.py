@@ -4,29 +4,38 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only help speed and housekeeping.
-TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Results never depend on any of these; they only help speed and housekeeping.
+_AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+_UNLESS_SET = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``options`` and anything given to ``spark-submit`` win over the tuning."""
-    conf = SparkConf()
-    for key, value in {"spark.app.name": "orderlens", **TUNING}.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((options or {}).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with ``options``, or take the running one, and fill in the join tuning that it lacks."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        builder = SparkSession.builder.appName("orderlens").config(map={**_AT_START, **(options or {})})
+        spark = (builder.master(master) if master else builder).getOrCreate()
+    set_missing(spark, _UNLESS_SET)
+    return spark
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that nobody has chosen a value for, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

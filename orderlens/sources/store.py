@@ -85,6 +85,9 @@ class Store:
         written. Spark cannot overwrite a partition with nothing, so in the rare case that one
         loses all its rows the whole table is written.
         """
+        if not self.has(name):
+            self.write(name, rows, partition_by)
+            return
         staging, mode = self._staging(), "static"
         if partition_by and touched is not None and self._layout(name).get("partition_by") == partition_by:
             staging.write(name, rows.where(F.col(partition_by).isin(list(touched))), partition_by)

@@ -12,11 +12,16 @@ class Tables:
     """Named tables, each opened when it is first used: ``tables["order_items"]``."""
 
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
+        self._open = read
         self._read = cache(read)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 
+    def reopened(self) -> "Tables":
+        """The same tables as they are now. An open table keeps the list of files that it first saw."""
+        return Tables(self._open)
+
     def replacing(self, **replacements: DataFrame) -> "Tables":
         """The same tables, with some of them exchanged."""
         return Tables(lambda name: replacements[name] if name in replacements else self[name])

@@ -3,4 +3,8 @@
 Rows count however late they come, so no stream has a watermark. Every stream keeps its progress
 in the store, and every write gives the same table when its micro-batch is replayed, so a stream
 that is started again after a stop neither loses nor repeats a row.
+
+Spark does not adapt the plan of a stream that has state, so it would not split a hot order in a
+join. The streams that join therefore remember in stored tables and run each micro-batch as an
+ordinary batch job. The streams that only aggregate use Spark's state store.
 """

@@ -9,32 +9,43 @@ from orderlens.operators.fences import Fences, fences_before
 from orderlens.operators.isolation import IsolationForest, feature_points, fit_forest
 from orderlens.settings import FENCE_MULTIPLIER, AnomalySettings
 from orderlens.sources.store import Store
-from orderlens.streaming.runtime import drop_repeats, start_appending
+from orderlens.sources.tables import Tables
+from orderlens.streaming.runtime import earlier_rows, start
 
 FENCE_TABLE = "monthly_price_fences"
 ALERT_TABLE = "price_alerts"
 FOREST_TABLE = "isolation_forest"
 SCORE_TABLE = "live_isolation_scores"
 
+_LINE = ["order_id", "order_item_id"]
+
 
 def save_fences(store: Store, sales: DataFrame, orders: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> None:
     """Store, for every month with sold orders, the price fences of the sales before that month."""
     store.write(FENCE_TABLE, fences_before(sales, sold_orders(orders), multiplier))
 
 
-def start_price_alerts(store: Store, items: DataFrame, orders: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_price_alerts(store: Store, items: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
     """Append one alert for each item line priced outside the saved fences of its purchase month.
 
-    Prices within the fences of every month are dismissed before they are joined to anything.
+    Prices within the fences of every month are dismissed before they are joined to anything. The
+    alert table itself tells which lines have alerted before.
     """
-    fences = store.read(FENCE_TABLE)
-    narrowest = fences.agg(F.max("lower_fence"), F.min("upper_fence")).first()
-    suspect = Fences(*(F.lit(fence).cast("double") for fence in narrowest)).outside("price")
-    judged = join_items(priced_items(items).where(suspect), sold_orders(orders)).join(fences, "year_month")
-    alerts = judged.where(Fences.in_row().outside("price")).select(
-        "order_id", "order_item_id", "year_month", "price", "lower_fence", "upper_fence"
-    )
-    return start_appending(store, ALERT_TABLE, drop_repeats(alerts, ["order_id", "order_item_id"]), every)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        fences = store.read(FENCE_TABLE)
+        narrowest = fences.agg(F.max("lower_fence"), F.min("upper_fence")).first()
+        suspect = Fences(*(F.lit(fence).cast("double") for fence in narrowest)).outside("price")
+        alerts = (
+            join_items(batch.where(suspect).distinct(), sold_orders(tables.reopened()["shop_orders"]))
+            .join(fences, "year_month")
+            .where(Fences.in_row().outside("price"))
+            .select(*_LINE, "year_month", "price", "lower_fence", "upper_fence")
+        )
+        sent = earlier_rows(store, ALERT_TABLE, batch_id, like=alerts)
+        store.append_batch(ALERT_TABLE, alerts.join(sent, _LINE, "left_anti"), batch_id)
+
+    return start(store, ALERT_TABLE, priced_items(items).select(*_LINE, "price"), alert, every)
 
 
 def save_forest(store: Store, sales: DataFrame, settings: AnomalySettings = AnomalySettings()) -> None:
@@ -43,12 +54,15 @@ def save_forest(store: Store, sales: DataFrame, settings: AnomalySettings = Anom
     store.write(FOREST_TABLE, forest.to_frame(store.spark))
 
 
-def start_isolation_scoring(
-    store: Store, items: DataFrame, orders: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def start_isolation_scoring(store: Store, items: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
     """Append every sold item with its score and flag from the saved forest."""
     forest = IsolationForest.from_frame(store.read(FOREST_TABLE))
-    scored = forest.transform(join_items(priced_items(items), sold_orders(orders))).select(
-        "order_id", "order_item_id", "price", "freight_value", "isolation_score", "score_cut", "iso_anomaly"
-    )
-    return start_appending(store, SCORE_TABLE, scored, every)
+    columns = [*_LINE, "price", "freight_value"]
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        sales = join_items(batch, sold_orders(tables.reopened()["shop_orders"]))
+        scored = forest.transform(sales).select(*columns, "isolation_score", "score_cut", "iso_anomaly")
+        store.append_batch(SCORE_TABLE, scored, batch_id)
+
+    needed = dict.fromkeys([*columns, *forest.features])
+    return start(store, SCORE_TABLE, priced_items(items).select(*needed), score, every)

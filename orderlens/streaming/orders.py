@@ -14,7 +14,6 @@ from orderlens.operators.facts import has_sold_status, priced_items
 from orderlens.operators.frames import stack
 from orderlens.operators.updates import newest
 from orderlens.sources.merge import replace_keys
-from orderlens.sources.scratch import materialize
 from orderlens.sources.store import Store
 from orderlens.streaming.runtime import drop_repeats, start
 
@@ -41,7 +40,7 @@ def start_order_statuses(store: Store, updates: DataFrame, every: str | None = N
     )
 
     def merge(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
+        changed = _stage(store, STATUS_TABLE, batch)
         replace_keys(store, STATUS_TABLE, changed.select("order_id"), changed, CHANGE_MONTH)
 
     return start(store, STATUS_TABLE, statuses, merge, every)
@@ -64,7 +63,13 @@ def start_open_balances(
     )
 
     def merge(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
+        changed = _stage(store, BALANCE_TABLE, batch)
         replace_keys(store, BALANCE_TABLE, changed.select("order_id"), changed.where(F.col("gap_cents") != 0))
 
     return start(store, BALANCE_TABLE, balances, merge, every)
+
+
+def _stage(store: Store, table: str, batch: DataFrame) -> DataFrame:
+    """Store a micro-batch in place of the one before, so that a merge reads it without updating state again."""
+    store.write(f"{table}_changes", batch)
+    return store.read(f"{table}_changes")

@@ -1,16 +1,15 @@
 """Reading a table as a stream, and starting a stream with its checkpoint."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import run_together
+from orderlens.session import run_together, set_missing
 from orderlens.sources.schemas import SCHEMAS
-from orderlens.sources.store import Store
+from orderlens.sources.store import BATCH_ID, Store
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -45,9 +44,11 @@ def append_all(store: Store, outputs: Mapping[str, DataFrame], batch_id: int) ->
     run_together(store.spark, *appends)
 
 
-def start_appending(store: Store, name: str, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append a stream's rows to one table."""
-    return start(store, name, stream, partial(store.append_batch, name), every)
+def earlier_rows(store: Store, name: str, batch_id: int, like: DataFrame) -> DataFrame:
+    """What earlier micro-batches appended to a table; before the first, no rows with the columns of ``like``."""
+    if not store.has(name):
+        return like.where(F.lit(False))
+    return store.read(name).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
 
 
 def start(
@@ -60,18 +61,10 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", store.checkpoint_path(name)).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks. A stream keeps the settings it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    # A stream keeps the settings that it was started with, so the session can have its own back.
+    added = set_missing(stream.sparkSession, _STATE_ON_DISK)
     try:
-        yield
+        return writer.option("checkpointLocation", store.checkpoint_path(name)).start()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in added:
+            stream.sparkSession.conf.unset(key)

@@ -1,8 +1,4 @@
-"""Fact rows and monthly totals, kept current as orders and items arrive.
-
-What these streams must remember is kept in stored tables rather than in stream state. Each
-micro-batch is then an ordinary batch job, in which Spark pre-aggregates and splits a hot order.
-"""
+"""Fact rows and monthly totals, kept current as orders and items arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +10,7 @@ from orderlens.operators.frames import stack, with_known
 from orderlens.sources.schemas import CATEGORY, PURCHASE_TIME, STATE
 from orderlens.sources.store import BATCH_ID, Store
 from orderlens.sources.tables import Tables
-from orderlens.streaming.runtime import append_all, start
+from orderlens.streaming.runtime import append_all, earlier_rows, start
 
 LIVE_FACT_TABLE = "live_facts"
 LIVE_FACT_COLUMNS = (
@@ -50,13 +46,14 @@ def start_fact_rows(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new_orders, new_items = (with_known(batch, [side]).select(f"{side}.*") for side in ("order", "item"))
-        known_orders = new_orders.unionByName(_earlier(store, _ARRIVED_ORDERS, batch_id, like=new_orders))
-        early_items = _earlier(store, _EARLY_ITEMS, batch_id, like=new_items)
+        known_orders = new_orders.unionByName(earlier_rows(store, _ARRIVED_ORDERS, batch_id, like=new_orders))
+        early_items = earlier_rows(store, _EARLY_ITEMS, batch_id, like=new_items)
         sales = join_items(new_items, sold_orders(known_orders)).unionByName(
             join_items(early_items, sold_orders(new_orders))
         )
+        current = tables.reopened()
         outputs = {
-            LIVE_FACT_TABLE: with_category(with_customer(sales, tables), tables).select(*LIVE_FACT_COLUMNS),
+            LIVE_FACT_TABLE: with_category(with_customer(sales, current), current).select(*LIVE_FACT_COLUMNS),
             _ARRIVED_ORDERS: new_orders,
             _EARLY_ITEMS: new_items.join(known_orders, "order_id", "left_anti"),
         }
@@ -71,23 +68,15 @@ def start_monthly_revenue(store: Store, items: DataFrame, tables: Tables, every:
     An order is counted in the first micro-batch that brings one of its items. The totals carry
     the last micro-batch that they include, so a replay does not add it again.
     """
-    orders = sold_orders(tables["shop_orders"]).select("order_id", "customer_id", "year_month")
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
         store.finish_rewrite(LIVE_REVENUE_TABLE)
-        totals = [store.read(LIVE_REVENUE_TABLE)] if store.has(LIVE_REVENUE_TABLE) else []
-        if totals and not totals[0].where(F.col(BATCH_ID) >= batch_id).isEmpty():
+        totals = store.read(LIVE_REVENUE_TABLE) if store.has(LIVE_REVENUE_TABLE) else None
+        if totals is not None and not totals.where(F.col(BATCH_ID) >= batch_id).isEmpty():
             return
-        sales = per_order(batch).join(orders, "order_id").withColumn("order_count", F.lit(1))
-        earlier = _earlier(store, _COUNTED_SALES, batch_id, like=sales)
-        counted = earlier.where(F.col("order_count") == 1).select("order_id", F.lit(0).alias("recount"))
-        once = F.coalesce("recount", "order_count").alias("order_count")
-        sales = with_customer(sales.join(counted, "order_id", "left"), tables)
-        sales = sales.select("order_id", "year_month", STATE, "revenue", "item_count", once)
-        store.append_batch(_COUNTED_SALES, sales, batch_id)
-
-        added = store.read(_COUNTED_SALES).where(F.col(BATCH_ID) == batch_id)
-        updated = stack([*totals, added]).groupBy("year_month", STATE).agg(
+        added = _count_sales(store, batch, batch_id, tables.reopened())
+        groups = (added if totals is None else stack([totals, added])).groupBy("year_month", STATE)
+        updated = groups.agg(
             money_sum("revenue").alias("revenue"),
             F.sum("item_count").alias("item_count"),
             F.sum("order_count").alias("order_count"),
@@ -98,8 +87,18 @@ def start_monthly_revenue(store: Store, items: DataFrame, tables: Tables, every:
     return start(store, LIVE_REVENUE_TABLE, priced_items(items).select("order_id", "revenue"), add_up, every)
 
 
-def _earlier(store: Store, name: str, batch_id: int, like: DataFrame) -> DataFrame:
-    """What earlier micro-batches appended to a table; before the first, no rows with the columns of ``like``."""
-    if not store.has(name):
-        return like.where(F.lit(False))
-    return store.read(name).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
+def _count_sales(store: Store, items: DataFrame, batch_id: int, tables: Tables) -> DataFrame:
+    """Note and return a micro-batch's sales per order. ``order_count`` is 0 for an order counted before."""
+    sales = per_order(items).join(sold_orders(tables["shop_orders"]), "order_id").withColumn("order_count", F.lit(1))
+    earlier = earlier_rows(store, _COUNTED_SALES, batch_id, like=sales)
+    counted = earlier.where(F.col("order_count") == 1).select("order_id", F.lit(0).alias("recount"))
+    noted = with_customer(sales.join(counted, "order_id", "left"), tables).select(
+        "order_id",
+        "year_month",
+        STATE,
+        "revenue",
+        "item_count",
+        F.coalesce("recount", "order_count").alias("order_count"),
+    )
+    store.append_batch(_COUNTED_SALES, noted, batch_id)
+    return store.read(_COUNTED_SALES).where(F.col(BATCH_ID) == batch_id)

@@ -32,7 +32,7 @@ def price_alerts(store: Store, folder: str, every: str | None = None) -> Streami
     if not store.has(alerts.FENCE_TABLE):
         alerts.save_fences(store, sold_items(tables), tables["shop_orders"])
     items = read_stream(store.spark, folder, "order_items")
-    return alerts.start_price_alerts(store, items, tables["shop_orders"], every)
+    return alerts.start_price_alerts(store, items, tables, every)
 
 
 def scores(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
@@ -41,7 +41,7 @@ def scores(store: Store, folder: str, every: str | None = None) -> StreamingQuer
     if not store.has(alerts.FOREST_TABLE):
         alerts.save_forest(store, sold_items(tables))
     items = read_stream(store.spark, folder, "order_items")
-    return alerts.start_isolation_scoring(store, items, tables["shop_orders"], every)
+    return alerts.start_isolation_scoring(store, items, tables, every)
 
 
 def statuses(store: Store, folder: str, every: str | None = None) -> StreamingQuery:

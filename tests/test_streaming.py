@@ -10,7 +10,7 @@ from orderlens.plans.anomalies.queries import isolation_scores
 from orderlens.sources.store import BATCH_ID
 from orderlens.sources.tables import read_tables
 from orderlens.streaming import alerts, ingest, orders, sales, watch
-from tests.odd_shop import ODD_SHOP, item
+from tests.odd_shop import ODD_SHOP, item, order
 from tests.support import assert_same_rows, defined_rows, land, write_tables
 from tests.test_records import ingest_counts
 
@@ -101,3 +101,16 @@ def test_a_settled_order_leaves_the_list_and_can_come_back(store, tmp_path):
     land(folder, "order_payments", [("a", 1, "card", 1, 0.3)])
     cli.main(["stream", "balances", "--data", folder, "--output", store.root])
     assert_same_rows(store.read(orders.BALANCE_TABLE), [("a", 30, 60, 30)])
+
+
+def test_a_running_stream_sees_orders_that_were_stored_after_its_start(store, tmp_path):
+    folder = write_tables(tmp_path / "landing", {})
+    running = watch.revenue(store, folder, every="0 seconds")
+    try:
+        running.processAllAvailable()
+        land(folder, "shop_orders", [order("a", None, "shipped", "2024-01-01 00:00:00")])
+        land(folder, "order_items", [item("a", 1, "p", "s", 10.0, 2.0)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(store.read(sales.LIVE_REVENUE_TABLE).drop(BATCH_ID), [("2024-01", None, 12.0, 1, 1)])
