@@ -16,7 +16,7 @@ from orderlens.plans.catalog import all_queries
 from orderlens.session import build_session
 from orderlens.settings import Settings
 from orderlens.sources.schemas import SCHEMAS
-from orderlens.sources.store import Store
+from orderlens.sources.store import Store, TableNotReady
 from orderlens.streaming.watch import STREAMS
 
 REPORTS = {
@@ -36,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
-    result = args.action(args)
+    try:
+        result = args.action(args)
+    except TableNotReady as error:
+        raise SystemExit(f"orderlens: {error}") from error
     if result is not None:
         result.show(args.rows, truncate=False)
 

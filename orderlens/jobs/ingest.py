@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from orderlens.functions.csv_text import cast_leniently, inferred_type, null_if_missing
 from orderlens.operators.frames import small_frame, stack
@@ -51,22 +51,30 @@ def run(store: Store, archive: str, manifest: Sequence[Export] = MANIFEST) -> Da
         if not files.exists(store.spark, path):
             log.warning("Skipped %s: there is no %s", export.table, path)
             return _table_report(store, export.table, SKIPPED)
-        store.write(export.table, typed_columns(read_csv_text(store.spark, path), export.schema))
+        losses = Observation()
+        store.write(export.table, typed_columns(read_csv_text(store.spark, path), export.schema, losses))
+        if unreadable := losses.get.get("unreadable"):
+            log.warning("%d values in %s do not fit their column's type and were loaded as null", unreadable, path)
         log.info("Loaded %s from %s", export.table, path)
         return _table_report(store, export.table, LOADED)
 
     return stack(run_together(store.spark, *(partial(load, export) for export in manifest)))
 
 
-def typed_columns(text: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Turn missing-value marks into null and give each text column its declared or inferred type."""
-    values = {name: null_if_missing(F.col(f"`{name}`")) for name in text.columns}
+def typed_columns(text: DataFrame, schema: StructType | None, losses: Observation) -> DataFrame:
+    """Turn missing-value marks into null and give each text column its declared or inferred type.
+
+    A value that its declared type cannot hold becomes null; ``losses`` counts those as ``unreadable``.
+    """
+    columns = {name: F.col(f"`{name}`") for name in text.columns}
+    values = text.select(*(null_if_missing(column).alias(name) for name, column in columns.items()))
     types = {field.name: field.dataType for field in schema or ()}
-    if undeclared := [name for name in values if name not in types]:
-        inferred = text.agg(*(inferred_type(values[name]) for name in undeclared)).first()
+    if undeclared := [name for name in columns if name not in types]:
+        inferred = values.agg(*(inferred_type(columns[name]) for name in undeclared)).first()
         types |= dict(zip(undeclared, map(DataType.fromDDL, inferred)))
-    present = text.select(*(value.alias(name) for name, value in values.items()))
-    return present.select(*(cast_leniently(F.col(f"`{name}`"), types[name]).alias(name) for name in values))
+    typed = {name: cast_leniently(columns[name], types[name]) for name in columns if types[name] != StringType()}
+    lost = (F.count_if(columns[name].isNotNull() & value.isNull()) for name, value in typed.items())
+    return values.observe(losses, sum(lost, F.lit(0)).alias("unreadable")).withColumns(typed)
 
 
 def reload_drops(store: Store, records: DataFrame) -> DataFrame:

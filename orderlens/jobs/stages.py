@@ -55,7 +55,7 @@ def run_stages(
     for stage_no, stage in enumerate(STAGES[first:], first + 1):
         started = time.monotonic()
         input_rows = run_stage(stage)
-        seconds = time.monotonic() - started
+        seconds = round(time.monotonic() - started, 1)
         finished.append(dict(stage_no=stage_no, stage=stage, attempt=attempt, input_rows=input_rows, seconds=seconds))
         _write_state(store, attempt, finished)
         log.info("Finished %s in %.1f s", stage, seconds)

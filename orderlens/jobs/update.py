@@ -62,11 +62,14 @@ def refresh_facts(
     details = {name: tables[name].join(ids, "order_id", "left_semi") for name in ("order_items", "order_payments")}
     rebuilt = materialize(fact_rows(tables.replacing(shop_orders=changed, **details), settings.statuses))
 
-    refreshed = stack([stored.join(ids, "order_id", "left_anti"), rebuilt]).select(stored.columns)
-    flag = price_outlier_flag(refreshed, settings.outlier_quantile)
-    removed, turned = stored.join(ids, "order_id", "left_semi"), stored.where(F.col("price_outlier") != flag)
-    touched = partitions_of("year_month", removed, rebuilt, turned)
-    store.rewrite(FACT_TABLE, refreshed.withColumn("price_outlier", flag), "year_month", touched)
+    # One narrow pass gives both the new cut and the months to write. A rebuilt row has no flag yet.
+    marked = stored.join(ids.withColumn("outdated", F.lit(True)), "order_id", "left")
+    prices = materialize(stack([marked, rebuilt]).groupBy("year_month", "price", "price_outlier", "outdated").count())
+    flag = price_outlier_flag(prices.where(F.col("outdated").isNull()), settings.outlier_quantile, weight="count")
+    touched = partitions_of("year_month", prices.where(F.col("outdated") | ~flag.eqNullSafe(F.col("price_outlier"))))
+
+    refreshed = stack([stored.join(ids, "order_id", "left_anti"), rebuilt]).withColumn("price_outlier", flag)
+    store.rewrite(FACT_TABLE, refreshed.select(stored.columns), "year_month", touched)
 
 
 def _mergeable(orders: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ EULER_GAMMA = 0.5772156649
 _POINTS_PER_WALK = 256
 
 # A table gives the same paths as a walk. It takes time to build, and grows fast with the features.
-_POINTS_WORTH_A_TABLE = 10_000
+_POINTS_WORTH_A_TABLE = 15_000
 _MAX_TABLE_FEATURES = 3
 
 
@@ -48,13 +48,14 @@ def grow_isolation_trees(pool: np.ndarray, tree_count: int, sample_size: int, se
 
 def path_meter(trees: Trees) -> Callable[[np.ndarray], np.ndarray]:
     """A function that gives each point's mean path length, where 1 is typical. The score is ``2 ** -path``."""
-    leaf_values = None
+    table, points_seen = None, 0
 
     def relative_paths(points: np.ndarray) -> np.ndarray:
-        nonlocal leaf_values
-        if leaf_values is None and len(points) >= _POINTS_WORTH_A_TABLE and points.shape[1] <= _MAX_TABLE_FEATURES:
-            leaf_values = trees.tabulated(points.shape[1])
-        return np.concatenate([(leaf_values or trees.leaf_values)(part).mean(axis=1) for part in _parts(points)])
+        nonlocal table, points_seen
+        points_seen += len(points)
+        if table is None and points_seen >= _POINTS_WORTH_A_TABLE and points.shape[1] <= _MAX_TABLE_FEATURES:
+            table = trees.tabulated(points.shape[1])
+        return np.concatenate([(table or trees.leaf_values)(part).mean(axis=1) for part in _parts(points)])
 
     return relative_paths
 

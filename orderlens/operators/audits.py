@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import money_sum, nan_to_null, to_cents, total
 from orderlens.functions.times import parse_time
-from orderlens.operators.facts import has_price, has_sold_status, join_items, payment_totals, priced_items, sold_orders
+from orderlens.operators.facts import (
+    has_price,
+    has_sold_status,
+    join_items,
+    join_items_or_none,
+    payment_totals,
+    priced_items,
+    sold_orders,
+)
 from orderlens.operators.frames import stack, with_known
 from orderlens.settings import SOLD_STATUSES
 from orderlens.sources.schemas import CATEGORY, ORDER_TIMES, PURCHASE_TIME
@@ -48,21 +56,14 @@ def audit_order_times(orders: DataFrame) -> DataFrame:
 
 
 def rejected_rows(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = SOLD_STATUSES) -> DataFrame:
-    """The joined rows that cleaning drops, each with the first rule that it fails as ``reason``.
-
-    Spark cannot split a hot key on the optional side of an outer join, so the orders without
-    items are found apart from the inner join.
-    """
-    orders = orders.withColumn("undated", parse_time(PURCHASE_TIME).isNull())
-    with_items = join_items(items, orders).withColumn("empty", F.lit(False))
-    without = orders.join(items.select("order_id").distinct(), "order_id", "left_anti")
+    """The joined rows that cleaning drops, each with the first rule that it fails as ``reason``."""
+    joined = join_items_or_none(items, orders.withColumn("undated", parse_time(PURCHASE_TIME).isNull()))
     reason = (
         F.when(F.col("undated"), "no_purchase_time")
-        .when(F.col("empty"), "no_items")
+        .when(~F.col("has_item"), "no_items")
         .when(~has_price(), "no_price")
         .when(~has_sold_status(statuses), "status")
     )
-    joined = stack([with_items, without.withColumn("empty", F.lit(True))])
     rejected = with_known(joined.withColumns({"price": nan_to_null("price"), "reason": reason}), ["reason"])
     return rejected.select("order_id", "order_item_id", "order_status", PURCHASE_TIME, "price", "reason")
 

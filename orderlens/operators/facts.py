@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import money_sum, nan_to_null
 from orderlens.functions.times import month_of, parse_time
+from orderlens.operators.frames import stack
 from orderlens.operators.quantiles import exact_quantiles
 from orderlens.settings import OUTLIER_QUANTILE, SOLD_STATUSES, CleanSettings
 from orderlens.sources.schemas import CATEGORY, ORDER_TIMES, PURCHASE_TIME, STATE
@@ -95,6 +96,16 @@ def join_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def join_items_or_none(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Like :func:`join_items`, plus one row for each order without items, in which ``has_item`` is false.
+
+    Spark cannot split a hot key on the optional side of an outer join, so those orders are found
+    apart from the inner join.
+    """
+    empty = orders.join(items.select("order_id").distinct(), "order_id", "left_anti")
+    return stack([join_items(items, orders).withColumn("has_item", F.lit(True)), empty]).fillna({"has_item": False})
+
+
 def sold_items(
     tables: Tables, attributes: Sequence[str] = (), statuses: Sequence[str] = SOLD_STATUSES
 ) -> DataFrame:
@@ -117,29 +128,26 @@ def order_sales(tables: Tables, keys: Sequence[str] = (), **measures: Column) ->
     return per_order(items, [key for key in keys if key in items.columns], **measures).join(orders, "order_id")
 
 
+def joined_rows(tables: Tables) -> DataFrame:
+    """The six raw tables joined and not yet cleaned: every order, with each of its items or with none."""
+    rows = join_items_or_none(tables["order_items"], _with_order_details(tables["shop_orders"], tables))
+    amounts = {name: nan_to_null(name) for name in ("price", "freight_value")}
+    return with_category(rows, tables).withColumns(amounts).select(_joined_columns(tables))
+
+
 def fact_rows(tables: Tables, statuses: Sequence[str] = SOLD_STATUSES) -> DataFrame:
     """The fact table without its outlier flag: one row per sold item, repeated lines included.
 
     ``total_payment`` belongs to the order and repeats on each of its items, so it must not be summed.
     """
     items, orders = _sides(tables, CATEGORY_COLUMNS, statuses)
-    paid = orders.join(payment_totals(tables["order_payments"]).drop("payment_count"), "order_id", "left")
-    columns = [
-        *tables["shop_orders"].columns,
-        *tables["order_items"].columns,
-        "total_payment",
-        *CUSTOMER_COLUMNS,
-        *tables["category_translation"].columns,
-        "revenue",
-        "order_date",
-        "year_month",
-    ]
-    return join_items(items, with_customer(paid, tables)).select(*dict.fromkeys(columns))
+    rows = join_items(items, _with_order_details(orders, tables))
+    return rows.select(*_joined_columns(tables), "revenue", "order_date", "year_month")
 
 
-def price_outlier_flag(sales: DataFrame, quantile: float = OUTLIER_QUANTILE) -> Column:
+def price_outlier_flag(sales: DataFrame, quantile: float = OUTLIER_QUANTILE, weight: str | None = None) -> Column:
     """Measure ``sales`` and return the test for a price strictly above that quantile of their prices."""
-    cut = exact_quantiles(sales, "price", {"cut": quantile}).first()["cut"]
+    cut = exact_quantiles(sales, "price", {"cut": quantile}, weight=weight).first()["cut"]
     return F.lit(False) if cut is None else F.col("price") > cut
 
 
@@ -156,3 +164,19 @@ def _sides(tables: Tables, attributes: Sequence[str], statuses: Sequence[str]) -
     if set(attributes) & set(CUSTOMER_COLUMNS):
         orders = with_customer(orders, tables)
     return items, orders
+
+
+def _with_order_details(orders: DataFrame, tables: Tables) -> DataFrame:
+    totals = payment_totals(tables["order_payments"]).drop("payment_count")
+    return with_customer(orders.join(totals, "order_id", "left"), tables)
+
+
+def _joined_columns(tables: Tables) -> list[str]:
+    names = [
+        *tables["shop_orders"].columns,
+        *tables["order_items"].columns,
+        "total_payment",
+        *CUSTOMER_COLUMNS,
+        *tables["category_translation"].columns,
+    ]
+    return list(dict.fromkeys(names))

@@ -22,6 +22,9 @@ from orderlens.settings import LINEAR, MODELS, MONTH_FEATURES, ForecastSettings
 
 METRIC_COLUMNS = ("model", "mae", "rmse", "baseline_mae", "pct_improvement")
 
+# A replay of history starts once a model has a year of months to learn from.
+MIN_REPLAY_ROWS = 12
+
 # A tree model takes about 100 kB, so fitted models leave Python this many at a time.
 _MODELS_PER_BATCH = 200
 
@@ -213,7 +216,7 @@ def rolling_backtest(
     series: DataFrame,
     model: str,
     keys: Sequence[str] = (),
-    min_train_rows: int = 12,
+    min_train_rows: int = MIN_REPLAY_ROWS,
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Each month with at least ``min_train_rows`` before it, predicted by a fit to those months alone."""
@@ -232,6 +235,54 @@ def rolling_backtest(
     )
 
 
+def forecast_intervals(
+    series: DataFrame,
+    model: str,
+    keys: Sequence[str] = (),
+    coverage: float = 0.8,
+    min_train_rows: int = MIN_REPLAY_ROWS,
+    settings: ForecastSettings = ForecastSettings(),
+) -> DataFrame:
+    """Each forecast step with a ``lower`` and ``upper`` bound that should hold ``coverage`` of the outcomes.
+
+    The whole forecast is replayed from every earlier month with ``min_train_rows`` behind it. A
+    step's misses, relative to the revenue level at their start, give the width by conformal
+    ranking. The bounds are null if the ``replays`` are too few to promise that coverage.
+    """
+    known = F.col("train_rows")
+    starts = F.sequence(F.least(F.size("months"), F.lit(min_train_rows)), F.size("months"))
+    origins = series.withColumn("train_rows", F.explode(starts)).withColumns(
+        {
+            "months": F.slice("months", 1, known),
+            "outcomes": F.slice("months", known + 1, settings.horizon)["revenue"],
+            "model": F.lit(model),
+        }
+    )
+    recent = F.slice(F.reverse("months"), 1, min_train_rows)
+    steps = (
+        refit_and_forecast(origins, settings)
+        .withColumn("level", array_mean(recent, lambda month: F.abs(month["revenue"])))
+        .select(*keys, known, "level", "outcomes", F.posexplode("future").alias("place", "month"))
+        .withColumn("miss", F.try_divide(F.abs(F.get("outcomes", "place") - F.col("month.revenue")), "level"))
+        .groupBy(*keys, (F.col("place") + 1).alias("step"))
+        .agg(
+            F.max_by(F.struct("month", "level"), known).alias("latest"),
+            F.sort_array(F.collect_list("miss")).alias("misses"),
+        )
+    )
+    rank = F.ceil(F.round((F.size("misses") + 1) * coverage, 9)).cast("int")
+    revenue, width = F.col("latest.month.revenue"), F.get("misses", rank - 1) * F.col("latest.level")
+    return steps.select(
+        *keys,
+        "step",
+        "latest.month.year_month",
+        revenue,
+        F.when(width > revenue, 0.0).otherwise(revenue - width).alias("lower"),
+        (revenue + width).alias("upper"),
+        F.size("misses").alias("replays"),
+    )
+
+
 def chart_lines(forecast: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """A forecast table as the points of two lines. The forecast line starts at the last actual point."""
     leads_to_forecast = F.lead("type").over(Window.partitionBy(*keys).orderBy("year_month")) == "forecast"

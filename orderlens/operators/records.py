@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -15,6 +15,7 @@ from orderlens.functions.csv_text import (
     split_record,
     unquote,
 )
+from orderlens.functions.numbers import total
 from orderlens.sources.schemas import RECORD_TABLES, SCHEMAS
 
 
@@ -89,6 +90,35 @@ def infer_record_types(records: DataFrame) -> DataFrame:
     )
 
 
+def drop_changes(records: DataFrame) -> DataFrame:
+    """For every file, the records that are new, kept and gone since the last drop that had its table.
+
+    Records are compared by their values, so other quoting or another missing-value mark is no
+    change. A changed record is one that is gone and one that is new. Repeats count each time.
+    """
+    split = split_records(records)
+    values = F.transform("fields", lambda field: null_if_missing(unquote(field)))
+    copies = split.groupBy("table_name", values.alias("values"), "drop_no").agg(F.count_if("is_data").alias("copies"))
+    same_record = Window.partitionBy("table_name", "values").orderBy("drop_no")
+    by_last_sight = (
+        copies.withColumn("before", F.lag(F.struct("drop_no", "copies")).over(same_record))
+        .groupBy("table_name", "drop_no", F.col("before.drop_no").alias("last_seen"))
+        .agg(F.sum("copies").alias("rows"), F.sum(F.least("copies", "before.copies")).alias("recurring"))
+    )
+    earlier_drops = Window.partitionBy("table_name").orderBy("drop_no").rangeBetween(Window.unboundedPreceding, -1)
+    files = (
+        by_last_sight.withColumn("previous_drop", F.max("drop_no").over(earlier_drops))
+        .groupBy("drop_no", "table_name", "previous_drop")
+        .agg(
+            total("rows").alias("row_count"),
+            total("recurring", where=F.col("last_seen") == F.col("previous_drop")).alias("kept_rows"),
+        )
+    )
+    previous_rows = F.zeroifnull(F.max_by("row_count", "drop_no").over(earlier_drops))
+    kept = F.col("kept_rows")
+    return files.withColumns({"new_rows": F.col("row_count") - kept, "gone_rows": previous_rows - kept})
+
+
 def null_cells(columns: Sequence[str]) -> Column:
     """Aggregate: the number of nulls in the named columns together."""
     return sum((F.count_if(F.col(f"`{name}`").isNull()) for name in columns), F.lit(0).cast("long"))

@@ -7,4 +7,4 @@ SELECT (SELECT count(*) FROM shop_orders) AS order_rows,
        count(*) FILTER (reason <> 'status') AS dropped_missing,
        count(*) FILTER (reason = 'status') AS dropped_status,
        count(*) FILTER (reason IS NULL) AS fact_rows
-FROM ${joined_order_rows}
+FROM ${checked_order_rows}

@@ -49,6 +49,11 @@ def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.payment_totals(read_tables(spark, data_dir)["order_payments"])
 
 
+def joined_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six raw tables joined before any cleaning, to look into canceled, undated and empty orders too."""
+    return facts.joined_rows(read_tables(spark, data_dir))
+
+
 def rejected_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined order rows that cleaning drops, each with the first rule that it fails."""
     tables = read_tables(spark, data_dir)

@@ -1,2 +1,2 @@
 -- The joined rows that cleaning drops.
-SELECT * FROM ${joined_order_rows} WHERE reason IS NOT NULL
+SELECT * FROM ${checked_order_rows} WHERE reason IS NOT NULL

@@ -13,7 +13,7 @@ from orderlens.operators.fences import fit_fences
 from orderlens.operators.frames import with_known
 from orderlens.operators.pooled import pooled_forecast
 from orderlens.operators.series import collect_series, lag_features, monthly_sales, monthly_totals, series_readiness
-from orderlens.settings import BOOSTED, FOREST, LINEAR, ForecastSettings
+from orderlens.settings import BOOSTED, FOREST, LINEAR, MONTH_FEATURES, ForecastSettings
 from orderlens.sources.schemas import CATEGORY, STATE
 from orderlens.sources.store import Store
 from orderlens.sources.tables import read_tables
@@ -51,6 +51,13 @@ def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.model_ranking(store)
 
 
+def compare_models_without_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three models ranked on what is known before a month starts, which its order count is not."""
+    settings = ForecastSettings(features=tuple(name for name in MONTH_FEATURES if name != "order_count"))
+    scored = forecasting.score_models(_series(spark, data_dir), settings=settings)
+    return scored.select(*forecasting.METRIC_COLUMNS, "model_rank")
+
+
 def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly actuals of the stored fact table, followed by three months from the best model."""
     store = Store.temporary(spark)
@@ -114,6 +121,11 @@ def year_ahead_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFram
     return forecasting.forecast_steps(forecasts, [STATE]).select(STATE, "step", "year_month", "revenue")
 
 
+def forecast_intervals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's linear forecast with an 80% range, from how far such forecasts missed in the past."""
+    return forecasting.forecast_intervals(_series(spark, data_dir, [STATE]), LINEAR, [STATE])
+
+
 def leak_free_backtest_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's holdout predicted with and without its real lags and order counts."""
     return forecasting.leak_free_backtest(_series(spark, data_dir, [STATE]), LINEAR, [STATE])

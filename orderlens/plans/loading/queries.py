@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import ingest
 from orderlens.operators.frames import stack
-from orderlens.operators.records import infer_record_types
+from orderlens.operators.records import drop_changes, infer_record_types
 from orderlens.sources.store import Store
 from orderlens.sources.tables import read_tables
 
@@ -30,3 +30,8 @@ def load_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column in every file, so that a type that drifts between drops shows."""
     return infer_record_types(read_tables(spark, data_dir)["csv_records"])
+
+
+def export_drop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each drop adds and loses, since a reload replaces a table without a trace of them."""
+    return drop_changes(read_tables(spark, data_dir)["csv_records"])

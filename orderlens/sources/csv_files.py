@@ -18,6 +18,7 @@ _OPENS_QUOTED_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+
 
 _DIALECT = {
     "header": True,
+    "enforceSchema": False,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

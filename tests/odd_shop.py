@@ -86,7 +86,11 @@ RECORDS = [
     (3, "order_items", "b,5,p"),
     (3, "order_items", "b,tbd,p,s,,1,1,"),
     (3, "order_payments", "order_id,payment_sequential,payment_type,payment_installments,payment_value"),
+    (3, "order_items", '"a",1,p,s,2024-01-01 00:00:00,10.50,2'),
     (4, "sellers", "only,an,unknown,table"),
+    (5, "order_items", "a,+2,,,never,-.5,"),
+    (5, "order_items", 'b,1,p,s,NULL,"12,50",1'),
+    (5, "order_items", "b,5,p"),
 ]
 
 ODD_SHOP = {

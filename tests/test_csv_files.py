@@ -2,6 +2,7 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql.types import StructType
 
 from orderlens.jobs.ingest import typed_columns
@@ -65,6 +66,15 @@ def test_declared_types_win_and_the_others_are_inferred(spark):
         [("01000", "3.0", "1", "1", "1e3", "1"), ("02000", "tbd", "-2", "NA", "2", "x")],
         "zip string, photos string, whole string, gappy string, `a.b` string, word string",
     )
-    typed = typed_columns(text, StructType.fromDDL("zip string, photos int, absent int"))
+    losses = Observation()
+    typed = typed_columns(text, StructType.fromDDL("zip string, photos int, absent int"), losses)
     assert [data_type for _, data_type in typed.dtypes] == ["string", "int", "bigint", "double", "double", "string"]
     assert_same_rows(typed, [("01000", 3, 1, 1.0, 1000.0, "1"), ("02000", None, -2, None, 2.0, "x")])
+    assert losses.get == {"unreadable": 1}
+
+
+def test_files_of_one_table_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("price,freight\n10,1\n")
+    (tmp_path / "b.csv").write_text("freight,price\n1,10\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv_text(spark, str(tmp_path)).collect()

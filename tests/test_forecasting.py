@@ -11,6 +11,7 @@ from orderlens.operators.pooled import pooled_forecast
 from orderlens.plans.forecasts import queries
 from orderlens.settings import BOOSTED, FOREST, LINEAR, MODELS, ForecastSettings
 from orderlens.sources.schemas import CATEGORY, STATE
+from orderlens.sources.tables import read_tables
 from tests.brute_force import features, forecast, kept_months, linear_model
 from tests.support import assert_same_rows, defined_rows
 
@@ -175,6 +176,40 @@ def test_rolling_backtest_by_category(spark, sample_shop, fact):
     assert_same_rows(queries.rolling_backtest_by_category(spark, sample_shop), expected, 1e-7)
 
 
+def test_intervals_come_from_the_misses_of_replayed_forecasts(spark, sample_shop, fact):
+    def level(months):
+        return fmean(abs(month.revenue) for month in months[3:][-12:])
+
+    expected = []
+    for key, months in kept_months(fact, [STATE]).items():
+        replays = {end: forecast(months[:end], 3) for end in range(15, len(months))}
+        for place, month in enumerate(forecast(months, 3)):
+            misses = sorted(
+                abs(months[end + place].revenue - ahead[place].revenue) / level(months[:end])
+                for end, ahead in replays.items()
+                if end + place < len(months)
+            )
+            rank, revenue = math.ceil((len(misses) + 1) * 4 / 5), float(month.revenue)
+            width = misses[rank - 1] * level(months) if rank <= len(misses) else None
+            bounds = (None, None) if width is None else (max(revenue - width, 0.0), revenue + width)
+            expected.append((*key, place + 1, month.name, revenue, *bounds, len(misses)))
+    assert_same_rows(queries.forecast_intervals_by_state(spark, sample_shop), expected, 1e-7)
+
+
+def test_intervals_hold_about_their_share_of_months_that_they_never_saw(spark, large_shop):
+    sales = series.monthly_sales(read_tables(spark, large_shop), [CATEGORY])
+    past = series.collect_series(sales.where("year_month <= '2024-06'"), [CATEGORY])
+    intervals = forecasting.forecast_intervals(past, LINEAR, [CATEGORY]).drop("revenue")
+    held = F.col("revenue").between(F.col("lower"), F.col("upper")).cast("int")
+    assert 0.7 <= intervals.join(sales, [CATEGORY, "year_month"]).agg(F.avg(held)).first()[0] <= 0.95
+
+
+def test_without_the_order_count_the_linear_model_fits_the_other_features(spark, sample_shop, fact):
+    months = [month._replace(orders=1) for month in kept_months(fact, [])[()]]
+    ranking = queries.compare_models_without_order_count(spark, sample_shop).drop("model_rank")
+    assert_same_rows(ranking.where(F.col("model") == LINEAR), [(LINEAR, *holdout_metrics(months))])
+
+
 def test_tree_models_beat_the_baseline_and_the_ranking_reports_their_errors(spark, large_shop):
     def error(rows, column, holdout):
         return fmean(abs(row.revenue - row[column]) for row in rows if row.is_holdout == holdout)

@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from orderlens.functions.csv_text import MISSING_MARKS
 from orderlens.jobs import ingest
@@ -104,3 +104,14 @@ def test_a_reload_keeps_what_it_can_of_a_broken_record(spark, odd_shop, store):
 
 def test_streamed_records_are_counted_from_what_was_stored(spark, any_shop):
     assert_same_rows(stream_csv_ingest(spark, any_shop), ingest_counts(any_shop))
+
+
+def test_changes_are_counted_against_the_last_drop_that_had_the_table(spark, any_shop):
+    files = {file: Counter(tuple(fields) for _, fields in records) for file, records in parsed_files(any_shop).items()}
+    expected = []
+    for (drop_no, table), now in files.items():
+        previous = max((drop for drop, name in files if name == table and drop < drop_no), default=None)
+        before = files.get((previous, table), Counter())
+        counts = (rows.total() for rows in (now, now & before, now - before, before - now))
+        expected.append((drop_no, table, previous, *counts))
+    assert_same_rows(queries.export_drop_changes(spark, any_shop), expected)

@@ -11,7 +11,7 @@ SAME_NAME = """
     iqr_anomalies_by_category freight_anomalies_by_state order_value_anomalies fence_multiplier_sweep
     monthly_fence_history iterated_price_fences unusual_seller_months monthly_revenue monthly_features
     series_readiness_by_product monthly_features_by_product kpi_cube seller_scorecard review_scores_by_category
-    delivery_times_by_state freight_by_distance payment_mix_by_month restate_monthly_revenue
+    delivery_times_by_state freight_by_distance payment_mix_by_month restate_monthly_revenue joined_order_rows
 """.split()
 
 DEFINITIONS = {

@@ -139,3 +139,8 @@ def test_queries_are_listed_and_run_by_name(odd_shop, store, capsys):
 def test_wrong_settings_are_refused_before_anything_runs(tmp_path, content):
     with pytest.raises(SystemExit):
         cli.main(["forecast", "--output", str(tmp_path), "--settings", json_file(tmp_path / "settings.json", content)])
+
+
+def test_a_stage_whose_input_is_not_stored_says_so(store):
+    with pytest.raises(SystemExit, match=FACT_TABLE):
+        cli.main(["anomaly", "--output", store.root])
