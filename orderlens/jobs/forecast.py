@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs import FACT_TABLE, FORECAST_TABLE, METRICS_TABLE, READINESS_TABLE
 from orderlens.operators.facts import per_order
-from orderlens.operators.forecasting import METRIC_COLUMNS, forecast_table, refit_and_forecast, score_models
+from orderlens.operators.forecasting import METRIC_COLUMNS, forecast_table, forecast_with_winners, score_models
 from orderlens.operators.frames import with_known
 from orderlens.operators.series import collect_series, monthly_totals, series_readiness
 from orderlens.session import run_together
@@ -34,23 +34,25 @@ def store_forecast(
     too short to forecast; the returned row counts both.
     """
     monthly = materialize(monthly)
+    scored = materialize(score_models(collect_series(monthly, keys, settings), keys, settings))
 
-    def forecast() -> None:
-        winners = store_metrics(store, monthly, settings, keys).where(F.col("model_rank") == 1)
-        store.write(FORECAST_TABLE, forecast_table(refit_and_forecast(winners, settings), keys))
+    def store_months() -> None:
+        store.write(FORECAST_TABLE, forecast_table(forecast_with_winners(scored, keys, settings), keys))
         store.export(FORECAST_TABLE, order_by=[*keys, "year_month"])
 
-    return run_together(store.spark, lambda: _store_readiness(store, monthly, settings, keys), forecast)[0]
+    readiness, _, _ = run_together(
+        store.spark,
+        lambda: _store_readiness(store, monthly, settings, keys),
+        lambda: store_metrics(store, scored, keys),
+        store_months,
+    )
+    return readiness
 
 
-def store_metrics(
-    store: Store, monthly: DataFrame, settings: ForecastSettings = ForecastSettings(), keys: Sequence[str] = ()
-) -> DataFrame:
-    """Backtest every model on every series, store and export the errors, and return the ranked series."""
-    scored = materialize(score_models(collect_series(monthly, keys, settings), keys, settings))
+def store_metrics(store: Store, scored: DataFrame, keys: Sequence[str] = ()) -> None:
+    """Store and export the holdout errors of every model on every series."""
     store.write(METRICS_TABLE, scored.select(*keys, *METRIC_COLUMNS))
     store.export(METRICS_TABLE)
-    return scored
 
 
 def _store_readiness(store: Store, monthly: DataFrame, settings: ForecastSettings, keys: Sequence[str]) -> Row:

@@ -83,18 +83,19 @@ def reload_drops(store: Store, records: DataFrame) -> DataFrame:
     A drop replaces the tables that it holds and leaves the others as they were. ``source_drop``
     tells which drop a table's content is from.
     """
-    exports = {tuple(export) for export in records.select("drop_no", "table_name").distinct().collect()}
+    known_table = F.when(F.col("table_name").isin(*RECORD_TABLES), F.col("table_name"))
+    tables_in_drop = dict(records.groupBy("drop_no").agg(F.collect_set(known_table)).collect())
     held: dict[str, tuple[int, int]] = {}
 
     def load(drop_no: int, table: str) -> tuple:
-        if (drop_no, table) not in exports:
+        if table not in tables_in_drop[drop_no]:
             return drop_no, table, SKIPPED, *held.get(table, (None, None))
         store.write(table, parse_leniently(records.where(F.col("drop_no") == drop_no), table))
         held[table] = drop_no, store.read(table).count()
         return drop_no, table, LOADED, *held[table]
 
     report = []
-    for drop_no in sorted({drop_no for drop_no, _ in exports}):
+    for drop_no in sorted(tables_in_drop):
         report += run_together(store.spark, *(partial(load, drop_no, table) for table in RECORD_TABLES))
     return small_frame(
         store.spark, report, "drop_no int, table_name string, status string, source_drop int, row_count bigint"

@@ -14,6 +14,7 @@ from orderlens.session import run_together
 from orderlens.settings import AnomalySettings
 from orderlens.sources.schemas import CATEGORY, STATE
 
+# The columns of the anomaly table and its export, in order.
 ANOMALY_COLUMNS = (
     "order_id",
     "order_date",

@@ -50,9 +50,17 @@ def array_mean(values: Column | str, term: Callable[[Column], Column]) -> Column
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value)) / F.size(values)
 
 
-def fit_models(
-    series: DataFrame, months: Column, settings: ForecastSettings = ForecastSettings()
-) -> DataFrame:
+def with_models(series: DataFrame, models: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Each series once for every ``model``."""
+    return spread_for_fitting(series.withColumn("model", F.explode(F.lit(list(models)))), models, keys)
+
+
+def spread_for_fitting(series: DataFrame, models: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Deal many series out to all tasks if they get trees, which take far longer than their few bytes suggest."""
+    return series.repartition(task_count(series.sparkSession)) if keys and set(models) != {LINEAR} else series
+
+
+def fit_models(series: DataFrame, months: Column, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Add ``fitted``: the model named in each row's ``model`` column, fitted to its ``months``."""
     columns = [*settings.features, "revenue"]
     fitted_type = StructType.fromDDL(FITTED_SCHEMA)
@@ -71,8 +79,7 @@ def fit_models(
 
     numbers = F.transform(months, lambda month: F.array(*(month[name].cast("double") for name in columns)))
     schema = StructType([*series.schema, StructField("fitted", fitted_type)])
-    spread = series.repartition(task_count(series.sparkSession))
-    return spread.withColumn("numbers", F.flatten(numbers)).mapInArrow(fit_all, schema)
+    return series.withColumn("numbers", F.flatten(numbers)).mapInArrow(fit_all, schema)
 
 
 def predict(month: Column, settings: ForecastSettings = ForecastSettings()) -> Column:
@@ -133,7 +140,7 @@ def backtest(
     series: DataFrame, model: str, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Every month with its real revenue, the prediction of a model that never saw the holdout, and the baseline."""
-    fitted = fit_models(series.withColumn("model", F.lit(model)), training_months(), settings)
+    fitted = fit_models(with_models(series, [model], keys), training_months(), settings)
     predicted = F.transform("months", lambda month: month.withField("predicted", predict(month, settings)))
     months = fitted.withColumn("baseline", baseline()).select(*keys, "baseline", F.inline(predicted))
     return months.select(*keys, "year_month", "is_holdout", "revenue", "predicted", "baseline")
@@ -143,7 +150,7 @@ def score_models(
     series: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Each series once per candidate model, with its holdout errors, ``train_rows`` and ``model_rank``."""
-    candidates = series.withColumn("model", F.explode(F.lit(list(settings.models))))
+    candidates = with_models(series, settings.models, keys)
     errors = F.transform(holdout_months(), lambda month: month["revenue"] - predict(month, settings))
     tested = fit_models(candidates, training_months(), settings).withColumns({"errors": errors, "naive": baseline()})
     scored = tested.select(
@@ -169,9 +176,17 @@ def refit_and_forecast(series: DataFrame, settings: ForecastSettings = ForecastS
     return fit_models(series, F.col("months"), settings).withColumn("future", future).drop("fitted")
 
 
+def forecast_with_winners(
+    scored: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """:func:`refit_and_forecast` with each series' best model of :func:`score_models`, even if the baseline beat it."""
+    winners = scored.where(F.col("model_rank") == 1)
+    return refit_and_forecast(spread_for_fitting(winners, settings.models, keys), settings)
+
+
 def forecast_linearly(series: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """:func:`refit_and_forecast` with the linear model for every series."""
-    return refit_and_forecast(series.withColumn("model", F.lit(LINEAR)), settings)
+    return refit_and_forecast(with_models(series, [LINEAR]), settings)
 
 
 def forecast_steps(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -198,7 +213,7 @@ def leak_free_backtest(
     ``one_step`` sees the month's real lags and order count. ``multi_step`` is a true forecast from
     the end of training, so the gap between the two shows how optimistic the holdout is.
     """
-    fitted = fit_models(series.withColumn("model", F.lit(model)), training_months(), settings)
+    fitted = fit_models(with_models(series, [model], keys), training_months(), settings)
     future = forecast_months(training_months(), settings.holdout, lambda month: predict(month, settings))
 
     def both_ways(real: Column, forecast: Column) -> Column:
@@ -222,10 +237,8 @@ def rolling_backtest(
     """Each month with at least ``min_train_rows`` before it, predicted by a fit to those months alone."""
     origins = series.select(*keys, "months", F.posexplode("months").alias("train_rows", "month"))
     earlier = F.slice("months", 1, F.col("train_rows"))
-    origins = origins.where(F.col("train_rows") >= min_train_rows).withColumns(
-        {"months": earlier, "model": F.lit(model)}
-    )
-    return fit_models(origins, F.col("months"), settings).select(
+    origins = origins.where(F.col("train_rows") >= min_train_rows).withColumn("months", earlier)
+    return fit_models(with_models(origins, [model], keys), F.col("months"), settings).select(
         *keys,
         "month.year_month",
         F.col("train_rows").cast("long"),
@@ -255,12 +268,11 @@ def forecast_intervals(
         {
             "months": F.slice("months", 1, known),
             "outcomes": F.slice("months", known + 1, settings.horizon)["revenue"],
-            "model": F.lit(model),
         }
     )
     recent = F.slice(F.reverse("months"), 1, min_train_rows)
     steps = (
-        refit_and_forecast(origins, settings)
+        refit_and_forecast(with_models(origins, [model], keys), settings)
         .withColumn("level", array_mean(recent, lambda month: F.abs(month["revenue"])))
         .select(*keys, known, "level", "outcomes", F.posexplode("future").alias("place", "month"))
         .withColumn("miss", F.try_divide(F.abs(F.get("outcomes", "place") - F.col("month.revenue")), "level"))

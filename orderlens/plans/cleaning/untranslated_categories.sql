@@ -5,7 +5,7 @@ SELECT CASE WHEN product_id IS NULL OR product_id NOT IN (SELECT product_id FROM
             ELSE 'not_listed'
        END AS reason,
        product_category_name, count(*) AS item_count,
-       count(DISTINCT product_id) AS product_count, sum(revenue) AS revenue
+       count(DISTINCT product_id) AS product_count, sum(revenue::DECIMAL(30, 9))::DOUBLE AS revenue
 FROM ${fact_orders}
 WHERE product_category_name_english IS NULL
 GROUP BY 1, 2

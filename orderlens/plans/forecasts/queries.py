@@ -47,7 +47,7 @@ def boosted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored holdout errors of the three models, ranked."""
     store = Store.temporary(spark)
-    forecast.store_metrics(store, monthly_sales(read_tables(spark, data_dir)))
+    forecast.store_metrics(store, forecasting.score_models(_series(spark, data_dir)))
     return dashboard.model_ranking(store)
 
 

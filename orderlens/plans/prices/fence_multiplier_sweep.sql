@@ -9,7 +9,7 @@ fences AS (
     )
 )
 SELECT k, lower_fence, upper_fence, count(order_id) AS flagged_items,
-       count(DISTINCT order_id) AS flagged_orders, coalesce(sum(revenue), 0) AS flagged_revenue,
+       count(DISTINCT order_id) AS flagged_orders, coalesce(sum(revenue::DECIMAL(30, 9))::DOUBLE, 0) AS flagged_revenue,
        100 * count(order_id) / nullif(items, 0) AS flagged_pct
 FROM fences LEFT JOIN fact ON price NOT BETWEEN lower_fence - 1e-6 AND upper_fence + 1e-6
 GROUP BY k, lower_fence, upper_fence, items

@@ -1,6 +1,7 @@
 -- The orders whose value is outside the fences of all order values.
 WITH totals AS (
-    SELECT order_id, sum(revenue) AS order_value, count(*) AS item_count, count(side) AS iqr_count
+    SELECT order_id, sum(revenue::DECIMAL(30, 9))::DOUBLE AS order_value,
+           count(*) AS item_count, count(side) AS iqr_count
     FROM ${fenced_facts} GROUP BY order_id
 ),
 measured AS (

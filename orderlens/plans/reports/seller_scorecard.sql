@@ -1,7 +1,7 @@
 -- Revenue, price anomalies and review scores per seller.
 WITH fact AS ${fenced_facts},
 sales AS (
-    SELECT seller_id, sum(revenue) AS revenue, count(*) AS item_count, count(side) AS iqr_count
+    SELECT seller_id, sum(revenue::DECIMAL(30, 9))::DOUBLE AS revenue, count(*) AS item_count, count(side) AS iqr_count
     FROM fact GROUP BY seller_id
 ),
 scores AS (

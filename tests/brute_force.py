@@ -1,5 +1,7 @@
 """Slow, plain versions of what the library computes, written for obviousness."""
 
+import csv
+import io
 import math
 import random
 from collections import defaultdict
@@ -11,6 +13,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Row
 
+from orderlens.functions.csv_text import MISSING_MARKS
+from orderlens.sources.schemas import RECORD_TABLES, SCHEMAS
+from tests.support import raw_rows
+
 
 class Month(NamedTuple):
     name: str
@@ -83,7 +89,7 @@ def isolation_scores(points: np.ndarray, trees: int) -> np.ndarray:
             paths[visitors] += depth + remaining(len(sample))
             return
         f = chance.choice(varying)
-        threshold = chance.uniform(sample[:, f].min(), sample[:, f].max())
+        threshold = chance.uniform(sample[:, f].min(), math.nextafter(sample[:, f].max(), -math.inf))
         descend(sample[sample[:, f] <= threshold], visitors[points[visitors, f] <= threshold], depth + 1)
         descend(sample[sample[:, f] > threshold], visitors[points[visitors, f] > threshold], depth + 1)
 
@@ -99,3 +105,26 @@ def within_rank_error(estimate: float, values: Iterable[float], p: float) -> boo
     rank, error = p * len(ordered), 0.0001 * len(ordered) + 2
     low, high = max(math.floor(rank - error), 1), min(math.ceil(rank + error), len(ordered))
     return ordered[low - 1] <= estimate <= ordered[high - 1]
+
+
+def parsed_files(folder):
+    """For each drop and known table, the text and the fields of its data records."""
+    files = defaultdict(list)
+    for _, drop_no, table, text in raw_rows(folder, "csv_records"):
+        if table in RECORD_TABLES:
+            records = files[drop_no, table]
+            if text and text.removeprefix("\ufeff") != ",".join(SCHEMAS[table].names):
+                fields = next(csv.reader(io.StringIO(text, newline="")))
+                records.append((text, [None if field in ("", *MISSING_MARKS) else field for field in fields]))
+    return files
+
+
+def ingest_counts(folder):
+    """For each drop and table with data records: those that fit, the others, and the missing values."""
+    counts = []
+    for (drop_no, table), records in parsed_files(folder).items():
+        fitting = [fields for _, fields in records if len(fields) == len(SCHEMAS[table])]
+        nulls = sum(fields.count(None) for fields in fitting)
+        if records:
+            counts.append((drop_no, table, len(fitting), len(records) - len(fitting), nulls))
+    return counts

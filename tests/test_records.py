@@ -1,31 +1,17 @@
 """The record loaders, against Python's own CSV reader."""
 
-import csv
-import io
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
-from orderlens.functions.csv_text import MISSING_MARKS
 from orderlens.jobs import ingest
 from orderlens.plans.loading import queries
 from orderlens.plans.streams.queries import stream_csv_ingest
 from orderlens.sources.schemas import RECORD_TABLES, SCHEMAS
 from orderlens.sources.tables import read_tables
+from tests.brute_force import ingest_counts, parsed_files
 from tests.support import assert_same_rows, raw_rows
 
 
-def parsed_files(folder):
-    """For each drop and known table, the text and the fields of its data records."""
-    files = defaultdict(list)
-    for _, drop_no, table, text in raw_rows(folder, "csv_records"):
-        if table in RECORD_TABLES:
-            records = files[drop_no, table]
-            if text and text.removeprefix("\ufeff") != ",".join(SCHEMAS[table].names):
-                fields = next(csv.reader(io.StringIO(text, newline="")))
-                records.append((text, [None if field in ("", *MISSING_MARKS) else field for field in fields]))
-    return files
-
-
 def is_whole(field, bits=64):
     return bool(re.fullmatch(r"[+-]?\d+", field)) and -(2 ** (bits - 1)) <= int(field) < 2 ** (bits - 1)
 
@@ -34,16 +20,6 @@ def is_number(field, exponent=""):
     return bool(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)" + exponent, field))
 
 
-def ingest_counts(folder):
-    counts = []
-    for (drop_no, table), records in parsed_files(folder).items():
-        fitting = [fields for _, fields in records if len(fields) == len(SCHEMAS[table])]
-        nulls = sum(fields.count(None) for fields in fitting)
-        if records:
-            counts.append((drop_no, table, len(fitting), len(records) - len(fitting), nulls))
-    return counts
-
-
 def test_item_records_are_typed_or_quarantined(spark, any_shop):
     def row(text, fields):
         if len(fields) != 7:

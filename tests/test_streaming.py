@@ -10,9 +10,9 @@ from orderlens.plans.anomalies.queries import isolation_scores
 from orderlens.sources.store import BATCH_ID
 from orderlens.sources.tables import read_tables
 from orderlens.streaming import alerts, ingest, orders, sales, watch
+from tests.brute_force import ingest_counts
 from tests.odd_shop import ODD_SHOP, item, order
 from tests.support import assert_same_rows, defined_rows, land, write_tables
-from tests.test_records import ingest_counts
 
 
 @pytest.fixture
