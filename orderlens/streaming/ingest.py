@@ -1,5 +1,7 @@
 """CSV records are routed to their tables, or to a quarantine, as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.numbers import total
 from orderlens.operators.frames import stack
 from orderlens.operators.records import data_records, null_cells, text_columns
+from orderlens.session import run_together
 from orderlens.sources.schemas import RECORD_TABLES, SCHEMAS
 from orderlens.sources.scratch import cached
 from orderlens.sources.store import Store
-from orderlens.streaming.runtime import append_all, start
+from orderlens.streaming.runtime import start
 
 QUARANTINE_TABLE = "quarantined_records"
 
@@ -30,7 +33,8 @@ def start_record_ingest(store: Store, records: DataFrame, every: str | None = No
                 rows = batch.where(F.col("fits") & (F.col("table_name") == table))
                 columns = text_columns(table)
                 routes[landing_table(table)] = rows.withColumns(columns).select("drop_no", *columns)
-            append_all(store, routes, batch_id)
+            appends = (partial(store.append_batch, name, rows, batch_id) for name, rows in routes.items())
+            run_together(store.spark, *appends)
 
     return start(store, "record_ingest", data_records(records), route, every)
 

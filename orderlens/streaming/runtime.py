@@ -1,13 +1,12 @@
 """Reading a table as a stream, and starting a stream with its checkpoint."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import run_together, set_missing
+from orderlens.session import set_missing
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.store import BATCH_ID, Store
 
@@ -38,12 +37,6 @@ def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return lanes.dropDuplicates([*key, "lane"]).drop("lane").dropDuplicates(list(key))
 
 
-def append_all(store: Store, outputs: Mapping[str, DataFrame], batch_id: int) -> None:
-    """Append one micro-batch's rows to several tables."""
-    appends = (partial(store.append_batch, name, rows, batch_id) for name, rows in outputs.items())
-    run_together(store.spark, *appends)
-
-
 def earlier_rows(store: Store, name: str, batch_id: int, like: DataFrame) -> DataFrame:
     """What earlier micro-batches appended to a table; before the first, no rows with the columns of ``like``."""
     if not store.has(name):

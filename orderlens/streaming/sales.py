@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.numbers import money_sum
 from orderlens.operators.facts import join_items, per_order, priced_items, sold_orders, with_category, with_customer
 from orderlens.operators.frames import stack, with_known
+from orderlens.session import run_together
 from orderlens.sources.schemas import CATEGORY, PURCHASE_TIME, STATE
 from orderlens.sources.store import BATCH_ID, Store
 from orderlens.sources.tables import Tables
-from orderlens.streaming.runtime import append_all, earlier_rows, start
+from orderlens.streaming.runtime import earlier_rows, start
 
 LIVE_FACT_TABLE = "live_facts"
 LIVE_FACT_COLUMNS = (
@@ -27,7 +28,7 @@ LIVE_FACT_COLUMNS = (
 LIVE_REVENUE_TABLE = "live_monthly_revenue"
 
 _ARRIVED_ORDERS = "arrived_orders"
-_EARLY_ITEMS = "early_items"
+_WAITING_ITEMS = ("waiting_items_even", "waiting_items_odd")
 _COUNTED_SALES = "counted_sales"
 
 
@@ -37,27 +38,25 @@ def start_fact_rows(
     """Append a fact row in the micro-batch that brings the later of an item and its order.
 
     A join of two streams without a watermark would hold every item for ever. Here only the order
-    headers are kept, and the items that came before their order. An order arrives once, so such
-    an item is matched once.
+    headers are kept, and the items that are still waiting for theirs. Those alternate between two
+    tables, so a replayed micro-batch finds the same waiting items as its first attempt.
     """
     order = F.struct("order_id", "customer_id", "order_status", PURCHASE_TIME)
     item = F.struct("order_id", "order_item_id", "product_id", "price", "freight_value", "revenue")
     arrivals = stack([orders.select(order.alias("order")), priced_items(items).select(item.alias("item"))])
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new_orders, new_items = (with_known(batch, [side]).select(f"{side}.*") for side in ("order", "item"))
-        known_orders = new_orders.unionByName(earlier_rows(store, _ARRIVED_ORDERS, batch_id, like=new_orders))
-        early_items = earlier_rows(store, _EARLY_ITEMS, batch_id, like=new_items)
-        sales = join_items(new_items, sold_orders(known_orders)).unionByName(
-            join_items(early_items, sold_orders(new_orders))
+        new_orders, open_items = (with_known(batch, [side]).select(f"{side}.*") for side in ("order", "item"))
+        if batch_id > 0:
+            open_items = open_items.unionByName(store.read(_WAITING_ITEMS[(batch_id - 1) % 2]))
+        store.append_batch(_ARRIVED_ORDERS, new_orders, batch_id)
+        arrived, current = store.read(_ARRIVED_ORDERS), tables.reopened()
+        sales = with_category(with_customer(join_items(open_items, sold_orders(arrived)), current), current)
+        run_together(
+            store.spark,
+            lambda: store.append_batch(LIVE_FACT_TABLE, sales.select(*LIVE_FACT_COLUMNS), batch_id),
+            lambda: store.write(_WAITING_ITEMS[batch_id % 2], open_items.join(arrived, "order_id", "left_anti")),
         )
-        current = tables.reopened()
-        outputs = {
-            LIVE_FACT_TABLE: with_category(with_customer(sales, current), current).select(*LIVE_FACT_COLUMNS),
-            _ARRIVED_ORDERS: new_orders,
-            _EARLY_ITEMS: new_items.join(known_orders, "order_id", "left_anti"),
-        }
-        append_all(store, outputs, batch_id)
 
     return start(store, LIVE_FACT_TABLE, arrivals, match, every)
 
