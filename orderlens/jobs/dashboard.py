@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import money_sum
 from orderlens.functions.times import month_of
 from orderlens.jobs import ANOMALY_TABLE, FACT_TABLE, FORECAST_TABLE, METRICS_TABLE
-from orderlens.operators import anomalies, forecasting, kpis
+from orderlens.operators import anomalies, backtests, forecasting, kpis
 from orderlens.sources.store import Store
 
 
@@ -25,8 +25,8 @@ def forecast_chart(store: Store) -> DataFrame:
 def model_ranking(store: Store) -> DataFrame:
     """The models of every stored series, best first."""
     metrics = store.read(METRICS_TABLE)
-    keys = metrics.drop(*forecasting.METRIC_COLUMNS).columns
-    return forecasting.rank_models(metrics, keys).orderBy(*keys, "model_rank")
+    keys = metrics.drop(*backtests.METRIC_COLUMNS).columns
+    return backtests.rank_models(metrics, keys).orderBy(*keys, "model_rank")
 
 
 def state_choices(store: Store) -> DataFrame:
@@ -44,7 +44,7 @@ def monthly_overview(store: Store) -> DataFrame:
     sales = store.read(FACT_TABLE).groupBy("year_month")
     flagged = store.read(ANOMALY_TABLE).groupBy(month_of("order_date").alias("year_month"))
     series = store.read(FORECAST_TABLE).withColumnsRenamed({"type": "series_type", "revenue": "series_revenue"})
-    best = forecasting.rank_models(store.read(METRICS_TABLE)).where(F.col("model_rank") == 1).select("model")
+    best = backtests.rank_models(store.read(METRICS_TABLE)).where(F.col("model_rank") == 1).select("model")
     figures = ["item_count", "revenue", "iqr_count", "anomaly_count"]
     return (
         sales.agg(F.count("*").alias("item_count"), money_sum("revenue").alias("revenue"))

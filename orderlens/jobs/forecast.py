@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlens.jobs import FACT_TABLE, FORECAST_TABLE, METRICS_TABLE, READINESS_TABLE
+from orderlens.operators.backtests import METRIC_COLUMNS, score_models
 from orderlens.operators.facts import per_order
-from orderlens.operators.forecasting import METRIC_COLUMNS, forecast_table, forecast_with_winners, score_models
+from orderlens.operators.forecasting import forecast_table, forecast_with_winners
 from orderlens.operators.frames import with_known
 from orderlens.operators.series import collect_series, monthly_totals, series_readiness
 from orderlens.session import run_together

@@ -14,6 +14,7 @@ from orderlens.functions.numbers import money_sum, nan_to_null
 from orderlens.functions.times import month_of, parse_time
 from orderlens.operators.frames import stack
 from orderlens.operators.quantiles import exact_quantiles
+from orderlens.session import check_hot_key_splitting
 from orderlens.settings import OUTLIER_QUANTILE, SOLD_STATUSES, CleanSettings
 from orderlens.sources.schemas import CATEGORY, ORDER_TIMES, PURCHASE_TIME, STATE
 from orderlens.sources.tables import Tables
@@ -88,6 +89,7 @@ def join_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     result's ``order_id`` is therefore a new expression, and a later grouping by order makes its
     own, pre-aggregated shuffle.
     """
+    check_hot_key_splitting(items.sparkSession)
     orders = orders.withColumnRenamed("order_id", "matched_order_id")
     return (
         items.join(orders, F.col("order_id") == F.col("matched_order_id"))

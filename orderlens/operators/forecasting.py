@@ -1,173 +1,14 @@
-"""Backtests and recursive forecasts, with models of its own for every series.
+"""Recursive revenue forecasts for every series, and the tables and chart lines made from them."""
 
-Each series is one row of :func:`~orderlens.operators.series.collect_series`, so the calendar bounds
-its size and the work spreads over the series. Python only fits. A fitted model is a struct column,
-and predictions, errors, the choice of a winner and the recursion are Spark expressions.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
-
-from orderlens.functions.numbers import percentage
-from orderlens.functions.times import month_after
-from orderlens.models.regression import FITTED_SCHEMA, FITTERS
-from orderlens.operators.frames import task_count
-from orderlens.operators.series import LAGS
-from orderlens.settings import LINEAR, MODELS, MONTH_FEATURES, ForecastSettings
-
-METRIC_COLUMNS = ("model", "mae", "rmse", "baseline_mae", "pct_improvement")
-
-# A replay of history starts once a model has a year of months to learn from.
-MIN_REPLAY_ROWS = 12
-
-# A tree model takes about 100 kB, so fitted models leave Python this many at a time.
-_MODELS_PER_BATCH = 200
-
-
-def training_months() -> Column:
-    """A series' months before its holdout."""
-    return F.filter("months", lambda month: ~month["is_holdout"])
-
-
-def holdout_months() -> Column:
-    """A series' last months, on which models are judged."""
-    return F.filter("months", lambda month: month["is_holdout"])
-
-
-def baseline() -> Column:
-    """The naive prediction for a series: its mean training revenue, exact if that revenue never varies."""
-    first = F.col("months")[0]["revenue"]
-    return first + array_mean(training_months(), lambda month: month["revenue"] - first)
-
-
-def array_mean(values: Column | str, term: Callable[[Column], Column]) -> Column:
-    """The mean of ``term`` over the elements of a non-empty array."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value)) / F.size(values)
-
-
-def with_models(series: DataFrame, models: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Each series once for every ``model``."""
-    return spread_for_fitting(series.withColumn("model", F.explode(F.lit(list(models)))), models, keys)
-
-
-def spread_for_fitting(series: DataFrame, models: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Deal many series out to all tasks if they get trees, which take far longer than their few bytes suggest."""
-    return series.repartition(task_count(series.sparkSession)) if keys and set(models) != {LINEAR} else series
-
-
-def fit_models(series: DataFrame, months: Column, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """Add ``fitted``: the model named in each row's ``model`` column, fitted to its ``months``."""
-    columns = [*settings.features, "revenue"]
-    fitted_type = StructType.fromDDL(FITTED_SCHEMA)
-    arrow_type = to_arrow_type(fitted_type)
-
-    def fit_one(model: pa.Scalar, numbers: pa.ListScalar) -> dict:
-        table = numbers.values.to_numpy().reshape(-1, len(columns))
-        return FITTERS[model.as_py()](table[:, :-1].copy(), table[:, -1], settings)
-
-    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _MODELS_PER_BATCH):
-                part = batch.slice(start, _MODELS_PER_BATCH)
-                fitted = pa.array(list(map(fit_one, part["model"], part["numbers"])), arrow_type)
-                yield part.drop_columns("numbers").append_column("fitted", fitted)
-
-    numbers = F.transform(months, lambda month: F.array(*(month[name].cast("double") for name in columns)))
-    schema = StructType([*series.schema, StructField("fitted", fitted_type)])
-    return series.withColumn("numbers", F.flatten(numbers)).mapInArrow(fit_all, schema)
-
-
-def predict(month: Column, settings: ForecastSettings = ForecastSettings()) -> Column:
-    """The revenue that a row's ``fitted`` model gives for the features of ``month``."""
-    fitted = F.col("fitted")
-    trees = fitted["trees"]
-    features = F.array(*(month[name].cast("double") for name in settings.features))
-
-    def descend(node: Column, _: Column) -> Column:
-        goes_right = features[trees["feature"][node]] > trees["threshold"][node]
-        return trees["left"][node] + goes_right.cast("int")
-
-    def leaf_value(root: Column) -> Column:
-        return trees["value"][F.aggregate(F.array_repeat(root, trees["depth"]), root, descend)]
-
-    weighted = F.zip_with(fitted["weights"], features, lambda weight, feature: weight * feature)
-    terms = F.coalesce(weighted, F.transform(trees["roots"], leaf_value))
-    return fitted["intercept"] + F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-
-
-def month_ahead(last: Column) -> Column:
-    """The features of the month after ``last``; its revenue is still null.
-
-    The lags are the last three revenues, and the order count is the truncated mean of the last
-    three counts.
-    """
-    return F.struct(
-        month_after(last["year_month"]).alias("year_month"),
-        F.lit(None).cast("double").alias("revenue"),
-        F.floor((last["order_count"] + last["orders_lag1"] + last["orders_lag2"]) / LAGS).alias("order_count"),
-        (last["t"] + 1).alias("t"),
-        last["revenue"].alias("lag1"),
-        last["lag1"].alias("lag2"),
-        last["lag2"].alias("lag3"),
-        ((last["revenue"] + last["lag1"] + last["lag2"]) / LAGS).alias("rolling3"),
-        F.lit(False).alias("is_holdout"),
-        last["order_count"].alias("orders_lag1"),
-        last["orders_lag1"].alias("orders_lag2"),
-    )
 
-
-def with_forecast(month: Column, prediction: Column) -> Column:
-    """The month with a prediction as its revenue, raised to 0 if negative."""
-    return month.withField("revenue", F.greatest(prediction, F.lit(0.0)))
-
-
-def forecast_months(history: Column, horizon: int, model: Callable[[Column], Column]) -> Column:
-    """The ``horizon`` months after an array of months. Each forecast feeds the features of the next."""
-
-    def extend(months: Column, _: Column) -> Column:
-        ahead = F.transform(F.slice(months, -1, 1), month_ahead)
-        return F.concat(months, F.transform(ahead, lambda month: with_forecast(month, model(month))))
-
-    return F.slice(F.aggregate(F.array_repeat(F.lit(0), horizon), F.slice(history, -1, 1), extend), 2, horizon)
-
-
-def backtest(
-    series: DataFrame, model: str, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
-) -> DataFrame:
-    """Every month with its real revenue, the prediction of a model that never saw the holdout, and the baseline."""
-    fitted = fit_models(with_models(series, [model], keys), training_months(), settings)
-    predicted = F.transform("months", lambda month: month.withField("predicted", predict(month, settings)))
-    months = fitted.withColumn("baseline", baseline()).select(*keys, "baseline", F.inline(predicted))
-    return months.select(*keys, "year_month", "is_holdout", "revenue", "predicted", "baseline")
-
-
-def score_models(
-    series: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
-) -> DataFrame:
-    """Each series once per candidate model, with its holdout errors, ``train_rows`` and ``model_rank``."""
-    candidates = with_models(series, settings.models, keys)
-    errors = F.transform(holdout_months(), lambda month: month["revenue"] - predict(month, settings))
-    tested = fit_models(candidates, training_months(), settings).withColumns({"errors": errors, "naive": baseline()})
-    scored = tested.select(
-        *candidates.columns,
-        F.size(training_months()).cast("long").alias("train_rows"),
-        array_mean("errors", F.abs).alias("mae"),
-        F.sqrt(array_mean("errors", lambda error: error * error)).alias("rmse"),
-        array_mean(holdout_months(), lambda month: F.abs(month["revenue"] - F.col("naive"))).alias("baseline_mae"),
-    )
-    improvement = percentage(F.col("baseline_mae") - F.col("mae"), "baseline_mae")
-    return rank_models(scored.withColumn("pct_improvement", improvement), keys)
-
-
-def rank_models(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``model_rank``: 1 for a series' lowest ``mae``, ties going to the simpler model."""
-    by_error = Window.partitionBy(*keys).orderBy("mae", F.array_position(F.lit(list(MODELS)), F.col("model")))
-    return metrics.withColumn("model_rank", F.row_number().over(by_error))
+from orderlens.functions.numbers import array_mean
+from orderlens.operators.backtests import MIN_REPLAY_ROWS
+from orderlens.operators.fitting import fit_models, forecast_months, predict, spread_for_fitting, with_models
+from orderlens.settings import LINEAR, MONTH_FEATURES, ForecastSettings
 
 
 def refit_and_forecast(series: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
@@ -179,7 +20,7 @@ def refit_and_forecast(series: DataFrame, settings: ForecastSettings = ForecastS
 def forecast_with_winners(
     scored: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
-    """:func:`refit_and_forecast` with each series' best model of :func:`score_models`, even if the baseline beat it."""
+    """:func:`refit_and_forecast` with each scored series' best model, even if the baseline beat it."""
     winners = scored.where(F.col("model_rank") == 1)
     return refit_and_forecast(spread_for_fitting(winners, settings.models, keys), settings)
 
@@ -205,49 +46,6 @@ def forecast_table(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return months.select(*keys, "month.year_month", "month.revenue", row_type.alias("type"))
 
 
-def leak_free_backtest(
-    series: DataFrame, model: str, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
-) -> DataFrame:
-    """Each holdout month predicted twice by the same fit.
-
-    ``one_step`` sees the month's real lags and order count. ``multi_step`` is a true forecast from
-    the end of training, so the gap between the two shows how optimistic the holdout is.
-    """
-    fitted = fit_models(with_models(series, [model], keys), training_months(), settings)
-    future = forecast_months(training_months(), settings.holdout, lambda month: predict(month, settings))
-
-    def both_ways(real: Column, forecast: Column) -> Column:
-        return F.struct(
-            real["year_month"].alias("year_month"),
-            real["revenue"].alias("revenue"),
-            predict(real, settings).alias("one_step"),
-            forecast["revenue"].alias("multi_step"),
-        )
-
-    return fitted.select(*keys, F.inline(F.zip_with(holdout_months(), future, both_ways)))
-
-
-def rolling_backtest(
-    series: DataFrame,
-    model: str,
-    keys: Sequence[str] = (),
-    min_train_rows: int = MIN_REPLAY_ROWS,
-    settings: ForecastSettings = ForecastSettings(),
-) -> DataFrame:
-    """Each month with at least ``min_train_rows`` before it, predicted by a fit to those months alone."""
-    origins = series.select(*keys, "months", F.posexplode("months").alias("train_rows", "month"))
-    earlier = F.slice("months", 1, F.col("train_rows"))
-    origins = origins.where(F.col("train_rows") >= min_train_rows).withColumn("months", earlier)
-    return fit_models(with_models(origins, [model], keys), F.col("months"), settings).select(
-        *keys,
-        "month.year_month",
-        F.col("train_rows").cast("long"),
-        "month.revenue",
-        predict(F.col("month"), settings).alias("predicted"),
-        array_mean("months", lambda month: month["revenue"]).alias("baseline"),
-    )
-
-
 def forecast_intervals(
     series: DataFrame,
     model: str,

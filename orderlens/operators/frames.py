@@ -17,11 +17,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for work that is slow per byte, which Spark would otherwise pack into too few."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from orderlens.functions.numbers import nan_to_null
 from orderlens.models.isolation import grow_isolation_trees, path_meter, path_savings
 from orderlens.models.trees import TREES_SCHEMA, Trees
-from orderlens.operators.frames import small_frame, task_count, with_known
+from orderlens.operators.frames import small_frame, with_known
 from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
+from orderlens.session import task_count
 from orderlens.settings import AnomalySettings
 from orderlens.sources.scratch import materialize
 

@@ -13,9 +13,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.forecasting import array_mean, baseline, month_ahead, training_months, with_forecast
-from orderlens.operators.frames import stack, task_count
-from orderlens.session import run_together
+from orderlens.functions.numbers import array_mean
+from orderlens.operators.backtests import baseline, training_months
+from orderlens.operators.fitting import month_ahead, with_forecast
+from orderlens.operators.frames import stack
+from orderlens.session import run_together, task_count
 from orderlens.settings import ForecastSettings
 from orderlens.sources.scratch import checkpoint, materialize
 

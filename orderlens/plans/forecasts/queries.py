@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import money_sum
 from orderlens.jobs import FORECAST_TABLE, METRICS_TABLE, clean, dashboard, forecast
-from orderlens.operators import forecasting
+from orderlens.operators import backtests, forecasting
 from orderlens.operators.facts import order_sales, sold_items
 from orderlens.operators.fences import fit_fences
 from orderlens.operators.frames import with_known
@@ -31,31 +31,31 @@ def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month as the linear model predicts it, beside the naive baseline."""
-    return forecasting.backtest(_series(spark, data_dir), LINEAR)
+    return backtests.backtest(_series(spark, data_dir), LINEAR)
 
 
 def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month as the random forest predicts it, beside the naive baseline."""
-    return forecasting.backtest(_series(spark, data_dir), FOREST)
+    return backtests.backtest(_series(spark, data_dir), FOREST)
 
 
 def boosted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month as the boosted trees predict it, beside the naive baseline."""
-    return forecasting.backtest(_series(spark, data_dir), BOOSTED)
+    return backtests.backtest(_series(spark, data_dir), BOOSTED)
 
 
 def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored holdout errors of the three models, ranked."""
     store = Store.temporary(spark)
-    forecast.store_metrics(store, forecasting.score_models(_series(spark, data_dir)))
+    forecast.store_metrics(store, backtests.score_models(_series(spark, data_dir)))
     return dashboard.model_ranking(store)
 
 
 def compare_models_without_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models ranked on what is known before a month starts, which its order count is not."""
     settings = ForecastSettings(features=tuple(name for name in MONTH_FEATURES if name != "order_count"))
-    scored = forecasting.score_models(_series(spark, data_dir), settings=settings)
-    return scored.select(*forecasting.METRIC_COLUMNS, "model_rank")
+    scored = backtests.score_models(_series(spark, data_dir), settings=settings)
+    return scored.select(*backtests.METRIC_COLUMNS, "model_rank")
 
 
 def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def monthly_features_by_product(spark: SparkSession, data_dir: str) -> DataFrame
 def linear_backtest_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout errors of one linear model per seller, against that seller's naive baseline."""
     keys = ["seller_id"]
-    scored = forecasting.score_models(_series(spark, data_dir, keys), keys, ForecastSettings(models=(LINEAR,)))
+    scored = backtests.score_models(_series(spark, data_dir, keys), keys, ForecastSettings(models=(LINEAR,)))
     return scored.select(*keys, "train_rows", "mae", "rmse", "baseline_mae", "pct_improvement")
 
 
@@ -128,25 +128,25 @@ def forecast_intervals_by_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def leak_free_backtest_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's holdout predicted with and without its real lags and order counts."""
-    return forecasting.leak_free_backtest(_series(spark, data_dir, [STATE]), LINEAR, [STATE])
+    return backtests.leak_free_backtest(_series(spark, data_dir, [STATE]), LINEAR, [STATE])
 
 
 def rolling_backtest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly refit replayed over each category's history, a longer test than three months."""
-    return forecasting.rolling_backtest(_series(spark, data_dir, [CATEGORY]), LINEAR, [CATEGORY])
+    return backtests.rolling_backtest(_series(spark, data_dir, [CATEGORY]), LINEAR, [CATEGORY])
 
 
 def compare_models_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models ranked by holdout error within every state."""
-    scored = forecasting.score_models(_series(spark, data_dir, [STATE]), [STATE])
-    return scored.select(STATE, *forecasting.METRIC_COLUMNS, "model_rank")
+    scored = backtests.score_models(_series(spark, data_dir, [STATE]), [STATE])
+    return scored.select(STATE, *backtests.METRIC_COLUMNS, "model_rank")
 
 
 def forecast_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecast job for every category, with the model that won and its holdout error."""
     store = Store.temporary(spark)
     forecast.store_forecast(store, monthly_sales(read_tables(spark, data_dir), [CATEGORY]), keys=[CATEGORY])
-    ranked = forecasting.rank_models(store.read(METRICS_TABLE), [CATEGORY])
+    ranked = backtests.rank_models(store.read(METRICS_TABLE), [CATEGORY])
     winners = ranked.where(F.col("model_rank") == 1).select(CATEGORY, "model", F.col("mae").alias("holdout_mae"))
     return store.read(FORECAST_TABLE).join(winners, CATEGORY)
 

@@ -1,5 +1,6 @@
 """A Spark session tuned for these jobs, and a way to keep it busy with independent actions."""
 
+import warnings
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,16 +8,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Beyond this many shuffle partitions Spark averages block sizes, and so overlooks a hot key,
+# unless it is told to keep the true size of blocks that are some factor above the median.
+_PARTITIONS_WITH_TRUE_SIZES = 2000
+_TRUE_SIZE_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
+
 # Results never depend on any of these; they only help speed and housekeeping.
 _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    _TRUE_SIZE_FACTOR: "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 _UNLESS_SET = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows that share a key compress well, so a hot partition is large in rows long before it is in bytes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 
@@ -38,6 +47,25 @@ def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return missing
 
 
+def check_hot_key_splitting(spark: SparkSession) -> None:
+    """Warn if a session that was built elsewhere would send all rows of a hot join key to one task."""
+    setting = spark.conf.get
+    needed = [
+        f"{key}=true"
+        for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+        if setting(key).lower() != "true"
+    ]
+    if task_count(spark) > _PARTITIONS_WITH_TRUE_SIZES and float(setting(_TRUE_SIZE_FACTOR, "-1")) <= 0:
+        needed.append(f"{_TRUE_SIZE_FACTOR}={_AT_START[_TRUE_SIZE_FACTOR]}")
+    if needed:
+        warnings.warn(f"Hot join keys will not be split. Start Spark with {' and '.join(needed)}.", stacklevel=2)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from orderlens.operators import forecasting, series
+from orderlens.operators import backtests, forecasting, series
 from orderlens.operators.pooled import pooled_forecast
 from orderlens.plans.forecasts import queries
 from orderlens.settings import BOOSTED, FOREST, LINEAR, MODELS, ForecastSettings
@@ -56,9 +56,9 @@ def test_lags_skip_a_month_without_sales(spark):
 
 
 def test_a_straight_line_is_continued_and_the_dropped_month_is_forecast_again(spark):
-    scored = forecasting.score_models(series.collect_series(monthly(spark, only=[*RISING, 50.0])))
+    scored = backtests.score_models(series.collect_series(monthly(spark, only=[*RISING, 50.0])))
     winner = scored.where(F.col("model_rank") == 1)
-    assert_same_rows(winner.select(*forecasting.METRIC_COLUMNS), [(LINEAR, 0.0, 0.0, 350.0, 100.0)])
+    assert_same_rows(winner.select(*backtests.METRIC_COLUMNS), [(LINEAR, 0.0, 0.0, 350.0, 100.0)])
     steps = forecasting.forecast_steps(forecasting.refit_and_forecast(winner)).select("year_month", "revenue")
     assert_same_rows(steps, [("2017-12", 1100.0), ("2018-01", 1200.0), ("2018-02", 1300.0)])
 
@@ -79,7 +79,7 @@ def test_the_recursion_feeds_on_clamped_revenue_and_truncated_counts(spark):
 
 def test_ties_go_to_the_simpler_model_and_short_series_are_left_out(spark):
     table = monthly(spark, flat=[20.0] * 11, one_training_row=RISING[:7], too_short=RISING[:6])
-    scored = forecasting.score_models(series.collect_series(table, ["key"]), ["key"])
+    scored = backtests.score_models(series.collect_series(table, ["key"]), ["key"])
     expected = [
         (key, model, rank, improvement)
         for key, improvement in [("flat", None), ("one_training_row", 0.0)]
@@ -92,7 +92,7 @@ def test_ties_go_to_the_simpler_model_and_short_series_are_left_out(spark):
 def test_the_holdout_never_reaches_a_fit(spark, model):
     wavy = [100.0, 340.0, 220.0, 410.0, 380.0, 590.0, 470.0, 720.0]
     table = monthly(spark, calm=[*wavy, 600.0, 700.0, 800.0], wild=[*wavy, 9e6, 5.0, 4e5])
-    tested = forecasting.backtest(series.collect_series(table, ["key"]), model, ["key"])
+    tested = backtests.backtest(series.collect_series(table, ["key"]), model, ["key"])
     assert tested.where(~F.col("is_holdout")).select("year_month", "predicted", "baseline").distinct().count() == 5
 
 
@@ -101,7 +101,7 @@ def test_a_feature_that_is_left_out_has_no_effect(spark):
     leak = F.when(F.col("key") == "a", F.col("revenue").cast("long")).otherwise(1)
     settings = ForecastSettings(features=("t",), holdout=2)
     collected = series.collect_series(table.withColumn("order_count", leak), ["key"], settings)
-    assert forecasting.backtest(collected, LINEAR, settings=settings).where("is_holdout").distinct().count() == 2
+    assert backtests.backtest(collected, LINEAR, settings=settings).where("is_holdout").distinct().count() == 2
 
 
 def test_linear_backtest(spark, sample_shop, fact):

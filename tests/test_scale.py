@@ -65,6 +65,17 @@ def test_a_hot_order_is_split_even_if_a_grouping_by_order_follows(spark, hot_sho
     assert "order_id" in split_join_keys(final_plan(facts.per_order(facts.sold_items(read_tables(spark, hot_shop)))))
 
 
+def test_a_hot_order_is_still_seen_among_thousands_of_shuffle_partitions(spark, hot_shop, configure):
+    configure({"spark.sql.shuffle.partitions": "2500"})
+    assert "order_id" in split_join_keys(final_plan(facts.sold_items(read_tables(spark, hot_shop))))
+
+
+def test_a_session_that_cannot_split_hot_keys_gets_a_warning(spark, hot_shop, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    with pytest.warns(UserWarning, match="skewJoin.enabled=true"):
+        facts.sold_items(read_tables(spark, hot_shop))
+
+
 @pytest.mark.parametrize("name", ["repeated_line_report", "rejected_order_rows"])
 def test_reports_on_item_lines_split_a_hot_order(spark, hot_shop, name):
     assert "order_id" in split_join_keys(final_plan(all_queries()[name](spark, hot_shop)))
