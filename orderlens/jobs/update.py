@@ -20,7 +20,10 @@ ORDER_TABLE = "shop_orders"
 
 
 def run(store: Store, updates: DataFrame, settings: CleanSettings = CleanSettings()) -> None:
-    """Apply a batch of order updates to the store. After a stop, run it again with the same batch."""
+    """Apply a batch of order updates to the store. After a stop, run it again with the same batch.
+
+    The fact table's CSV export, the anomalies and the forecast stay as they are until their stages run again.
+    """
     current = merge_orders(store, updates)
     refresh_facts(store, stored_tables(store), current, settings)
 

@@ -25,7 +25,7 @@ from orderlens.settings import AnomalySettings
 from orderlens.sources.scratch import materialize
 
 # A group's rows are scored in shards of about this many, each with a copy of the group's forest.
-ROWS_PER_SHARD = 250_000
+ROWS_PER_SHARD = 100_000
 
 
 @dataclass(frozen=True, eq=False)

@@ -11,7 +11,8 @@ from orderlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-LARGE_FILE_BYTES = 512 * 2**20
+# Reading in blocks takes several times the work, so it only pays once one task would hold up the rest.
+LARGE_FILE_BYTES = 2**30
 
 # Whole fields, and then a quoted one that the line does not close.
 _OPENS_QUOTED_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
