@@ -44,7 +44,7 @@ def monthly_overview(store: Store) -> DataFrame:
     sales = store.read(FACT_TABLE).groupBy("year_month")
     flagged = store.read(ANOMALY_TABLE).groupBy(month_of("order_date").alias("year_month"))
     series = store.read(FORECAST_TABLE).withColumnsRenamed({"type": "series_type", "revenue": "series_revenue"})
-    best = backtests.rank_models(store.read(METRICS_TABLE)).where(F.col("model_rank") == 1).select("model")
+    best = backtests.best_models(store.read(METRICS_TABLE)).select("model")
     figures = ["item_count", "revenue", "iqr_count", "anomaly_count"]
     return (
         sales.agg(F.count("*").alias("item_count"), money_sum("revenue").alias("revenue"))

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlens.jobs import FACT_TABLE, FORECAST_TABLE, METRICS_TABLE, READINESS_TABLE
-from orderlens.operators.backtests import METRIC_COLUMNS, score_models
+from orderlens.operators.backtests import METRIC_COLUMNS, best_models, score_models
 from orderlens.operators.facts import per_order
 from orderlens.operators.forecasting import forecast_table, forecast_with_winners
 from orderlens.operators.frames import with_known
 from orderlens.operators.series import collect_series, monthly_totals, series_readiness
 from orderlens.session import run_together
-from orderlens.settings import ForecastSettings
+from orderlens.settings import MODELS, ForecastSettings
 from orderlens.sources.scratch import materialize
 from orderlens.sources.store import Store
 
@@ -54,6 +54,9 @@ def store_metrics(store: Store, scored: DataFrame, keys: Sequence[str] = ()) ->
     """Store and export the holdout errors of every model on every series."""
     store.write(METRICS_TABLE, scored.select(*keys, *METRIC_COLUMNS))
     store.export(METRICS_TABLE)
+    best = best_models(store.read(METRICS_TABLE), keys)
+    wins = best.agg(*(F.count_if(F.col("model") == model).alias(model) for model in MODELS)).first()
+    log.info("Series won by each model: %s", wins.asDict())
 
 
 def _store_readiness(store: Store, monthly: DataFrame, settings: ForecastSettings, keys: Sequence[str]) -> Row:

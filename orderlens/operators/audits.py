@@ -125,20 +125,20 @@ def repeated_lines(line_sales: DataFrame) -> DataFrame:
 
 def untranslated_sales(tables: Tables) -> DataFrame:
     """The sales that have no English category name, by the ``reason`` for it and the local category."""
-    products = tables["products"].select("product_id", "product_category_name")
+    products = tables["products"].select("product_id", "product_category_name", F.lit(True).alias("known"))
     translations = tables["category_translation"].select("product_category_name", CATEGORY, F.lit(True).alias("listed"))
     reason = (
-        F.when(F.col("product_category_name").isNull(), "no_category")
+        F.when(F.col("known").isNull(), "unknown_product")
+        .when(F.col("product_category_name").isNull(), "no_category")
         .when(F.col("listed").isNull(), "not_listed")
-        .when(F.col(CATEGORY).isNull(), "null_name")
-        .otherwise("translated")
+        .otherwise("null_name")
     )
-    reasons = products.join(translations, "product_category_name", "left").withColumn("reason", reason)
     items = (
         priced_items(tables["order_items"])
-        .join(reasons, "product_id", "left")
-        .fillna({"reason": "unknown_product"})
-        .where(F.col("reason") != "translated")
+        .join(products, "product_id", "left")
+        .join(translations, "product_category_name", "left")
+        .where(F.col(CATEGORY).isNull())
+        .withColumn("reason", reason)
     )
     sales = join_items(items, sold_orders(tables["shop_orders"]))
     return sales.groupBy("reason", "product_category_name").agg(

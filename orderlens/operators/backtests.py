@@ -66,6 +66,11 @@ def rank_models(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return metrics.withColumn("model_rank", F.row_number().over(by_error))
 
 
+def best_models(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The metrics of each series' best model."""
+    return rank_models(metrics, keys).where(F.col("model_rank") == 1).drop("model_rank")
+
+
 def leak_free_backtest(
     series: DataFrame, model: str, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:

@@ -76,10 +76,13 @@ def with_customer(orders: DataFrame, tables: Tables) -> DataFrame:
 
 
 def with_category(items: DataFrame, tables: Tables) -> DataFrame:
-    """Add the product's category and its English name; null without a match."""
+    """Add the product's category and its English name; null without a match.
+
+    The two tables are joined in turn, because Spark knows the size of each but not of their join.
+    """
     products = tables["products"].select("product_id", "product_category_name")
-    categories = products.join(tables["category_translation"], "product_category_name", "left")
-    return items.join(categories, "product_id", "left")
+    categorised = items.join(products, "product_id", "left")
+    return categorised.join(tables["category_translation"], "product_category_name", "left")
 
 
 def join_items(items: DataFrame, orders: DataFrame) -> DataFrame:

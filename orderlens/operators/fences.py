@@ -1,30 +1,21 @@
 """Interquartile fences: values far outside the middle half of a table or of their group."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import money_sum, nan_to_null, percentage, total
-from orderlens.operators.frames import stack, with_known
-from orderlens.operators.quantiles import (
-    approx_quantiles,
-    exact_quantiles,
-    fits_in_tasks,
-    quantiles_of_counts,
-    running_quantiles,
-    value_counts,
-)
-from orderlens.settings import FENCE_MULTIPLIER, OUTLIER_QUANTILE
-from orderlens.sources.schemas import CATEGORY
+from orderlens.functions.numbers import nan_to_null
+from orderlens.operators.frames import as_constants, stack, with_known
+from orderlens.operators.quantiles import exact_quantiles, fits_in_tasks, quantiles_of_counts, value_counts
+from orderlens.settings import FENCE_MULTIPLIER
 from orderlens.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
-PRICE_QUANTILES = {**QUARTILES, "p999": OUTLIER_QUANTILE}
 
 # A value this close to a fence is on it, so that rounding in the fence never decides a flag.
 FENCE_TOLERANCE = 0.000001
@@ -74,7 +65,7 @@ def fit_fences(
     rows: DataFrame, column: str = "price", multiplier: float = FENCE_MULTIPLIER, weight: str | None = None
 ) -> Fences:
     """The fences of a whole table, as constants, so that a filter on them runs before any join."""
-    found = _constants(exact_quantiles(rows, column, QUARTILES, weight=weight).first(), QUARTILES)
+    found = as_constants(exact_quantiles(rows, column, QUARTILES, weight=weight).first(), QUARTILES)
     return Fences.around(found["q1"], found["q3"], multiplier)
 
 
@@ -112,119 +103,6 @@ def unusual_months(
     return unusual.select(*keys, "year_month", "revenue", "lower_fence", "upper_fence")
 
 
-def price_thresholds(sales: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> DataFrame:
-    """One row: the quantiles and fences behind both price flags, and how many items pass each."""
-    counts = value_counts(sales, "price")
-    found = _constants(quantiles_of_counts(counts, PRICE_QUANTILES).first(), PRICE_QUANTILES)
-    fences = Fences.around(found["q1"], found["q3"], multiplier)
-    return counts.agg(
-        total("weight").alias("item_count"),
-        *(value.alias(name) for name, value in found.items()),
-        *fences.columns(),
-        total("weight", fences.below("value")).alias("below_count"),
-        total("weight", fences.above("value")).alias("above_count"),
-        total("weight", F.col("value") > found["p999"]).alias("outlier_count"),
-    )
-
-
-def estimate_price_quantiles(sales: DataFrame) -> DataFrame:
-    """One row per probability ``p`` for all sales (``scope`` ``all``) and for each named category."""
-    scoped = sales.withColumn("scope", F.explode(F.lit(["all", "category"])))
-    per_category = F.col("scope") == "category"
-    scoped = scoped.where(~per_category | F.col(CATEGORY).isNotNull())
-    scoped = scoped.withColumn(CATEGORY, F.when(per_category, F.col(CATEGORY)))
-    estimates = approx_quantiles(scoped, "price", PRICE_QUANTILES, ["scope", CATEGORY])
-    rows = (
-        F.struct(F.lit(p).alias("p"), F.col("value_count").alias("item_count"), F.col(name).alias("price"))
-        for name, p in PRICE_QUANTILES.items()
-    )
-    return estimates.select("scope", CATEGORY, F.inline(F.array(*rows)))
-
-
-def flag_prices_approximately(sales: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> DataFrame:
-    """Add estimated price quantiles, and the two price flags that follow exactly from them."""
-    found = _constants(approx_quantiles(sales, "price", PRICE_QUANTILES).first(), PRICE_QUANTILES)
-    flags = {
-        "iqr_price_flag": Fences.around(found["q1"], found["q3"], multiplier).outside("price"),
-        "price_outlier": F.col("price") > found["p999"],
-    }
-    return sales.withColumns({**found, **flags})
-
-
-def multiplier_sweep(sales: DataFrame, multipliers: Sequence[float] = (1.5, 3.0, 4.5, 6.0)) -> DataFrame:
-    """For each multiplier ``k``, the price fences and the items, orders and revenue beyond them."""
-    measured = exact_quantiles(sales, "price", QUARTILES).first()
-    q1, q3 = _constants(measured, QUARTILES).values()
-    candidates = [Fences.around(q1, q3, k) for k in multipliers]
-
-    def order_load(fences: Fences) -> Column:
-        flagged = fences.outside("price")
-        revenue = money_sum(F.when(flagged, F.col("revenue")))
-        return F.struct(F.count_if(flagged).alias("items"), revenue.alias("revenue"))
-
-    def total_load(place: int) -> Column:
-        load = F.col("loads")[place]
-        return F.struct(
-            F.lit(float(multipliers[place])).alias("k"),
-            *candidates[place].columns(),
-            total(load["items"]).alias("flagged_items"),
-            F.count_if(load["items"] > 0).alias("flagged_orders"),
-            F.zeroifnull(money_sum(load["revenue"])).alias("flagged_revenue"),
-        )
-
-    return (
-        sales.where(Fences.around(q1, q3, min(multipliers)).outside("price"))
-        .groupBy("order_id")
-        .agg(F.array(*map(order_load, candidates)).alias("loads"))
-        .agg(F.array(*map(total_load, range(len(candidates)))).alias("totals"))
-        .select(F.inline("totals"))
-        .withColumn("flagged_pct", percentage("flagged_items", F.lit(measured["value_count"])))
-    )
-
-
-def fence_history(sales: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> DataFrame:
-    """For each month, the price quantiles of all sales up to its end and what their fences flag."""
-    counts = value_counts(sales, "price", ["year_month"])
-    runs = materialize(with_fences(running_quantiles(counts, PRICE_QUANTILES, "year_month"), multiplier))
-
-    # A month's prices are judged by its own run and all later ones. Most prices lie within the
-    # narrowest of those fences and are done with after one comparison.
-    later = Window.orderBy("year_month").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    judging = runs.select(
-        "year_month",
-        F.collect_list(F.struct("year_month", "lower_fence", "upper_fence")).over(later).alias("runs"),
-        F.max("lower_fence").over(later).alias("narrowest_lower"),
-        F.min("upper_fence").over(later).alias("narrowest_upper"),
-    )
-    run = F.col("run")
-    flagged = (
-        counts.join(judging, "year_month")
-        .where(Fences(F.col("narrowest_lower"), F.col("narrowest_upper")).outside("value"))
-        .select(F.col("year_month").alias("sold_in"), "value", "weight", F.explode("runs").alias("run"))
-        .where(Fences(run["lower_fence"], run["upper_fence"]).outside("value"))
-        .groupBy(run["year_month"].alias("year_month"))
-        .agg(
-            total("weight").alias("history_flagged"),
-            total("weight", F.col("sold_in") == run["year_month"]).alias("month_flagged"),
-        )
-    )
-    return (
-        runs.select("year_month", F.col("value_count").alias("history_items"), *PRICE_QUANTILES)
-        .join(flagged, "year_month", "left")
-        .fillna(0, ["history_flagged", "month_flagged"])
-    )
-
-
-def fences_before(sales: DataFrame, months: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> DataFrame:
-    """For each month in ``sales`` or ``months``, the price fences of all earlier sales, if there are any."""
-    to_date = running_quantiles(value_counts(sales, "price", ["year_month"]), QUARTILES, "year_month")
-    earlier = Window.orderBy("year_month").rowsBetween(Window.unboundedPreceding, -1)
-    quartiles = to_date.join(months.select("year_month").distinct(), "year_month", "full").select(
-        "year_month", *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in QUARTILES)
-    )
-    return with_fences(with_known(quartiles, ["q1"]), multiplier).drop(*QUARTILES)
-
-
 def stable_fences(
     rows: DataFrame, column: str, keys: Sequence[str], multiplier: float = FENCE_MULTIPLIER
 ) -> DataFrame:
@@ -271,7 +149,3 @@ def _refit_in_tasks(counts: DataFrame, keys: list[str], multiplier: float, refit
 
     results = "rounds int, value_count long, lower_fence double, upper_fence double"
     return counts.groupBy(keys).applyInPandas(refit, f"{counts.select(keys).schema.toDDL()}, {results}")
-
-
-def _constants(measured: Row, names: Iterable[str]) -> dict[str, Column]:
-    return {name: F.lit(measured[name]).cast("double") for name in names}

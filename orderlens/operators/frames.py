@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def as_constants(measured: Row, names: Iterable[str]) -> dict[str, Column]:
+    """The named numbers of a one-row summary as constant columns, which need no join to reach every row."""
+    return {name: F.lit(measured[name]).cast("double") for name in names}
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

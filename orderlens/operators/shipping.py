@@ -67,7 +67,7 @@ def shipments(tables: Tables) -> DataFrame:
     def locate(rows: DataFrame, party: str, table: str) -> DataFrame:
         zips = tables[table].select(f"{party}_id", F.col(f"{party}_zip_code_prefix").alias("zip_prefix"))
         places = zips.join(positions, "zip_prefix").select(f"{party}_id", F.col("position").alias(f"{party}_position"))
-        return rows.join(places, f"{party}_id", "left")
+        return rows.join(materialize(places), f"{party}_id", "left")
 
     items = locate(priced_items(tables["order_items"]), "seller", "sellers")
     orders = locate(sold_orders(tables["shop_orders"]), "customer", "customers")

@@ -146,8 +146,8 @@ def forecast_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFram
     """The whole forecast job for every category, with the model that won and its holdout error."""
     store = Store.temporary(spark)
     forecast.store_forecast(store, monthly_sales(read_tables(spark, data_dir), [CATEGORY]), keys=[CATEGORY])
-    ranked = backtests.rank_models(store.read(METRICS_TABLE), [CATEGORY])
-    winners = ranked.where(F.col("model_rank") == 1).select(CATEGORY, "model", F.col("mae").alias("holdout_mae"))
+    best = backtests.best_models(store.read(METRICS_TABLE), [CATEGORY])
+    winners = best.select(CATEGORY, "model", F.col("mae").alias("holdout_mae"))
     return store.read(FORECAST_TABLE).join(winners, CATEGORY)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import fences
+from orderlens.operators import fences, thresholds
 from orderlens.operators.facts import order_sales, sold_items
 from orderlens.operators.series import monthly_sales
 from orderlens.sources.schemas import CATEGORY, STATE
@@ -15,7 +15,7 @@ _LINE = ("order_id", "order_item_id")
 
 def price_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact price quantiles and fences behind both price flags, and how many items pass them."""
-    return fences.price_thresholds(sold_items(read_tables(spark, data_dir)))
+    return thresholds.price_thresholds(sold_items(read_tables(spark, data_dir)))
 
 
 def iqr_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def order_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fence_multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items and orders the textbook fence and three wider ones would flag."""
-    return fences.multiplier_sweep(sold_items(read_tables(spark, data_dir)))
+    return thresholds.multiplier_sweep(sold_items(read_tables(spark, data_dir)))
 
 
 def monthly_fence_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price thresholds that a run at each month's end would have used, and what it would have flagged."""
-    return fences.fence_history(sold_items(read_tables(spark, data_dir)))
+    return thresholds.fence_history(sold_items(read_tables(spark, data_dir)))
 
 
 def iterated_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,9 @@ def unusual_seller_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the price quartiles and outlier quantile, overall and per category, from one pass."""
-    return fences.estimate_price_quantiles(sold_items(read_tables(spark, data_dir), [CATEGORY]))
+    return thresholds.estimate_price_quantiles(sold_items(read_tables(spark, data_dir), [CATEGORY]))
 
 
 def approx_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold item with both price flags, set from estimated thresholds."""
-    return fences.flag_prices_approximately(sold_items(read_tables(spark, data_dir)).select(*_LINE, "price"))
+    return thresholds.flag_prices_approximately(sold_items(read_tables(spark, data_dir)).select(*_LINE, "price"))

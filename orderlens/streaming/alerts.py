@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.facts import join_items, priced_items, sold_orders
-from orderlens.operators.fences import Fences, fences_before
+from orderlens.operators.fences import Fences
 from orderlens.operators.isolation import IsolationForest, feature_points, fit_forest
+from orderlens.operators.thresholds import fences_before
 from orderlens.settings import FENCE_MULTIPLIER, AnomalySettings
 from orderlens.sources.store import Store
 from orderlens.sources.tables import Tables

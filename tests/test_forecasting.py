@@ -6,8 +6,7 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from orderlens.operators import backtests, forecasting, series
-from orderlens.operators.pooled import pooled_forecast
+from orderlens.operators import backtests, forecasting, pooled, series
 from orderlens.plans.forecasts import queries
 from orderlens.settings import BOOSTED, FOREST, LINEAR, MODELS, ForecastSettings
 from orderlens.sources.schemas import CATEGORY, STATE
@@ -297,6 +296,22 @@ def test_a_pooled_model_serves_series_of_any_size_over_a_long_horizon(spark):
     sizes = {"small": 0.01, "large": 5000.0}
     table = monthly(spark, **{key: [size * revenue for revenue in RISING] for key, size in sizes.items()})
     settings = ForecastSettings(horizon=5, features=("lag1",))
-    result = pooled_forecast(series.collect_series(table, ["key"]), ["key"], settings, LinearRegression())
+    result = pooled.pooled_forecast(series.collect_series(table, ["key"]), ["key"], settings, LinearRegression())
     expected = [(key, size * 100 * step) for key, size in sizes.items() for step in range(8, 16)]
     assert_same_rows(result.select("key", "predicted"), expected, 1e-6)
+
+
+def test_a_pooled_fit_over_several_tasks_repeats_and_never_sees_the_holdout(spark, sample_shop, monkeypatch):
+    monkeypatch.setattr(pooled, "_MIN_ROWS_PER_TASK", 500)
+    keys, settings = ["product_id"], ForecastSettings(trees=3)
+    products = series.collect_series(series.monthly_sales(read_tables(spark, sample_shop), keys), keys)
+
+    def holdout_predictions(rows):
+        result = pooled.pooled_forecast(rows, keys, settings).where(F.col("type") == "holdout")
+        return result.select(*keys, "year_month", "predicted").collect()
+
+    def inflate(month):
+        return month.withField("revenue", F.when(month["is_holdout"], 1e6).otherwise(month["revenue"]))
+
+    inflated = products.repartition(5).withColumn("months", F.transform("months", inflate))
+    assert_same_rows(holdout_predictions(inflated), holdout_predictions(products), tolerance=0)
