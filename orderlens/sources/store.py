@@ -61,8 +61,10 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table. A large partition is shared among tasks."""
-        if self._pending_mode(name):
+        # A stop while Spark clears the directory must not leave the rest of the table looking whole.
+        if self._layout(name):
             self._set_layout(name, {})
+        if self._pending_mode(name):
             self._set_pending_mode(name, "")
         balanced = rows.hint("rebalance", partition_by) if partition_by else rows
         self._save(name, balanced, partition_by, "static")
@@ -83,7 +85,7 @@ class Store:
         The rows are staged first and published afterwards; :meth:`finish_rewrite` repeats a
         publication that was stopped. If only the ``touched`` partitions differ, only they are
         written. Spark cannot overwrite a partition with nothing, so in the rare case that one
-        loses all its rows the whole table is written.
+        loses all its rows the whole table is written. So is a table that does not exist yet.
         """
         if not self.has(name):
             self.write(name, rows, partition_by)
@@ -99,11 +101,13 @@ class Store:
         self.finish_rewrite(name)
 
     def finish_rewrite(self, name: str) -> None:
-        """Publish the table's staged rows, if any are waiting."""
+        """Publish the table's staged rows, if any are waiting, and leave the staged table empty."""
         if mode := self._pending_mode(name):
             staging = self._staging()
-            self._save(name, staging.read(name), staging._layout(name)["partition_by"], mode)
+            staged = staging.read(name)
+            self._save(name, staged, staging._layout(name)["partition_by"], mode)
             self._set_pending_mode(name, "")
+            staging.write(name, staged.where(F.lit(False)))
 
     def export(self, name: str, order_by: Collection[str] = ()) -> None:
         """Write a stored table as CSV for reporting tools, replacing the earlier export."""

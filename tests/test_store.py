@@ -67,6 +67,22 @@ def test_a_merge_leaves_untouched_partitions_alone(things):
     assert data_files(things, "things", "month=2024-03") == march
 
 
+def test_a_merge_keeps_no_second_copy_of_its_rows(spark, things):
+    replace(things, [1], [("2024-02", 1)])
+    assert Store(spark, f"{things.root}/staging").read("things").isEmpty()
+
+
+def test_a_table_is_not_read_after_a_stop_while_it_was_being_cleared(spark, things, monkeypatch):
+    def stop_after_one_file(*_):
+        data_files(things, "things").pop().unlink()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(Store, "_save", stop_after_one_file)
+    with pytest.raises(KeyboardInterrupt):
+        things.write("things", table(spark, ROWS))
+    assert not things.has("things")
+
+
 def test_a_merge_can_empty_a_partition(things):
     replace(things, [3], [])
     assert_same_rows(things.read("things"), [row for row in ROWS if row[1] != 3])
