@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("orderlens").setLevel(logging.INFO)
     try:
         result = args.action(args)
-    except TableNotReady as error:
+    except (TableNotReady, stages.NoArchive) as error:
         raise SystemExit(f"orderlens: {error}") from error
     if result is not None:
         result.show(args.rows, truncate=False)

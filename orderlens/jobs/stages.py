@@ -21,6 +21,10 @@ STAGES = ("ingest", "clean", "anomaly", "forecast")
 _PROGRESS_SCHEMA = "stage_no int, stage string, attempt int, input_rows bigint, seconds double"
 
 
+class NoArchive(ValueError):
+    """A run has to start at the ingest, and no archive folder was given."""
+
+
 def run_stages(
     store: Store,
     archive: str | None = None,
@@ -35,7 +39,7 @@ def run_stages(
     """
     first = STAGES.index(start_at)
     if first == 0 and archive is None:
-        raise ValueError("The ingest stage needs an archive folder.")
+        raise NoArchive("The ingest stage needs an archive folder.")
 
     def run_stage(stage: str) -> int:
         """Run one stage and return the number of rows that it took in."""

@@ -141,6 +141,7 @@ def test_wrong_settings_are_refused_before_anything_runs(tmp_path, content):
         cli.main(["forecast", "--output", str(tmp_path), "--settings", json_file(tmp_path / "settings.json", content)])
 
 
-def test_a_stage_whose_input_is_not_stored_says_so(store):
-    with pytest.raises(SystemExit, match=FACT_TABLE):
-        cli.main(["anomaly", "--output", store.root])
+@pytest.mark.parametrize(("command", "missing"), [("anomaly", FACT_TABLE), ("run", "archive"), ("resume", "archive")])
+def test_a_command_whose_input_is_missing_says_so(store, command, missing):
+    with pytest.raises(SystemExit, match=missing):
+        cli.main([command, "--output", store.root])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from orderlens.sources import scratch
 from orderlens.sources.merge import replace_keys
 from orderlens.sources.store import Store, TableNotReady
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, final_plan
 
 ROWS = [("2024-01", 1), ("2024-01", 2), ("2024-02", 3), ("2024-03", 4)]
 
@@ -51,6 +51,11 @@ def test_a_table_keeps_its_column_order_and_types_even_when_empty(spark, things)
     assert (emptied.dtypes, emptied.count()) == ([("month", "string"), ("id", "int")], 0)
 
 
+def test_a_filter_on_the_partition_column_skips_other_partitions(things):
+    plan = final_plan(things.read("things").where(F.col("month") == "2024-02"))
+    assert "2024-02" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_a_half_written_table_is_not_read(spark, things):
     failing = spark.range(0, 100, 1, 4).withColumn("check", F.assert_true(F.col("id") < 99).cast("int"))
     with pytest.raises(Exception, match="is not true"):
