@@ -1,8 +1,10 @@
 """A Spark session tuned for these jobs, and a way to keep it busy with independent actions."""
 
 import warnings
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,6 +49,17 @@ def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return missing
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply the settings that nobody has chosen a value for."""
+    applied = set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def check_hot_key_splitting(spark: SparkSession) -> None:
     """Warn if a session that was built elsewhere would send all rows of a hot join key to one task."""
     setting = spark.conf.get
@@ -72,5 +85,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them end before the first failure is raised, so no write is left running unseen.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -45,10 +45,22 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, uniquely named folder in ``parent``. That folder goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, as Spark's default file system resolves it."""
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It goes when it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/orderlens-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder that this object made, with what was put in it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

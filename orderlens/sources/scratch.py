@@ -2,14 +2,18 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources.files import make_temporary_folder
+from orderlens.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -19,25 +23,39 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+    context.setCheckpointDir(TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri()).path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared folder, kept until the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark), "orderlens")
+    return TemporaryFolder(spark, shared_folder(spark)).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of the block, the scratch tables that were materialized within it.
+
+    For jobs that store their results. A DataFrame that still reads such a table must not leave the block.
+    """
+    with ExitStack() as releases:
+        releases.callback(_OPEN_SCOPE.reset, _OPEN_SCOPE.set(releases))
+        yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return that table.
 
     This cuts the lineage and gives Spark the table's true size, so that a later join broadcasts
-    it only if it is small and shuffles it otherwise.
+    it only if it is small and shuffles it otherwise. The table lasts as long as the enclosing
+    :func:`scratch_scope`, or else as long as the application.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _OPEN_SCOPE.get():
+        scope.callback(folder.release)
+    rows.write.parquet(f"{folder.path}/rows", compression=compression)
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
