@@ -22,6 +22,8 @@ TAGGED_KINDS = ("name", "address", "id_number", "local_phone")
 
 _SHAPES = 16
 _MIN_LINKED_LENGTH = 3
+# Nearer repeats get no skip edge. A word that merely stutters would talk itself into being a name.
+_MIN_SKIP = 3
 _MIN_TEXTS_FOR_VOCABULARY = 5
 _TEXTS_PER_STEP = 25
 
@@ -140,7 +142,7 @@ def _graph(tokens: Tokens, words: np.ndarray, gaps: np.ndarray) -> Graph:
 
 
 def _skip_edges(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Edges between similar tokens of a text that begin with a capital or end in a digit.
+    """Edges between distant, similar tokens of a text that begin with a capital or end in a digit.
 
     Tokens are similar if their letters agree apart from case and accents; numbers have to be equal. The mentions
     of a word form a binary tree, so there are fewer edges than mentions and evidence crosses them in a few sweeps.
@@ -155,6 +157,9 @@ def _skip_edges(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     keys = RangeHashes(plain[places[counted]])(bounds[:-1], bounds[1:]) + tokens.owner[mentions].astype(np.uint64)
     order = np.argsort(keys, kind="stable")
     keys, mentions = keys[order], mentions[order]
+    distant = np.ones(len(keys), bool)
+    distant[1:] = (keys[1:] != keys[:-1]) | (np.diff(mentions) >= _MIN_SKIP)
+    keys, mentions = keys[distant], mentions[distant]
     firsts = np.searchsorted(keys, keys)
     rank = np.arange(len(keys)) - firsts
     return mentions[(firsts + (rank - 1) // 2)[rank > 0]], mentions[rank > 0]

@@ -67,6 +67,11 @@ def _plant(numbered_passage: str) -> tuple[str, list[Span]]:
     """Write a few inventions between the words of a passage, whose first word seeds the choices."""
     seed, *words = numbered_passage.split(" ")
     random = Random(seed)
+    # Headings and shouting show that a long run of capitals is no name.
+    if random.random() < 0.5:
+        first = random.randrange(len(words))
+        run = slice(first, first + random.randint(3, 20))
+        words[run] = map(random.choice([str.capitalize, str.upper]), words[run])
     parts: list[tuple[str | None, str]] = [(None, re.sub(r"[\[\]]", "", word)) for word in words]
     for kind in random.choices(list(_INTRODUCTIONS), weights=(3, 1, 1, 1, 8), k=random.randint(0, 4)):
         for phrase in _phrases(kind, random):
