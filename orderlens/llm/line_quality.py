@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.expressions import WORD, or_empty, word_count
+from orderlens.llm.expressions import WORD, or_empty, quotient, word_count
 from orderlens.llm.line_crf import CONTENT, SYMBOLS, LineModel, fit_chain, line_features
 from orderlens.llm.rows import bounded_sample, labelled_sample, with_fields
 from orderlens.llm.texts import decode, map_texts
@@ -39,8 +39,8 @@ def lines_of(text: Column | str) -> Column:
 def label_lines(
     documents: DataFrame,
     labels: DataFrame,
-    max_documents: int = 3_000,
-    max_chars: int = 10_000_000,
+    max_documents: int = 2_000,
+    max_chars: int = 8_000_000,
     min_texts: int = 5,
     max_words: int = 20,
     seed: int = 0,
@@ -50,6 +50,9 @@ def label_lines(
     They are a seeded sample of at most ``max_documents`` documents and ``max_chars`` characters. Boilerplate is
     every line of a low-quality document, and every line of up to ``max_words`` words that at least ``min_texts``
     different texts of the whole corpus have. Null labels are ignored.
+
+    Labelled documents are mostly all good or all bad, and would teach that labels never change. So their lines
+    come a second time, dealt out in pairs into texts that mix both kinds.
     """
     known = labels.select("doc_id", F.col("quality").cast("boolean")).dropna()
     sample = labelled_sample(documents, known, max_documents, max_chars, seed)
@@ -58,14 +61,17 @@ def label_lines(
     short_lines = lines.where(word_count("line") <= max_words).select("hash").distinct()
     corpus = documents.select(F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
     uses = corpus.select("text_hash", F.explode("lines").alias("line")).withColumn("hash", F.xxhash64("line"))
-    spread = uses.join(F.broadcast(short_lines), "hash").groupBy("hash").agg(F.count_distinct("text_hash").alias("texts"))
+    by_line = uses.join(F.broadcast(short_lines), "hash").groupBy("hash")
+    spread = by_line.agg(F.count_distinct("text_hash").alias("texts"))
     recurring = materialize(spread.where(F.col("texts") >= min_texts))
     entry = F.struct("number", "line", (F.col("quality") & F.isnull("texts")).alias("is_content"))
-    texts = lines.join(recurring, "hash", "left").groupBy("draw").agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    mixed_text = 1 + F.pmod(F.xxhash64("draw", quotient(F.col("number"), 2)), F.lit(max(sample.count(), 1)))
+    twice = lines.join(recurring, "hash", "left").withColumn("place", F.explode(F.array("draw", mixed_text)))
+    texts = twice.groupBy("place").agg(F.sort_array(F.collect_list(entry)).alias("all"))
     return materialize(texts.select(F.col("all.line").alias("lines"), "all.is_content"))
 
 
-def fit_line_model(labelled: DataFrame, max_texts: int = 3_000, penalty: float = 1.0) -> LineModel:
+def fit_line_model(labelled: DataFrame, max_texts: int = 4_000, penalty: float = 1.0) -> LineModel:
     """Fit on up to ``max_texts`` rows of non-blank ``lines`` and their ``is_content`` marks.
 
     With no rows the model calls every line content.
