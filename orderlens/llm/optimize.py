@@ -19,12 +19,13 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start:
         for length in 0.5 ** np.arange(30):
             move = length * direction
             new_value, new_gradient = objective(point + move)
-            if new_value <= value + _SUFFICIENT_DECREASE * (gradient @ move):
+            if new_value <= value + _SUFFICIENT_DECREASE * dot(gradient, move):
                 break
         else:
             return point
-        if move @ (new_gradient - gradient) > 0:
-            history.append((move, new_gradient - gradient))
+        change = new_gradient - gradient
+        if (curvature := dot(move, change)) > 0:
+            history.append((move, change, curvature))
         settled = value - new_value <= _RELATIVE_TOLERANCE * max(abs(value), 1.0)
         point, value, gradient = point + move, new_value, new_gradient
         if settled:
@@ -32,15 +33,20 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start:
     return point
 
 
-def _descent_direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """A dot product outside BLAS, whose rounding would follow the number of threads."""
+    return float(np.einsum("i,i", one, other))
+
+
+def _descent_direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray, float]]) -> np.ndarray:
     if not history:
-        return -gradient / max(np.linalg.norm(gradient), 1.0)
+        return -gradient / max(dot(gradient, gradient) ** 0.5, 1.0)
     direction, shares = -gradient, []
-    for move, change in reversed(history):
-        shares.append((move @ direction) / (move @ change))
+    for move, change, curvature in reversed(history):
+        shares.append(dot(move, direction) / curvature)
         direction -= shares[-1] * change
-    move, change = history[-1]
-    direction *= (move @ change) / (change @ change)
-    for (move, change), share in zip(history, reversed(shares)):
-        direction += (share - (change @ direction) / (move @ change)) * move
+    _, change, curvature = history[-1]
+    direction *= curvature / dot(change, change)
+    for (move, change, curvature), share in zip(history, reversed(shares)):
+        direction += (share - dot(change, direction) / curvature) * move
     return direction

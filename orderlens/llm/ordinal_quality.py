@@ -5,20 +5,22 @@ All grades share the weights, and the thresholds rise, so the probabilities neve
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.optimize import minimize
+from orderlens.llm.optimize import dot, minimize
 from orderlens.llm.rows import labelled_sample, with_fields
 from orderlens.llm.texts import Tokens, decode, map_texts, scramble, share
 
 FEATURE_BITS = 18
 _STEM_LENGTH = 4
-_FIT_STEPS = 100
+_FIT_STEPS = 50
+# How far a feature may move the score, and the number of average documents that its first ratings are diluted with.
+_PRIOR_WIDTH, _PRIOR_DOCUMENTS = 13.0, 10
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,14 @@ def fit_quality_model(
     ratings: DataFrame,
     max_documents: int = 6_000,
     max_chars: int = 20_000_000,
-    penalty: float = 1e-3,
+    penalty: float = 0.3,
     seed: int = 0,
 ) -> OrdinalModel | None:
     """Fit on ``ratings`` (``doc_id``, numeric ``grade``; higher is better), with an L2 ``penalty`` on the weights.
 
+    A weight is penalised less the further the ratings of the documents with its feature lie from the average,
+    so that a few rare but telling words can outweigh a long ordinary text.
+
     The fit sees a seeded sample of at most ``max_documents`` rated documents and ``max_chars`` characters.
     Ratings with a null grade or no document are ignored, a repeated rating counts once, and differing
     ratings of a document all count. With no usable rating there is no model, and the result is None.
@@ -76,7 +81,11 @@ def fit_quality_model(
         pc.list_flatten(table["columns"]).to_numpy(),
         pc.list_flatten(table["values"]).to_numpy(),
     )
-    return fit_cumulative_link(matrix, table["grade"].to_numpy(), 1 << FEATURE_BITS, penalty)
+    grades = table["grade"].to_numpy()
+    widths = _prior_widths(matrix, grades)
+    scaled = replace(matrix, values=matrix.values * widths[matrix.columns])
+    model = fit_cumulative_link(scaled, grades, len(widths), penalty)
+    return replace(model, weights=model.weights * widths)
 
 
 def grade_documents(
@@ -141,11 +150,18 @@ def fit_cumulative_link(features: SparseRows, ratings: np.ndarray, width: int, p
         by_step = np.cumsum(by_bound[1:-1][::-1])[::-1]
         by_step[1:] *= np.diff(thresholds)
         by_weight = np.bincount(features.columns, (-by_below - by_above)[features.rows] * features.values, width)
-        return loss + penalty * (weights @ weights) / 2, np.concatenate([by_step, by_weight + penalty * weights])
+        return loss + penalty * dot(weights, weights) / 2, np.concatenate([by_step, by_weight + penalty * weights])
 
     return OrdinalModel(grades, *unpack(minimize(objective, np.zeros(cuts + width), _FIT_STEPS)))
 
 
+def _prior_widths(features: SparseRows, ratings: np.ndarray) -> np.ndarray:
+    deviations = (ratings - ratings.mean()) / (ratings.std() or 1.0)
+    totals = np.bincount(features.columns, deviations[features.rows], 1 << FEATURE_BITS)
+    documents = np.bincount(features.columns, minlength=1 << FEATURE_BITS) + _PRIOR_DOCUMENTS
+    return (_PRIOR_WIDTH * np.abs(totals) / documents).astype(np.float32)
+
+
 def _grading(spark: SparkSession, model: OrdinalModel | None, min_grade: float, min_probability: float) -> Column:
     shared_model = share(spark, model)
 

@@ -31,7 +31,8 @@ from orderlens.llm.tokenizer import Vocabulary
 from orderlens.session import set_missing
 from orderlens.sources.scratch import shared_folder
 
-TOXIC, JUNK, GOOD = range(3)
+# A text earns one point for being well written and one for not being toxic.
+GOOD = 2
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET_SHARE = 1.5
@@ -136,9 +137,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> ordinal_quality.OrdinalModel | None:
-    """The model for three grades: toxic text is worst, then junk, then good text."""
-    toxic, good = F.col("toxic").cast("boolean"), F.col("quality").cast("boolean")
-    grade = F.when(toxic, TOXIC).when(~good, JUNK).when(good, GOOD)
+    """The model for the grades 0 to 2. A document whose toxicity is not labelled counts as harmless."""
+    grade = F.col("quality").cast("int") + 1 - F.zeroifnull(F.col("toxic").cast("int"))
     return ordinal_quality.fit_quality_model(documents, labels.select("doc_id", grade.alias("grade")))
 
 
