@@ -3,7 +3,6 @@
 import base64
 import os
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +16,8 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How these vocabularies cut a text into pieces before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LAST_WHITE_SPACE = 0x3000
+# Stands between words that are encoded in one call. No word holds it, because a text is cut before such a space.
+_WORD_BREAK = "\x01 "
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,11 @@ class BatchEncoder:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        self._dtype, self._end_of_text = vocabulary.dtype, vocabulary.end_of_text
+        breaks = {_WORD_BREAK: self._end_of_text}
         self._encoding = tiktoken.Encoding(
-            vocabulary.name, pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+            vocabulary.name, pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens=breaks
         )
-        self._dtype, self._end_of_text = vocabulary.dtype, vocabulary.end_of_text
         white_space = filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1)))
         self._ends_visible = np.ones(256, bool)
         self._ends_visible[[character.encode()[-1] for character in white_space]] = False
@@ -70,13 +72,16 @@ class BatchEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[0] = is_cut[text_ends] = is_cut[spaces[self._ends_visible[data[spaces - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
-        coded = pc.dictionary_encode(words)
-        ids = self._encode_each(coded.dictionary.to_pylist()).take(coded.indices)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        coded = pc.dictionary_encode(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
+        ids = self._encode_each(coded.dictionary).take(coded.indices)
         id_ends = ids.offsets.to_numpy()[np.searchsorted(cuts, text_ends)]
         return np.insert(ids.values.to_numpy(), id_ends, self._end_of_text), id_ends + np.arange(1, len(texts) + 1)
 
-    def _encode_each(self, words: list[bytes]) -> pa.LargeListArray:
-        encoded = [self._encoding.encode_ordinary(decode(word)) for word in words]
-        offsets = np.cumsum([0, *map(len, encoded)])
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(encoded), self._dtype))
+    def _encode_each(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. One call for all of them takes half the time of a call for each."""
+        listed = decode(_WORD_BREAK.encode().join([*words.to_numpy(zero_copy_only=False), b""]))
+        ids = self._encoding.encode_to_numpy(listed, allowed_special="all")
+        is_break = ids == self._end_of_text
+        offsets = np.append(0, np.flatnonzero(is_break) - np.arange(len(words)))
+        return pa.LargeListArray.from_arrays(offsets, ids[~is_break].astype(self._dtype))
