@@ -23,6 +23,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``; 0 if there is nothing."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small marker file; empty if there is no such file."""
     file_system, location = _locate(spark, path)

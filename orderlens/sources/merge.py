@@ -14,9 +14,7 @@ def partitions_of(column: str, *parts: DataFrame) -> list[str]:
     return values.agg(F.collect_set(column)).first()[0]
 
 
-def replace_keys(
-    store: Store, name: str, keys: DataFrame, rows: DataFrame, partition_by: str | None = None
-) -> None:
+def replace_keys(store: Store, name: str, keys: DataFrame, rows: DataFrame, partition_by: str) -> None:
     """Take the rows with the given ``keys`` out of a table and put ``rows`` in their place.
 
     The table is created if it does not exist. Partitions that hold neither an old nor a new row
@@ -28,7 +26,5 @@ def replace_keys(
         return
     stored = store.read(name)
     merged = stored.join(keys, keys.columns, "left_anti").unionByName(rows).select(stored.columns)
-    touched = None
-    if partition_by:
-        touched = partitions_of(partition_by, stored.join(keys, keys.columns, "left_semi"), rows)
+    touched = partitions_of(partition_by, stored.join(keys, keys.columns, "left_semi"), rows)
     store.rewrite(name, merged, partition_by, touched)

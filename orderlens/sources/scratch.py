@@ -1,10 +1,11 @@
 """Intermediate results that survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri()).path)
+    own_folder = tempfile.mkdtemp(prefix="orderlens-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -50,12 +53,20 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     it only if it is small and shuffles it otherwise. The table lasts as long as the enclosing
     :func:`scratch_scope`, or else as long as the application.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     if scope := _OPEN_SCOPE.get():
         scope.callback(folder.release)
-    rows.write.parquet(f"{folder.path}/rows", compression=compression)
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    return _stored_in(folder, rows, compression)
+
+
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block only. Other tables that the block materializes outlast it."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.release()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -76,3 +87,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored_in(folder: TemporaryFolder, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")

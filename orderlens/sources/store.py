@@ -15,15 +15,15 @@ BATCH_ID = "batch_id"
 
 
 class TableNotReady(RuntimeError):
-    """The table was never stored, or the job that wrote it stopped half way."""
+    """The table was never stored, or a merge into it stopped half way."""
 
 
 class Store:
-    """Named tables under one folder.
+    """Named tables under one folder. One job at a time may write a given table.
 
-    A table is a plain Parquet directory. Its schema is noted beside the data once the write has
-    ended, so a half-written table is never read and an empty one keeps its columns. One job at a
-    time may write a given table.
+    A table has two Parquet directories that take turns. A write fills the spare one and then notes the
+    schema and the next version number in it; readers take the one with the higher number. So a write
+    that fails leaves the earlier table as it was, and a table can be computed from itself.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -36,12 +36,12 @@ class Store:
         return cls(spark, scratch_folder(spark))
 
     def table_path(self, name: str) -> str:
-        """The Parquet directory of a table."""
-        return self._path("tables", name, ".parquet")
+        """The Parquet directory that holds a table now, or that its first write will fill."""
+        return self._copy_path(name, self._layout(name).get("version", 0))
 
     def export_path(self, name: str) -> str:
         """The CSV directory of a table."""
-        return self._path("exports", name, ".csv")
+        return f"{self._path('exports', name)}.csv"
 
     def checkpoint_path(self, name: str) -> str:
         """Where a stream keeps its progress and state."""
@@ -49,65 +49,58 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the table is completely stored."""
-        return bool(self._layout(name)) and not self._pending_mode(name)
+        return bool(self._layout(name)) and not self._pending(name)
 
     def read(self, name: str) -> DataFrame:
         """A stored table, with the schema it was written with."""
         layout = self._layout(name)
-        if not layout or self._pending_mode(name):
-            raise TableNotReady(f"{self.table_path(name)} is missing or incomplete; run the job that writes it.")
-        schema = StructType.fromJson(layout["schema"])
-        return self.spark.read.schema(schema).parquet(self.table_path(name)).to(schema)
+        if not layout or self._pending(name):
+            raise TableNotReady(f"{self._path('tables', name)} is missing or incomplete; run the job that writes it.")
+        rows = self._read_copy(name, layout, layout["version"])
+        return rows.where(~F.col(layout["partition_by"]).isin(layout["emptied"])) if layout["emptied"] else rows
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace a table. A large partition is shared among tasks."""
-        # A stop while Spark clears the directory must not leave the rest of the table looking whole.
-        if self._layout(name):
-            self._set_layout(name, {})
-        if self._pending_mode(name):
-            self._set_pending_mode(name, "")
+        """Replace a table, or leave it unchanged if the write fails. A large partition is shared among tasks."""
+        self.finish_rewrite(name)
+        version = self._layout(name).get("version", -1) + 1
         balanced = rows.hint("rebalance", partition_by) if partition_by else rows
-        self._save(name, balanced, partition_by, "static")
+        self._save(self._copy_path(name, version), balanced, partition_by, "static")
+        self._set_layout(name, _new_layout(rows, partition_by, version))
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch as a partition of its own. A replayed batch replaces its first copy."""
-        self._save(name, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), BATCH_ID, "dynamic")
-
-    def rewrite(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        touched: Collection[str] | None = None,
-    ) -> None:
-        """Replace a table by ``rows`` that were computed from it, without ever risking the only copy.
-
-        The rows are staged first and published afterwards; :meth:`finish_rewrite` repeats a
-        publication that was stopped. If only the ``touched`` partitions differ, only they are
-        written. Spark cannot overwrite a partition with nothing, so in the rare case that one
-        loses all its rows the whole table is written. So is a table that does not exist yet.
+        numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        self._save(self.table_path(name), numbered, BATCH_ID, "dynamic")
+        if not self._layout(name):
+            self._set_layout(name, _new_layout(numbered, BATCH_ID, 0))
+
+    def rewrite(self, name: str, rows: DataFrame, partition_by: str, touched: Collection[str]) -> None:
+        """Replace a table by ``rows`` that differ from it only in the ``touched`` partitions, and write only those.
+
+        They are staged in the spare directory and published afterwards; :meth:`finish_rewrite` repeats a
+        publication that was stopped. Spark cannot overwrite a partition with nothing, so one that loses all
+        its rows is noted and skipped from then on. A table that is not yet partitioned so is written whole.
         """
-        if not self.has(name):
+        layout = self._layout(name)
+        if layout.get("partition_by") != partition_by:
             self.write(name, rows, partition_by)
             return
-        staging, mode = self._staging(), "static"
-        if partition_by and touched is not None and self._layout(name).get("partition_by") == partition_by:
-            staging.write(name, rows.where(F.col(partition_by).isin(list(touched))), partition_by)
-            if files.count_matches(self.spark, f"{staging.table_path(name)}/{partition_by}=*") == len(touched):
-                mode = "dynamic"
-        if mode == "static":
-            staging.write(name, rows, partition_by)
-        self._set_pending_mode(name, mode)
+        changed = rows.where(F.col(partition_by).isin(list(touched))).hint("rebalance", partition_by)
+        spare = layout["version"] + 1
+        self._save(self._copy_path(name, spare), changed, partition_by, "static")
+        filled = self._read_copy(name, layout, spare).agg(F.collect_set(partition_by)).first()[0]
+        self._set_pending(name, layout | {"emptied": sorted({*layout["emptied"], *touched} - set(filled))})
         self.finish_rewrite(name)
 
     def finish_rewrite(self, name: str) -> None:
-        """Publish the table's staged rows, if any are waiting, and leave the staged table empty."""
-        if mode := self._pending_mode(name):
-            staging = self._staging()
-            staged = staging.read(name)
-            self._save(name, staged, staging._layout(name)["partition_by"], mode)
-            self._set_pending_mode(name, "")
-            staging.write(name, staged.where(F.lit(False)))
+        """Publish the table's staged partitions, if any are waiting, and leave the spare directory empty."""
+        if layout := self._pending(name):
+            version, partition_by = layout["version"], layout["partition_by"]
+            staged = self._read_copy(name, layout, version + 1)
+            self._save(self._copy_path(name, version), staged, partition_by, "dynamic")
+            self._set_layout(name, layout)
+            self._set_pending(name, {})
+            self._save(self._copy_path(name, version + 1), staged.where(F.lit(False)), partition_by, "static")
 
     def export(self, name: str, order_by: Collection[str] = ()) -> None:
         """Write a stored table as CSV for reporting tools, replacing the earlier export."""
@@ -118,29 +111,44 @@ class Store:
         """A table's CSV export, read by the table's schema."""
         return read_csv(self.spark, self.export_path(name), self.read(name).schema)
 
-    def _save(self, name: str, rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> None:
+    def _save(self, path: str, rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.table_path(name), partitionBy=partition_by)
-        layout = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": partition_by}
-        if self._layout(name) != layout:
-            self._set_layout(name, layout)
+        writer.parquet(path, partitionBy=partition_by)
+
+    def _read_copy(self, name: str, layout: dict, version: int) -> DataFrame:
+        schema = StructType.fromJson(layout["schema"])
+        return self.spark.read.schema(schema).parquet(self._copy_path(name, version)).to(schema)
 
     def _layout(self, name: str) -> dict:
-        return json.loads(files.read_marker(self.spark, f"{self.table_path(name)}/_LAYOUT") or "{}")
+        layouts = (self._read_note(f"{self._copy_path(name, version)}/_LAYOUT") for version in (0, 1))
+        return max(layouts, key=lambda layout: layout.get("version", -1))
 
     def _set_layout(self, name: str, layout: dict) -> None:
-        files.write_marker(self.spark, f"{self.table_path(name)}/_LAYOUT", json.dumps(layout))
+        files.write_marker(self.spark, f"{self._copy_path(name, layout['version'])}/_LAYOUT", json.dumps(layout))
 
-    def _staging(self) -> "Store":
-        return Store(self.spark, f"{self.root}/staging")
+    def _pending(self, name: str) -> dict:
+        """The layout that the table will have once its staged partitions are published, if there are any."""
+        return self._read_note(f"{self._path('tables', name)}/_PENDING")
 
-    def _pending_mode(self, name: str) -> str:
-        return files.read_marker(self.spark, self._path("staging", name, ".pending"))
+    def _set_pending(self, name: str, layout: dict) -> None:
+        files.write_marker(self.spark, f"{self._path('tables', name)}/_PENDING", json.dumps(layout))
 
-    def _set_pending_mode(self, name: str, mode: str) -> None:
-        files.write_marker(self.spark, self._path("staging", name, ".pending"), mode)
+    def _read_note(self, path: str) -> dict:
+        """A note that is missing, or was cut short by a stop, says nothing."""
+        try:
+            return json.loads(files.read_marker(self.spark, path))
+        except json.JSONDecodeError:
+            return {}
 
-    def _path(self, area: str, name: str, suffix: str = "") -> str:
+    def _copy_path(self, name: str, version: int) -> str:
+        return f"{self._path('tables', name)}/{'odd' if version % 2 else 'even'}.parquet"
+
+    def _path(self, area: str, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name: use letters, digits and underscores.")
-        return f"{self.root}/{area}/{name}{suffix}"
+        return f"{self.root}/{area}/{name}"
+
+
+def _new_layout(rows: DataFrame, partition_by: str | None, version: int) -> dict:
+    schema = rows.schema.toNullable().jsonValue()
+    return {"version": version, "schema": schema, "partition_by": partition_by, "emptied": []}

@@ -5,7 +5,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.sources import files
 from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.store import Store
 
 
 class Tables:
@@ -28,13 +30,16 @@ class Tables:
 
 
 def read_tables(spark: SparkSession, folder: str, infer_schemas: bool = False) -> Tables:
-    """The tables kept in ``folder`` as ``<name>.parquet`` files or directories.
+    """The tables kept in ``folder`` as ``<name>.parquet`` files or directories, or by a store there.
 
     They are read by their declared schemas. With ``infer_schemas`` they have whatever columns
     the files hold, so that extra columns are kept and absent ones stay absent.
     """
 
     def read(name: str) -> DataFrame:
+        if not files.exists(spark, f"{folder}/{name}.parquet") and Store(spark, folder).has(name):
+            stored = Store(spark, folder).read(name)
+            return stored if infer_schemas else stored.to(SCHEMAS[name])
         reader = spark.read if infer_schemas else spark.read.schema(SCHEMAS[name])
         return reader.parquet(f"{folder}/{name}.parquet")
 

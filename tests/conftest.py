@@ -21,15 +21,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_shop() -> str:
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_shop(data_root) -> str:
     """The sample marketplace: about 8,000 sold items."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_shop() -> str:
+def large_shop(data_root) -> str:
     """The sample marketplace at ten times the size, enough to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,6 @@ def test_every_query_is_listed():
 
 def test_the_python_example_runs(spark, sample_shop, capsys):
     (example,) = re.findall(r"```python\n(.*?)```", (REPOSITORY / "README.md").read_text(), re.DOTALL)
-    exec(example.replace("/data/results/tables", sample_shop), {})
+    exec(example.replace("/data/results", sample_shop), {})
     printed = capsys.readouterr().out
     assert "category_rank" in printed and "actual" in printed

@@ -1,10 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.sources import scratch
+from orderlens.session import run_together
+from orderlens.sources import files, scratch
+from orderlens.sources.change_log import ChangeLog
 from orderlens.sources.merge import replace_keys
 from orderlens.sources.store import Store, TableNotReady
 from tests.support import assert_same_rows, data_files, final_plan
@@ -32,10 +35,10 @@ def half_published(things, monkeypatch):
     """Row 1 was being moved to February, and the job stopped after January had been published."""
     save = Store._save
 
-    def stop_half_way(self, name, rows, partition_by, overwrite_mode):
+    def stop_half_way(self, path, rows, partition_by, overwrite_mode):
         if overwrite_mode != "dynamic":
-            return save(self, name, rows, partition_by, overwrite_mode)
-        save(self, name, rows.where("month = '2024-01'"), partition_by, overwrite_mode)
+            return save(self, path, rows, partition_by, overwrite_mode)
+        save(self, path, rows.where("month = '2024-01'"), partition_by, overwrite_mode)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -56,13 +59,28 @@ def test_a_filter_on_the_partition_column_skips_other_partitions(things):
     assert "2024-02" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
-def test_a_half_written_table_is_not_read(spark, things):
+def stored_ids(store):
+    """The ids in every data file of the store, current or not."""
+    parts = Path(store.root).rglob("part-*.parquet")
+    return sorted(one for part in parts for one in pq.ParquetFile(part).read()["id"].to_pylist())
+
+
+def test_a_write_that_fails_half_way_leaves_what_was_there_before(spark, things):
     failing = spark.range(0, 100, 1, 4).withColumn("check", F.assert_true(F.col("id") < 99).cast("int"))
-    with pytest.raises(Exception, match="is not true"):
-        things.write("things", failing)
-    assert not things.has("things")
+    for name in ("things", "new_things"):
+        with pytest.raises(Exception, match="is not true"):
+            things.write(name, failing)
+    assert_same_rows(things.read("things"), ROWS)
+    assert not things.has("new_things")
     with pytest.raises(TableNotReady):
-        things.read("things")
+        things.read("new_things")
+
+
+def test_a_table_can_be_replaced_from_itself_and_is_written_once(things):
+    for _ in range(2):
+        things.write("things", things.read("things").withColumn("id", F.col("id") + 10))
+    assert_same_rows(things.read("things"), [(month, one + 20) for month, one in ROWS])
+    assert stored_ids(things) == [11, 12, 13, 14, 21, 22, 23, 24]
 
 
 def test_a_merge_leaves_untouched_partitions_alone(things):
@@ -72,25 +90,54 @@ def test_a_merge_leaves_untouched_partitions_alone(things):
     assert data_files(things, "things", "month=2024-03") == march
 
 
-def test_a_merge_keeps_no_second_copy_of_its_rows(spark, things):
+def test_a_merge_keeps_no_second_copy_of_its_rows(things):
     replace(things, [1], [("2024-02", 1)])
-    assert Store(spark, f"{things.root}/staging").read("things").isEmpty()
+    assert stored_ids(things) == [1, 2, 3, 4]
+
 
+def test_a_stop_while_the_new_version_is_noted_leaves_the_earlier_table(spark, things, monkeypatch):
+    write_marker = files.write_marker
 
-def test_a_table_is_not_read_after_a_stop_while_it_was_being_cleared(spark, things, monkeypatch):
-    def stop_after_one_file(*_):
-        data_files(things, "things").pop().unlink()
+    def stop_half_way(session, path, text):
+        write_marker(session, path, text[:20])
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(Store, "_save", stop_after_one_file)
+    monkeypatch.setattr(files, "write_marker", stop_half_way)
     with pytest.raises(KeyboardInterrupt):
-        things.write("things", table(spark, ROWS))
-    assert not things.has("things")
+        things.write("things", table(spark, []))
+    assert_same_rows(things.read("things"), ROWS)
 
 
-def test_a_merge_can_empty_a_partition(things):
+def test_a_merge_can_empty_and_refill_a_partition_without_touching_the_others(things):
+    january = data_files(things, "things", "month=2024-01")
     replace(things, [3], [])
     assert_same_rows(things.read("things"), [row for row in ROWS if row[1] != 3])
+    replace(things, [4], [("2024-02", 4)])
+    assert_same_rows(things.read("things"), [*ROWS[:2], ("2024-02", 4)])
+    assert data_files(things, "things", "month=2024-01") == january
+
+
+def test_a_change_log_reads_the_same_before_and_after_it_is_folded(spark, store):
+    log, expected = ChangeLog(store, "things", "id", min_batches=2, max_batches=3), {}
+    for batch_id, rows in enumerate([ROWS, [("gone", 1)], [("2024-05", 2)], [("2024-06", 1)], [("gone", 3)]]):
+        for _ in range(2):
+            log.append(table(spark, rows), batch_id, is_present=F.col("month") != "gone")
+        expected |= {one: month for month, one in rows}
+        assert_same_rows(log.read(), [(month, one) for one, month in expected.items() if month != "gone"])
+    assert store.read("things_changes").count() <= 2
+
+
+def test_a_scope_releases_its_scratch_tables_also_those_of_its_threads(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    outside = folder_of(scratch.materialize(spark.range(3)))
+    with scratch.scratch_scope():
+        (inside,) = run_together(spark, lambda: folder_of(scratch.materialize(spark.range(3))))
+        with scratch.temporarily(spark.range(3)) as rows:
+            brief = folder_of(rows)
+        assert inside.exists() and not brief.exists()
+    assert outside.exists() and not inside.exists()
 
 
 def test_a_stopped_publication_hides_the_table_until_the_next_merge_finishes_it(half_published):
