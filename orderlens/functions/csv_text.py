@@ -19,12 +19,26 @@ DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 # One field and its closing comma. Possessive repeats keep the match linear on texts of any length.
 _FIELD = r'\G((?:"[^"]*+")*+[^,]*+),'
 
+# A quote opens a field only at its start. The closing quote has to be followed by a comma or the end.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?>{_OPEN_FIELD}"|[^",][^,]*+|)'
+
 
 def null_if_missing(text: Column) -> Column:
     """Null for empty text and for an exact missing-value mark; other text is unchanged."""
     return F.when(~text.isin("", *MISSING_MARKS), text)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quoted field of a record is closed, with nothing between its closing quote and the comma."""
+    return ~record.contains('"') | record.rlike(rf"\A(?:{_WHOLE_FIELD},)*+{_WHOLE_FIELD}\z")
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text is whole fields followed by a quoted one that it does not close."""
+    return text.rlike(rf"\A(?:{_WHOLE_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def split_record(record: Column) -> Column:
     """The fields of one CSV record as an array, still in their quotes."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)

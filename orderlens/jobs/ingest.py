@@ -7,14 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from orderlens.functions.csv_text import cast_leniently, inferred_type, null_if_missing
 from orderlens.operators.frames import small_frame, stack
 from orderlens.operators.records import check_records, null_cells, parse_leniently
+from orderlens.operators.validation import RecordRules, validate_records
 from orderlens.session import run_together
 from orderlens.sources import files
-from orderlens.sources.csv_files import read_csv_text
+from orderlens.sources.csv_records import MalformedFile, read_csv_records
 from orderlens.sources.schemas import ARCHIVE_SCHEMAS, RECORD_TABLES, SCHEMAS
 from orderlens.sources.scratch import cached
 from orderlens.sources.store import Store
@@ -25,15 +25,19 @@ LOADED, SKIPPED = "loaded", "skipped"
 
 
 @dataclass(frozen=True)
-class Export:
-    """One entry of a manifest: a CSV file, or a folder of them, and the table that it becomes.
+class Export(RecordRules):
+    """One entry of a manifest: a CSV file, or a folder of them, the table that it becomes, and its rules.
 
     Columns that ``schema`` names get its types. The type of any other is inferred from all its values.
+    Without ``header_first`` the fields follow ``schema``, and headers may stand anywhere or be absent.
+    Malformed records are quarantined, unless ``refuse_malformed`` makes the whole load fail instead.
     """
 
     table: str
     file: str
     schema: StructType | None = None
+    header_first: bool = True
+    refuse_malformed: bool = False
 
 
 MANIFEST = tuple(Export(name, f"{name}.csv", schema) for name, schema in ARCHIVE_SCHEMAS.items())
@@ -50,31 +54,50 @@ def run(store: Store, archive: str, manifest: Sequence[Export] = MANIFEST) -> Da
         path = f"{archive}/{export.file}"
         if not files.exists(store.spark, path):
             log.warning("Skipped %s: there is no %s", export.table, path)
-            return _table_report(store, export.table, SKIPPED)
-        losses = Observation()
-        store.write(export.table, typed_columns(read_csv_text(store.spark, path), export.schema, losses))
-        if unreadable := losses.get.get("unreadable"):
-            log.warning("%d values in %s do not fit their column's type and were loaded as null", unreadable, path)
-        log.info("Loaded %s from %s", export.table, path)
-        return _table_report(store, export.table, LOADED)
+            return table_report(store, export.table, SKIPPED)
+        load_export(store, archive, export)
+        return table_report(store, export.table, LOADED)
 
     return stack(run_together(store.spark, *(partial(load, export) for export in manifest)))
 
 
-def typed_columns(text: DataFrame, schema: StructType | None, losses: Observation) -> DataFrame:
-    """Turn missing-value marks into null and give each text column its declared or inferred type.
+def quarantine_table(table: str) -> str:
+    """Where the rejected records of a table's latest load are stored."""
+    return f"{table}_quarantine"
 
-    A value that its declared type cannot hold becomes null; ``losses`` counts those as ``unreadable``.
+
+def load_export(store: Store, archive: str, export: Export) -> None:
+    """Replace a table by the sound records of its export, and its quarantine by the others.
+
+    A quarantined record has its ``file``, ``reject_reason`` and ``rejected_text``. A table that never had
+    one gets no quarantine. A load that fails, with ``MalformedFile`` or otherwise, leaves the table as it was.
     """
-    columns = {name: F.col(f"`{name}`") for name in text.columns}
-    values = text.select(*(null_if_missing(column).alias(name) for name, column in columns.items()))
-    types = {field.name: field.dataType for field in schema or ()}
-    if undeclared := [name for name in columns if name not in types]:
-        inferred = values.agg(*(inferred_type(columns[name]) for name in undeclared)).first()
-        types |= dict(zip(undeclared, map(DataType.fromDDL, inferred)))
-    typed = {name: cast_leniently(columns[name], types[name]) for name in columns if types[name] != StringType()}
-    lost = (F.count_if(columns[name].isNotNull() & value.isNull()) for name, value in typed.items())
-    return values.observe(losses, sum(lost, F.lit(0)).alias("unreadable")).withColumns(typed)
+    path, quarantine = f"{archive}/{export.file}", quarantine_table(export.table)
+    columns, records = read_csv_records(store.spark, path, None if export.header_first else export.schema.names)
+    checked = validate_records(records, columns, export.schema, export)
+    is_sound = F.isnull("reject_reason")
+    rejected = checked.where(~is_sound).select("file", "reject_reason", F.col("record_text").alias("rejected_text"))
+    if export.refuse_malformed:
+        count, file = rejected.agg(F.count("*"), F.min("file")).first()
+        if count:
+            raise MalformedFile(f"Refused {path}: {count} records are malformed, some in {file}.", count)
+    seen = Observation()
+    counted = checked.observe(seen, F.count("reject_reason").alias("bad"))
+    store.write(export.table, counted.where(is_sound).select("row.*"))
+    log.info("Loaded %s from %s", export.table, path)
+    if count := seen.get.get("bad"):
+        store.write(quarantine, rejected)
+        log.warning("%d records of %s are malformed and were put in %s", count, path, quarantine)
+    elif store.has(quarantine):
+        store.write(quarantine, rejected.where(F.lit(False)))
+
+
+def quarantined_records(store: Store, tables: Sequence[str]) -> DataFrame:
+    """What the latest loads of these tables rejected: ``rejected_table``, ``reject_reason`` and ``rejected_text``."""
+    none = small_frame(store.spark, [], "rejected_table string, reject_reason string, rejected_text string")
+    held = {table: quarantine_table(table) for table in tables if store.has(quarantine_table(table))}
+    labelled = (store.read(name).withColumn("rejected_table", F.lit(table)) for table, name in held.items())
+    return stack([none, *labelled]).select(none.columns)
 
 
 def reload_drops(store: Store, records: DataFrame) -> DataFrame:
@@ -104,7 +127,7 @@ def reload_drops(store: Store, records: DataFrame) -> DataFrame:
 
 def load_records(store: Store, records: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Store a table's sound records as typed rows and the others in ``<table>_quarantine``; return both."""
-    quarantine = f"{table}_quarantine"
+    quarantine = quarantine_table(table)
     with cached(check_records(records, table)) as checked:
         sound = F.col("reject_reason").isNull()
         accepted = checked.where(sound).select("drop_no", *SCHEMAS[table].names)
@@ -115,7 +138,8 @@ def load_records(store: Store, records: DataFrame, table: str) -> tuple[DataFram
     return store.read(table), store.read(quarantine)
 
 
-def _table_report(store: Store, table: str, status: str) -> DataFrame:
+def table_report(store: Store, table: str, status: str) -> DataFrame:
+    """One row with a table's rows and null cells as it is stored; those are null if it was never loaded."""
     if not store.has(table):
         schema = "table_name string, status string, row_count bigint, null_cells bigint"
         return small_frame(store.spark, [(table, status, None, None)], schema)

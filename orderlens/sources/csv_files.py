@@ -1,22 +1,8 @@
-"""CSV files with a header and doubled quotes, in which a backslash is an ordinary character."""
+"""CSV exports with a header and doubled quotes, in which a backslash is an ordinary character."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens.functions.csv_text import split_record, unquote
-from orderlens.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
-
-# Reading in blocks takes several times the work, so it only pays once one task would hold up the rest.
-LARGE_FILE_BYTES = 2**30
-
-# Whole fields, and then a quoted one that the line does not close.
-_OPENS_QUOTED_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
-
 _DIALECT = {
     "header": True,
     "enforceSchema": False,
@@ -35,65 +21,3 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote. A value that does not fit ``schema`` fails the read."""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
-
-
-def read_csv_text(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Read a CSV file, or a folder of them, into text columns named by the header.
-
-    Spark gives a whole file to one task if its fields may hold line breaks. Large files are
-    therefore read as lines, in parallel, and the records that span lines are put together again.
-    That relies on quotes standing only around fields; files with a stray one are read whole.
-    """
-    whole_files = spark.read.options(**_DIALECT, multiLine=True).csv(path)
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes).isEmpty():
-        return whole_files
-    lines = _lines(spark, path)
-    blocks = materialize(_blocks(lines))
-    if not blocks.where("has_stray_quote").isEmpty():
-        log.warning("%s has a quote inside an unquoted field, so each of its files is read by one task", path)
-        return whole_files
-    if blocks.where(F.col("switches") > 0).isEmpty():
-        return spark.read.schema(whole_files.schema).options(**_DIALECT).csv(path)
-    fields = _records(lines, blocks).select(split_record(F.col("text")).alias("fields"))
-    columns = (unquote(F.get("fields", place)).alias(name) for place, name in enumerate(whole_files.columns))
-    return fields.select(*columns)
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its place. One with an odd number of quotes ``switches`` into or out of a quoted field."""
-    text = F.col("value")
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        text.alias("text"),
-        ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1).alias("switches"),
-    )
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
-    """For each block that a task reads, the switching lines in it and before it in its file."""
-    switch = F.when(F.col("switches"), F.struct("line_no", F.col("text").rlike(_OPENS_QUOTED_FIELD).alias("opens")))
-    blocks = lines.groupBy("file", "block").agg(
-        F.count(switch).alias("switches"), F.sort_array(F.collect_list(switch))["opens"].alias("opens")
-    )
-    before = F.sum("switches").over(Window.partitionBy("file").orderBy("block")) - F.col("switches")
-    strays = F.filter("opens", lambda opens, place: ((F.col("switches_before") + place) % 2 == 0) & ~opens)
-    return blocks.withColumn("switches_before", before).withColumn("has_stray_quote", F.size(strays) > 0).drop("opens")
-
-
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``text`` of every record but the headers. A file's n-th long record runs from switch 2n-1 to 2n."""
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    numbered = lines.join(blocks.select("file", "block", "switches_before"), ["file", "block"]).withColumns(
-        {
-            "switch_no": F.col("switches_before") + F.count_if("switches").over(in_block),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-        }
-    )
-    data, is_part = numbered.where(~F.col("is_header")), F.col("switches") | (F.col("switch_no") % 2 == 1)
-    parts = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))["text"]
-    long_records = data.where(is_part).groupBy("file", F.ceil(F.col("switch_no") / 2))
-    joined = long_records.agg(F.array_join(parts, "\n").alias("text"))
-    records = data.where(~is_part).select("text").union(joined.select("text"))
-    return records.select(F.rtrim("text", F.lit("\r")).alias("text")).where(F.col("text") != "")

@@ -1,21 +1,53 @@
 import csv
 import random
+import re
 
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql.types import StructType
 
-from orderlens.jobs.ingest import typed_columns
-from orderlens.sources.csv_files import read_csv_text
-from tests.support import assert_same_rows
+from orderlens.jobs import ingest
+from orderlens.operators.validation import RecordRules, validate_records
+from orderlens.sources import csv_records
+from orderlens.sources.csv_records import MalformedFile, read_csv_records
+from tests.support import assert_same_rows, final_plan
 
 # Made up for the tests: text that tends to break CSV readers.
 AWKWARD = ["plain", "a,b", '"', '""', 'say "hi"', " pad ", "back\\", '\\"', "\n", 'x\n\n"y",\nz"', "#", "é😀", "NA"]
 
 
-@pytest.fixture
-def small_blocks(configure):
-    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+@pytest.fixture(params=["23", "128m"], ids=["tiny blocks", "whole files"])
+def any_blocks(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": "8"})
+
+
+def read_rows(spark, path):
+    """The sound records as text fields, and the reason and text of the others."""
+    columns, records = read_csv_records(spark, str(path))
+    as_text = StructType.fromDDL(", ".join(f"{name} string" for name in columns))
+    checked = validate_records(records, columns, as_text).collect()
+    rejected = sorted((row.reject_reason, row.record_text) for row in checked if row.reject_reason)
+    return [row.row for row in checked if not row.reject_reason], rejected
+
+
+def pythons_rows(path):
+    with path.open(encoding="utf-8-sig", newline="") as file:
+        _, *rows = filter(None, csv.reader(file))
+    return [[None if field in ("", "NA") else field for field in row] for row in rows]
+
+
+def split_by_trying(lines, max_lines):
+    """From each line on, the first run of lines that Python reads as one record; else that line alone."""
+    records, first = [], 0
+    while first < len(lines):
+        reader = csv.reader((line + "\n" for line in lines[first : first + max_lines]), strict=True)
+        try:
+            next(reader)
+            used = reader.line_num
+        except csv.Error:
+            used = 1
+        records.append("\n".join(lines[first : first + used]))
+        first += used
+    return [record for record in records if record]
 
 
 def write_file(path, rows, ending="\n"):
@@ -33,48 +65,104 @@ def test_an_export_comes_back_unchanged_and_replaces_the_one_before(spark, store
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_large_files_are_read_in_blocks_without_splitting_a_record(spark, tmp_path, small_blocks, ending):
+def test_files_are_read_in_blocks_without_splitting_a_record(spark, tmp_path, any_blocks, ending):
     chance = random.Random(7)
     rows = [(str(number), *chance.choices(AWKWARD, k=2)) for number in range(400)]
     rows[150] = ("150", "longer than several blocks", "line\n" * 600)
-    write_file(tmp_path / "notes" / "a.csv", rows[:300], ending)
-    write_file(tmp_path / "notes" / "b.csv", rows[300:], ending)
-    in_blocks = read_csv_text(spark, str(tmp_path / "notes"), large_file_bytes=1000)
-    assert "FileScan csv" not in in_blocks._jdf.queryExecution().executedPlan().toString()
-    assert in_blocks.columns == ["id", "title", "body"]
-    assert_same_rows(in_blocks, rows)
-    assert_same_rows(read_csv_text(spark, str(tmp_path / "notes")), rows)
-
-
-def test_a_large_file_without_line_breaks_in_fields_needs_no_shuffle(spark, tmp_path, small_blocks):
+    parts = [tmp_path / "notes" / name for name in ("a.csv", "b.csv")]
+    write_file(parts[0], rows[:300], ending)
+    write_file(parts[1], rows[300:], ending)
+    found, rejected = read_rows(spark, tmp_path / "notes")
+    assert (len(found), found[0].__fields__, rejected) == (400, ["id", "title", "body"], [])
+    assert_same_rows(found, [row for part in parts for row in pythons_rows(part)])
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'a,b,c\n1,"x\ry",z\n2,long enough,for two blocks\n',
+        'a,b,c\r\n1,"a field of two\r\nlines",z\r\n2,"x\r","y"\r\n',
+        "\n" * 30 + "a,b,c\n1,2,3\n\n4,5,6",
+        'a,b,c\n1,disk 5",x\n2,tape,x\n3,disk 8",x\n',
+    ],
+    ids=["carriage return", "CRLF in a field", "blank lines first", "stray quotes"],
+)
+def test_records_are_those_of_pythons_reader(spark, tmp_path, any_blocks, text):
+    (tmp_path / "notes.csv").write_bytes(text.encode())
+    found, rejected = read_rows(spark, tmp_path / "notes.csv")
+    assert_same_rows(found, pythons_rows(tmp_path / "notes.csv"))
+    assert not rejected
+
+
+def test_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path, any_blocks):
+    (tmp_path / "notes.csv").write_text('a,b\n1,"open\n2,two\n3,"three"\n4,"open again\n5,five\n6,six,surplus\n')
+    found, rejected = read_rows(spark, tmp_path / "notes.csv")
+    assert_same_rows(found, [("2", "two"), ("3", "three"), ("5", "five")])
+    assert rejected == [("bad_quotes", '1,"open'), ("bad_quotes", '4,"open again'), ("field_count", "6,six,surplus")]
+
+
+@pytest.mark.parametrize("max_lines", [3, 9, 1000])
+def test_any_mess_of_quotes_is_cut_like_a_reader_that_tries_line_by_line(
+    spark, tmp_path, any_blocks, monkeypatch, max_lines
+):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", max_lines)
+    # Made up for the test: lines that open, close, continue and break quoted fields.
+    forms = ['"', '1,"', '1,"x', 'x"', 'x",2', 'a","b', '"a","b"', '"a"b', '""', "", *["plain,line"] * 8]
+    lines = random.Random(max_lines).choices(forms, k=1500)
+    (tmp_path / "mess.csv").write_text("\n".join(lines))
+    records = read_csv_records(spark, str(tmp_path / "mess.csv"), ["one", "two"]).records
+    assert sorted(row.record_text for row in records.collect()) == sorted(split_by_trying(lines, max_lines))
+
+
+def test_a_large_file_without_line_breaks_in_fields_needs_no_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     rows = [(str(number), 'a "b", c', "d") for number in range(200)]
     write_file(tmp_path / "notes.csv", rows)
-    read = read_csv_text(spark, str(tmp_path / "notes.csv"), large_file_bytes=1000)
-    assert read.rdd.getNumPartitions() > 5
-    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
-    assert_same_rows(read, rows)
-
-
-def test_stray_quotes_do_not_merge_the_records_between_them(spark, tmp_path, small_blocks):
-    rows = [(str(number), 'disk 5"' if number in (20, 180) else "tape", "x") for number in range(200)]
-    (tmp_path / "notes.csv").write_text("id,title,body\n" + "".join(",".join(row) + "\n" for row in rows))
-    assert_same_rows(read_csv_text(spark, str(tmp_path / "notes.csv"), large_file_bytes=1000), rows)
+    records = read_csv_records(spark, str(tmp_path / "notes.csv")).records
+    assert records.rdd.getNumPartitions() > 5
+    assert not re.search("Exchange|Arrow", final_plan(records))
+    assert_same_rows(read_rows(spark, tmp_path / "notes.csv")[0], rows)
 
 
 def test_declared_types_win_and_the_others_are_inferred(spark):
-    text = spark.createDataFrame(
-        [("01000", "3.0", "1", "1", "1e3", "1"), ("02000", "tbd", "-2", "NA", "2", "x")],
-        "zip string, photos string, whole string, gappy string, `a.b` string, word string",
+    texts = ["01000,3.0,1,1,1e3,1", "02000,NA,-2,NA,2,x", "03000,tbd,1,1,1,1", ",1,1,1,1,1", "04000,12,50,1,1,1,1"]
+    checked = validate_records(
+        spark.createDataFrame(zip(texts), "record_text string"),
+        ["zip", "photos", "whole", "gappy", "a.b", "fields"],
+        StructType.fromDDL("zip string, photos int, absent int"),
+        RecordRules(required=["zip"]),
     )
-    losses = Observation()
-    typed = typed_columns(text, StructType.fromDDL("zip string, photos int, absent int"), losses)
+    typed = checked.where("reject_reason IS NULL").select("row.*")
     assert [data_type for _, data_type in typed.dtypes] == ["string", "int", "bigint", "double", "double", "string"]
     assert_same_rows(typed, [("01000", 3, 1, 1.0, 1000.0, "1"), ("02000", None, -2, None, 2.0, "x")])
-    assert losses.get == {"unreadable": 1}
-
-
-def test_files_of_one_table_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("price,freight\n10,1\n")
-    (tmp_path / "b.csv").write_text("freight,price\n1,10\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv_text(spark, str(tmp_path)).collect()
+    assert [row.reject_reason for row in checked.collect()[2:]] == ["bad_number", "no_key", "field_count"]
+
+
+def test_files_of_one_table_with_different_headers_are_refused(spark, tmp_path, any_blocks):
+    (tmp_path / "a.csv").write_text('price,freight,note\n10,1,"two\nlines"\n')
+    (tmp_path / "b.csv").write_text("freight,price,note\n1,10,one line\n")
+    with pytest.raises(MalformedFile, match="header of .*b.csv"):
+        read_csv_records(spark, str(tmp_path))
+
+
+def test_a_quarantine_holds_the_bad_records_of_the_latest_load(store, tmp_path):
+    export = ingest.Export("items", "items.csv", StructType.fromDDL("id string, price double, freight double"))
+    (tmp_path / "items.csv").write_text("id,price,freight\no1,9.5,1\no2,12,50,3.10\no3,tbd,1\n")
+    ingest.load_export(store, str(tmp_path), export)
+    assert_same_rows(store.read("items"), [("o1", 9.5, 1.0)])
+    expected = [("items", "field_count", "o2,12,50,3.10"), ("items", "bad_number", "o3,tbd,1")]
+    assert_same_rows(ingest.quarantined_records(store, ["items", "never_loaded"]), expected)
+    (tmp_path / "items.csv").write_text("id,price,freight\no2,12.50,3.10\n")
+    ingest.load_export(store, str(tmp_path), export)
+    assert ingest.quarantined_records(store, ["items"]).isEmpty()
+
+
+def test_a_refused_file_is_named_and_leaves_the_earlier_table(store, tmp_path):
+    export = ingest.Export("items", "items.csv", refuse_malformed=True, pad_short=True)
+    (tmp_path / "items.csv").write_text("id,note\no1,fine\no2\n")
+    ingest.load_export(store, str(tmp_path), export)
+    (tmp_path / "items.csv").write_text("id,note\no3,fine\no4,one,too many\n")
+    with pytest.raises(MalformedFile, match="items.csv") as refusal:
+        ingest.load_export(store, str(tmp_path), export)
+    assert refusal.value.bad_records == 1
+    assert_same_rows(store.read("items"), [("o1", "fine"), ("o2", None)])
