@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 _PARTS_PER_UNIT = 1e9
+# Up to here a number of billionths is still exact in a double.
+_MAX_SCALED_UNITS = 2**23
 
 
 def as_column(value: Column | str) -> Column:
@@ -21,16 +23,22 @@ def nan_to_null(value: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
-    """Sum amounts to nine decimals, with a result that does not depend on the order of the rows.
+    """Sum amounts, with a result that for up to nine decimals does not depend on the order of the rows.
 
     A plain sum of doubles changes in its last digits with the partitioning, which is enough to
-    flip a tie in a model. Whole units and billionths are whole numbers, which doubles add
-    exactly, and unlike a decimal sum they are fast and cannot overflow. Null if no amount is given.
+    flip a tie in a model. Whole units and billionths are whole numbers, which doubles add exactly
+    and faster than decimals. What is finer than that is a third sum, so nothing is rounded away.
+    Null if no amount is given.
     """
+
+    def joined(units: Column, parts: Column) -> Column:
+        rounded_once = (units * _PARTS_PER_UNIT + parts) / _PARTS_PER_UNIT
+        return F.when(F.abs(units) < _MAX_SCALED_UNITS, rounded_once).otherwise(units + parts / _PARTS_PER_UNIT)
+
     amount = as_column(amount)
     units = F.rint(amount)
     parts = F.rint((amount - units) * _PARTS_PER_UNIT)
-    return (F.sum(units) * _PARTS_PER_UNIT + F.sum(parts)) / _PARTS_PER_UNIT
+    return joined(F.sum(units), F.sum(parts)) + F.sum(amount - joined(units, parts))
 
 
 def to_cents(amount: Column | str) -> Column:

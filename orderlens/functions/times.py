@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import as_column
+from orderlens.settings import TIME_FORMAT
 
 # yyyy-MM-dd HH:mm:ss and nothing else. The calendar has no year 0.
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -11,10 +12,17 @@ _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_time(text: Column | str) -> Column:
-    """A real time written exactly ``yyyy-MM-dd HH:mm:ss``; anything else gives null."""
+def parse_time(text: Column | str, time_format: str = TIME_FORMAT) -> Column:
+    """A real time written exactly in ``time_format``, a Spark datetime pattern; anything else gives null."""
     text = as_column(text)
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    if time_format == TIME_FORMAT:
+        return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    # Read as UTC, where no hour is skipped. Spark's parser forgives some deviations; writing the time back shows them.
+    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{time_format}|X"))
+    since_1970 = F.make_dt_interval(secs=F.lit("0.000001").cast("decimal(7, 6)")) * F.unix_micros(instant)
+    time = F.lit("1970-01-01").cast("timestamp_ntz") + since_1970
+    written = F.to_json(F.array(time), {"timestampNTZFormat": time_format})
+    return F.when((written == F.to_json(F.array(text))) & F.year(time).between(1, 9999), time)
 
 
 def month_of(time: Column | str) -> Column:

@@ -7,6 +7,9 @@ from typing import Any
 # Order statuses that count as a sale. They are compared as exact text.
 SOLD_STATUSES = ("delivered", "shipped", "invoiced")
 
+# How the exports write a time, as a Spark datetime pattern.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 # A price above this quantile of all sold prices is a price outlier.
 OUTLIER_QUANTILE = 0.999
 
@@ -33,6 +36,7 @@ def _require(condition: bool, message: str) -> None:
 class CleanSettings:
     """Which orders reach the fact table, where its price-outlier flag starts, and how it is stored.
 
+    ``time_format`` is how the orders write their times; text in any other form counts as no time.
     ``by_month`` partitions the table by purchase month. That costs one more shuffle of the whole
     table, and pays when it is then refreshed in place or read a few months at a time.
     """
@@ -40,6 +44,7 @@ class CleanSettings:
     statuses: tuple[str, ...] = SOLD_STATUSES
     outlier_quantile: float = OUTLIER_QUANTILE
     by_month: bool = False
+    time_format: str = TIME_FORMAT
 
     def __post_init__(self) -> None:
         _require(0 <= self.outlier_quantile <= 1, "outlier_quantile must lie between 0 and 1")

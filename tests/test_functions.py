@@ -55,6 +55,25 @@ def test_a_money_sum_is_null_without_amounts_and_takes_huge_ones(spark):
     assert evaluate(spark, numbers.money_sum, [1e40, 1e40, 0.01], "double") == [pytest.approx(2e40)]
 
 
+@pytest.mark.parametrize("amount", [1 / 3, 4e-10, 1e300, 0.57, -123456789.01])
+def test_a_money_sum_rounds_nothing(spark, amount):
+    assert evaluate(spark, numbers.money_sum, [amount], "double") == [amount]
+
+
+@pytest.mark.parametrize(
+    ("time_format", "text", "time", "near_misses"),
+    [
+        ("yyyy-MM-dd'T'HH:mm:ss", "2024-03-10T02:30:07", (2024, 3, 10, 2, 30, 7), ["2024-03-10t02:30:07"]),
+        ("yyyyMMdd HH:mm:ss.SSS", "99990105 10:00:00.250", (9999, 1, 5, 10, 0, 0, 250_000), ["20240105 10:00:00.2"]),
+        ("dd/MM/yyyy HH:mm", "10/10/1582 14:05", (1582, 10, 10, 14, 5), ["30/02/2023 14:05", "01/01/0000 00:00"]),
+    ],
+)
+def test_another_time_format_is_just_as_strict(spark, time_format, text, time, near_misses):
+    invalid = [*near_misses, f" {text}", f"{text}0", "2024-01-05 10:00:00", "", None]
+    parsed = evaluate(spark, lambda value: times.parse_time(value, time_format), [text, *invalid], "string")
+    assert parsed == [datetime(*time)] + [None] * len(invalid)
+
+
 def test_half_cents_go_away_from_zero(spark):
     amounts = [1.005, -1.005, 0.004, 19.99, None]
     assert evaluate(spark, numbers.to_cents, amounts, "double") == [101, -101, 0, 1999, None]
