@@ -15,6 +15,7 @@ from orderlens.operators.anomalies import ALL_STATES
 from orderlens.plans.catalog import all_queries
 from orderlens.session import build_session
 from orderlens.settings import Settings
+from orderlens.sources.csv_records import MalformedFile
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.store import Store, TableNotReady
 from orderlens.streaming.watch import STREAMS
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("orderlens").setLevel(logging.INFO)
     try:
         result = args.action(args)
-    except (TableNotReady, stages.NoArchive) as error:
+    except (MalformedFile, TableNotReady, stages.NoArchive) as error:
         raise SystemExit(f"orderlens: {error}") from error
     if result is not None:
         result.show(args.rows, truncate=False)
@@ -77,7 +78,13 @@ def _forecast(args: Args) -> None:
 def _update(args: Args) -> None:
     """Merge changed and late orders into the order table and the fact table."""
     store = _store(args)
-    update.run(store, store.spark.read.schema(SCHEMAS["order_updates"]).parquet(args.updates), args.settings.clean)
+    update.run(store, _updates(store, args), args.settings.clean)
+
+
+def _renew(args: Args) -> DataFrame:
+    """Merge changed and late orders, replace all results, and show how the anomaly list has changed."""
+    store = _store(args)
+    return update.renew(store, _updates(store, args), args.settings)
 
 
 def _report(args: Args) -> DataFrame:
@@ -112,6 +119,10 @@ def _store(args: Args) -> Store:
     return Store(build_session(args.master), args.output)
 
 
+def _updates(store: Store, args: Args) -> DataFrame:
+    return store.spark.read.schema(SCHEMAS["order_updates"]).parquet(args.updates)
+
+
 def _read_settings(path: str) -> Settings:
     try:
         return Settings.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
@@ -120,13 +131,13 @@ def _read_settings(path: str) -> Settings:
 
 
 def _read_manifest(path: str) -> list[ingest.Export]:
+    exports = {export.table: export for export in ingest.MANIFEST}
     try:
-        file_names = json.loads(Path(path).read_text(encoding="utf-8"))
-    except (OSError, ValueError) as error:
+        for table, entry in json.loads(Path(path).read_text(encoding="utf-8")).items():
+            choices = {"file": entry} if isinstance(entry, str) else entry
+            exports[table] = replace(exports.get(table, ingest.Export(table, f"{table}.csv")), **choices)
+    except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
-    exports = {export.table: export for export in ingest.MANIFEST}
-    for table, file in file_names.items():
-        exports[table] = replace(exports[table], file=file) if table in exports else ingest.Export(table, file)
     return list(exports.values())
 
 
@@ -134,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "--output": {"help": "folder of the stored tables and exports"},
         "--archive": {"help": "folder of the CSV exports"},
-        "--data": {"help": "folder of raw Parquet tables, named <table>.parquet"},
+        "--data": {"help": "folder of raw Parquet tables, named <table>.parquet, or the output folder of an ingest"},
         "--updates": {"help": "Parquet files of order updates"},
         "--manifest": {"type": _read_manifest, "default": ingest.MANIFEST, "help": "JSON file of {table: file name}"},
         "--settings": {"type": _read_settings, "default": Settings(), "help": "JSON file of settings by stage"},
@@ -163,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     command("anomaly", _anomaly, "--output", "--settings")
     command("forecast", _forecast, "--output", "--settings --by")
     command("update", _update, "--output --updates", "--settings")
+    command("renew", _renew, "--output --updates", "--settings")
     command("report", _report, "--output", "--state", names=REPORTS)
     command("stream", _stream, "--output --data", "--every", names=STREAMS)
     command("query", _query, "--data", "--output", names=all_queries())

@@ -7,11 +7,13 @@ from pyspark.sql import Row
 from orderlens.jobs import ANOMALY_TABLE, FACT_TABLE
 from orderlens.operators.anomalies import detect_anomalies
 from orderlens.settings import AnomalySettings
+from orderlens.sources.scratch import scratch_scope
 from orderlens.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def run(store: Store, settings: AnomalySettings = AnomalySettings()) -> Row:
     """Score the stored fact table, store and export its anomalies, and return their count and share."""
     fact = store.read(FACT_TABLE)

@@ -2,14 +2,16 @@
 
 import logging
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from orderlens.functions.numbers import total
 from orderlens.jobs import FACT_TABLE
-from orderlens.operators.audits import audit_rows
-from orderlens.operators.facts import build_fact_orders
+from orderlens.operators.facts import build_fact_orders, price_census
 from orderlens.operators.updates import VERSION_COLUMNS
 from orderlens.session import run_together
 from orderlens.settings import CleanSettings
+from orderlens.sources.scratch import scratch_scope
 from orderlens.sources.store import BATCH_ID, Store
 from orderlens.sources.tables import Tables
 
@@ -24,19 +26,31 @@ def stored_tables(store: Store) -> Tables:
     return Tables(lambda name: store.read(name).drop("drop_no", BATCH_ID, PURCHASE_MONTH, *VERSION_COLUMNS))
 
 
-def store_facts(store: Store, tables: Tables, settings: CleanSettings = CleanSettings()) -> None:
+@scratch_scope()
+def store_facts(
+    store: Store, tables: Tables, settings: CleanSettings = CleanSettings(), census: DataFrame | None = None
+) -> None:
     """Build the fact table and replace the stored one."""
-    store.write(FACT_TABLE, build_fact_orders(tables, settings), "year_month" if settings.by_month else None)
+    store.write(FACT_TABLE, build_fact_orders(tables, settings, census), "year_month" if settings.by_month else None)
 
 
+@scratch_scope()
 def run(store: Store, settings: CleanSettings = CleanSettings(), tables: Tables | None = None) -> Row:
-    """Store and export the fact table, and return the row counts from the raw tables to it.
+    """Store and export the fact table, and return how many rows were joined, had a purchase time, and were kept.
 
-    The raw tables are the store's own unless others are given.
+    The raw tables are the store's own unless others are given. If no purchase time fits the time format,
+    which nearly always means that the export uses another one, a warning says so.
     """
     tables = tables or stored_tables(store)
-    audit = audit_rows(tables["shop_orders"], tables["order_items"], settings.statuses)
-    counts, _ = run_together(store.spark, audit.first, lambda: store_facts(store, tables, settings))
+    census = price_census(tables, settings)
+    totals = census.agg(
+        total("rows").alias("joined_rows"),
+        total("rows", F.col("is_dated")).alias("dated_rows"),
+        total("rows", F.isnotnull("sold_price")).alias("fact_rows"),
+    )
+    counts, _ = run_together(store.spark, totals.first, lambda: store_facts(store, tables, settings, census))
     store.export(FACT_TABLE)
     log.info("Joined %d rows and kept %d", counts["joined_rows"], counts["fact_rows"])
+    if counts["joined_rows"] and not counts["dated_rows"]:
+        log.warning("No purchase time is written as %s, so there are no facts; set time_format", settings.time_format)
     return counts

@@ -14,7 +14,7 @@ from orderlens.operators.frames import with_known
 from orderlens.operators.series import collect_series, monthly_totals, series_readiness
 from orderlens.session import run_together
 from orderlens.settings import MODELS, ForecastSettings
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import materialize, scratch_scope
 from orderlens.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,7 @@ def run(store: Store, settings: ForecastSettings = ForecastSettings(), keys: Seq
     return store_forecast(store, monthly_totals(order_rows, keys), settings, keys)
 
 
+@scratch_scope()
 def store_forecast(
     store: Store, monthly: DataFrame, settings: ForecastSettings = ForecastSettings(), keys: Sequence[str] = ()
 ) -> Row:

@@ -4,36 +4,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import month_of, parse_time
-from orderlens.jobs import FACT_TABLE
+from orderlens.jobs import ANOMALY_TABLE, FACT_TABLE, anomaly, forecast
 from orderlens.jobs.clean import PURCHASE_MONTH, stored_tables
-from orderlens.operators.facts import fact_rows, price_outlier_flag
+from orderlens.operators.anomalies import anomalies_by_order, anomaly_changes
+from orderlens.operators.facts import fact_rows, join_items, parse_order_times, price_outlier_flag
 from orderlens.operators.frames import stack
 from orderlens.operators.updates import VERSION_COLUMNS, latest_versions
-from orderlens.settings import CleanSettings
+from orderlens.session import run_together
+from orderlens.settings import TIME_FORMAT, CleanSettings, Settings
 from orderlens.sources.merge import partitions_of, replace_keys
 from orderlens.sources.schemas import PURCHASE_TIME, SCHEMAS
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import materialize, scratch_scope
 from orderlens.sources.store import Store
 from orderlens.sources.tables import Tables
 
 ORDER_TABLE = "shop_orders"
 
 
+@scratch_scope()
 def run(store: Store, updates: DataFrame, settings: CleanSettings = CleanSettings()) -> None:
     """Apply a batch of order updates to the store. After a stop, run it again with the same batch.
 
-    The fact table's CSV export, the anomalies and the forecast stay as they are until their stages run again.
+    The fact table's CSV export, the anomalies and the forecast stay as they are; :func:`renew` replaces them too.
     """
-    current = merge_orders(store, updates)
+    current = merge_orders(store, updates, settings.time_format)
     refresh_facts(store, stored_tables(store), current, settings)
 
 
-def store_orders(store: Store, orders: DataFrame) -> None:
+def renew(store: Store, updates: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Apply updates to a stored run, fit its models again, and replace all four results and their exports.
+
+    The results equal those of a fresh run on the merged orders. What is returned shows, per order,
+    how the anomaly list has changed; see :func:`~orderlens.operators.anomalies.anomaly_changes`.
+    """
+    before = materialize(anomalies_by_order(store.read(ANOMALY_TABLE)))
+    run(store, updates, settings.clean)
+    run_together(
+        store.spark,
+        lambda: store.export(FACT_TABLE),
+        lambda: anomaly.run(store, settings.anomaly),
+        lambda: forecast.run(store, settings.forecast),
+    )
+    return anomaly_changes(before, anomalies_by_order(store.read(ANOMALY_TABLE)), updates)
+
+
+def store_orders(store: Store, orders: DataFrame, time_format: str = TIME_FORMAT) -> None:
     """Store orders by purchase month and with version columns, ready for :func:`merge_orders`."""
-    store.write(ORDER_TABLE, _mergeable(orders), partition_by=PURCHASE_MONTH)
+    store.write(ORDER_TABLE, _mergeable(orders, time_format), partition_by=PURCHASE_MONTH)
 
 
-def merge_orders(store: Store, updates: DataFrame) -> DataFrame:
+def merge_orders(store: Store, updates: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     """Merge updates into the stored orders, and return the current rows of the orders they concern.
 
     The stored row competes with the updates by its own version, so batches may come repeated and
@@ -42,14 +62,16 @@ def merge_orders(store: Store, updates: DataFrame) -> DataFrame:
     store.finish_rewrite(ORDER_TABLE)
     stored = store.read(ORDER_TABLE)
     if PURCHASE_MONTH not in stored.columns:
-        store.rewrite(ORDER_TABLE, _mergeable(stored), PURCHASE_MONTH)
+        store_orders(store, stored, time_format)
         stored = store.read(ORDER_TABLE)
     concerned = stored.join(updates.select("order_id").distinct(), "order_id", "left_semi")
-    current = materialize(latest_versions(stack([concerned, _mergeable(updates)]).select(concerned.columns)))
+    versions = stack([concerned, _mergeable(updates, time_format)])
+    current = materialize(latest_versions(versions.select(concerned.columns)))
     replace_keys(store, ORDER_TABLE, current.select("order_id"), current, PURCHASE_MONTH)
     return current
 
 
+@scratch_scope()
 def refresh_facts(
     store: Store, tables: Tables, changed_orders: DataFrame, settings: CleanSettings = CleanSettings()
 ) -> None:
@@ -60,9 +82,9 @@ def refresh_facts(
     """
     store.finish_rewrite(FACT_TABLE)
     stored = store.read(FACT_TABLE)
-    changed = materialize(changed_orders.select(tables[ORDER_TABLE].columns))
+    changed = materialize(parse_order_times(changed_orders.select(tables[ORDER_TABLE].columns), settings.time_format))
     ids = changed.select("order_id")
-    details = {name: tables[name].join(ids, "order_id", "left_semi") for name in ("order_items", "order_payments")}
+    details = {name: join_items(tables[name], ids) for name in ("order_items", "order_payments")}
     rebuilt = materialize(fact_rows(tables.replacing(shop_orders=changed, **details), settings.statuses))
 
     # One narrow pass gives both the new cut and the months to write. A rebuilt row has no flag yet.
@@ -75,8 +97,8 @@ def refresh_facts(
     store.rewrite(FACT_TABLE, refreshed.select(stored.columns), "year_month", touched)
 
 
-def _mergeable(orders: DataFrame) -> DataFrame:
+def _mergeable(orders: DataFrame, time_format: str) -> DataFrame:
     fields = (SCHEMAS["order_updates"][name] for name in VERSION_COLUMNS if name not in orders.columns)
     unversioned = {field.name: F.lit(None).cast(field.dataType) for field in fields}
-    month = F.coalesce(month_of(parse_time(PURCHASE_TIME)), F.lit("unknown"))
+    month = F.coalesce(month_of(parse_time(PURCHASE_TIME, time_format)), F.lit("unknown"))
     return orders.withColumns({**unversioned, PURCHASE_MONTH: month})

@@ -103,6 +103,30 @@ def top_categories(anomalies: DataFrame, keys: Sequence[str] = (), top: int = TO
     return ranked.where(F.col("category_rank") <= top)
 
 
+def anomalies_by_order(anomalies: DataFrame) -> DataFrame:
+    """Each order's :func:`anomaly_counts`."""
+    return anomalies.groupBy("order_id").agg(*anomaly_counts())
+
+
+def anomaly_changes(before: DataFrame, after: DataFrame, updates: DataFrame) -> DataFrame:
+    """Compare :func:`anomalies_by_order` of two runs: an order is ``new`` on the list, ``cleared`` or ``kept``.
+
+    ``updated`` tells whether ``updates`` holds the order. Others can change too, because the detectors move.
+    """
+    before = before.toDF("order_id", "anomalies_before", "iqr_before")
+    after = after.toDF("order_id", "anomalies_after", "iqr_after")
+    change = F.when(F.isnull("anomalies_before"), "new").when(F.isnull("anomalies_after"), "cleared").otherwise("kept")
+    updated = updates.select("order_id").distinct().withColumn("updated", F.lit(True))
+    counts = ("anomalies_before", "anomalies_after", "iqr_before", "iqr_after")
+    both = before.join(after, "order_id", "full").join(updated, "order_id", "left")
+    return both.select(
+        "order_id",
+        change.alias("change"),
+        F.isnotnull("updated").alias("updated"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
+    )
+
+
 def anomaly_counts() -> list[Column]:
     """Aggregates over anomalies: all of them, and those outside the price fence."""
     return [F.count("*").alias("anomaly_count"), F.count_if("iqr_price_flag").alias("iqr_count")]

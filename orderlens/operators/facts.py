@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import money_sum, nan_to_null
 from orderlens.functions.times import month_of, parse_time
-from orderlens.operators.frames import stack
-from orderlens.operators.quantiles import exact_quantiles
+from orderlens.operators.frames import stack, with_known
+from orderlens.operators.quantiles import quantiles_of_counts, value_counts
 from orderlens.session import check_hot_key_splitting
-from orderlens.settings import OUTLIER_QUANTILE, SOLD_STATUSES, CleanSettings
+from orderlens.settings import OUTLIER_QUANTILE, SOLD_STATUSES, TIME_FORMAT, CleanSettings
 from orderlens.sources.schemas import CATEGORY, ORDER_TIMES, PURCHASE_TIME, STATE
+from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables
 
 CUSTOMER_COLUMNS = (STATE, "customer_city")
@@ -33,17 +34,22 @@ def has_price() -> Column:
     return F.col("price").isNotNull() & ~F.isnan("price")
 
 
-def parse_order_times(orders: DataFrame) -> DataFrame:
+def parse_order_times(orders: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     """Give the order times their type. Invalid text becomes null, and an absent column is skipped."""
     return orders.withColumns(
         {
-            name: parse_time(name) if data_type == "string" else F.col(name).cast("timestamp_ntz")
+            name: parse_time(name, time_format) if data_type == "string" else F.col(name).cast("timestamp_ntz")
             for name, data_type in orders.dtypes
             if name in ORDER_TIMES
         }
     )
 
 
+def with_parsed_times(tables: Tables, time_format: str) -> Tables:
+    """The same tables with the order times already typed, so that later steps need not know their format."""
+    return tables.replacing(shop_orders=parse_order_times(tables["shop_orders"], time_format))
+
+
 def sold_orders(orders: DataFrame, statuses: Sequence[str] = SOLD_STATUSES) -> DataFrame:
     """The orders with a sold status and a valid purchase time, plus ``order_date`` and ``year_month``."""
     purchased = F.col(PURCHASE_TIME)
@@ -152,16 +158,45 @@ def fact_rows(tables: Tables, statuses: Sequence[str] = SOLD_STATUSES) -> DataFr
 
 def price_outlier_flag(sales: DataFrame, quantile: float = OUTLIER_QUANTILE, weight: str | None = None) -> Column:
     """Measure ``sales`` and return the test for a price strictly above that quantile of their prices."""
-    cut = exact_quantiles(sales, "price", {"cut": quantile}, weight=weight).first()["cut"]
-    return F.lit(False) if cut is None else F.col("price") > cut
+    return _above_quantile(value_counts(sales, "price", weight=weight), quantile)
+
+
+def price_census(tables: Tables, settings: CleanSettings = CleanSettings()) -> DataFrame:
+    """A small scratch table that counts the ``rows`` of :func:`joined_rows` in one narrow pass.
+
+    They are counted by whether their order ``is_dated`` and by ``sold_price``, which is null unless the row
+    is a sale. Items are first reduced to a row per order and price, so a huge order shrinks on the map side.
+    """
+    orders = with_parsed_times(tables, settings.time_format)["shop_orders"]
+    is_dated = F.col(PURCHASE_TIME).isNotNull()
+    marked = orders.select("order_id", is_dated.alias("is_dated"), has_sold_status(settings.statuses).alias("is_sold"))
+    prices = tables["order_items"].groupBy("order_id", nan_to_null("price").alias("price")).count()
+    sold_price = F.when(F.col("is_dated") & F.col("is_sold"), F.col("price")).alias("sold_price")
+    kinds = marked.join(prices, "order_id", "left").groupBy("is_dated", sold_price)
+    return materialize(kinds.agg(F.sum(F.coalesce("count", F.lit(1))).alias("rows")))
 
 
-def build_fact_orders(tables: Tables, settings: CleanSettings = CleanSettings()) -> DataFrame:
-    """The fact table. The outlier cut comes from a narrow first pass, so wide rows are built once."""
-    flag = price_outlier_flag(sold_items(tables, statuses=settings.statuses), settings.outlier_quantile)
+def build_fact_orders(
+    tables: Tables, settings: CleanSettings = CleanSettings(), census: DataFrame | None = None
+) -> DataFrame:
+    """The fact table. The outlier cut comes from a narrow first pass, so wide rows are built once.
+
+    A caller who has the :func:`price_census` saves that pass.
+    """
+    tables = with_parsed_times(tables, settings.time_format)
+    if census is None:
+        prices = value_counts(sold_items(tables, statuses=settings.statuses), "price")
+    else:
+        prices = with_known(census, ["sold_price"]).select("sold_price", "rows").toDF("value", "weight")
+    flag = _above_quantile(prices, settings.outlier_quantile)
     return fact_rows(tables, settings.statuses).withColumn("price_outlier", flag)
 
 
+def _above_quantile(price_counts: DataFrame, quantile: float) -> Column:
+    cut = quantiles_of_counts(price_counts, {"cut": quantile}).first()["cut"]
+    return F.lit(False) if cut is None else F.col("price") > cut
+
+
 def _sides(tables: Tables, attributes: Sequence[str], statuses: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     items, orders = priced_items(tables["order_items"]), sold_orders(tables["shop_orders"], statuses)
     if set(attributes) & set(CATEGORY_COLUMNS):

@@ -1,9 +1,12 @@
 """Queries that apply ``order_updates`` to what was built from the first export."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.jobs import FACT_TABLE, clean, update
+from orderlens.jobs import FACT_TABLE, clean, stages, update
 from orderlens.operators.updates import latest_versions, restate_months
+from orderlens.session import run_together
 from orderlens.settings import CleanSettings
 from orderlens.sources.schemas import CATEGORY, PURCHASE_TIME, STATE
 from orderlens.sources.store import Store
@@ -39,6 +42,15 @@ def refresh_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rerun_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that enter, leave or stay on the anomaly list when a stored run is renewed with the updates."""
+    store, tables = Store.temporary(spark), read_tables(spark, data_dir)
+    joined = ("shop_orders", "order_items", "order_payments", "customers", "products", "category_translation")
+    run_together(spark, *(partial(store.write, name, tables[name]) for name in joined))
+    stages.run_stages(store, start_at="clean")
+    return update.renew(store, tables["order_updates"])
+
+
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and changed orders alter the monthly revenue that was already reported."""
     tables = read_tables(spark, data_dir)

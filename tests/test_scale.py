@@ -5,8 +5,10 @@ import re
 
 import pytest
 
-from orderlens.operators import facts
+from orderlens.jobs import FACT_TABLE, clean, update
+from orderlens.operators import anomalies, facts
 from orderlens.plans.catalog import all_queries
+from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import read_tables
 from tests.odd_shop import item, order
 from tests.support import assert_same_rows, defined_rows, final_plan, write_tables
@@ -23,7 +25,7 @@ def hot_shop(tmp_path_factory):
     tables = {
         "shop_orders": [order(one, pick(), "delivered", f"2024-0{chance.randint(1, 9)}-01 10:00:00") for one in ids],
         "order_items": [item(pick(), no, pick(), pick(), chance.randrange(99_999) / 100, 1.0) for no in range(30_000)],
-        "order_payments": [(pick(), line, "card", 1, 5.0) for line in range(6000)],
+        "order_payments": [(pick(), line, "card", 1, chance.randrange(99_999) / 100) for line in range(30_000)],
         "customers": [(one, one, "01000", "lima", "KV") for one in ids],
         "products": [(one, "livro", 1, 1, 1, 1, 1) for one in ids],
         "category_translation": [("livro", "books")],
@@ -81,6 +83,21 @@ def test_reports_on_item_lines_split_a_hot_order(spark, hot_shop, name):
     assert "order_id" in split_join_keys(final_plan(all_queries()[name](spark, hot_shop)))
 
 
+def test_a_refresh_splits_the_items_and_payments_of_a_hot_order(spark, hot_shop, store, monkeypatch):
+    tables, plans = read_tables(spark, hot_shop), []
+    clean.store_facts(store, tables)
+    monkeypatch.setattr(update, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    update.refresh_facts(store, tables, tables["shop_orders"])
+    _, rebuilding, _ = plans
+    assert len(re.findall(r"Join\(skew=true\) \[order_id#", rebuilding)) >= 3
+    assert_same_rows(store.read(FACT_TABLE), defined_rows(hot_shop, "fact_orders"))
+
+
+def test_each_sale_is_scored_once_on_its_way_to_the_anomaly_list(spark, hot_shop):
+    plan = final_plan(anomalies.detect_anomalies(materialize(facts.fact_rows(read_tables(spark, hot_shop)))))
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_monthly_revenue_reads_little_and_shuffles_each_table_once(spark, hot_shop, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(all_queries()["monthly_revenue"](spark, hot_shop))

@@ -11,9 +11,11 @@ from orderlens import cli
 from orderlens.functions.csv_text import MISSING_MARKS
 from orderlens.jobs import ANOMALY_TABLE, FACT_TABLE, FORECAST_TABLE, METRICS_TABLE, clean, dashboard, ingest, stages
 from orderlens.plans.catalog import all_queries
-from orderlens.settings import LINEAR
-from orderlens.sources.schemas import ARCHIVE_SCHEMAS, STATE
+from orderlens.settings import LINEAR, CleanSettings
+from orderlens.sources.schemas import ARCHIVE_SCHEMAS, ORDER_TIMES, STATE
+from orderlens.sources.scratch import shared_folder
 from orderlens.sources.store import Store
+from orderlens.sources.tables import read_tables
 from tests.support import assert_same_rows, data_files, defined_rows, raw_rows
 
 RESULTS = (FACT_TABLE, ANOMALY_TABLE, FORECAST_TABLE, METRICS_TABLE)
@@ -104,6 +106,35 @@ def test_a_run_that_stops_in_a_write_is_resumed_without_the_archive(archive, fin
         assert_same_rows(store.read(table), finished.read(table).collect(), tolerance=0)
 
 
+def test_a_clean_stage_that_fails_in_its_write_leaves_the_earlier_facts(finished, monkeypatch):
+    before, build = finished.read(FACT_TABLE).collect(), clean.build_fact_orders
+    failure = F.when(F.col("price_outlier"), F.raise_error("disk full")).otherwise(False)
+    monkeypatch.setattr(clean, "build_fact_orders", lambda *given: build(*given).withColumn("price_outlier", failure))
+    scratch = Path(shared_folder(finished.spark).removeprefix("file:"))
+    held = set(scratch.iterdir())
+    with pytest.raises(Exception, match="disk full"):
+        clean.run(finished)
+    assert_same_rows(finished.read(FACT_TABLE), before, tolerance=0)
+    assert set(scratch.iterdir()) <= held
+
+
+def test_an_export_in_another_time_format_gives_the_same_facts_once_that_is_set(spark, sample_shop, store, caplog):
+    tables = read_tables(spark, sample_shop)
+    with_t = {name: F.replace(name, F.lit(" "), F.lit("T")) for name in ORDER_TIMES}
+    exported = tables.replacing(shop_orders=tables["shop_orders"].withColumns(with_t))
+    assert clean.run(store, tables=exported).fact_rows == 0
+    assert "No purchase time is written as yyyy-MM-dd HH:mm:ss" in caplog.text
+    counts = clean.run(store, CleanSettings(time_format="yyyy-MM-dd'T'HH:mm:ss"), exported)
+    (audit,) = defined_rows(sample_shop, "cleaning_row_audit")
+    assert (counts.joined_rows, counts.fact_rows) == (audit.joined_rows, audit.fact_rows)
+    assert_same_rows(store.read(FACT_TABLE), defined_rows(sample_shop, "fact_orders"))
+
+
+def test_queries_read_the_tables_that_an_ingest_stored(spark, sample_shop, finished):
+    months = all_queries()["monthly_revenue"](spark, finished.root)
+    assert_same_rows(months, defined_rows(sample_shop, "monthly_revenue"))
+
+
 def test_stages_rerun_alone_replace_their_results_with_equal_ones(finished, tmp_path):
     before = {table: finished.read(table).collect() for table in RESULTS}
     settings = json_file(tmp_path / "settings.json", {"forecast": {"horizon": 5, "models": [LINEAR]}})

@@ -1,13 +1,17 @@
+from collections import Counter
+
 import pytest
 
 from orderlens import cli
-from orderlens.jobs import FACT_TABLE, clean, update
+from orderlens.jobs import ANOMALY_TABLE, FACT_TABLE, FORECAST_TABLE, METRICS_TABLE, clean, stages, update
 from orderlens.operators.updates import latest_versions
+from orderlens.plans.updates.queries import rerun_after_updates
 from orderlens.settings import CleanSettings
 from orderlens.sources.schemas import ARCHIVE_SCHEMAS, SCHEMAS
+from orderlens.sources.store import Store
 from orderlens.sources.tables import read_tables
 from tests import odd_shop as shop
-from tests.support import assert_same_rows, data_files, defined_rows
+from tests.support import assert_same_rows, data_files, defined_rows, raw_rows, write_tables
 
 
 def batch(spark, rows):
@@ -48,3 +52,29 @@ def test_a_month_without_changed_orders_is_rewritten_only_if_a_flag_turns(
     assert (data_files(store, FACT_TABLE, "year_month=2024-01") != january) == january_is_rewritten
     assert data_files(store, FACT_TABLE, "year_month=2024-03") == march
     assert store.read(FACT_TABLE).where("price = 50").first().price_outlier == january_is_rewritten
+
+
+def test_a_renewed_run_equals_a_fresh_one_and_tells_how_the_anomalies_changed(spark, sample_shop, store, tmp_path):
+    def first_run(output, tables):
+        for table in ARCHIVE_SCHEMAS:
+            output.write(table, tables[table])
+        stages.run_stages(output, start_at="clean")
+        flagged = output.read(ANOMALY_TABLE).collect()
+        return Counter(row.order_id for row in flagged), Counter(row.order_id for row in flagged if row.iqr_price_flag)
+
+    tables, fresh = read_tables(spark, sample_shop), Store(spark, str(tmp_path / "fresh"))
+    before, fenced_before = first_run(store, tables)
+    changes = update.renew(store, tables["order_updates"])
+    after, fenced_after = first_run(fresh, clean.stored_tables(store))
+    for table in (FACT_TABLE, ANOMALY_TABLE, FORECAST_TABLE, METRICS_TABLE):
+        assert_same_rows(store.read_export(table), fresh.read_export(table).collect(), tolerance=0)
+    updated, expected = {row.order_id for row in raw_rows(sample_shop, "order_updates")}, []
+    for one in before | after:
+        change = "new" if not before[one] else "kept" if after[one] else "cleared"
+        expected.append((one, change, one in updated, before[one], after[one], fenced_before[one], fenced_after[one]))
+    assert_same_rows(changes, expected)
+
+
+def test_without_updates_every_anomaly_is_kept(spark, tmp_path):
+    rows = rerun_after_updates(spark, write_tables(tmp_path, shop.ODD_SHOP | {"order_updates": []})).collect()
+    assert rows and all(row[1:4] == ("kept", False, row.anomalies_after) for row in rows)
