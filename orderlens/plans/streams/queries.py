@@ -36,12 +36,12 @@ def stream_isolation_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current status, from a stream of repeated and out-of-order updates."""
-    return _catch_up(watch.statuses, spark, data_dir).read(orders.STATUS_TABLE).drop(orders.CHANGE_MONTH)
+    return orders.status_log(_catch_up(watch.statuses, spark, data_dir)).read()
 
 
 def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose balance is open, from a stream of items and a stream of payments."""
-    return _catch_up(watch.balances, spark, data_dir).read(orders.BALANCE_TABLE)
+    return orders.balance_log(_catch_up(watch.balances, spark, data_dir)).read()
 
 
 def _catch_up(start: Callable[[Store, str], StreamingQuery], spark: SparkSession, data_dir: str) -> Store:

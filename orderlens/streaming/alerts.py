@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.operators.facts import join_items, priced_items, sold_orders
+from orderlens.operators.facts import join_items, priced_items, sold_items, sold_orders
 from orderlens.operators.fences import Fences
 from orderlens.operators.isolation import IsolationForest, feature_points, fit_forest
 from orderlens.operators.thresholds import fences_before
 from orderlens.settings import FENCE_MULTIPLIER, AnomalySettings
+from orderlens.sources.merge import partitions_of
 from orderlens.sources.store import Store
 from orderlens.sources.tables import Tables
+from orderlens.streaming.lookups import meet_orders, rows_with_keys
 from orderlens.streaming.runtime import earlier_rows, start
 
 FENCE_TABLE = "monthly_price_fences"
@@ -26,24 +28,40 @@ def save_fences(store: Store, sales: DataFrame, orders: DataFrame, multiplier: f
     store.write(FENCE_TABLE, fences_before(sales, sold_orders(orders), multiplier))
 
 
-def start_price_alerts(store: Store, items: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
-    """Append one alert for each item line priced outside the saved fences of its purchase month.
+def add_missing_fences(store: Store, tables: Tables, sold: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> None:
+    """Measure and store the fences of those months of the ``sold`` orders that have none yet.
 
-    Prices within the fences of every month are dismissed before they are joined to anything. The
-    alert table itself tells which lines have alerted before.
+    Stored fences never change, so a replay judges alike. A month without earlier sales gets none.
+    """
+    stored = store.read(FENCE_TABLE) if store.has(FENCE_TABLE) else None
+    unfenced = sold if stored is None else sold.join(stored, "year_month", "left_anti")
+    missing, month = partitions_of("year_month", unfenced), F.col("year_month")
+    if missing or stored is None:
+        earlier_sales = sold_items(tables).where(month < max(missing, default=""))
+        added = fences_before(earlier_sales, sold, multiplier).where(month.isin(missing))
+        store.write(FENCE_TABLE, added if stored is None else stored.unionByName(added))
+
+
+def start_price_alerts(
+    store: Store, items: DataFrame, tables: Tables, every: str | None = None, multiplier: float = FENCE_MULTIPLIER
+) -> StreamingQuery:
+    """Append one alert for each item line priced outside the fences of its purchase month.
+
+    An item waits until its order is stored. A month's fences are measured when its first sale is judged,
+    unless they were saved before. The alert table itself tells which lines have alerted already.
     """
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        fences = store.read(FENCE_TABLE)
-        narrowest = fences.agg(F.max("lower_fence"), F.min("upper_fence")).first()
-        suspect = Fences(*(F.lit(fence).cast("double") for fence in narrowest)).outside("price")
+        current = tables.reopened()
+        open_items, sold = meet_orders(store, ALERT_TABLE, batch, current["shop_orders"], batch_id)
+        add_missing_fences(store, current, sold, multiplier)
         alerts = (
-            join_items(batch.where(suspect).distinct(), sold_orders(tables.reopened()["shop_orders"]))
-            .join(fences, "year_month")
+            join_items(open_items, sold.join(store.read(FENCE_TABLE), "year_month"))
             .where(Fences.in_row().outside("price"))
             .select(*_LINE, "year_month", "price", "lower_fence", "upper_fence")
+            .distinct()
         )
-        sent = earlier_rows(store, ALERT_TABLE, batch_id, like=alerts)
+        sent = rows_with_keys(earlier_rows(store, ALERT_TABLE, batch_id, like=alerts), sold, "order_id")
         store.append_batch(ALERT_TABLE, alerts.join(sent, _LINE, "left_anti"), batch_id)
 
     return start(store, ALERT_TABLE, priced_items(items).select(*_LINE, "price"), alert, every)
@@ -56,12 +74,12 @@ def save_forest(store: Store, sales: DataFrame, settings: AnomalySettings = Anom
 
 
 def start_isolation_scoring(store: Store, items: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
-    """Append every sold item with its score and flag from the saved forest."""
+    """Append every sold item with its score and flag from the saved forest, as soon as its order is stored."""
     forest = IsolationForest.from_frame(store.read(FOREST_TABLE))
     columns = [*_LINE, "price", "freight_value"]
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        sales = join_items(batch, sold_orders(tables.reopened()["shop_orders"]))
+        sales = join_items(*meet_orders(store, SCORE_TABLE, batch, tables.reopened()["shop_orders"], batch_id))
         scored = forest.transform(sales).select(*columns, "isolation_score", "score_cut", "iso_anomaly")
         store.append_batch(SCORE_TABLE, scored, batch_id)
 

@@ -1,27 +1,32 @@
 """The current status and the open balance of every order.
 
 Both are streaming aggregations by order. Each micro-batch gives the new state of the orders
-that it touched, and those rows replace their earlier ones in a stored table.
+that it touched, and only those rows are written: they are appended to a change log.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.numbers import money_sum, nan_to_null, to_cents
-from orderlens.functions.times import month_of
 from orderlens.operators.facts import has_sold_status, priced_items
 from orderlens.operators.frames import stack
 from orderlens.operators.updates import newest
-from orderlens.sources.merge import replace_keys
+from orderlens.sources.change_log import ChangeLog
 from orderlens.sources.store import Store
 from orderlens.streaming.runtime import drop_repeats, start
 
-STATUS_TABLE = "order_statuses"
-BALANCE_TABLE = "open_balances"
 
-# Statuses are stored by the month of their last change, so orders that have come to rest are not rewritten.
-CHANGE_MONTH = "change_month"
+def status_log(store: Store) -> ChangeLog:
+    """Where the statuses are kept; ``read()`` gives the current ones."""
+    return ChangeLog(store, "order_statuses", "order_id")
+
+
+def balance_log(store: Store) -> ChangeLog:
+    """Where the balances are kept; ``read()`` gives the open ones."""
+    return ChangeLog(store, "open_balances", "order_id")
 
 
 def start_order_statuses(store: Store, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -31,19 +36,10 @@ def start_order_statuses(store: Store, updates: DataFrame, every: str | None = N
         distinct.groupBy("order_id")
         .agg(newest("order_status").alias("latest"), F.count("*").alias("update_count"))
         .select("order_id", "latest.*", "update_count")
-        .select(
-            *distinct.columns,
-            has_sold_status().alias("status_kept"),
-            "update_count",
-            month_of("changed_at").alias(CHANGE_MONTH),
-        )
+        .select(*distinct.columns, has_sold_status().alias("status_kept"), "update_count")
     )
-
-    def merge(batch: DataFrame, _: int) -> None:
-        changed = _stage(store, STATUS_TABLE, batch)
-        replace_keys(store, STATUS_TABLE, changed.select("order_id"), changed, CHANGE_MONTH)
-
-    return start(store, STATUS_TABLE, statuses, merge, every)
+    log = status_log(store)
+    return start(store, log.name, statuses, log.append, every)
 
 
 def start_open_balances(
@@ -61,15 +57,5 @@ def start_open_balances(
         .agg(*(F.zeroifnull(to_cents(money_sum(side))).alias(f"{side}_cents") for side in ("due", "paid")))
         .withColumn("gap_cents", F.col("paid_cents") - F.col("due_cents"))
     )
-
-    def merge(batch: DataFrame, _: int) -> None:
-        changed = _stage(store, BALANCE_TABLE, batch)
-        replace_keys(store, BALANCE_TABLE, changed.select("order_id"), changed.where(F.col("gap_cents") != 0))
-
-    return start(store, BALANCE_TABLE, balances, merge, every)
-
-
-def _stage(store: Store, table: str, batch: DataFrame) -> DataFrame:
-    """Store a micro-batch in place of the one before, so that a merge reads it without updating state again."""
-    store.write(f"{table}_changes", batch)
-    return store.read(f"{table}_changes")
+    log = balance_log(store)
+    return start(store, log.name, balances, partial(log.append, is_present=F.col("gap_cents") != 0), every)

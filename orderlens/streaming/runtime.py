@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import set_missing
+from orderlens.session import default_settings
 from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.scratch import scratch_scope
 from orderlens.sources.store import BATCH_ID, Store
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -31,6 +32,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, bytes_per_batch: i
     return reader.parquet(f"{folder}/{table}.parque[t]")
 
 
+def woken_by(stream: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of ``stream``, in micro-batches that also start when only ``other`` has new files."""
+    return stream.unionByName(other.where(F.lit(False)).select(), allowMissingColumns=True)
+
+
 def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key, however late its repeats come and however many there are."""
     lanes = stream.withColumn("lane", F.spark_partition_id() % _LANES)
@@ -50,14 +56,10 @@ def start(
     """Hand each micro-batch and its number to ``write``.
 
     With ``every``, such as ``"5 minutes"``, the stream runs until it is stopped. Without, it takes
-    what has arrived since its last run and ends.
+    what has arrived since its last run and ends. Scratch tables last for one micro-batch.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(scratch_scope()(write)).trigger(**trigger)
     # A stream keeps the settings that it was started with, so the session can have its own back.
-    added = set_missing(stream.sparkSession, _STATE_ON_DISK)
-    try:
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", store.checkpoint_path(name)).start()
-    finally:
-        for key in added:
-            stream.sparkSession.conf.unset(key)

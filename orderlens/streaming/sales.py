@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.numbers import money_sum
-from orderlens.operators.facts import join_items, per_order, priced_items, sold_orders, with_category, with_customer
+from orderlens.operators.facts import (
+    join_items,
+    parse_order_times,
+    per_order,
+    priced_items,
+    with_category,
+    with_customer,
+)
 from orderlens.operators.frames import stack, with_known
-from orderlens.session import run_together
-from orderlens.sources.schemas import CATEGORY, PURCHASE_TIME, STATE
+from orderlens.sources.schemas import CATEGORY, STATE
 from orderlens.sources.store import BATCH_ID, Store
 from orderlens.sources.tables import Tables
+from orderlens.streaming.lookups import ORDER_COLUMNS, meet_orders, rows_with_keys
 from orderlens.streaming.runtime import earlier_rows, start
 
 LIVE_FACT_TABLE = "live_facts"
@@ -28,7 +35,6 @@ LIVE_FACT_COLUMNS = (
 LIVE_REVENUE_TABLE = "live_monthly_revenue"
 
 _ARRIVED_ORDERS = "arrived_orders"
-_WAITING_ITEMS = ("waiting_items_even", "waiting_items_odd")
 _COUNTED_SALES = "counted_sales"
 
 
@@ -38,25 +44,23 @@ def start_fact_rows(
     """Append a fact row in the micro-batch that brings the later of an item and its order.
 
     A join of two streams without a watermark would hold every item for ever. Here only the order
-    headers are kept, and the items that are still waiting for theirs. Those alternate between two
-    tables, so a replayed micro-batch finds the same waiting items as its first attempt.
+    headers are kept, narrow and parsed, and the items that are still waiting for theirs.
     """
-    order = F.struct("order_id", "customer_id", "order_status", PURCHASE_TIME)
+    order = F.struct(*ORDER_COLUMNS)
     item = F.struct("order_id", "order_item_id", "product_id", "price", "freight_value", "revenue")
     arrivals = stack([orders.select(order.alias("order")), priced_items(items).select(item.alias("item"))])
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new_orders, open_items = (with_known(batch, [side]).select(f"{side}.*") for side in ("order", "item"))
-        if batch_id > 0:
-            open_items = open_items.unionByName(store.read(_WAITING_ITEMS[(batch_id - 1) % 2]))
-        store.append_batch(_ARRIVED_ORDERS, new_orders, batch_id)
-        arrived, current = store.read(_ARRIVED_ORDERS), tables.reopened()
-        sales = with_category(with_customer(join_items(open_items, sold_orders(arrived)), current), current)
-        run_together(
-            store.spark,
-            lambda: store.append_batch(LIVE_FACT_TABLE, sales.select(*LIVE_FACT_COLUMNS), batch_id),
-            lambda: store.write(_WAITING_ITEMS[batch_id % 2], open_items.join(arrived, "order_id", "left_anti")),
+        new_orders, new_items = (with_known(batch, [side]).select(f"{side}.*") for side in ("order", "item"))
+        store.append_batch(_ARRIVED_ORDERS, parse_order_times(new_orders), batch_id)
+        open_items, sold = meet_orders(store, LIVE_FACT_TABLE, new_items, store.read(_ARRIVED_ORDERS), batch_id)
+        current = tables.reopened()
+        needed = current.replacing(
+            customers=rows_with_keys(current["customers"], sold, "customer_id"),
+            products=rows_with_keys(current["products"], open_items, "product_id"),
         )
+        sales = with_category(join_items(open_items, with_customer(sold, needed)), needed)
+        store.append_batch(LIVE_FACT_TABLE, sales.select(*LIVE_FACT_COLUMNS), batch_id)
 
     return start(store, LIVE_FACT_TABLE, arrivals, match, every)
 
@@ -64,12 +68,11 @@ def start_fact_rows(
 def start_monthly_revenue(store: Store, items: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
     """Keep revenue, items and exact distinct orders per month and state up to date.
 
-    An order is counted in the first micro-batch that brings one of its items. The totals carry
-    the last micro-batch that they include, so a replay does not add it again.
+    An item waits until its order is stored, and an order is counted with the first of its items.
+    The totals carry the last micro-batch that they include, so a replay does not add it again.
     """
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
-        store.finish_rewrite(LIVE_REVENUE_TABLE)
         totals = store.read(LIVE_REVENUE_TABLE) if store.has(LIVE_REVENUE_TABLE) else None
         if totals is not None and not totals.where(F.col(BATCH_ID) >= batch_id).isEmpty():
             return
@@ -81,17 +84,19 @@ def start_monthly_revenue(store: Store, items: DataFrame, tables: Tables, every:
             F.sum("order_count").alias("order_count"),
             F.max(BATCH_ID).alias(BATCH_ID),
         )
-        store.rewrite(LIVE_REVENUE_TABLE, updated)
+        store.write(LIVE_REVENUE_TABLE, updated)
 
     return start(store, LIVE_REVENUE_TABLE, priced_items(items).select("order_id", "revenue"), add_up, every)
 
 
 def _count_sales(store: Store, items: DataFrame, batch_id: int, tables: Tables) -> DataFrame:
     """Note and return a micro-batch's sales per order. ``order_count`` is 0 for an order counted before."""
-    sales = per_order(items).join(sold_orders(tables["shop_orders"]), "order_id").withColumn("order_count", F.lit(1))
-    earlier = earlier_rows(store, _COUNTED_SALES, batch_id, like=sales)
+    open_items, sold = meet_orders(store, LIVE_REVENUE_TABLE, items, tables["shop_orders"], batch_id)
+    sales = per_order(open_items).join(sold, "order_id").withColumn("order_count", F.lit(1))
+    earlier = rows_with_keys(earlier_rows(store, _COUNTED_SALES, batch_id, like=sales), sold, "order_id")
     counted = earlier.where(F.col("order_count") == 1).select("order_id", F.lit(0).alias("recount"))
-    noted = with_customer(sales.join(counted, "order_id", "left"), tables).select(
+    needed = tables.replacing(customers=rows_with_keys(tables["customers"], sold, "customer_id"))
+    noted = with_customer(sales.join(counted, "order_id", "left"), needed).select(
         "order_id",
         "year_month",
         STATE,

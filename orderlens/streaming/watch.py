@@ -1,12 +1,13 @@
 """Each stream, started on the raw tables that arrive in one folder."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.facts import sold_items
 from orderlens.sources.store import Store
 from orderlens.sources.tables import read_tables
 from orderlens.streaming import alerts, ingest, orders, sales
-from orderlens.streaming.runtime import read_stream
+from orderlens.streaming.runtime import read_stream, woken_by
 
 
 def records(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
@@ -22,17 +23,12 @@ def facts(store: Store, folder: str, every: str | None = None) -> StreamingQuery
 
 def revenue(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep revenue per month and state current as items arrive."""
-    items = read_stream(store.spark, folder, "order_items")
-    return sales.start_monthly_revenue(store, items, read_tables(store.spark, folder), every)
+    return sales.start_monthly_revenue(store, _items(store, folder), read_tables(store.spark, folder), every)
 
 
 def price_alerts(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
-    """Alert on unusual prices. The fences are measured at the first start and kept from then on."""
-    tables = read_tables(store.spark, folder)
-    if not store.has(alerts.FENCE_TABLE):
-        alerts.save_fences(store, sold_items(tables), tables["shop_orders"])
-    items = read_stream(store.spark, folder, "order_items")
-    return alerts.start_price_alerts(store, items, tables, every)
+    """Alert on prices that are unusual against the months before their purchase."""
+    return alerts.start_price_alerts(store, _items(store, folder), read_tables(store.spark, folder), every)
 
 
 def scores(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
@@ -40,8 +36,7 @@ def scores(store: Store, folder: str, every: str | None = None) -> StreamingQuer
     tables = read_tables(store.spark, folder)
     if not store.has(alerts.FOREST_TABLE):
         alerts.save_forest(store, sold_items(tables))
-    items = read_stream(store.spark, folder, "order_items")
-    return alerts.start_isolation_scoring(store, items, tables, every)
+    return alerts.start_isolation_scoring(store, _items(store, folder), tables, every)
 
 
 def statuses(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
@@ -55,4 +50,9 @@ def balances(store: Store, folder: str, every: str | None = None) -> StreamingQu
     return orders.start_open_balances(store, items, payments, every)
 
 
+def _items(store: Store, folder: str) -> DataFrame:
+    """The arriving items. New orders start a micro-batch too, since items may be waiting for them."""
+    return woken_by(*(read_stream(store.spark, folder, table) for table in ("order_items", "shop_orders")))
+
+
 STREAMS = {start.__name__: start for start in (records, facts, revenue, price_alerts, scores, statuses, balances)}

@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the order of arrival, the batching and the stops."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,20 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderlens import cli
 from orderlens.operators.facts import sold_items
 from orderlens.plans.anomalies.queries import isolation_scores
-from orderlens.sources.store import BATCH_ID
+from orderlens.sources.store import BATCH_ID, Store
 from orderlens.sources.tables import read_tables
 from orderlens.streaming import alerts, ingest, orders, sales, watch
 from tests.brute_force import ingest_counts
-from tests.odd_shop import ODD_SHOP, item, order
-from tests.support import assert_same_rows, defined_rows, land, write_tables
+from tests.odd_shop import ODD_SHOP, item, order, update
+from tests.support import assert_same_rows, defined_rows, final_plan, land, write_tables
 
 
 @pytest.fixture
-def arrive(store, tmp_path, monkeypatch):
-    """Feed a stream the odd shop's tables in three parts, each table in another order.
-
-    The second micro-batch fails after it has written everything, so Spark replays it.
-    """
+def run_and_stop(store, monkeypatch):
+    """Run one micro-batch that fails after it has written everything, so that Spark replays it."""
     foreach_batch = DataStreamWriter.foreachBatch
 
     def write_and_stop(writer, write):
@@ -30,15 +30,25 @@ def arrive(store, tmp_path, monkeypatch):
 
         return foreach_batch(writer, both)
 
+    def run(start, folder):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
+            patch.setattr(DataStreamWriter, "foreachBatch", write_and_stop)
+            start(store, folder).awaitTermination()
+
+    return run
+
+
+@pytest.fixture
+def arrive(store, tmp_path, run_and_stop):
+    """Feed a stream the odd shop's tables in three parts, each table in another order. The second is replayed."""
+
     def feed(start, *streamed):
         folder = write_tables(tmp_path / "landing", ODD_SHOP | dict.fromkeys(streamed, ()))
         for part in range(3):
             for shift, table in enumerate(streamed):
                 land(folder, table, ODD_SHOP[table][(part + shift) % 3 :: 3])
             if part == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
-                    patch.setattr(DataStreamWriter, "foreachBatch", write_and_stop)
-                    start(store, folder).awaitTermination()
+                run_and_stop(start, folder)
             else:
                 start(store, folder).awaitTermination()
 
@@ -79,12 +89,12 @@ def test_scores_come_from_the_saved_forest_in_every_batch(spark, store, odd_shop
 def test_a_late_update_counts_but_never_displaces_a_newer_one(store, odd_shop, arrive):
     arrive(watch.statuses, "order_updates")
     expected = defined_rows(odd_shop, "order_statuses")
-    assert_same_rows(store.read(orders.STATUS_TABLE).drop(orders.CHANGE_MONTH), expected)
+    assert_same_rows(orders.status_log(store).read(), expected)
 
 
 def test_payments_before_and_after_their_items(store, odd_shop, arrive):
     arrive(watch.balances, "order_items", "order_payments")
-    assert_same_rows(store.read(orders.BALANCE_TABLE), defined_rows(odd_shop, "open_balances"))
+    assert_same_rows(orders.balance_log(store).read(), defined_rows(odd_shop, "open_balances"))
 
 
 def test_a_settled_order_leaves_the_list_and_can_come_back(store, tmp_path):
@@ -92,15 +102,15 @@ def test_a_settled_order_leaves_the_list_and_can_come_back(store, tmp_path):
     running = watch.balances(store, folder, every="0 seconds")
     try:
         running.processAllAvailable()
-        assert_same_rows(store.read(orders.BALANCE_TABLE), [("a", 30, 0, -30)])
+        assert_same_rows(orders.balance_log(store).read(), [("a", 30, 0, -30)])
         land(folder, "order_payments", [("a", 1, "card", 1, 0.3)])
         running.processAllAvailable()
-        assert_same_rows(store.read(orders.BALANCE_TABLE), [])
+        assert_same_rows(orders.balance_log(store).read(), [])
     finally:
         running.stop()
     land(folder, "order_payments", [("a", 1, "card", 1, 0.3)])
     cli.main(["stream", "balances", "--data", folder, "--output", store.root])
-    assert_same_rows(store.read(orders.BALANCE_TABLE), [("a", 30, 60, 30)])
+    assert_same_rows(orders.balance_log(store).read(), [("a", 30, 60, 30)])
 
 
 def test_a_running_stream_sees_orders_that_were_stored_after_its_start(store, tmp_path):
@@ -114,3 +124,77 @@ def test_a_running_stream_sees_orders_that_were_stored_after_its_start(store, tm
     finally:
         running.stop()
     assert_same_rows(store.read(sales.LIVE_REVENUE_TABLE).drop(BATCH_ID), [("2024-01", None, 12.0, 1, 1)])
+
+
+def two_months(tmp_path):
+    """A shop with ordinary sales in January and February."""
+    headers = [order(f"m{month}", "c1", "shipped", f"2024-0{month}-01 00:00:00") for month in (1, 2)]
+    lines = [item(f"m{month}", line, "p", "s", 10.0 + line, 0.0) for month in (1, 2) for line in range(5)]
+    customers = [(name, name, "01000", "lima", "KV") for name in ("c1", "c2")]
+    return write_tables(tmp_path / "landing", {"shop_orders": headers, "order_items": lines, "customers": customers})
+
+
+def test_a_month_that_begins_after_the_first_start_alerts_exactly_once(store, tmp_path, run_and_stop):
+    folder = two_months(tmp_path)
+    watch.price_alerts(store, folder).awaitTermination()
+    land(folder, "shop_orders", [order("m3", None, "shipped", "2024-03-01 00:00:00")])
+    land(folder, "order_items", [item("m3", 1, "p", "s", 99_999.0, 0.0)])
+    run_and_stop(watch.price_alerts, folder)
+    land(folder, "order_items", [item("m3", 1, "p", "s", 99_999.0, 0.0)])
+    watch.price_alerts(store, folder).awaitTermination()
+    assert_same_rows(store.read(alerts.ALERT_TABLE).drop(BATCH_ID), [("m3", 1, "2024-03", 99_999.0, 2.0, 22.0)])
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "measure", "expected"),
+    [
+        (watch.revenue, sales.LIVE_REVENUE_TABLE, "array(sum(revenue), sum(order_count))", [1220, 3]),
+        (watch.price_alerts, alerts.ALERT_TABLE, "sort_array(collect_list(price))", [500, 600]),
+        (watch.scores, alerts.SCORE_TABLE, "array(count(*), count_if(order_id = 'late'))", [12, 2]),
+    ],
+    ids=["revenue", "alerts", "scores"],
+)
+def test_an_item_waits_for_its_order(store, tmp_path, run_and_stop, start, table, measure, expected):
+    folder = two_months(tmp_path)
+    land(folder, "order_items", [item("late", 1, "p", "s", 500.0, 0.0)])
+    start(store, folder).awaitTermination()
+    land(folder, "shop_orders", [order("late", None, "shipped", "2024-02-02 00:00:00")])
+    run_and_stop(start, folder)
+    land(folder, "order_items", [item("late", 2, "p", "s", 600.0, 0.0)])
+    start(store, folder).awaitTermination()
+    assert store.read(table).selectExpr(measure).first()[0] == expected
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "row"),
+    [
+        (watch.balances, "order_payments", ("o1", 9, "card", 1, 0.3)),
+        (watch.statuses, "order_updates", update(99, 9, "o1", "c1", "canceled", "2024-01-01 00:00:00")),
+    ],
+    ids=["balances", "statuses"],
+)
+def test_one_changed_order_writes_one_row_and_touches_no_other_file(store, tmp_path, start, table, row):
+    folder = write_tables(tmp_path / "landing", ODD_SHOP)
+    start(store, folder).awaitTermination()
+    before = set(Path(store.root).rglob("part-*.parquet"))
+    land(folder, table, [row])
+    start(store, folder).awaitTermination()
+    after = set(Path(store.root).rglob("part-*.parquet"))
+    assert before < after and store.spark.read.parquet(*map(str, after - before)).count() == 1
+
+
+def test_a_batch_cuts_stored_tables_down_before_it_shuffles_them(store, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    folder, plans, append = two_months(tmp_path), [], Store.append_batch
+    watch.revenue(store, folder).awaitTermination()
+
+    def note_plan(self, name, rows, batch_id):
+        plans.append(final_plan(rows))
+        append(self, name, rows, batch_id)
+
+    monkeypatch.setattr(Store, "append_batch", note_plan)
+    land(folder, "order_items", [item("m1", 9, "p", "s", 1.0, 0.0)])
+    watch.revenue(store, folder).awaitTermination()
+    for stored in ("customers.parquet", "counted_sales"):
+        above_the_scan = re.findall(r"Exchange|BroadcastHashJoin.*LeftSemi", plans[0][: plans[0].index(stored)])
+        assert above_the_scan[-1] != "Exchange"
