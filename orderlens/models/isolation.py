@@ -22,14 +22,21 @@ def typical_path(size: np.ndarray | int) -> np.ndarray:
     return np.where(size > 2, 2 * (np.log(many - 1) + EULER_GAMMA) - 2 * (many - 1) / many, size - 1)
 
 
-def grow_isolation_trees(pool: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Trees:
-    """Grow each tree on its own draw, without replacement, from ``pool``, whose order does not matter.
+def grow_isolation_trees(
+    pool: np.ndarray, tree_count: int, sample_size: int, seed: int, population: int | None = None
+) -> Trees:
+    """Grow each tree on its own draw, without replacement, from ``population`` rows.
+
+    ``pool`` is a uniform sample of those rows, by default all of them, in any order. The trees draw row
+    numbers, and each distinct number is given a pool row of its own. With a pool as large as all draws
+    together, the trees therefore share rows exactly as often as if they had the whole table.
 
     A node's value is the path length expected of a point in it, relative to that at the root.
     """
     random = np.random.default_rng(seed)
     pool = pool[np.lexsort(pool.T)]
-    sample_size = min(sample_size, len(pool))
+    population = population or len(pool)
+    sample_size = min(sample_size, population)
     max_depth = (sample_size - 1).bit_length()
 
     def split_at_random(members: np.ndarray, node: np.ndarray, depth: int) -> tuple:
@@ -42,8 +49,10 @@ def grow_isolation_trees(pool: np.ndarray, tree_count: int, sample_size: int, se
         path = (depth + typical_path(size)) / typical_path(sample_size) if depth else np.ones(len(size))
         return feature, np.where((low < high) & (depth < max_depth), threshold, np.inf), path
 
-    samples = [random.choice(len(pool), sample_size, replace=False) for _ in range(tree_count)]
-    return grow_trees(pool, np.array(samples), split_at_random)
+    draws = [random.choice(population, sample_size, replace=False) for _ in range(tree_count)]
+    drawn, places = np.unique(np.concatenate(draws), return_inverse=True)
+    stand_ins = np.resize(random.permutation(len(pool)), len(drawn))
+    return grow_trees(pool, stand_ins[places].reshape(tree_count, sample_size), split_at_random)
 
 
 def path_meter(trees: Trees) -> Callable[[np.ndarray], np.ndarray]:

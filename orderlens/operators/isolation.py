@@ -5,6 +5,7 @@ drawn from that table and the cut is measured on it, so copies of a row cost not
 row order nor partitioning can change a score.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -22,11 +23,14 @@ from orderlens.operators.frames import small_frame, with_known
 from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
 from orderlens.session import task_count
 from orderlens.settings import AnomalySettings
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import materialize, temporarily
 
 # A group's rows are scored in shards of about this many, each with a copy of the group's forest.
 ROWS_PER_SHARD = 100_000
 
+# A probe this many times as dense as the pool all but surely sees a heavy row at least so often.
+_PROBE_DENSITY, _PROBE_HITS = 40, 4
+
 
 @dataclass(frozen=True, eq=False)
 class IsolationForest:
@@ -48,7 +52,8 @@ class IsolationForest:
         def relative_path(points: pd.DataFrame) -> pd.Series:
             return pd.Series(measure(_matrix(points)))
 
-        return _score(relative_path(_point(self.features)))
+        # Marked so that Spark does not copy the call into a later filter and score every row twice.
+        return _score(relative_path.asNondeterministic()(_point(self.features)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``isolation_score``, ``score_cut``, ``iso_anomaly`` and the label ``iso_score``: -1 or 1."""
@@ -89,17 +94,14 @@ def feature_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def grow_forest(points: DataFrame, settings: AnomalySettings = AnomalySettings()) -> IsolationForest:
     """Train a forest, still without a cut, on :func:`feature_points`. With no points every score is 0.5."""
     sized = points.withColumn("group_weight", points.agg(F.sum("weight")).scalar())
-    grown = _grow(sized, [], settings).collect()
-    blank = np.zeros((1, len(settings.features)))
-    trees = Trees.from_record(grown[0]) if grown else grow_isolation_trees(blank, 1, 1, settings.seed)
-    return IsolationForest(settings.features, trees)
+    return _single_forest(_pool_of_points(sized, settings), settings)
 
 
 def fit_forest(points: DataFrame, settings: AnomalySettings = AnomalySettings()) -> IsolationForest:
     """Train a forest and cut it at the exact score quantile that leaves ``contamination`` above."""
     forest = grow_forest(points, settings)
-    unpacked = points.select("point.*", "weight")
-    cut = exact_quantiles(unpacked, forest.score(), _cut(settings), weight="weight").first()
+    scored = points.select("point.*", "weight").select(forest.score(), "weight")
+    cut = exact_quantiles(scored, "isolation_score", _cut(settings), weight="weight").first()
     return replace(forest, score_cut=cut["score_cut"])
 
 
@@ -109,9 +111,13 @@ def isolation_scores(rows: DataFrame, settings: AnomalySettings = AnomalySetting
 
 
 def isolation_scores_with_approx_cut(rows: DataFrame, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
-    """:func:`isolation_scores` with the cut taken from a sketch, so that no score is shuffled."""
-    forest = grow_forest(feature_points(rows, settings.features), settings)
-    scored = materialize(rows.withColumn("isolation_score", forest.score()))
+    """Like :func:`isolation_scores`, but no shuffle grows with the rows: only a sample and sketches move.
+
+    The training rows are drawn by a hash of all their columns, so ``rows`` should carry their ids.
+    """
+    with temporarily(rows) as stored:
+        forest = _single_forest(_pool_of_rows(stored, settings), settings)
+        scored = materialize(stored.withColumn("isolation_score", forest.score()))
     cut = approx_quantiles(scored, "isolation_score", _cut(settings)).first()["score_cut"]
     return _labelled(scored.withColumn("score_cut", F.lit(cut).cast("double")))
 
@@ -124,11 +130,20 @@ def isolation_scores_by_group(
     Nothing bounds the number of groups, so the forests stay in a table and meet their rows in a
     shuffle. A large group is dealt out over many shards, even if all its rows are copies.
     """
-    keys, features = list(keys), list(settings.features)
-    rows = materialize(with_known(rows, keys))
+    keys = list(keys)
+    with temporarily(with_known(rows, keys)) as stored:
+        scored = materialize(_scores_by_group(stored, keys, settings))
+    cuts = exact_quantiles(scored, "isolation_score", _cut(settings), keys).drop("value_count")
+    return _labelled(scored.join(materialize(cuts), keys))
+
+
+def _scores_by_group(rows: DataFrame, keys: list[str], settings: AnomalySettings) -> DataFrame:
+    """The rows of a stored table with their ``isolation_score``."""
+    features = list(settings.features)
     shard_count = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shard_count")
     sizes = materialize(rows.groupBy(keys).agg(F.count("*").alias("group_weight"), shard_count))
-    forests = _grow(_count_points(rows, features, keys).join(sizes, keys), [*keys, "shard_count"], settings)
+    pools = _pool_of_points(_count_points(rows, features, keys).join(sizes, keys), settings)
+    forests = _grow(pools, [*keys, "shard_count"], settings)
 
     def score_shard(shard: pa.Table, forest: pa.Table) -> pa.Table:
         trees = Trees.from_record(forest.to_pandas().iloc[0])
@@ -142,15 +157,13 @@ def isolation_scores_by_group(
         .select(*rows.columns, _point(features).alias("point"), F.pmod("salt", "shard_count").alias("shard"))
     )
     copies = materialize(forests).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shard_count") - 1)))
-    scored = materialize(
+    return (
         dealt.repartition(tasks, *place)
         .groupBy(place)
         .cogroup(copies.repartition(tasks, *place).groupBy(place))
         .applyInArrow(score_shard, f"{rows.schema.toDDL()}, path double")
         .select(*rows.columns, _score(F.col("path")))
     )
-    cuts = exact_quantiles(scored, "isolation_score", _cut(settings), keys).drop("value_count")
-    return _labelled(scored.join(materialize(cuts), keys))
 
 
 def explain_flags(rows: DataFrame, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
@@ -172,25 +185,59 @@ def _count_points(rows: DataFrame, features: Sequence[str], keys: Sequence[str])
     return counted.select(*keys, F.struct(*features).alias("point"), "weight")
 
 
-def _grow(points: DataFrame, keys: Sequence[str], settings: AnomalySettings) -> DataFrame:
-    """One forest for each group of points, which carry their group's total as ``group_weight``.
+def _pool_size(settings: AnomalySettings) -> int:
+    """As many rows as all trees draw together, with a margin that chance does not use up."""
+    draws = settings.trees * settings.sample_size
+    return draws + 12 * math.isqrt(draws) + 60
 
-    Every row enters its group's pool with the same probability, chosen so that the pool holds
-    about as many rows as all trees draw together. A hash of the point decides, in place of a
-    random number. Only that pool reaches the task that grows the trees.
+
+def _chance(settings: AnomalySettings, *columns: str) -> Column:
+    """A hash between 0 and 1, in place of a random number."""
+    return F.pmod(F.xxhash64(*columns, F.lit(settings.seed)), F.lit(2**52)) / 2**52
+
+
+def _pool_of_points(points: DataFrame, settings: AnomalySettings) -> DataFrame:
+    """Add the ``copies`` of each point in its group's pool, which every row enters with the same probability."""
+    expected = F.col("weight") * F.least(F.lit(1.0), _pool_size(settings) / F.col("group_weight"))
+    return points.withColumn("copies", F.floor(expected) + (_chance(settings, "point") < expected % 1).cast("long"))
+
+
+def _pool_of_rows(rows: DataFrame, settings: AnomalySettings) -> DataFrame:
+    """A pool that is drawn before any shuffle.
+
+    Equal rows have one hash and enter together. That would not do for a row with so many copies that it
+    is due a place anyway, so a probe finds those rows, and they enter in proportion to their exact counts.
     """
-    rate = F.least(F.lit(1.0), settings.trees * settings.sample_size / F.col("group_weight"))
-    chance = F.pmod(F.xxhash64("point", F.lit(settings.seed)), F.lit(2**52)) / 2**52
-    expected = F.col("weight") * rate
-    pool = points.withColumn("copies", F.floor(expected) + (chance < expected % 1).cast("long"))
-    pool = pool.where(F.col("copies") > 0).select(*keys, "point.*", "copies")
+    total = rows.count()
+    rate, chance = min(_pool_size(settings) / max(total, 1), 1.0), F.col("chance")
+    hashed = rows.select(_point(settings.features).alias("point"), _chance(settings, *rows.columns).alias("chance"))
+    density = min(_PROBE_DENSITY * rate, 1.0)
+    probed = hashed.sample(fraction=density, seed=settings.seed).groupBy("chance").count()
+    heavy = materialize(probed.where(F.col("count") >= min(_PROBE_HITS, 1 / rate)).where(chance >= rate))
+    drawn = hashed.where(chance < rate).unionByName(hashed.join(heavy, "chance", "left_semi"))
+    expected = F.col("count") * rate
+    copies = F.when(expected >= 1, F.round(expected).cast("long")).when(chance < rate, F.col("count"))
+    return drawn.groupBy("point", "chance").count().withColumns({"copies": copies, "group_weight": F.lit(total)})
+
+
+def _single_forest(pool: DataFrame, settings: AnomalySettings) -> IsolationForest:
+    grown = _grow(pool, [], settings).collect()
+    blank = np.zeros((1, len(settings.features)))
+    trees = Trees.from_record(grown[0]) if grown else grow_isolation_trees(blank, 1, 1, settings.seed)
+    return IsolationForest(settings.features, trees)
+
+
+def _grow(pool: DataFrame, keys: Sequence[str], settings: AnomalySettings) -> DataFrame:
+    """One forest for each group, whose pool stands for ``group_weight`` rows. Only the pool reaches its task."""
+    pool = pool.where(F.col("copies") > 0).select(*keys, "point.*", "copies", "group_weight")
 
     def grow(group: pd.DataFrame) -> pd.DataFrame:
         drawn = np.repeat(_matrix(group[list(settings.features)]), group["copies"], axis=0)
-        trees = grow_isolation_trees(drawn, settings.trees, settings.sample_size, settings.seed)
+        population = int(group["group_weight"].iloc[0])
+        trees = grow_isolation_trees(drawn, settings.trees, settings.sample_size, settings.seed, population)
         return pd.DataFrame([{**{key: group[key].iloc[0] for key in keys}, **trees._asdict()}])
 
-    schema = StructType([*(points.schema[key] for key in keys), *StructType.fromDDL(TREES_SCHEMA)])
+    schema = StructType([*(pool.schema[key] for key in keys), *StructType.fromDDL(TREES_SCHEMA)])
     return pool.groupBy(*keys).applyInPandas(grow, schema)
 
 

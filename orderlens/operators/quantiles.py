@@ -24,8 +24,12 @@ VALUES_PER_TASK = 200_000
 # and a cell of the last pass is only a few thousand doubles wide, so three passes always suffice.
 _RESOLUTIONS = (2**8, 2**24, 2**40)
 
-# An estimate is off by at most about one in this many ranks.
+# A sketch is off by at most one in this many ranks, and is read out at half as many evenly spaced ranks.
 SKETCH_ACCURACY = 40_000
+_READINGS = SKETCH_ACCURACY // 2
+
+# No task merges the sketches of more map tasks than this.
+SKETCHES_PER_TASK = 32
 
 
 def value_counts(
@@ -97,10 +101,20 @@ def running_quantiles(counts: DataFrame, quantiles: Mapping[str, float], month:
 def approx_quantiles(
     rows: DataFrame, column: str, quantiles: Mapping[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Like :func:`exact_quantiles`, but estimated in one pass that shuffles only sketches."""
-    value = nan_to_null(column)
-    found = F.percentile_approx(value, list(quantiles.values()), SKETCH_ACCURACY)
-    return _named(rows.groupBy(*keys).agg(F.count(value).alias("value_count"), found.alias("found")), quantiles)
+    """Like :func:`exact_quantiles`, but estimated in one pass that shuffles only sketches.
+
+    Sketches are merged in lanes of a few map tasks. Each lane is read out as weighted values, whose exact
+    quantiles are the estimates. Those are off by less than one rank in 10,000.
+    """
+    value, lane = nan_to_null(column), F.floor(F.spark_partition_id() / SKETCHES_PER_TASK)
+    # A reading is the first rank of those that it stands for, so a small group is reproduced exactly.
+    places = ",".join(str((reading + 1e-6) / _READINGS) for reading in range(_READINGS))
+    readings = F.percentile_approx(value, F.split(F.lit(places), ",").cast("array<double>"), SKETCH_ACCURACY)
+    lanes = rows.withColumn("lane", lane).groupBy(*keys, "lane").agg(F.count(value).alias("size"), readings.alias("all"))
+    each = lanes.select(*keys, "size", F.posexplode("all").alias("reading", "value"))
+    ranks_before, ranks_up_to = (F.floor((F.col("reading") + step) * F.col("size") / _READINGS) for step in (0, 1))
+    weighted = each.withColumn("ranks", ranks_up_to - ranks_before).where(F.col("ranks") > 0)
+    return exact_quantiles(weighted, "value", quantiles, keys, weight="ranks")
 
 
 def _named(groups: DataFrame, names: Iterable[str]) -> DataFrame:

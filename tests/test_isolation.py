@@ -90,6 +90,32 @@ def test_an_estimated_cut_keeps_its_rank_error(spark, sample_shop, sample_scores
     assert all(row.iso_anomaly == (row.isolation_score > cut) for row in rows)
 
 
+def test_an_estimated_cut_keeps_its_rank_error_when_the_forest_sees_only_a_sample(spark, large_shop):
+    rows = queries.approx_isolation_cut(spark, large_shop).collect()
+    assert brute_force.within_rank_error(rows[0].score_cut, (row.isolation_score for row in rows), 0.99)
+
+
+def test_a_sample_drawn_before_any_shuffle_weighs_copies_and_ignores_partitioning(spark):
+    amounts = np.random.default_rng(1).lognormal([4, 2], 0.7, (40_000, 2)).round(2).tolist() + [(400.0, 3.0)] * 20_000
+    scored, again = (
+        isolation.isolation_scores_with_approx_cut(items(spark, amounts).repartition(parts)) for parts in (1, 5)
+    )
+    rows = scored.collect()
+    points = np.array([row[1:4] for row in rows])
+    gaps = np.abs([row.isolation_score for row in rows] - brute_force.isolation_scores(points, 200))
+    assert gaps.max() < 0.08 and gaps.mean() < 0.03
+    assert sorted(row[:5] for row in again.collect()) == sorted(row[:5] for row in rows)
+
+
+@pytest.mark.parametrize("trees", [1, 100])
+def test_the_pool_has_a_row_for_every_draw_of_every_tree(spark, trees):
+    rows = spark.range(200_000).selectExpr("id / 100 AS price", "1D AS freight_value", "id / 100 + 1 AS revenue")
+    points = isolation.feature_points(rows, AnomalySettings().features).withColumn("group_weight", F.lit(200_000))
+    for seed in range(3):
+        pool = isolation._pool_of_points(points, AnomalySettings(trees=trees, seed=seed))
+        assert 256 * trees <= pool.agg(F.sum("copies")).first()[0] < 300 * trees + 400
+
+
 def test_a_stream_scores_with_the_saved_forest_exactly_like_a_batch(spark, sample_shop, sample_scores):
     streamed = stream_isolation_scoring(spark, sample_shop).drop("score_cut")
     assert_same_rows(streamed, [(*row[:5], row.iso_anomaly) for row in sample_scores], tolerance=0)

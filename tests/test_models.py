@@ -111,3 +111,11 @@ def test_a_path_does_not_depend_on_the_batch_that_its_point_is_in(points):
 def test_savings_add_up_to_the_shortening_of_the_path(points):
     trees = isolation.grow_isolation_trees(points, 100, 256, 42)
     assert isolation.path_savings(trees, points).sum(axis=1) == pytest.approx(1 - isolation.path_meter(trees)(points))
+
+
+@pytest.mark.parametrize(("population", "distinct"), [(30_000, 17_260), (10**12, 25_600)])
+def test_trees_share_rows_only_as_often_as_draws_from_the_whole_table_would(monkeypatch, population, distinct):
+    monkeypatch.setattr(isolation, "grow_trees", lambda pool, samples, split: samples)
+    samples = isolation.grow_isolation_trees(np.zeros((30_000, 1)), 100, 256, 42, population)
+    assert {len(set(sample)) for sample in samples} == {256}
+    assert len(np.unique(samples)) == pytest.approx(distinct, rel=0.02)

@@ -106,6 +106,15 @@ def test_estimated_quantiles_keep_their_rank_error(spark, any_shop):
         assert within_rank_error(price, groups[scope, category], p)
 
 
+def test_sketches_that_are_merged_in_many_lanes_keep_their_rank_error(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCHES_PER_TASK", 2)
+    size, wanted = 1_000_003, {"low": 0.25, "high": 0.999}
+    rows = spark.range(0, size, 1, 10).selectExpr(f"double(id * 7919 % {size}) AS x")
+    found = quantiles.approx_quantiles(rows, "x", wanted).first()
+    assert found.value_count == size
+    assert all(abs(found[name] - p * size) <= size / 10_000 for name, p in wanted.items())
+
+
 def test_approximate_flags_follow_exactly_from_their_estimates(spark, any_shop):
     prices = [row.price for row in defined_rows(any_shop, "fact_orders")]
     rows = queries.approx_price_anomalies(spark, any_shop).collect()
