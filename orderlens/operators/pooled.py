@@ -1,10 +1,14 @@
 """One MLlib model for all series together, for series too short to support models of their own.
 
-The training set grows with the number of series, so the fit itself is distributed.
+The training set grows with the number of series, so the fit itself is distributed. MLlib would choose
+its split thresholds from a sample of each partition, and the model would follow the partitioning. So the
+trees get features that are already binned by exact quantiles, in bins that no sample overlooks.
 """
 
+import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Transformer
@@ -17,6 +21,7 @@ from orderlens.functions.numbers import array_mean
 from orderlens.operators.backtests import baseline, training_months
 from orderlens.operators.fitting import month_ahead, with_forecast
 from orderlens.operators.frames import stack
+from orderlens.operators.quantiles import quantiles_of_counts, value_counts
 from orderlens.session import run_together, task_count
 from orderlens.settings import ForecastSettings
 from orderlens.sources.scratch import checkpoint, materialize
@@ -27,6 +32,21 @@ _MIN_ROWS_PER_TASK = 25_000
 # Forecast steps chained into one plan before its lineage is cut.
 _STEPS_PER_PLAN = 3
 
+# MLlib looks at 10,000 rows to find a feature's values, so it expects 50 from the smallest bin.
+_BINS = 32
+_MIN_BIN_SHARE = 0.005
+
+# A handful of rows can be split off by several features equally well, and rounding would then choose among them.
+_MIN_ROWS_PER_LEAF = 20
+
+
+@dataclass(frozen=True)
+class _Fitted:
+    """A model, and for each feature the upper edges of the bins that it was fitted on, if any."""
+
+    model: Transformer
+    edges: list[list[float]] | None
+
 
 def boosted_regressor(settings: ForecastSettings = ForecastSettings()) -> GBTRegressor:
     """MLlib's boosted trees. They fit twice the residual, so the step is half the learning rate."""
@@ -34,6 +54,8 @@ def boosted_regressor(settings: ForecastSettings = ForecastSettings()) -> GBTReg
         maxIter=settings.trees,
         maxDepth=settings.boosting_depth,
         stepSize=settings.learning_rate / 2,
+        maxBins=_BINS,
+        minInstancesPerNode=_MIN_ROWS_PER_LEAF,
         seed=settings.seed,
     )
 
@@ -48,7 +70,8 @@ def pooled_forecast(
 
     Rows of ``type`` ``holdout`` have their real ``revenue``; ``forecast`` rows have none. Revenues
     and order counts are divided by their series' training level, so that small and large series
-    teach the model the same shapes. ``regressor`` may be any MLlib regressor; boosted trees by default.
+    teach the model the same shapes. ``regressor`` may be any MLlib regressor, which then gets the features
+    unbinned; the default is boosted trees.
     """
     levels = {f"{name}_level": _training_level(name) for name in ("revenue", "order_count")}
     series = materialize(series.withColumns({"baseline": baseline(), **levels}))
@@ -59,16 +82,14 @@ def pooled_forecast(
     if month_count == 0:
         return holdout.select(columns)
 
-    # MLlib samples rows to choose its thresholds, so equal reruns need equal partitions and order.
     tasks = min(task_count(series.sparkSession), math.ceil(month_count / _MIN_ROWS_PER_TASK))
     in_order = months.repartition(tasks, *keys).sortWithinPartitions(*keys, "month.t")
     label = (F.col("month.revenue") / F.col("revenue_level")).alias("label")
-    examples = checkpoint(in_order.select(_features(settings), label, "month.is_holdout"))
-    regressor = regressor or boosted_regressor(settings)
+    examples = checkpoint(in_order.select(_scaled(settings).alias("values"), label, "month.is_holdout"))
     tested, refitted = run_together(
         series.sparkSession,
-        partial(regressor.copy().fit, examples.where(~F.col("is_holdout"))),
-        partial(regressor.copy().fit, examples),
+        partial(_fit, examples.where(~F.col("is_holdout")), settings, regressor),
+        partial(_fit, examples, settings, regressor),
     )
     future = _forecast(series, refitted, settings).withColumn("type", F.lit("forecast"))
     return stack([_predict(holdout, tested, settings), future]).select(columns)
@@ -79,24 +100,53 @@ def _training_level(name: str) -> Column:
     return F.when(level > 0, level).otherwise(1.0)
 
 
-def _features(settings: ForecastSettings) -> Column:
+def _scaled(settings: ForecastSettings) -> Column:
     divisors = {"t": F.lit(1.0), "order_count": F.col("order_count_level")}
-    scaled = (F.col("month")[name] / divisors.get(name, F.col("revenue_level")) for name in settings.features)
-    return array_to_vector(F.array(*scaled)).alias("features")
+    return F.array(*(F.col("month")[name] / divisors.get(name, F.col("revenue_level")) for name in settings.features))
+
+
+def _features(values: Column, edges: list[list[float]] | None) -> Column:
+    if edges is not None:
+        limits = F.from_json(F.lit(json.dumps(edges)), "array<array<double>>")
+        values = F.zip_with(values, limits, lambda value, own: F.size(F.filter(own, lambda edge: edge < value)))
+    return array_to_vector(values).alias("features")
+
+
+def _fit(examples: DataFrame, settings: ForecastSettings, regressor: Estimator | None) -> _Fitted:
+    edges = None if regressor else _bin_edges(examples, len(settings.features))
+    training = examples.select(_features(F.col("values"), edges), "label")
+    return _Fitted((regressor or boosted_regressor(settings)).copy().fit(training), edges)
+
+
+def _bin_edges(examples: DataFrame, feature_count: int) -> list[list[float]]:
+    """Each feature's exact quantiles, without those that would close a bin with hardly any rows."""
+    counts = value_counts(examples.select(F.posexplode("values").alias("feature", "x")), "x", ["feature"])
+    wanted = {f"edge_{step}": step / _BINS for step in range(1, _BINS)}
+    quantiles = quantiles_of_counts(counts, wanted, ["feature"])
+    candidates = quantiles.select("feature", "value_count", F.explode(F.array_distinct(F.array(*wanted))).alias("edge"))
+    below = counts.join(materialize(candidates), "feature").where(F.col("value") <= F.col("edge"))
+    shares = below.groupBy("feature", "edge").agg(F.sum("weight") / F.max("value_count"))
+    edges, covered = [[] for _ in range(feature_count)], [0.0] * feature_count
+    for feature, edge, share in sorted(shares.collect()):
+        if min(share - covered[feature], 1 - share) >= _MIN_BIN_SHARE:
+            edges[feature].append(edge)
+            covered[feature] = share
+    return edges
 
 
-def _predict(rows: DataFrame, model: Transformer, settings: ForecastSettings) -> DataFrame:
+def _predict(rows: DataFrame, fitted: _Fitted, settings: ForecastSettings) -> DataFrame:
     """Put the model's prediction in place of the revenue of each row's ``month``."""
     month = with_forecast(F.col("month"), F.col("prediction") * F.col("revenue_level"))
-    return model.transform(rows.select("*", _features(settings))).withColumn("month", month).select(rows.columns)
+    predicted = fitted.model.transform(rows.select("*", _features(_scaled(settings), fitted.edges)))
+    return predicted.withColumn("month", month).select(rows.columns)
 
 
-def _forecast(series: DataFrame, model: Transformer, settings: ForecastSettings) -> DataFrame:
+def _forecast(series: DataFrame, fitted: _Fitted, settings: ForecastSettings) -> DataFrame:
     """One row per series and future ``month``."""
     state = series.withColumn("months", F.slice("months", -1, 1))
     for step in range(settings.horizon):
         if step and step % _STEPS_PER_PLAN == 0:
             state = materialize(state)
         ahead = state.withColumn("month", F.explode(F.transform(F.slice("months", -1, 1), month_ahead)))
-        state = _predict(ahead, model, settings).withColumn("months", F.concat("months", F.array("month")))
+        state = _predict(ahead, fitted, settings).withColumn("months", F.concat("months", F.array("month")))
     return state.withColumn("month", F.explode(F.slice("months", 2, settings.horizon))).drop("months")

@@ -195,18 +195,24 @@ def test_intervals_come_from_the_misses_of_replayed_forecasts(spark, sample_shop
     assert_same_rows(queries.forecast_intervals_by_state(spark, sample_shop), expected, 1e-7)
 
 
-def test_intervals_hold_about_their_share_of_months_that_they_never_saw(spark, large_shop):
-    sales = series.monthly_sales(read_tables(spark, large_shop), [CATEGORY])
-    past = series.collect_series(sales.where("year_month <= '2024-06'"), [CATEGORY])
-    intervals = forecasting.forecast_intervals(past, LINEAR, [CATEGORY]).drop("revenue")
+@pytest.mark.parametrize("key", [STATE, CATEGORY])
+def test_intervals_hold_about_their_share_of_months_that_they_never_saw(spark, large_shop, key):
+    sales = series.monthly_sales(read_tables(spark, large_shop), [key])
+    past = series.collect_series(sales.where("year_month <= '2024-06'"), [key])
+    intervals = forecasting.forecast_intervals(past, LINEAR, [key]).drop("revenue")
     held = F.col("revenue").between(F.col("lower"), F.col("upper")).cast("int")
-    assert 0.7 <= intervals.join(sales, [CATEGORY, "year_month"]).agg(F.avg(held)).first()[0] <= 0.95
+    assert 0.7 <= intervals.join(sales, [key, "year_month"]).agg(F.avg(held)).first()[0] <= 0.95
 
 
-def test_without_the_order_count_the_linear_model_fits_the_other_features(spark, sample_shop, fact):
+def test_without_the_order_count_all_models_are_ranked_on_the_other_features(spark, sample_shop, fact):
     months = [month._replace(orders=1) for month in kept_months(fact, [])[()]]
-    ranking = queries.compare_models_without_order_count(spark, sample_shop).drop("model_rank")
-    assert_same_rows(ranking.where(F.col("model") == LINEAR), [(LINEAR, *holdout_metrics(months))])
+    ranking = queries.compare_models_without_order_count(spark, sample_shop).cache()
+    assert [row.model_rank for row in ranking.orderBy("mae").collect()] == [1, 2, 3]
+    assert_same_rows(ranking.drop("model_rank").where(F.col("model") == LINEAR), [(LINEAR, *holdout_metrics(months))])
+    scrambled = series.monthly_sales(read_tables(spark, sample_shop)).withColumn("order_count", F.hash("year_month"))
+    settings = ForecastSettings(features=("t", "lag1", "lag2", "lag3", "rolling3"))
+    blind = backtests.score_models(series.collect_series(scrambled), settings=settings)
+    assert_same_rows(ranking.select("model", "mae"), blind.select("model", "mae").collect())
 
 
 def test_tree_models_beat_the_baseline_and_the_ranking_reports_their_errors(spark, large_shop):
@@ -315,3 +321,14 @@ def test_a_pooled_fit_over_several_tasks_repeats_and_never_sees_the_holdout(spar
 
     inflated = products.repartition(5).withColumn("months", F.transform("months", inflate))
     assert_same_rows(holdout_predictions(inflated), holdout_predictions(products), tolerance=0)
+
+
+def test_pooled_predictions_do_not_follow_the_number_of_tasks(spark, large_shop, monkeypatch):
+    keys, results = ["product_id"], []
+    products = series.collect_series(series.monthly_sales(read_tables(spark, large_shop), keys), keys).cache()
+    months = products.agg(F.sum(F.size("months"))).first()[0]
+    assert months - 3 * products.count() > 10_000
+    for tasks in (1, 4):
+        monkeypatch.setattr(pooled, "_MIN_ROWS_PER_TASK", math.ceil(months / tasks))
+        results.append(pooled.pooled_forecast(products, keys, ForecastSettings(trees=5)).collect())
+    assert_same_rows(*results)
