@@ -84,7 +84,8 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     shingled = map_texts("text", lambda texts: list(map(shingle, texts)), "size int, hashes array<long>")
     distinct = items.select("item_id", "text").distinct()
     per_item = distinct.select("item_id", F.sha2("text", 256).alias("digest"), shingled.alias("shingles"))
-    each = materialize(per_item.select("item_id", "digest", "shingles.size", F.explode("shingles.hashes").alias("hash")))
+    one_hash = F.explode("shingles.hashes").alias("hash")
+    each = materialize(per_item.select("item_id", "digest", "shingles.size", one_hash))
     weight = F.ceil(FULL_WEIGHT / (1 + F.log2("count"))).cast("byte").alias("weight")
     weights = each.distinct().groupBy("hash").count().select("hash", weight)
     bags = each.join(weights, "hash").groupBy("item_id", "digest", "size")

@@ -15,7 +15,7 @@ SYMBOLS = b"#*$%&|<>"
 FEATURE_COUNT = 16
 
 # Wording of legal notices and of page furniture.
-_NOTICE = re.compile(rb"copyright|rights reserved|licen[cs]e|cookie|privacy|terms of|subscribe|sign in|log in|read more")
+_NOTICE = re.compile(rb"copyright|rights reserved|licen[cs]e|cookie|privacy|terms of|subscribe|sign in|read more")
 _SENTENCE_ENDS = (".", "?", "!", '"', "”", "。", "？", "！")
 _FIT_STEPS = 80
 

@@ -140,9 +140,8 @@ def _source_targets(histogram: DataFrame, weights: DataFrame, budget_share: floa
     level, capped_before = 0.0, None
     while True:
         is_capped = weight * level >= cap
-        corpus, capped, spent, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_capped), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))
-        ).first()
+        amounts = ("source_size", F.when(is_capped, cap), F.when(~is_capped, weight))
+        corpus, spent, open_weight, capped = sources.agg(*map(F.sum, amounts), F.count_if(is_capped)).first()
         if capped == capped_before or not open_weight:
             break
         level, capped_before = max(level, (budget_share * corpus - (spent or 0)) / open_weight), capped

@@ -33,7 +33,8 @@ _INTRODUCTIONS = {
     ),
     "id_number": (
         *("SSN [###-##-####]", "SSN: [###-##-####].", "social security number [###-##-####]", "tax ID [{number}]"),
-        *("passport number [{number}]", "Passport: [{number}],", "account number [{number}]", "customer ID: [{number}]"),
+        *("passport number [{number}]", "Passport: [{number}],", "account number [{number}]"),
+        *("customer ID: [{number}]", "member ID [{number}]"),
     ),
     "local_phone": (
         *("call [###-###-####]", "call me at ([###) ###-####]", "Phone: [### ### ####].", "phone ([###) ###-####]"),
@@ -92,8 +93,8 @@ def _phrases(kind: str | None, random: Random) -> list[str]:
             forms += random.choices(mentions, k=random.randint(0, 3))
     first, last = (_invented_word(random) for _ in range(2))
     number = random.choice(("", "", "X", "AB")) + str(random.randrange(10**5, 10 ** random.randint(6, 11)))
-    filled = (form.format(first=first, last=last, upper=last.upper(), lower=last.lower(), number=number) for form in forms)
-    return [re.sub("#", lambda _: str(random.randrange(10)), phrase) for phrase in filled]
+    parts = {"first": first, "last": last, "upper": last.upper(), "lower": last.lower(), "number": number}
+    return [re.sub("#", lambda _: str(random.randrange(10)), form.format(**parts)) for form in forms]
 
 
 def _invented_word(random: Random) -> str:

@@ -31,9 +31,9 @@ def samples_from_corpus(documents: DataFrame, passages: int = 400, seed: int = 0
 
     An empty corpus gives the samples of the built-in words alone.
     """
-    words = F.regexp_extract_all(F.lower("passage"), F.lit("[a-z]{2,}"), 0)
+    words = F.slice(F.regexp_extract_all(F.lower("passage"), F.lit("[a-z]{2,}"), 0), 1, _WORDS_PER_PASSAGE)
     from_corpus = sample_passages(documents, passages, 12 * _WORDS_PER_PASSAGE, seed)
-    word_lists = from_corpus.select(F.slice(words, 1, _WORDS_PER_PASSAGE).alias("words"), F.xxhash64("draw").alias("salt"))
+    word_lists = from_corpus.select(words.alias("words"), F.xxhash64("draw").alias("salt"))
     built_in = documents.sparkSession.range(20).select(F.split(F.lit(" ".join(_CODE_WORDS)), " "), "id")
     each_word = word_lists.union(built_in).select("words", "salt", F.explode("words").alias("word"))
     noise = F.xxhash64(F.lit(seed), "salt", "word")

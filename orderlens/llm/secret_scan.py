@@ -118,4 +118,4 @@ def _running_sums(numbers: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), doublings)
         return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start)).cast("int")), start, widen))
+    return let(numbers, lambda each: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(each)).cast("int")), each, widen))

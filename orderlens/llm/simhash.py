@@ -81,9 +81,10 @@ def close_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSett
     dealt = keyed.join(sizes, "key").withColumn("cell", F.pmod(F.xxhash64("fingerprint"), F.col("cells")))
     cells = dealt.groupBy("key", "cells", "cell").agg(F.collect_list("fingerprint").alias("members"))
     later, earlier = F.sequence("cell", F.col("cells") - 1), F.sequence(F.lit(0), "cell")
-    left = cells.select("key", F.col("cell").alias("low"), F.explode(later).alias("high"), F.col("members").alias("left"))
-    right = cells.select("key", F.explode(earlier).alias("low"), F.col("cell").alias("high"), "members")
-    meetings = left.join(right, ["key", "low", "high"]).select("left", F.col("members").alias("right"))
+    place = ["key", "low", "high"]
+    left = cells.select("key", "cell", F.explode(later), "members").toDF(*place, "left")
+    right = cells.select("key", F.explode(earlier), "cell", "members").toDF(*place, "right")
+    meetings = left.join(right, place).select("left", "right")
     forests = meetings.mapInArrow(lambda batches: _verify(batches, settings.max_distance), "left long, right long")
     return forests.distinct()
 

@@ -100,7 +100,9 @@ def _normalized(messages: np.ndarray) -> np.ndarray:
     return messages / messages.sum(axis=0)
 
 
-def _pair_counts(potentials: np.ndarray, one: np.ndarray, other: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
+def _pair_counts(
+    potentials: np.ndarray, one: np.ndarray, other: np.ndarray, weights: np.ndarray | int = 1
+) -> np.ndarray:
     """The summed pair beliefs of edges, from what each end believes without that edge."""
     totals = ((potentials.T @ one) * other).sum(axis=0)
     return potentials * ((one * (weights / totals)) @ other.T)

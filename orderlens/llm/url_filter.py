@@ -100,6 +100,7 @@ def _possible_rules(host: Column, path: Column, depth: int, path_lengths: Sequen
 
     def on_domain(domain: Column) -> Column:
         lengths = F.filter(F.lit(list(path_lengths)), lambda length: length <= F.length(path))
-        return F.flatten(F.transform(lengths, lambda length: let(F.concat(domain, F.left(path, length)), with_verdicts)))
+        rules = F.transform(lengths, lambda length: F.concat(domain, F.left(path, length)))
+        return F.flatten(F.transform(rules, with_verdicts))
 
     return F.flatten(F.transform(_parent_domains(host, depth), on_domain))

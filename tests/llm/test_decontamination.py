@@ -100,7 +100,8 @@ def test_odd_rows_and_odd_items(spark, odd_documents):
     ending = " ".join(ODD_DOCUMENTS[11][1].split()[-30:])
     items = [(1, None), (2, ""), (3, "?!"), (None, "Other text"), (4, prose(3, 20)), (4, prose(3, 20)), (5, ending)]
     documents, odd = with_clashing_columns(odd_documents), benchmark(spark, items)
-    assert_same_rows(find_contamination(documents, odd).select("doc_id", "item_id"), [(5, None), (5, 4), (5, 4), (8, 5)])
+    found = find_contamination(documents, odd).select("doc_id", "item_id")
+    assert_same_rows(found, [(5, None), (5, 4), (5, 4), (8, 5)])
     kept = drop_contaminated(documents, odd)
     assert kept.columns == documents.columns
     assert_same_rows(kept.select(odd_documents.columns), [row for row in ODD_DOCUMENTS if row[0] not in (5, 8)])

@@ -42,7 +42,8 @@ def tagger(spark, sample_corpus):
 
 def test_the_linear_time_patterns_equal_the_plain_ones():
     chance = random.Random(0)
-    pieces = ["a", "b.c", "@", "@x.y", ".", ".", "1", "0025", "256", "1.2", " ", "-", "+4", "(", "4111 1111", "1111", "é", "٣"]
+    pieces = ["a", "b.c", "@", "@x.y", ".", ".", "1", "0025", "256", "1.2", " ", "-", "+4", "(", "é", "٣"]
+    pieces += ["4111 1111", "1111"]
     texts = ["".join(chance.choices(pieces, k=25)) for _ in range(5000)]
     found = list(map(pattern_spans, texts))
     assert found == list(map(by_patterns, texts))
@@ -58,7 +59,8 @@ def test_beliefs_equal_the_marginals_of_all_labellings(text_firsts, tolerance):
     tokens, chain, skip = np.zeros((3, 6)), np.zeros((3, 3)), np.zeros((3, 3))
     for labels in map(np.array, itertools.product(range(3), repeat=6)):
         pairs = (labels[np.subtract(followers, 1)], labels[followers])
-        weight = np.exp(model.unary[labels, range(6)].sum() + model.chain[pairs].sum() + model.skip[labels[1], labels[5]])
+        on_edges = model.chain[pairs].sum() + model.skip[labels[1], labels[5]]
+        weight = np.exp(model.unary[labels, range(6)].sum() + on_edges)
         tokens[labels, range(6)] += weight
         np.add.at(chain, pairs, weight)
         skip[labels[1], labels[5]] += weight
