@@ -110,7 +110,8 @@ def approx_quantiles(
     # A reading is the first rank of those that it stands for, so a small group is reproduced exactly.
     places = ",".join(str((reading + 1e-6) / _READINGS) for reading in range(_READINGS))
     readings = F.percentile_approx(value, F.split(F.lit(places), ",").cast("array<double>"), SKETCH_ACCURACY)
-    lanes = rows.withColumn("lane", lane).groupBy(*keys, "lane").agg(F.count(value).alias("size"), readings.alias("all"))
+    by_lane = rows.withColumn("lane", lane).groupBy(*keys, "lane")
+    lanes = by_lane.agg(F.count(value).alias("size"), readings.alias("all"))
     each = lanes.select(*keys, "size", F.posexplode("all").alias("reading", "value"))
     ranks_before, ranks_up_to = (F.floor((F.col("reading") + step) * F.col("size") / _READINGS) for step in (0, 1))
     weighted = each.withColumn("ranks", ranks_up_to - ranks_before).where(F.col("ranks") > 0)
