@@ -4,6 +4,7 @@ Windows of each item's own length slide over every document, a word at a time. A
 fingerprints finds all that lie within a Hamming radius of a window's, and the weighted Jaccard similarity of the
 shingles then decides. Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide
 nothing. A shingle weighs less the more items have it, so a template that they share does not make a match.
+A document that is shorter than an item is compared with it as a whole.
 
 The benchmark travels to the documents, which are never shuffled. A benchmark too large for that is cut into
 blocks of bounded size, and the documents are read once per block.

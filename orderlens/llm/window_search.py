@@ -48,6 +48,7 @@ class Shingles:
         firsts = np.arange(len(tokens))
         self.hashes = RangeHashes(words)(firsts, np.minimum(firsts + size, len(tokens)))
         self.left_in_text = tokens.first_token[tokens.owner + 1] - firsts - size + 1
+        self.begins_text = np.diff(tokens.owner, prepend=-1) > 0
 
 
 class ItemIndex:
@@ -70,7 +71,7 @@ class ItemIndex:
         shingles = Shingles(tokens, self._size)
         best: dict[tuple[int, int], Match] = {}
         for first, item, distance in self._close_windows(shingles):
-            text, width = int(tokens.owner[first]), self._widths[item]
+            text, width = int(tokens.owner[first]), min(self._widths[item], shingles.left_in_text[first])
             to_beat = best[text, item].similarity if (text, item) in best else 0.0
             if to_beat == 1.0:
                 continue
@@ -87,7 +88,8 @@ class ItemIndex:
             if width not in self._by_width:
                 self._by_width[width] = HammingIndex(self._fingerprints[items], self._settings.radius)
             for part in np.split(firsts, range(_WINDOWS_AT_ONCE, len(firsts), _WINDOWS_AT_ONCE)):
-                window, item, distance = self._by_width[width].search(self._fingerprint(shingles.hashes, part, width))
+                ends = part + np.minimum(shingles.left_in_text[part], width)
+                window, item, distance = self._by_width[width].search(self._fingerprint(shingles.hashes, part, ends))
                 yield from zip(part[window].tolist(), items[item].tolist(), distance.tolist())
 
     def _possible_windows(self, shingles: Shingles) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,6 +97,7 @@ class ItemIndex:
 
         A shingle that no item has weighs the most, so a window's similarity is at most its share of known
         shingles. Leaving out the windows below that bound saves their fingerprints and changes no result.
+        A text that is shorter than the width is one window.
         """
         known = np.flatnonzero(self._maybe_known[shingles.hashes >> (64 - _FILTER_BITS)])
         for width in np.unique(self._widths).tolist():
@@ -104,16 +107,16 @@ class ItemIndex:
             if (dense := earliest <= latest).any():
                 earliest, ends = earliest[dense], latest[dense] + 1
                 _, firsts = expand_ranges(np.maximum(earliest, np.append(0, ends[:-1])), ends)
-                yield width, firsts[shingles.left_in_text[firsts] >= width]
+                shortest = np.where(shingles.begins_text[firsts], needed, width)
+                yield width, firsts[shingles.left_in_text[firsts] >= shortest]
 
-    def _fingerprint(self, hashes: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
+    def _fingerprint(self, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The weighted SimHash of windows, from running sums over the shingles that any of them covers."""
-        ends = firsts + width
         _, covered = expand_ranges(np.maximum(firsts, np.append(0, ends)[:-1]), ends)
         sums = np.zeros((len(covered) + 1, 64), np.int32)
         np.cumsum(_votes(hashes[covered], self._weights(hashes[covered])), axis=0, dtype=np.int32, out=sums[1:])
         places = np.searchsorted(covered, firsts)
-        return _majority(sums[places + width] - sums[places])
+        return _majority(sums[places + ends - firsts] - sums[places])
 
     def _weights(self, hashes: np.ndarray) -> np.ndarray:
         places = np.minimum(np.searchsorted(self._known, hashes), len(self._known) - 1)

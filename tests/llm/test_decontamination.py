@@ -37,7 +37,7 @@ def best_windows(texts, items):
     for doc_id, text in enumerate(texts):
         words = list(re.finditer(r"\w+", text.lower()))
         for item_id, bag in bags.items():
-            windows = zip(*(words[skip:] for skip in range(bag.total() + 4)))
+            windows = zip(*(words[skip:] for skip in range(min(bag.total() + 4, len(words)))))
             scored = [
                 (weight(own & bag) / weight(own | bag), -window[0].start(), window[-1].end())
                 for window in windows
@@ -50,14 +50,14 @@ def best_windows(texts, items):
 
 @pytest.fixture(scope="module")
 def edited_texts():
-    """Items with up to two words changed, inside other prose."""
+    """Items with up to two words changed, inside other prose, and items that lack their first two words."""
     chance, texts = random.Random(0), []
     for number in range(60):
         words = chance.choice(ITEMS)[1].split()
         for _ in range(number % 3):
             words[chance.randrange(len(words))] = "changed"
         texts.append(f"{prose(number, number % 15)} {' '.join(words)} {prose(-number - 500, number % 7)}")
-    return texts
+    return texts + [text.split(" ", 2)[2] for _, text in ITEMS]
 
 
 @pytest.mark.parametrize("radius", [0, 3, 4, 11, 15])
