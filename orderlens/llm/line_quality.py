@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.expressions import WORD, or_empty, quotient, word_count
 from orderlens.llm.line_crf import CONTENT, SYMBOLS, LineModel, fit_chain, line_features
-from orderlens.llm.rows import bounded_sample, labelled_sample, with_fields
+from orderlens.llm.rows import bounded_sample, labelled_sample, with_fields, within_chars
 from orderlens.llm.texts import decode, map_texts
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import materialize, scratch_scope
 
 _RESULT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -71,13 +71,18 @@ def label_lines(
     return materialize(texts.select(F.col("all.line").alias("lines"), "all.is_content"))
 
 
-def fit_line_model(labelled: DataFrame, max_texts: int = 4_000, penalty: float = 1.0) -> LineModel:
-    """Fit on up to ``max_texts`` rows of non-blank ``lines`` and their ``is_content`` marks.
+@scratch_scope()
+def fit_line_model(
+    labelled: DataFrame, max_texts: int = 4_000, max_chars: int = 16_000_000, penalty: float = 1.0
+) -> LineModel:
+    """Fit on rows of non-blank ``lines`` and their ``is_content`` marks.
 
+    The fit sees a sample of at most ``max_texts`` rows and ``max_chars`` characters.
     With no rows the model calls every line content.
     """
-    sample = bounded_sample(labelled.select("lines", "is_content").dropna(), max_texts, seed=0).collect()
-    texts = [(line_features([line.encode() for line in row.lines]), 1 - np.array(row.is_content, int)) for row in sample]
+    drawn = bounded_sample(labelled.select("lines", "is_content").dropna(), max_texts, seed=0)
+    sample = sorted(within_chars(drawn, F.length(F.array_join("lines", "")), max_chars).collect())
+    texts = [(line_features([line.encode() for line in lines]), 1 - np.array(marks, int)) for lines, marks, _ in sample]
     return fit_chain(texts, penalty)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.optimize import dot, minimize
 from orderlens.llm.rows import labelled_sample, with_fields
 from orderlens.llm.texts import Tokens, decode, map_texts, scramble, share
+from orderlens.sources.scratch import scratch_scope
 
 FEATURE_BITS = 18
 _STEM_LENGTH = 4
@@ -52,6 +53,7 @@ class OrdinalModel:
         return at_least[:, :-1] - at_least[:, 1:]
 
 
+@scratch_scope()
 def fit_quality_model(
     documents: DataFrame,
     ratings: DataFrame,

@@ -8,15 +8,18 @@ that is introduced once ("Dear Ms Moreau") is also found where nothing gives it
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.llm.expressions import SPANS
 from orderlens.llm.pii_patterns import Span, pattern_spans
-from orderlens.llm.rows import bounded_sample
+from orderlens.llm.rows import bounded_sample, within_chars
 from orderlens.llm.skip_chain import Graph, SkipChainModel, fit_skip_chain
 from orderlens.llm.texts import DIGIT, UPPER, RangeHashes, Tokens, decode, expand_ranges, map_texts, share
+from orderlens.sources.scratch import scratch_scope
 
 TAGGED_KINDS = ("name", "address", "id_number", "local_phone")
 
@@ -53,12 +56,15 @@ class Tagger:
         return found
 
 
-def fit_tagger(examples: DataFrame, max_examples: int = 3_000, seed: int = 0) -> Tagger:
-    """Fit on a seeded sample of up to ``max_examples`` passages: a ``text`` and its ``spans`` of ``TAGGED_KINDS``.
+@scratch_scope()
+def fit_tagger(examples: DataFrame, max_examples: int = 3_000, max_chars: int = 3_000_000, seed: int = 0) -> Tagger:
+    """Fit on passages, each a ``text`` and its ``spans`` of ``TAGGED_KINDS``.
 
+    The fit sees a seeded sample of at most ``max_examples`` passages and ``max_chars`` characters.
     Rows with a null and spans of other kinds are ignored. With no example, the field adds nothing to the patterns.
     """
-    sample = bounded_sample(examples.select("text", "spans").dropna(), max_examples, seed).collect()
+    drawn = bounded_sample(examples.select("text", "spans").dropna(), max_examples, seed)
+    sample = sorted(within_chars(drawn, F.length("text"), max_chars).collect(), key=attrgetter("draw"))
 
     def tokens_of(rows: Sequence) -> Tokens:
         return _tokens_outside([row.text for row in rows], [pattern_spans(row.text) for row in rows])

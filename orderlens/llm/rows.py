@@ -68,6 +68,14 @@ def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return thinned.distinct().orderBy("draw", *rows.columns).limit(size)
 
 
+def within_chars(sample: DataFrame, length: Column, max_chars: int) -> DataFrame:
+    """A scratch table of as many whole rows of a :func:`bounded_sample`, lowest draws first, as fit ``max_chars``."""
+    stored = materialize(sample.where(length <= max_chars))
+    so_far = stored.select("draw", F.sum(length).over(Window.orderBy("draw")).alias("chars"))
+    last_draw = so_far.where(F.col("chars") <= max_chars).agg(F.max("draw")).first()[0]
+    return stored.where(F.col("draw") <= F.lit(last_draw))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_chars: int, seed: int) -> DataFrame:
     """At most ``max_rows`` rows of ``labels`` with the ``text`` of their ``doc_id``, of ``max_chars`` in all.
 
@@ -76,11 +84,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     """
     chosen = bounded_sample(labels.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"), max_rows, seed)
     found = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = materialize(found.groupBy(chosen.columns).agg(F.max("text").alias("text")))
-    lengths = texts.select("draw", F.length("text").alias("length")).where(F.col("length") <= max_chars)
-    so_far = lengths.withColumn("chars", F.sum("length").over(Window.orderBy("draw")))
-    last_draw = so_far.where(F.col("chars") <= max_chars).agg(F.max("draw")).first()[0]
-    return texts.where(F.col("draw") <= F.lit(last_draw))
+    return within_chars(found.groupBy(chosen.columns).agg(F.max("text").alias("text")), F.length("text"), max_chars)
 
 
 def sample_passages(documents: DataFrame, count: int, chars: int, seed: int) -> DataFrame:
