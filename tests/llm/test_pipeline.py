@@ -1,7 +1,9 @@
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.llm import queries
@@ -9,6 +11,7 @@ from orderlens.sources.scratch import materialize
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, texts_in_shards, with_clashing_columns, words_of
 from tests.support import raw_rows
 
+TABLES = ("documents", "labels", "benchmark", "pages")
 QUERIES = [
     *(queries.personal_data, queries.url_verdicts, queries.shuffled_shards, queries.secrets, queries.benchmark_leaks),
     *(queries.content_lines, queries.quality_grades, queries.training_sequences, queries.near_duplicates),
@@ -23,11 +26,28 @@ def shard_folder(index):
 @pytest.fixture(scope="module")
 def empty_corpus(spark, sample_corpus, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for table in ("documents", "labels", "benchmark", "pages"):
+    for table in TABLES:
         queries.read_table(spark, sample_corpus, table).limit(0).write.parquet(f"{folder}/{table}.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def null_corpus(spark, sample_corpus, tmp_path_factory):
+    """Every table with two rows that are null in all columns, beside columns with clashing names."""
+    folder = tmp_path_factory.mktemp("null_corpus")
+    for table in TABLES:
+        columns = queries.read_table(spark, sample_corpus, table).dtypes
+        nulls = {name: F.lit(None).cast(data_type) for name, data_type in columns}
+        with_clashing_columns(spark.range(2)).withColumns(nulls).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_rows_of_nulls_are_judged_like_any_other(spark, null_corpus, query):
+    exceptions = {queries.benchmark_leaks: 0, queries.training_sequences: 1, corpus_pipeline.run: 0}
+    assert len(query(spark, null_corpus).collect()) == exceptions.get(query, 2)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
@@ -51,6 +71,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_corpus, samp
     assert Counter(texts_in_shards(shard_folder(docs))) == Counter(row.text for row in mixed)
 
 
+def test_the_example_in_the_readme_runs(spark, sample_corpus, tmp_path):
+    readme = Path(queries.__file__).with_name("README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example.replace("/data/corpus", sample_corpus).replace("/data/shards", str(tmp_path)), {})
+    written = "\n".join(texts_in_shards(str(tmp_path)))
+    assert "[email]" in written and "@" not in written
+
+
 def test_odd_rows_pass_through_a_whole_run(spark, odd_documents, tmp_path):
     tables = {
         "documents": with_clashing_columns(odd_documents),
