@@ -126,7 +126,8 @@ def _numbers_in(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _templates(tokens: Tokens, words: np.ndarray, gaps: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """For each kind of feature, its value at every token and the number of values that it can take."""
-    word, gap = map(_numbers_in, (words, gaps), _words_and_gaps(tokens))
+    word_hashes, gap_hashes = _words_and_gaps(tokens)
+    word, gap = _numbers_in(words, word_hashes), _numbers_in(gaps, gap_hashes)
     shape, places = tokens.shapes().astype(np.int64), np.arange(len(tokens))
     before, after = places - tokens.first_token[tokens.owner], tokens.first_token[tokens.owner + 1] - places - 1
 
@@ -138,6 +139,7 @@ def _templates(tokens: Tokens, words: np.ndarray, gaps: np.ndarray) -> list[tupl
         *((at(word, offset, len(words)), len(words) + 1) for offset in (-3, -2, -1, 0, 1, 2)),
         *((at(gap, offset, len(gaps)) * _SHAPES + shape, shaped_gaps) for offset in (-1, 0)),
         ((at(shape, -1, 0) * _SHAPES + shape) * _SHAPES + at(shape, 1, 0), _SHAPES**3),
+        *((at(word_hashes, offset, 0) == word_hashes, 2) for offset in (-1, 1)),
     ]
 
 

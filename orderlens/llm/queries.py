@@ -149,9 +149,9 @@ def plan_source_mix(documents: DataFrame) -> DataFrame:
 
 
 def write_training_shards(documents: DataFrame, scatter_repeats: bool = False) -> DataFrame:
-    """Write token shards into a new folder ``token-shards-*`` of the shared folder, where they stay.
+    """Write token shards into a new folder ``token-shards-*`` of the shared folder, and return their index.
 
-    The result is their index, whose ``inputFiles()`` show that folder.
+    The index's ``inputFiles()`` show that folder. It outlasts the application if ``spark.checkpoint.dir`` is set.
     """
     folder = f"{shared_folder(documents.sparkSession).rstrip('/')}/token-shards-{uuid4().hex}"
     return token_shards.write_token_shards(documents, folder, Vocabulary.load(), scatter_repeats=scatter_repeats)
