@@ -16,7 +16,7 @@ from orderlens.session import run_together
 from orderlens.sources import files
 from orderlens.sources.csv_records import MalformedFile, read_csv_records
 from orderlens.sources.schemas import ARCHIVE_SCHEMAS, RECORD_TABLES, SCHEMAS
-from orderlens.sources.scratch import cached
+from orderlens.sources.scratch import cached, scratch_scope
 from orderlens.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -66,6 +66,7 @@ def quarantine_table(table: str) -> str:
     return f"{table}_quarantine"
 
 
+@scratch_scope()
 def load_export(store: Store, archive: str, export: Export) -> None:
     """Replace a table by the sound records of its export, and its quarantine by the others.
 

@@ -48,7 +48,7 @@ def read_csv_records(spark: SparkSession, path: str, columns: Sequence[str] | No
     """The records of a CSV file, or of a folder of them, without blank lines and without any copy of the header.
 
     The first line of every file that is not blank is its header, and all must name the same columns.
-    Files whose ``columns`` are given need no header.
+    A column without a name is called by its place. Files whose ``columns`` are given need no header.
     """
     lines = _lines(spark, path)
     # One short row per block, no more than Spark itself keeps to plan the scan.
@@ -128,12 +128,13 @@ def _common_header(by_file: Sequence[Sequence[Row]], path: str) -> tuple[list[st
     firsts = [first for blocks in by_file if (first := next((b for b in blocks if b.first_text), None))]
     if not firsts:
         raise MalformedFile(f"{path} has no header.")
+    columns = [name or f"column_{place}" for place, name in enumerate(firsts[0].names or (), 1)]
+    if not columns or len({name.lower() for name in columns}) < len(columns):
+        raise MalformedFile(f"The header of {firsts[0].file} is badly quoted or names a column twice.")
     for first in firsts:
-        if not first.names or len({name.lower() for name in first.names}) < len(first.names):
-            raise MalformedFile(f"The header of {first.file} is badly quoted or names a column twice.")
         if first.names != firsts[0].names:
             raise MalformedFile(f"The header of {first.file} differs from that of {firsts[0].file}.")
-    return firsts[0].names, {first.first_text for first in firsts}
+    return columns, {first.first_text for first in firsts}
 
 
 def _crossings(blocks: Sequence[Row]) -> Iterator[tuple[tuple[str, int], tuple[int, int | None, int | None]]]:

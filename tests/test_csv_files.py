@@ -124,6 +124,20 @@ def test_a_large_file_without_line_breaks_in_fields_needs_no_shuffle(spark, tmp_
     assert_same_rows(read_rows(spark, tmp_path / "notes.csv")[0], rows)
 
 
+def test_only_the_records_that_cross_a_block_edge_are_shuffled(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.maxPartitionNum": "2"})
+    rows, stored = [(str(number), "three\nshort\nlines", "x") for number in range(1000)], []
+    write_file(tmp_path / "notes.csv", rows)
+    monkeypatch.setattr(csv_records, "materialize", lambda pieces: stored.append(pieces) or pieces)
+    assert_same_rows(read_rows(spark, tmp_path / "notes.csv")[0], rows)
+    assert 10 < stored[0].where("began_in IS NOT NULL").count() < 30
+
+
+def test_a_column_without_a_name_is_called_by_its_place(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text(',"id",\n0,a,b\n')
+    assert read_csv_records(spark, str(tmp_path)).columns == ["column_1", "id", "column_3"]
+
+
 def test_declared_types_win_and_the_others_are_inferred(spark):
     texts = ["01000,3.0,1,1,1e3,1", "02000,NA,-2,NA,2,x", "03000,tbd,1,1,1,1", ",1,1,1,1,1", "04000,12,50,1,1,1,1"]
     checked = validate_records(
