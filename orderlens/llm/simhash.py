@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 from orderlens.llm.components import connected_components, local_components
 from orderlens.llm.rows import pick_rows, row_digest
 from orderlens.llm.texts import map_texts
+from orderlens.session import task_count
 from orderlens.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -75,7 +76,9 @@ def close_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSett
     """
     masks = [F.lit(mask).cast("long") for mask in _key_masks(settings)]
     keys = F.array(*(F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    keyed = fingerprints.select("fingerprint", F.explode(keys).alias("key"))
+    # Fingerprints are so small that a task would otherwise read, and multiply, many millions of them.
+    spread = fingerprints.repartition(task_count(fingerprints.sparkSession), "fingerprint")
+    keyed = spread.select("fingerprint", F.explode(keys).alias("key"))
     shared_keys = keyed.groupBy("key").count().where(F.col("count") > 1)
     sizes = materialize(shared_keys.select("key", F.ceil(F.col("count") / settings.cell_size).alias("cells")))
     dealt = keyed.join(sizes, "key").withColumn("cell", F.pmod(F.xxhash64("fingerprint"), F.col("cells")))
