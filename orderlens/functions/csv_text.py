@@ -26,7 +26,9 @@ _WHOLE_FIELD = rf'(?>{_OPEN_FIELD}"|[^",][^,]*+|)'
 
 def null_if_missing(text: Column) -> Column:
     """Null for empty text and for an exact missing-value mark; other text is unchanged."""
-    return F.when(~text.isin("", *MISSING_MARKS), text)
+    # One constant that Spark splits while planning: a literal for each mark would slow the planning of wide tables.
+    marks = F.split(F.lit(",".join(("", *MISSING_MARKS))), ",")
+    return F.when(~F.array_contains(marks, text), text)
 
 
 def is_well_quoted(record: Column) -> Column:

@@ -28,6 +28,33 @@ MAX_RECORD_LINES = 100_000
 _CONTINUES, _CLOSES, _BREAKS = range(3)
 _RECORDS_PER_BATCH = 5_000
 
+# Nothing before a block's last breaking line matters to its end. From there on, the fold follows the last
+# line that opened a field; a line that could both close and open does the former if a field is open.
+_BLOCK_SUMMARIES = f"""
+    WITH blocks AS (
+        SELECT file, block, min(number) AS first_line, max(number) AS last_line, bool_or(opens) AS opens_fields,
+            min_by(text, number) FILTER (WHERE text != '') AS first_text,
+            min(number) FILTER (WHERE effect != {_CONTINUES}) AS first_end,
+            min(number) FILTER (WHERE effect = {_CLOSES}) AS first_close,
+            max(number) FILTER (WHERE effect = {_BREAKS}) AS last_break,
+            collect_list(struct(number, opens, effect)) FILTER (WHERE opens OR effect = {_CLOSES}) AS events
+        FROM {{lines}}
+        GROUP BY file, block
+    )
+    SELECT file, block, opens_fields, first_text,
+        coalesce(first_end, last_line) + 1 - first_line AS head_lines,
+        CASE WHEN first_end IS NOT NULL THEN first_end <=> first_close END AS head_closes,
+        transform(array(first_line, first_end + 1), start -> last_line + 1 - aggregate(
+            sort_array(filter(events, line -> line.number >= greatest(start, last_break))),
+            CAST(NULL AS BIGINT),
+            (opened, line) -> CASE
+                WHEN line.effect = {_CLOSES} AND line.number - opened < {{max_lines}} THEN NULL
+                WHEN line.opens THEN line.number
+            END
+        )) AS tail_lines
+    FROM blocks
+"""
+
 
 class MalformedFile(ValueError):
     """A file cannot be loaded as it is. ``bad_records`` counts the records at fault, if records are."""
@@ -57,24 +84,24 @@ def read_csv_records(spark: SparkSession, path: str, columns: Sequence[str] | No
     columns, headers = (list(columns), {",".join(columns)}) if columns else _common_header(by_file, path)
     if any(block.opens_fields for block in blocks):
         lines = _join_lines(lines, {place: edges for of_file in by_file for place, edges in _crossings(of_file)})
-    records = lines.select("file", _without_line_ending(F.col("text")).alias("record_text"))
+    records = lines.select("file", _without_line_ending().alias("record_text"))
     not_data = ["", *headers, *(BYTE_ORDER_MARK + header for header in headers)]
     return CsvRecords(columns, records.where(~F.col("record_text").isin(not_data)))
 
 
-def _without_line_ending(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _without_line_ending() -> Column:
+    return F.expr("if(endswith(text, chr(13)), left(text, length(text) - 1), text)")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line's place and ``text``, whether it ``opens`` a quoted field, and its ``effect`` on an open one."""
-    text = F.col("value")
-    has_quote, inside = text.contains('"'), F.concat(F.lit('"'), _without_line_ending(text))
+    text = F.col("text")
+    has_quote, inside = text.contains('"'), F.concat(F.lit('"'), _without_line_ending())
     effect = F.when(~has_quote | ends_inside_quotes(inside), _CONTINUES).when(is_well_quoted(inside), _CLOSES)
-    return spark.read.text(path, lineSep="\n").select(
+    return spark.read.schema("text string").text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        text.alias("text"),
+        text,
         (has_quote & ends_inside_quotes(text)).alias("opens"),
         effect.otherwise(_BREAKS).alias("effect"),
     )
@@ -87,40 +114,11 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
     properly. ``tail_lines`` run from the last line that opens a still unclosed field to the block's end; they are
     given for a block that begins between records, and for one that begins inside a record.
     """
-    number, effect, record = F.col("number"), F.col("effect"), _without_line_ending(F.col("text"))
-    event = F.struct(number, "opens", (effect == _CLOSES).alias("closes"))
     # Numbers rise by one within a block, and only their differences are used.
-    blocks = lines.withColumn("number", F.monotonically_increasing_id()).groupBy("file", "block")
-    summed = blocks.agg(
-        F.min(number).alias("first"),
-        F.max(number).alias("last"),
-        F.min_by(record, F.when(record != "", number)).alias("first_text"),
-        F.min(F.when(effect != _CONTINUES, number)).alias("first_end"),
-        F.min(F.when(effect == _CLOSES, number)).alias("first_close"),
-        F.max(F.when(effect == _BREAKS, number)).alias("last_break"),
-        F.bool_or("opens").alias("opens_fields"),
-        F.sort_array(F.collect_list(F.when(F.col("opens") | (effect == _CLOSES), event))).alias("events"),
-    )
-
-    def last_opening(before: Column, line: Column) -> Column:
-        closes = line["closes"] & before.isNotNull() & (line["number"] - before < MAX_RECORD_LINES)
-        return F.when(line["opens"] & ~closes, line["number"])
-
-    def tail_lines(start: Column) -> Column:
-        deciding = F.filter("events", lambda line: line["number"] >= F.greatest(start, "last_break"))
-        return F.col("last") + 1 - F.aggregate(deciding, F.lit(None).cast("long"), last_opening)
-
+    numbered = lines.withColumns({"number": F.monotonically_increasing_id(), "text": _without_line_ending()})
+    summaries = lines.sparkSession.sql(_BLOCK_SUMMARIES, lines=numbered, max_lines=MAX_RECORD_LINES)
     header = F.col("first_text")
-    return summed.select(
-        "file",
-        "block",
-        "opens_fields",
-        (F.coalesce("first_end", "last") + 1 - F.col("first")).alias("head_lines"),
-        F.when(F.isnotnull("first_end"), F.col("first_end").eqNullSafe(F.col("first_close"))).alias("head_closes"),
-        F.array(tail_lines(F.col("first")), tail_lines(F.col("first_end") + 1)).alias("tail_lines"),
-        header,
-        F.when(is_well_quoted(header), F.transform(split_record(header), unquote)).alias("names"),
-    )
+    return summaries.withColumn("names", F.when(is_well_quoted(header), F.transform(split_record(header), unquote)))
 
 
 def _common_header(by_file: Sequence[Sequence[Row]], path: str) -> tuple[list[str], set[str]]:

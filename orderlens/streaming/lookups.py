@@ -20,9 +20,11 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Up to a counted limit the keys are broadcast, so the table is filtered where it is read.
     """
-    keys = wanted.select(key).distinct()
-    is_small = wanted.count() <= MAX_BROADCAST_KEYS or keys.count() <= MAX_BROADCAST_KEYS
-    return table.join(F.broadcast(keys) if is_small else keys, key, "left_semi")
+    keys = wanted.select(key)
+    for listed in (keys, keys.distinct()):
+        if listed.count() <= MAX_BROADCAST_KEYS:
+            return table.join(F.broadcast(listed), key, "left_semi")
+    return table.join(keys.distinct(), key, "left_semi")
 
 
 def meet_orders(

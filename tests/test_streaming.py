@@ -12,7 +12,7 @@ from orderlens.operators.facts import sold_items
 from orderlens.plans.anomalies.queries import isolation_scores
 from orderlens.sources.store import BATCH_ID, Store
 from orderlens.sources.tables import read_tables
-from orderlens.streaming import alerts, ingest, orders, sales, watch
+from orderlens.streaming import alerts, ingest, lookups, orders, sales, watch
 from tests.brute_force import ingest_counts
 from tests.odd_shop import ODD_SHOP, item, order, update
 from tests.support import assert_same_rows, defined_rows, final_plan, land, write_tables
@@ -183,6 +183,15 @@ def test_one_changed_order_writes_one_row_and_touches_no_other_file(store, tmp_p
     assert before < after and store.spark.read.parquet(*map(str, after - before)).count() == 1
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [(100, True), (10, True), (2, False)])
+def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, configure, monkeypatch, limit, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", limit)
+    found = lookups.rows_with_keys(spark.range(1000), spark.range(50).selectExpr("id % 5 AS id"), "id")
+    assert ("Broadcast" in final_plan(found)) == broadcasts
+    assert_same_rows(found, zip(range(5)))
+
+
 def test_a_batch_cuts_stored_tables_down_before_it_shuffles_them(store, tmp_path, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
     folder, plans, append = two_months(tmp_path), [], Store.append_batch
