@@ -60,6 +60,7 @@ def find_contamination(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     The columns are ``doc_id``, ``item_id``, the ``start`` and exclusive ``end`` of the best window in code points,
     its fingerprint's ``distance`` and its ``similarity``. Of equally similar windows the first is given.
     A repeated document is reported as often as it occurs. Other columns are not read.
+    A text of any length is searched whole, and an empty table gives an empty result.
     """
     found = (documents.select("doc_id", F.inline(matches)) for matches in benchmark.matches_by_block("text"))
     return reduce(DataFrame.union, found)

@@ -65,6 +65,7 @@ def label_lines(
     spread = by_line.agg(F.count_distinct("text_hash").alias("texts"))
     recurring = materialize(spread.where(F.col("texts") >= min_texts))
     entry = F.struct("number", "line", (F.col("quality") & F.isnull("texts")).alias("is_content"))
+    # Draws lie below 1, so they and the numbers of the mixed texts never meet.
     mixed_text = 1 + F.pmod(F.xxhash64("draw", quotient(F.col("number"), 2)), F.lit(max(sample.count(), 1)))
     twice = lines.join(recurring, "hash", "left").withColumn("place", F.explode(F.array("draw", mixed_text)))
     texts = twice.groupBy("place").agg(F.sort_array(F.collect_list(entry)).alias("all"))
@@ -96,6 +97,7 @@ def judge_lines(documents: DataFrame, model: LineModel, rules: QualityRules = Qu
 
     A document is kept if it did not fail and its content share reaches the limit. A null or blank text has zero
     for every figure and fails. Repeated rows are judged alike; columns with these names are replaced.
+    A text of any length is one chain, whose ties go to content. An empty table gives an empty result.
     """
     return with_fields(documents, map_texts("text", lambda texts: [_judge(t, model, rules) for t in texts], _RESULT))
 

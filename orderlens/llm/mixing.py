@@ -47,7 +47,8 @@ def plan_mix(
     A source's copies add up to its target rounded to a whole number, or to the nearest sum that the knapsack can
     reach, the lower of two equally near. Null is a source like any other. A source without a positive weight gets
     nothing, and repeated weights add up. A null or blank text has size 0 and comes with whole passes only.
-    Repeated rows are separate documents.
+    Repeated rows are separate documents, and one of any length is taken whole or not at all. Other columns
+    only enter the digest, whatever their names. An empty table gives an empty plan.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     sized = materialize(documents.select("doc_id", "source", size.alias("size"), row_digest().alias("digest")))

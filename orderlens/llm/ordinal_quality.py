@@ -98,6 +98,7 @@ def grade_documents(
     A document is kept if its tail probability reaches ``min_probability``. A null or blank text has null
     figures and is not kept. With no model the figures are null and every other text is kept, since
     nothing speaks against it. Repeated rows are graded alike; columns with these names are replaced.
+    A text of any length is graded by all its words, and an empty table gives an empty result.
     """
     return with_fields(documents, _grading(documents.sparkSession, model, min_grade, min_probability))
 

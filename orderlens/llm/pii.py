@@ -87,6 +87,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     Spans are sorted by kind (``PATTERN_KINDS``, then ``TAGGED_KINDS``) and start. The field never removes
     a pattern's span; where two labels are equally likely it takes the earlier, which is no entity. A null or
     empty text has no spans. Repeated rows are tagged alike, and a column named ``spans`` is replaced.
+    A text of any length is one field, and an empty table gives an empty result.
     """
     shared_tagger = share(documents.sparkSession, tagger)
     spans = map_texts("text", lambda texts: shared_tagger().tag([decode(text) for text in texts]), SPANS)

@@ -67,6 +67,7 @@ def find_secrets(documents: DataFrame, model: MarkovRatio, min_score: float = 12
     The kinds are ``assign``, ``access``, ``hex`` and ``random`` (a score of ``min_score`` or more). Spans of one
     kind never overlap, those of different kinds may. They are sorted by start, then by kind in that order.
     A null or empty text has none. Repeated rows are scanned alike, and a column named ``spans`` is replaced.
+    A text of any length is scanned whole, and an empty table gives an empty result.
     """
     text = or_empty("text")
     assignments = F.filter(

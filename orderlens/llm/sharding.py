@@ -17,7 +17,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, order_by: Sequenc
     ``Permutation(count, seed).position_of(row_number)``; its slot and shard are ``divmod(position, shards)``.
     So shards differ by at most one row, slots have no gaps, and anyone can compute where a row lies.
     Every copy of a repeated row gets a place of its own. With fewer rows than shards the last shards
-    stay empty. Columns with the added names are replaced.
+    stay empty, and an empty table gives an empty result. Null, empty and long texts are rows like any other.
+    Columns with the added names are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

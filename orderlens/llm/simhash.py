@@ -50,7 +50,8 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
 
     Fingerprints link if they differ in at most ``max_distance`` bits, so all null and blank texts are one
     group. Null ids take part but name no group; a group of only such rows has a null ``component_id``.
-    Repeated rows stay repeated. Other columns are not read.
+    Repeated rows stay repeated. Other columns are not read. Every shingle of a text of any length counts,
+    a bit with tied votes is clear, and an empty table gives an empty result.
     """
     members = _with_groups(documents.select("doc_id", "text"), settings)
     names = materialize(members.groupBy("group").agg(F.min("doc_id").alias("component_id")))

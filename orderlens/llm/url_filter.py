@@ -29,6 +29,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame) -
     Hosts are compared with A to Z in lower case, paths as they are. A null URL, or one without ``://``,
     has an empty host and path and is allowed. A rule's null path is the empty path; other entries with a
     null are ignored. Repeated pages are judged alike, and columns with the added names are replaced.
+    A URL may have any length. With empty lists every page is allowed, and no pages give an empty result.
     The result is exact as long as ``pages`` does not change between this call and reading the result.
     """
     rules = rules.select("verdict", _lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
