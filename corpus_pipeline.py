@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the ``labels`` and ``benchmark`` tables.
 All but the last return rows of ``docs`` unchanged. The last writes the shards and returns their index.
+
+In every stage a null text is an empty one, a long text is read whole, further columns may have any name, and an
+empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,29 +14,41 @@ from orderlens.sources.scratch import materialize, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop blank documents and those that are more likely junk or toxic than good."""
+    """Drop blank documents and those that are more likely junk or toxic than good.
+
+    A document at exactly even odds stays, and repeated rows fare alike. Without labels only blank ones go.
+    """
     model = queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return ordinal_quality.drop_low_grades(docs, model, min_grade=queries.GOOD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids come last, equal ids are decided by content, and a repeated row stays at most once.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item. Blank ones stay, and repeated rows fare alike."""
     benchmark = decontamination.Benchmark(queries.read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its target number of words."""
+    """Leave out or repeat documents until each source has its target number of words.
+
+    Null is a source of its own, repeated rows count separately, and a seeded draw decides between equal sizes.
+    """
     return mixing.apply_mix(docs, queries.plan_source_mix(docs))
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, keep the mix's repeats apart, and store the sequences in training order."""
+    """Tokenise every row, keep the mix's repeats apart, and store the sequences in training order.
+
+    An empty text is an end mark alone. Every copy of a repeated row is written.
+    """
     return queries.write_training_shards(docs, scatter_repeats=True)
 
 
