@@ -3,7 +3,8 @@
 If a fingerprint is cut into six blocks, two that differ in at most three bits agree on at least three whole blocks.
 So fingerprints are joined on each choice of three blocks, and only those that meet are compared (Manku et al.,
 "Detecting Near-Duplicates for Web Crawling", 2007). A key of three blocks has about 32 bits, which keeps chance
-meetings rare among billions of documents.
+meetings rare among billions of documents. Where near copies crowd a key all the same, the bits in which they differ
+are cut into blocks in turn, so that the comparisons grow with the crowd and not with its square.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from xxhash import xxh64_intdigest
 from orderlens.llm.components import connected_components, local_components
 from orderlens.llm.rows import pick_rows, row_digest
 from orderlens.llm.texts import map_texts
+from orderlens.operators.frames import stack
 from orderlens.session import task_count
 from orderlens.sources.scratch import materialize
 
@@ -28,12 +30,13 @@ _MAX_PENDING_LINKS = 200_000
 
 @dataclass(frozen=True)
 class SimHashSettings:
-    """What counts as a near copy, and how the search is cut up. The last two never change the result."""
+    """What counts as a near copy, and how the search is cut up. The last three never change the result."""
 
     shingle_words: int = 3
     max_distance: int = 3
     blocks_per_key: int = 3
     cell_size: int = 1024
+    crowd_size: int = 16_384
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -71,18 +74,17 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
 def close_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Links (``left``, ``right``) that connect distinct values of ``fingerprint`` exactly as all close pairs would.
 
-    The fingerprints that share a key are dealt into cells of about ``cell_size``, and each two cells of a key meet
-    in one joined row. So a crowded key is spread over many tasks, and none of its pairs is skipped. Tasks emit
-    a spanning forest of the pairs they verify, never the pairs themselves.
+    A key that more than ``crowd_size`` fingerprints share is replaced by longer keys. Those of any other key are dealt
+    into cells of about ``cell_size``, and each two cells of a key meet in one joined row, so no close pair is skipped.
+    Tasks emit a spanning forest of the pairs they verify, never the pairs themselves.
     """
     masks = [F.lit(mask).cast("long") for mask in _key_masks(settings)]
     keys = F.array(*(F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
     # Fingerprints are so small that a task would otherwise read, and multiply, many millions of them.
     spread = fingerprints.repartition(task_count(fingerprints.sparkSession), "fingerprint")
-    keyed = spread.select("fingerprint", F.explode(keys).alias("key"))
-    shared_keys = keyed.groupBy("key").count().where(F.col("count") > 1)
-    sizes = materialize(shared_keys.select("key", F.ceil(F.col("count") / settings.cell_size).alias("cells")))
-    dealt = keyed.join(sizes, "key").withColumn("cell", F.pmod(F.xxhash64("fingerprint"), F.col("cells")))
+    keyed = split_crowds(spread.select("fingerprint", F.explode(keys).alias("key")), settings)
+    sized = keyed.withColumn("cells", F.ceil(F.col("count") / settings.cell_size))
+    dealt = sized.withColumn("cell", F.pmod(F.xxhash64("fingerprint"), F.col("cells")))
     cells = dealt.groupBy("key", "cells", "cell").agg(F.collect_list("fingerprint").alias("members"))
     later, earlier = F.sequence("cell", F.col("cells") - 1), F.sequence(F.lit(0), "cell")
     place = ["key", "low", "high"]
@@ -93,6 +95,41 @@ def close_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSett
     return forests.distinct()
 
 
+def split_crowds(keyed: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+    """Rows of ``fingerprint`` and ``key`` with the key's ``count``, which lies between 2 and ``crowd_size``.
+
+    Close fingerprints that shared a key still share one. Each pass over the crowded keys fixes a share of the bits
+    that vary within them, and a key with few such bits has few members, so the passes are few.
+    """
+    # A larger crowd varies in enough bits to give every block one.
+    is_crowded = F.col("count") > max(settings.crowd_size, 1 << settings.max_distance)
+    settled = []
+    while True:
+        sizes = materialize(keyed.groupBy("key").count().where(F.col("count") > 1))
+        settled.append(keyed.join(sizes.where(~is_crowded), "key"))
+        crowds = sizes.where(is_crowded).select("key")
+        if crowds.isEmpty():
+            return stack(settled)
+        members = materialize(keyed.join(materialize(crowds), "key"))
+        keyed = materialize(_longer_keys(members, settings.max_distance + 1).distinct())
+
+
+def _longer_keys(members: DataFrame, blocks: int) -> DataFrame:
+    """Cut the bits that vary within each key into ``blocks``, and give every member a new key for each block."""
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("varying", place) == 1)
+
+    def with_bit(mask: Column, place: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    def mask_of(block: int) -> Column:
+        return F.aggregate(F.filter(places, lambda _, rank: rank % blocks == block), F.lit(0).cast("long"), with_bit)
+
+    masks = members.groupBy("key").agg(varying).select("key", F.array(*map(mask_of, range(blocks))).alias("masks"))
+    keys = F.transform("masks", lambda mask: F.xxhash64("key", mask, F.col("fingerprint").bitwiseAND(mask)))
+    return members.join(materialize(masks), "key").select("fingerprint", F.explode(keys).alias("key"))
+
+
 def _with_groups(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     """The rows with ``fingerprint`` and ``group`` in place of their text. Equal fingerprints are searched once."""
     marked = materialize(documents.withColumn("fingerprint", fingerprint("text", settings.shingle_words)).drop("text"))

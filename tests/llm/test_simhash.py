@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -7,7 +8,13 @@ from xxhash import xxh64_intdigest
 
 from orderlens.llm import queries
 from orderlens.llm.components import connected_components
-from orderlens.llm.simhash import SimHashSettings, close_links, drop_near_duplicates, near_duplicate_groups
+from orderlens.llm.simhash import (
+    SimHashSettings,
+    close_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    split_crowds,
+)
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -70,6 +77,34 @@ def test_a_crowd_of_near_copies_loses_no_link_and_yields_no_list_of_pairs(spark,
     assert len(links) < len(pairs) / 10
 
 
+def crowd_of_twins(size):
+    """Signed fingerprints that agree in their low 40 bits. Each has a twin three bits away, and few have others."""
+    chance = random.Random(size)
+    marks = [chance.getrandbits(24) << 40 for _ in range(size // 2)]
+    twins = [mark ^ sum(1 << bit for bit in chance.sample(range(40, 64), 3)) for mark in marks]
+    return sorted({mark - 2**63 for mark in marks + twins})
+
+
+def test_a_crowded_key_is_split_until_it_is_small_and_close_pairs_still_meet(spark):
+    marks = crowd_of_twins(2000)
+    keyed = frame(spark, [(mark, 0) for mark in marks + marks[:1] * 50], "fingerprint long, key long")
+    rows, keys = split_crowds(keyed, SimHashSettings(crowd_size=20)).collect(), defaultdict(set)
+    for row in rows:
+        keys[row.fingerprint].add(row.key)
+    sizes = Counter(row.key for row in rows)
+    assert all(2 <= sizes[row.key] == row["count"] <= 20 for row in rows)
+    assert sum(size**2 for size in sizes.values()) < len(marks) ** 2 / 20
+    assert all(keys[marks[one]] & keys[marks[other]] for one, other in close_pairs(marks))
+
+
+def test_splitting_crowds_leaves_the_groups_as_they_are(spark):
+    marks = crowd_of_twins(1000)
+    expected = groups_of(marks, [(marks[one], marks[other]) for one, other in close_pairs(marks)])
+    settings = SimHashSettings(blocks_per_key=1, cell_size=4, crowd_size=1)
+    assert len(expected) > 300
+    assert groups_of(marks, close_links(frame(spark, zip(marks), "fingerprint long"), settings).collect()) == expected
+
+
 @pytest.mark.parametrize("links_per_task", [30, 10**6])
 def test_long_chains_and_large_stars_are_one_component_each(spark, links_per_task):
     links = [*pairwise(range(400)), *((1000, leaf) for leaf in range(1001, 1400)), (2000, 2001), (2001, 2000), (9, 9)]
