@@ -29,6 +29,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it, by an associative operation under which 0 changes nothing.
+
+    The reach doubles in each pass. Appending to an array one by one would take quadratic time.
+    """
+
+    def widen(totals: Column, doublings: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), doublings)
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0))))
+
+    return let(numbers, lambda each: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(each)).cast("int")), each, widen))
+
+
 def constant_array(numbers: Iterable[float], element_type: str) -> Column:
     """At least one number as a single array constant. ``lit`` would call the JVM once for each element."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
@@ -45,16 +58,26 @@ def describe_spans(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with ``[kind]`` in place of each span. Spans that overlap are replaced as one; null stays null."""
-
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        marked = F.concat(done["text"], gap, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.when(span["start"] >= done["end"], marked).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
-
-    in_order = F.array_sort(spans, lambda left, right: left["start"] - right["start"])
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(in_order, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    """The text with ``[kind]`` in place of each span. Spans that overlap are replaced as one; null stays null.
+
+    The text is cut into characters once, because ``substring`` would count them from its start for every span.
+    """
+
+    def replace(characters: Column, in_order: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to(span: Column, index: Column) -> Column:
+            done = F.coalesce(F.get(covered, index - 1), F.lit(0))
+            marked = F.concat(between(done, span["start"]), F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= done, marked)
+
+        rest = between(F.array_max(covered), F.size(characters))
+        return F.concat(F.array_join(F.transform(in_order, up_to), ""), rest)
+
+    def with_sorted(in_order: Column) -> Column:
+        ends = running(in_order["end"], F.greatest)
+        return let(F.split(text, ""), lambda characters: let(ends, lambda upto: replace(characters, in_order, upto)))
+
+    by_start = F.array_sort(spans, lambda left, right: left["start"] - right["start"])
+    return F.when(F.size(spans) == 0, text).otherwise(let(by_start, with_sorted))

@@ -5,6 +5,7 @@ Markov chains, one of random strings and one of ordinary identifiers, and report
 """
 
 import math
+import operator
 import string
 from collections import Counter
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.expressions import constant_array, let, or_empty
+from orderlens.llm.expressions import constant_array, let, or_empty, running
 from orderlens.llm.rows import bounded_sample
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -103,20 +104,10 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = _running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
+        ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
         return F.when(F.size(values) > 0, F.zip_with(values, ends, as_match)).otherwise(F.array())
 
     def as_match(value: Column, end: Column) -> Column:
         return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
-
-
-def _running_sums(numbers: Column) -> Column:
-    """Prefix sums by doubling the reach. Appending to an array one by one would take quadratic time."""
-
-    def widen(sums: Column, doublings: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), doublings)
-        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
-
-    return let(numbers, lambda each: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(each)).cast("int")), each, widen))
