@@ -7,10 +7,20 @@ In every stage a null text is an empty one, a long text is read whole, further c
 empty table gives an empty result.
 """
 
+import logging
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import decontamination, mixing, ordinal_quality, queries, simhash
-from orderlens.sources.scratch import materialize, scratch_scope
+from orderlens.llm import cli, decontamination, mixing, ordinal_quality, queries, simhash
+from orderlens.llm.shard_files import MANIFEST_FILE
+from orderlens.session import build_session
+from orderlens.sources import files
+from orderlens.sources.scratch import scratch_scope, temporarily
+from orderlens.sources.store import Store
+
+log = logging.getLogger(__name__)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +54,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mix(docs, queries.plan_source_mix(docs))
 
 
-def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Tokenise every row, keep the mix's repeats apart, and store the sequences in training order.
 
     An empty text is an end mark alone. Every copy of a repeated row is written.
     """
-    return queries.write_training_shards(docs, scatter_repeats=True)
+    return queries.write_training_shards(docs, folder, scatter_repeats=True)
 
 
 STAGES = [
@@ -64,11 +74,46 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, storing each result as Parquet for the next to read.
 
+    A result is released as soon as the next is stored, so scratch space never holds more than two of them.
     An empty table passes through every stage and gives an empty index.
     """
     *selecting, writing = (stage for _, stage in STAGES)
-    with scratch_scope():
-        docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_table(spark, sf_dir, "documents")
+    with ExitStack() as latest:
         for stage in selecting:
-            docs = materialize(stage(spark, docs, sf_dir))
+            with latest.pop_all(), scratch_scope():
+                docs = latest.enter_context(temporarily(stage(spark, docs, sf_dir)))
         return writing(spark, docs, sf_dir)
+
+
+def run_into(store: Store, sf_dir: str) -> str:
+    """Like :func:`run`, but keep each result as a table named for its stage, and return the folder of the shards.
+
+    A stage whose result is complete is skipped, so the same call resumes a stopped run, and other
+    input needs another store. Every attempt at the last stage writes into a new folder ``shards-<number>``.
+    """
+    spark = store.spark
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        if not store.has(name):
+            with scratch_scope():
+                store.write(name, stage(spark, docs, sf_dir))
+        taken_in, docs = docs.count(), store.read(name)
+        log.info("%s: %d documents in, %d out", name, taken_in, docs.count())
+    attempt = files.count_matches(spark, f"{store.root}/shards-*")
+    if not files.read_marker(spark, f"{store.root}/shards-{attempt}/{MANIFEST_FILE}"):
+        attempt += 1
+        write_token_shards(spark, docs, sf_dir, f"{store.root}/shards-{attempt}")
+    return f"{store.root}/shards-{attempt}"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn raw documents into token shards, or resume doing so, and print the folder of the shards."""
+    args = cli.folder_parser("corpus_pipeline.py", main.__doc__).parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    print(run_into(Store(build_session(args.master), args.output), args.data))
+
+
+if __name__ == "__main__":
+    main()

@@ -148,12 +148,12 @@ def plan_source_mix(documents: DataFrame) -> DataFrame:
     return mixing.plan_mix(documents, weights, MIX_BUDGET_SHARE, MIX_MAX_PASSES)
 
 
-def write_training_shards(documents: DataFrame, scatter_repeats: bool = False) -> DataFrame:
-    """Write token shards into a new folder ``token-shards-*`` of the shared folder, and return their index.
+def write_training_shards(documents: DataFrame, folder: str | None = None, scatter_repeats: bool = False) -> DataFrame:
+    """Write token shards into ``folder``, or a new ``token-shards-*`` in the shared folder, and return their index.
 
-    The index's ``inputFiles()`` show that folder. It outlasts the application if ``spark.checkpoint.dir`` is set.
+    The index's ``inputFiles()`` show the latter. It outlasts the application if ``spark.checkpoint.dir`` is set.
     """
-    folder = f"{shared_folder(documents.sparkSession).rstrip('/')}/token-shards-{uuid4().hex}"
+    folder = folder or f"{shared_folder(documents.sparkSession).rstrip('/')}/token-shards-{uuid4().hex}"
     return token_shards.write_token_shards(documents, folder, Vocabulary.load(), scatter_repeats=scatter_repeats)
 
 
