@@ -96,7 +96,7 @@ def _report(args: Args) -> DataFrame:
 
 def _stream(args: Args) -> None:
     """Run a stream on the Parquet files that arrive in a folder."""
-    STREAMS[args.name](_store(args), args.data, args.every).awaitTermination()
+    STREAMS[args.name](_store(args), args.data, args.every, args.settings).awaitTermination()
 
 
 def _query(args: Args) -> DataFrame:
@@ -176,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     command("update", _update, "--output --updates", "--settings")
     command("renew", _renew, "--output --updates", "--settings")
     command("report", _report, "--output", "--state", names=REPORTS)
-    command("stream", _stream, "--output --data", "--every", names=STREAMS)
+    command("stream", _stream, "--output --data", "--every --settings", names=STREAMS)
     command("query", _query, "--data", "--output", names=all_queries())
     command("list", _list)
     return parser

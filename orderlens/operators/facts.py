@@ -124,6 +124,11 @@ def sold_items(
     return join_items(*_sides(tables, attributes, statuses))
 
 
+def sales_under(tables: Tables, settings: CleanSettings) -> DataFrame:
+    """:func:`sold_items` by the statuses and the time format of ``settings``."""
+    return sold_items(with_parsed_times(tables, settings.time_format), statuses=settings.statuses)
+
+
 def per_order(items: DataFrame, keys: Sequence[str] = (), **measures: Column) -> DataFrame:
     """Reduce item rows to one row per order and ``keys``: ``revenue``, ``item_count`` and ``measures``."""
     measures = {"revenue": money_sum("revenue"), "item_count": F.count("*"), **measures}

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.operators.facts import join_items, priced_items, sold_items, sold_orders
+from orderlens.operators.facts import join_items, priced_items, sales_under, sold_orders
 from orderlens.operators.fences import Fences
 from orderlens.operators.isolation import IsolationForest, feature_points, fit_forest
 from orderlens.operators.thresholds import fences_before
-from orderlens.settings import FENCE_MULTIPLIER, AnomalySettings
+from orderlens.settings import FENCE_MULTIPLIER, AnomalySettings, CleanSettings, Settings
 from orderlens.sources.merge import partitions_of
 from orderlens.sources.store import Store
 from orderlens.sources.tables import Tables
@@ -28,7 +28,7 @@ def save_fences(store: Store, sales: DataFrame, orders: DataFrame, multiplier: f
     store.write(FENCE_TABLE, fences_before(sales, sold_orders(orders), multiplier))
 
 
-def add_missing_fences(store: Store, tables: Tables, sold: DataFrame, multiplier: float = FENCE_MULTIPLIER) -> None:
+def add_missing_fences(store: Store, tables: Tables, sold: DataFrame, settings: Settings = Settings()) -> None:
     """Measure and store the fences of those months of the ``sold`` orders that have none yet.
 
     Stored fences never change, so a replay judges alike. A month without earlier sales gets none.
@@ -37,13 +37,13 @@ def add_missing_fences(store: Store, tables: Tables, sold: DataFrame, multiplier
     unfenced = sold if stored is None else sold.join(stored, "year_month", "left_anti")
     missing, month = partitions_of("year_month", unfenced), F.col("year_month")
     if missing or stored is None:
-        earlier_sales = sold_items(tables).where(month < max(missing, default=""))
-        added = fences_before(earlier_sales, sold, multiplier).where(month.isin(missing))
+        earlier_sales = sales_under(tables, settings.clean).where(month < max(missing, default=""))
+        added = fences_before(earlier_sales, sold, settings.anomaly.fence_multiplier).where(month.isin(missing))
         store.write(FENCE_TABLE, added if stored is None else stored.unionByName(added))
 
 
 def start_price_alerts(
-    store: Store, items: DataFrame, tables: Tables, every: str | None = None, multiplier: float = FENCE_MULTIPLIER
+    store: Store, items: DataFrame, tables: Tables, every: str | None = None, settings: Settings = Settings()
 ) -> StreamingQuery:
     """Append one alert for each item line priced outside the fences of its purchase month.
 
@@ -53,8 +53,8 @@ def start_price_alerts(
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         current = tables.reopened()
-        open_items, sold = meet_orders(store, ALERT_TABLE, batch, current["shop_orders"], batch_id)
-        add_missing_fences(store, current, sold, multiplier)
+        open_items, sold = meet_orders(store, ALERT_TABLE, batch, current["shop_orders"], batch_id, settings.clean)
+        add_missing_fences(store, current, sold, settings)
         alerts = (
             join_items(open_items, sold.join(store.read(FENCE_TABLE), "year_month"))
             .where(Fences.in_row().outside("price"))
@@ -73,13 +73,16 @@ def save_forest(store: Store, sales: DataFrame, settings: AnomalySettings = Anom
     store.write(FOREST_TABLE, forest.to_frame(store.spark))
 
 
-def start_isolation_scoring(store: Store, items: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
+def start_isolation_scoring(
+    store: Store, items: DataFrame, tables: Tables, every: str | None = None, settings: CleanSettings = CleanSettings()
+) -> StreamingQuery:
     """Append every sold item with its score and flag from the saved forest, as soon as its order is stored."""
     forest = IsolationForest.from_frame(store.read(FOREST_TABLE))
     columns = [*_LINE, "price", "freight_value"]
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        sales = join_items(*meet_orders(store, SCORE_TABLE, batch, tables.reopened()["shop_orders"], batch_id))
+        orders = tables.reopened()["shop_orders"]
+        sales = join_items(*meet_orders(store, SCORE_TABLE, batch, orders, batch_id, settings))
         scored = forest.transform(sales).select(*columns, "isolation_score", "score_cut", "iso_anomaly")
         store.append_batch(SCORE_TABLE, scored, batch_id)
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.facts import sold_orders
+from orderlens.operators.facts import parse_order_times, sold_orders
 from orderlens.operators.frames import with_known
+from orderlens.settings import CleanSettings
 from orderlens.sources.schemas import PURCHASE_TIME
 from orderlens.sources.scratch import materialize
 from orderlens.sources.store import Store
@@ -28,7 +29,7 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def meet_orders(
-    store: Store, stream: str, items: DataFrame, orders: DataFrame, batch_id: int
+    store: Store, stream: str, items: DataFrame, orders: DataFrame, batch_id: int, settings: CleanSettings
 ) -> tuple[DataFrame, DataFrame]:
     """A micro-batch's items together with those that were waiting, and the sold orders among theirs.
 
@@ -41,4 +42,4 @@ def meet_orders(
         items = items.unionByName(store.read(before))
     found = materialize(rows_with_keys(orders.select(*ORDER_COLUMNS), items, "order_id"))
     store.write(after, items.join(found, "order_id", "left_anti"))
-    return items, sold_orders(found)
+    return items, sold_orders(parse_order_times(found, settings.time_format), settings.statuses)

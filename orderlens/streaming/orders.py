@@ -14,6 +14,7 @@ from orderlens.functions.numbers import money_sum, nan_to_null, to_cents
 from orderlens.operators.facts import has_sold_status, priced_items
 from orderlens.operators.frames import stack
 from orderlens.operators.updates import newest
+from orderlens.settings import CleanSettings
 from orderlens.sources.change_log import ChangeLog
 from orderlens.sources.store import Store
 from orderlens.streaming.runtime import drop_repeats, start
@@ -29,14 +30,16 @@ def balance_log(store: Store) -> ChangeLog:
     return ChangeLog(store, "open_balances", "order_id")
 
 
-def start_order_statuses(store: Store, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_order_statuses(
+    store: Store, updates: DataFrame, every: str | None = None, settings: CleanSettings = CleanSettings()
+) -> StreamingQuery:
     """Keep each order's latest update, whether its status counts as a sale, and its number of updates."""
     distinct = drop_repeats(updates.select("order_id", "update_id", "changed_at", "order_status"), ["update_id"])
     statuses = (
         distinct.groupBy("order_id")
         .agg(newest("order_status").alias("latest"), F.count("*").alias("update_count"))
         .select("order_id", "latest.*", "update_count")
-        .select(*distinct.columns, has_sold_status().alias("status_kept"), "update_count")
+        .select(*distinct.columns, has_sold_status(settings.statuses).alias("status_kept"), "update_count")
     )
     log = status_log(store)
     return start(store, log.name, statuses, log.append, every)

@@ -14,6 +14,7 @@ from orderlens.operators.facts import (
     with_customer,
 )
 from orderlens.operators.frames import stack, with_known
+from orderlens.settings import CleanSettings
 from orderlens.sources.schemas import CATEGORY, STATE
 from orderlens.sources.store import BATCH_ID, Store
 from orderlens.sources.tables import Tables
@@ -39,7 +40,12 @@ _COUNTED_SALES = "counted_sales"
 
 
 def start_fact_rows(
-    store: Store, orders: DataFrame, items: DataFrame, tables: Tables, every: str | None = None
+    store: Store,
+    orders: DataFrame,
+    items: DataFrame,
+    tables: Tables,
+    every: str | None = None,
+    settings: CleanSettings = CleanSettings(),
 ) -> StreamingQuery:
     """Append a fact row in the micro-batch that brings the later of an item and its order.
 
@@ -52,8 +58,9 @@ def start_fact_rows(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new_orders, new_items = (with_known(batch, [side]).select(f"{side}.*") for side in ("order", "item"))
-        store.append_batch(_ARRIVED_ORDERS, parse_order_times(new_orders), batch_id)
-        open_items, sold = meet_orders(store, LIVE_FACT_TABLE, new_items, store.read(_ARRIVED_ORDERS), batch_id)
+        store.append_batch(_ARRIVED_ORDERS, parse_order_times(new_orders, settings.time_format), batch_id)
+        arrived = store.read(_ARRIVED_ORDERS)
+        open_items, sold = meet_orders(store, LIVE_FACT_TABLE, new_items, arrived, batch_id, settings)
         current = tables.reopened()
         needed = current.replacing(
             customers=rows_with_keys(current["customers"], sold, "customer_id"),
@@ -65,7 +72,9 @@ def start_fact_rows(
     return start(store, LIVE_FACT_TABLE, arrivals, match, every)
 
 
-def start_monthly_revenue(store: Store, items: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
+def start_monthly_revenue(
+    store: Store, items: DataFrame, tables: Tables, every: str | None = None, settings: CleanSettings = CleanSettings()
+) -> StreamingQuery:
     """Keep revenue, items and exact distinct orders per month and state up to date.
 
     An item waits until its order is stored, and an order is counted with the first of its items.
@@ -76,7 +85,7 @@ def start_monthly_revenue(store: Store, items: DataFrame, tables: Tables, every:
         totals = store.read(LIVE_REVENUE_TABLE) if store.has(LIVE_REVENUE_TABLE) else None
         if totals is not None and not totals.where(F.col(BATCH_ID) >= batch_id).isEmpty():
             return
-        added = _count_sales(store, batch, batch_id, tables.reopened())
+        added = _count_sales(store, batch, batch_id, tables.reopened(), settings)
         groups = (added if totals is None else stack([totals, added])).groupBy("year_month", STATE)
         updated = groups.agg(
             money_sum("revenue").alias("revenue"),
@@ -89,9 +98,9 @@ def start_monthly_revenue(store: Store, items: DataFrame, tables: Tables, every:
     return start(store, LIVE_REVENUE_TABLE, priced_items(items).select("order_id", "revenue"), add_up, every)
 
 
-def _count_sales(store: Store, items: DataFrame, batch_id: int, tables: Tables) -> DataFrame:
+def _count_sales(store: Store, items: DataFrame, batch_id: int, tables: Tables, settings: CleanSettings) -> DataFrame:
     """Note and return a micro-batch's sales per order. ``order_count`` is 0 for an order counted before."""
-    open_items, sold = meet_orders(store, LIVE_REVENUE_TABLE, items, tables["shop_orders"], batch_id)
+    open_items, sold = meet_orders(store, LIVE_REVENUE_TABLE, items, tables["shop_orders"], batch_id, settings)
     sales = per_order(open_items).join(sold, "order_id").withColumn("order_count", F.lit(1))
     earlier = rows_with_keys(earlier_rows(store, _COUNTED_SALES, batch_id, like=sales), sold, "order_id")
     counted = earlier.where(F.col("order_count") == 1).select("order_id", F.lit(0).alias("recount"))

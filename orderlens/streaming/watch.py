@@ -1,50 +1,58 @@
-"""Each stream, started on the raw tables that arrive in one folder."""
+"""Each stream, started on the raw tables that arrive in one folder.
+
+All take the ``settings`` of the batch stages, so that both agree on what a sale and an anomaly are; records and
+balances depend on none of them. Settings that change between two starts hold for the rows that are judged from then on.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.operators.facts import sold_items
+from orderlens.operators.facts import sales_under
+from orderlens.settings import Settings
 from orderlens.sources.store import Store
 from orderlens.sources.tables import read_tables
 from orderlens.streaming import alerts, ingest, orders, sales
 from orderlens.streaming.runtime import read_stream, woken_by
 
 
-def records(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
+def records(store: Store, folder: str, every: str | None = None, settings: Settings = Settings()) -> StreamingQuery:
     """Route arriving CSV records to their tables or to the quarantine."""
     return ingest.start_record_ingest(store, read_stream(store.spark, folder, "csv_records"), every)
 
 
-def facts(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
+def facts(store: Store, folder: str, every: str | None = None, settings: Settings = Settings()) -> StreamingQuery:
     """Build fact rows from arriving orders and items."""
     headers, items = (read_stream(store.spark, folder, table) for table in ("shop_orders", "order_items"))
-    return sales.start_fact_rows(store, headers, items, read_tables(store.spark, folder), every)
+    return sales.start_fact_rows(store, headers, items, read_tables(store.spark, folder), every, settings.clean)
 
 
-def revenue(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
+def revenue(store: Store, folder: str, every: str | None = None, settings: Settings = Settings()) -> StreamingQuery:
     """Keep revenue per month and state current as items arrive."""
-    return sales.start_monthly_revenue(store, _items(store, folder), read_tables(store.spark, folder), every)
+    tables = read_tables(store.spark, folder)
+    return sales.start_monthly_revenue(store, _items(store, folder), tables, every, settings.clean)
 
 
-def price_alerts(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
+def price_alerts(
+    store: Store, folder: str, every: str | None = None, settings: Settings = Settings()
+) -> StreamingQuery:
     """Alert on prices that are unusual against the months before their purchase."""
-    return alerts.start_price_alerts(store, _items(store, folder), read_tables(store.spark, folder), every)
+    return alerts.start_price_alerts(store, _items(store, folder), read_tables(store.spark, folder), every, settings)
 
 
-def scores(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
+def scores(store: Store, folder: str, every: str | None = None, settings: Settings = Settings()) -> StreamingQuery:
     """Score arriving items. The forest is trained at the first start and kept from then on."""
     tables = read_tables(store.spark, folder)
     if not store.has(alerts.FOREST_TABLE):
-        alerts.save_forest(store, sold_items(tables))
-    return alerts.start_isolation_scoring(store, _items(store, folder), tables, every)
+        alerts.save_forest(store, sales_under(tables, settings.clean), settings.anomaly)
+    return alerts.start_isolation_scoring(store, _items(store, folder), tables, every, settings.clean)
 
 
-def statuses(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
+def statuses(store: Store, folder: str, every: str | None = None, settings: Settings = Settings()) -> StreamingQuery:
     """Keep each order's current status as updates arrive."""
-    return orders.start_order_statuses(store, read_stream(store.spark, folder, "order_updates"), every)
+    return orders.start_order_statuses(store, read_stream(store.spark, folder, "order_updates"), every, settings.clean)
 
 
-def balances(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
+def balances(store: Store, folder: str, every: str | None = None, settings: Settings = Settings()) -> StreamingQuery:
     """Keep the open balances as items and payments arrive."""
     items, payments = (read_stream(store.spark, folder, table) for table in ("order_items", "order_payments"))
     return orders.start_open_balances(store, items, payments, every)

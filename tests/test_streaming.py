@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batching and the stops."""
 
+import json
 import re
 from pathlib import Path
 
@@ -165,6 +166,33 @@ def test_an_item_waits_for_its_order(store, tmp_path, run_and_stop, start, table
     assert store.read(table).selectExpr(measure).first()[0] == expected
 
 
+@pytest.mark.parametrize(
+    ("stream", "table", "measure", "expected"),
+    [
+        ("facts", sales.LIVE_FACT_TABLE, "struct(count(*), max(year_month))", (6, "2024-02")),
+        ("revenue", sales.LIVE_REVENUE_TABLE, "struct(sum(revenue), max(year_month))", (77.0, "2024-02")),
+        ("price_alerts", alerts.ALERT_TABLE, "struct(count(*), max(price), max(upper_fence))", (1, 17.0, 16.0)),
+        ("scores", alerts.SCORE_TABLE, "struct(count(isolation_score), count_if(iso_anomaly) > 1)", (6, True)),
+        ("statuses", "order_statuses_changes", "struct(count(*), every(status_kept))", (1, True)),
+    ],
+    ids=["facts", "revenue", "alerts", "scores", "statuses"],
+)
+def test_a_stream_follows_the_settings_of_the_stages(store, tmp_path, stream, table, measure, expected):
+    headers = [order(f"m{month}", None, "paid", f"13/0{month}/2024 10:00") for month in (1, 2)]
+    lines = [item("m1", line, "p", "s", 10.0 + line, 0.0) for line in range(5)]
+    shop = {
+        "shop_orders": [*headers, order("unsold", None, "shipped", "14/02/2024 10:00")],
+        "order_items": [*lines, item("m2", 1, "p", "s", 17.0, 0.0), item("unsold", 1, "p", "s", 900.0, 0.0)],
+        "order_updates": [update(1, 9, "m1", "c1", "paid", "13/01/2024 10:00")],
+    }
+    clean = {"statuses": ["paid"], "time_format": "dd/MM/yyyy HH:mm"}
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"clean": clean, "anomaly": {"fence_multiplier": 1.5, "contamination": 0.5}}))
+    folder = write_tables(tmp_path / "landing", shop)
+    cli.main(["stream", stream, "--data", folder, "--output", store.root, "--settings", str(settings)])
+    assert tuple(store.read(table).selectExpr(measure).first()[0]) == expected
+
+
 @pytest.mark.parametrize(
     ("start", "table", "row"),
     [
