@@ -52,15 +52,16 @@ class BloomCascade:
         return key.isNotNull() & listed
 
 
+@scratch_scope()
 def build_cascade(listed: DataFrame, universe: DataFrame, max_level_bytes: int = 32 << 20) -> BloomCascade:
     """The cascade for the ``key`` column of ``listed``, exact for the ``key`` column of ``universe``.
 
     Null and repeated keys are ignored, and an empty list gives a cascade that contains nothing. The universe
     is scanned twice and only its keys that pass level 0 are shuffled. Only bits reach the application: a list
     whose first level would exceed ``max_level_bytes`` (some ten million keys by default) is refused, and has
-    to be split into several cascades.
+    to be split into several cascades. Each level's keys are stored, so the work shrinks from level to level.
     """
-    listed, universe = listed.select("key").dropna().distinct(), universe.select("key").dropna()
+    listed, universe = materialize(listed.select("key").dropna().distinct()), universe.select("key").dropna()
     count = listed.count()
     if not count:
         return BloomCascade(())
@@ -68,15 +69,12 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_level_bytes: int =
     ratio = universe.agg(F.approx_count_distinct("key")).first()[0] / count
     levels = [_build_level(listed, count, 0, round(math.log2(max(ratio, 2))), max_level_bytes)]
     suspects = universe.where(levels[0].accepts(F.col("key"))).withColumn("listed", F.lit(False))
-    with scratch_scope():
-        both = suspects.union(listed.withColumn("listed", F.lit(True)))
-        undecided = materialize(both.groupBy("key").agg(F.max("listed").alias("listed")))
-        while True:
-            mistaken = undecided.where(F.col("listed") == (len(levels) % 2 == 0))
-            if not (count := mistaken.count()):
-                return BloomCascade(tuple(levels))
-            levels.append(_build_level(mistaken, count, len(levels), _LATER_LEVEL_HASHES, max_level_bytes))
-            undecided = undecided.where(levels[-1].accepts(F.col("key")))
+    both = suspects.union(listed.withColumn("listed", F.lit(True))).groupBy("key").agg(F.max("listed").alias("listed"))
+    held, mistaken = listed, materialize(both.where(~F.col("listed")).select("key"))
+    while count := mistaken.count():
+        levels.append(_build_level(mistaken, count, len(levels), _LATER_LEVEL_HASHES, max_level_bytes))
+        held, mistaken = mistaken, materialize(held.where(levels[-1].accepts(F.col("key"))))
+    return BloomCascade(tuple(levels))
 
 
 def _position(key: Column, depth: int, probe: Column, bit_count: int) -> Column:
@@ -87,8 +85,7 @@ def _build_level(keys: DataFrame, count: int, depth: int, hashes: int, max_bytes
     size = 8 * math.ceil(count * hashes / math.log(2) / 64)
     if size > max_bytes:
         raise ValueError(f"{count} keys need a filter of {size} bytes, more than the {max_bytes} allowed.")
-    probes = F.sequence(F.lit(1), F.lit(hashes))
-    positions = F.transform(probes, lambda probe: _position(F.col("key"), depth, probe, 8 * size))
+    positions = F.array(*(_position(F.col("key"), depth, F.lit(probe + 1), 8 * size) for probe in range(hashes)))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % 64)
     words = keys.select(F.explode(positions).alias("position")).groupBy(F.shiftright("position", 6)).agg(F.bit_or(bit))
     bits = bytearray(size)

@@ -48,6 +48,13 @@ def test_a_cascade_is_exact_over_its_universe_and_small(spark):
     assert len(cascade.levels) >= 3 and sum(len(level.bits) for level in cascade.levels) < 2.5 * 2000
 
 
+def test_a_list_may_be_far_longer_than_the_universe(spark):
+    keys = spark.range(60_000).select("id", F.format_string("key%d", "id").alias("key"))
+    universe = keys.where("id < 3000")
+    cascade = build_cascade(keys.where("id % 3 = 0"), universe)
+    assert universe.where(cascade.contains(F.col("key")) != (F.col("id") % 3 == 0)).isEmpty()
+
+
 def test_a_list_beyond_the_size_bound_is_refused(spark):
     keys = spark.range(1000).select(F.col("id").cast("string").alias("key"))
     with pytest.raises(ValueError, match="allowed"):
