@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import total
 from orderlens.jobs import FACT_TABLE
-from orderlens.operators.facts import build_fact_orders, price_census
+from orderlens.operators.facts import ItemSides, build_fact_orders, price_census
 from orderlens.operators.updates import VERSION_COLUMNS
 from orderlens.session import run_together
 from orderlens.settings import CleanSettings
@@ -28,28 +28,39 @@ def stored_tables(store: Store) -> Tables:
 
 @scratch_scope()
 def store_facts(
-    store: Store, tables: Tables, settings: CleanSettings = CleanSettings(), census: DataFrame | None = None
+    store: Store,
+    tables: Tables,
+    settings: CleanSettings = CleanSettings(),
+    census: DataFrame | None = None,
+    items: ItemSides | None = None,
 ) -> None:
     """Build the fact table and replace the stored one."""
-    store.write(FACT_TABLE, build_fact_orders(tables, settings, census), "year_month" if settings.by_month else None)
+    fact = build_fact_orders(tables, settings, census, items)
+    store.write(FACT_TABLE, fact, "year_month" if settings.by_month else None)
 
 
 @scratch_scope()
-def run(store: Store, settings: CleanSettings = CleanSettings(), tables: Tables | None = None) -> Row:
+def run(
+    store: Store,
+    settings: CleanSettings = CleanSettings(),
+    tables: Tables | None = None,
+    items: ItemSides | None = None,
+) -> Row:
     """Store and export the fact table, and return how many rows were joined, had a purchase time, and were kept.
 
     The raw tables are the store's own unless others are given. If no purchase time fits the time format,
     which nearly always means that the export uses another one, a warning says so.
+    Runs that differ only in their orders and settings can share ``items``; see ``facts.shared_items``.
     """
     tables = tables or stored_tables(store)
-    census = price_census(tables, settings)
+    census = price_census(tables, settings, items)
     totals = census.agg(
         total("rows").alias("joined_rows"),
         total("rows", F.col("is_dated")).alias("dated_rows"),
         total("rows", F.isnotnull("sold_price")).alias("fact_rows"),
     )
-    counts, _ = run_together(store.spark, totals.first, lambda: store_facts(store, tables, settings, census))
-    store.export(FACT_TABLE)
+    counts, _ = run_together(store.spark, totals.first, lambda: store_facts(store, tables, settings, census, items))
+    store.export(FACT_TABLE, gzip=settings.gzip_export)
     log.info("Joined %d rows and kept %d", counts["joined_rows"], counts["fact_rows"])
     if counts["joined_rows"] and not counts["dated_rows"]:
         log.warning("No purchase time is written as %s, so there are no facts; set time_format", settings.time_format)

@@ -41,7 +41,7 @@ def renew(store: Store, updates: DataFrame, settings: Settings = Settings()) ->
     run(store, updates, settings.clean)
     run_together(
         store.spark,
-        lambda: store.export(FACT_TABLE),
+        lambda: store.export(FACT_TABLE, gzip=settings.clean.gzip_export),
         lambda: anomaly.run(store, settings.anomaly),
         lambda: forecast.run(store, settings.forecast),
     )

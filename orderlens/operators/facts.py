@@ -2,27 +2,49 @@
 
 Both sides are cleaned and given their attributes while they are still narrow, and they meet in
 one last join. No join carries a broadcast hint: Spark broadcasts a table that it measures as
-small and shuffles any other, and the joins are arranged so that it can split a hot key.
+small and shuffles any other, and the joins are arranged so that it can split a hot key. Ids are
+most of what the fact table's joins move, so they go through them packed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.ids import pack_id, unpack_id
 from orderlens.functions.numbers import money_sum, nan_to_null
 from orderlens.functions.times import month_of, parse_time
 from orderlens.operators.frames import stack, with_known
 from orderlens.operators.quantiles import quantiles_of_counts, value_counts
-from orderlens.session import check_hot_key_splitting
+from orderlens.session import check_hot_key_splitting, task_count
 from orderlens.settings import OUTLIER_QUANTILE, SOLD_STATUSES, TIME_FORMAT, CleanSettings
 from orderlens.sources.schemas import CATEGORY, ORDER_TIMES, PURCHASE_TIME, STATE
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import cached, materialize
 from orderlens.sources.tables import Tables
 
 CUSTOMER_COLUMNS = (STATE, "customer_city")
 CATEGORY_COLUMNS = ("product_category_name", CATEGORY)
 
+# The fact table's ids, and the raw tables that hold each.
+_ID_TABLES = {
+    "order_id": ("shop_orders", "order_items", "order_payments"),
+    "customer_id": ("shop_orders", "customers"),
+    "product_id": ("order_items", "products"),
+    "seller_id": ("order_items",),
+}
+
+# An order with more items than this must stay free to be split among tasks.
+MAX_UNSPLIT_ITEMS = 100_000
+
+
+class ItemSides(NamedTuple):
+    """The items, with packed ids, as they meet their orders: ``prices`` in the census and ``details`` in the facts."""
+
+    prices: DataFrame
+    details: DataFrame
+
 
 def has_sold_status(statuses: Sequence[str] = SOLD_STATUSES) -> Column:
     """Whether an order's status counts as a sale; never null."""
@@ -52,11 +74,10 @@ def with_parsed_times(tables: Tables, time_format: str) -> Tables:
 
 def sold_orders(orders: DataFrame, statuses: Sequence[str] = SOLD_STATUSES) -> DataFrame:
     """The orders with a sold status and a valid purchase time, plus ``order_date`` and ``year_month``."""
-    purchased = F.col(PURCHASE_TIME)
     return (
         parse_order_times(orders.where(has_sold_status(statuses)))
-        .where(purchased.isNotNull())
-        .withColumns({"order_date": purchased.cast("date"), "year_month": month_of(purchased)})
+        .where(F.col(PURCHASE_TIME).isNotNull())
+        .withColumns(_calendar_keys())
     )
 
 
@@ -65,7 +86,7 @@ def priced_items(items: DataFrame) -> DataFrame:
     return (
         items.where(has_price())
         .withColumn("freight_value", nan_to_null("freight_value"))
-        .withColumn("revenue", F.col("price") + F.zeroifnull("freight_value"))
+        .withColumn("revenue", _revenue())
     )
 
 
@@ -151,14 +172,33 @@ def joined_rows(tables: Tables) -> DataFrame:
     return with_category(rows, tables).withColumns(amounts).select(_joined_columns(tables))
 
 
-def fact_rows(tables: Tables, statuses: Sequence[str] = SOLD_STATUSES) -> DataFrame:
+@contextmanager
+def shared_items(tables: Tables) -> Iterator[ItemSides]:
+    """Prepare the items once, for a block that cleans several order exports beside these same other tables.
+
+    They are cached by order, so no export shuffles them again. If one order is huge they are cached
+    as they come instead, and each export's join shuffles them and splits that order.
+    """
+    sides = _item_sides(tables)
+    if sides.prices.groupBy("order_id").count().where(F.col("count") > MAX_UNSPLIT_ITEMS).isEmpty():
+        tasks = task_count(sides.prices.sparkSession)
+        sides = ItemSides(*(side.repartition(tasks, "order_id").sortWithinPartitions("order_id") for side in sides))
+    with cached(sides.prices) as prices, cached(sides.details) as details:
+        yield ItemSides(prices, details)
+
+
+def fact_rows(tables: Tables, statuses: Sequence[str] = SOLD_STATUSES, items: ItemSides | None = None) -> DataFrame:
     """The fact table without its outlier flag: one row per sold item, repeated lines included.
 
     ``total_payment`` belongs to the order and repeats on each of its items, so it must not be summed.
     """
-    items, orders = _sides(tables, CATEGORY_COLUMNS, statuses)
-    rows = join_items(items, _with_order_details(orders, tables))
-    return rows.select(*_joined_columns(tables), "revenue", "order_date", "year_month")
+    packed, ids = _with_packed_ids(tables)
+    # These cost less to work out after the joins than to carry through them.
+    derived = {"revenue": _revenue(), **_calendar_keys()}
+    orders = _with_order_details(sold_orders(packed["shop_orders"], statuses).drop(*derived), packed)
+    joined = join_items((items or _item_sides(tables)).details, orders)
+    rows = joined.withColumns({**derived, **{name: unpack_id(name) for name in ids}})
+    return rows.select(*_joined_columns(tables), *derived)
 
 
 def price_outlier_flag(sales: DataFrame, quantile: float = OUTLIER_QUANTILE, weight: str | None = None) -> Column:
@@ -166,27 +206,33 @@ def price_outlier_flag(sales: DataFrame, quantile: float = OUTLIER_QUANTILE, wei
     return _above_quantile(value_counts(sales, "price", weight=weight), quantile)
 
 
-def price_census(tables: Tables, settings: CleanSettings = CleanSettings()) -> DataFrame:
+def price_census(
+    tables: Tables, settings: CleanSettings = CleanSettings(), items: ItemSides | None = None
+) -> DataFrame:
     """A small scratch table that counts the ``rows`` of :func:`joined_rows` in one narrow pass.
 
     They are counted by whether their order ``is_dated`` and by ``sold_price``, which is null unless the row
-    is a sale. Items are first reduced to a row per order and price, so a huge order shrinks on the map side.
+    is a sale. Only the order id and the price of an item are shuffled.
     """
-    orders = with_parsed_times(tables, settings.time_format)["shop_orders"]
+    packed, _ = _with_packed_ids(tables)
+    orders = with_parsed_times(packed, settings.time_format)["shop_orders"]
     is_dated = F.col(PURCHASE_TIME).isNotNull()
     marked = orders.select("order_id", is_dated.alias("is_dated"), has_sold_status(settings.statuses).alias("is_sold"))
-    prices = tables["order_items"].groupBy("order_id", nan_to_null("price").alias("price")).count()
+    prices = (items or _item_sides(tables)).prices
     sold_price = F.when(F.col("is_dated") & F.col("is_sold"), F.col("price")).alias("sold_price")
-    kinds = marked.join(prices, "order_id", "left").groupBy("is_dated", sold_price)
-    return materialize(kinds.agg(F.sum(F.coalesce("count", F.lit(1))).alias("rows")))
+    kinds = join_items_or_none(prices, marked).groupBy("is_dated", sold_price)
+    return materialize(kinds.agg(F.count("*").alias("rows")))
 
 
 def build_fact_orders(
-    tables: Tables, settings: CleanSettings = CleanSettings(), census: DataFrame | None = None
+    tables: Tables,
+    settings: CleanSettings = CleanSettings(),
+    census: DataFrame | None = None,
+    items: ItemSides | None = None,
 ) -> DataFrame:
     """The fact table. The outlier cut comes from a narrow first pass, so wide rows are built once.
 
-    A caller who has the :func:`price_census` saves that pass.
+    A caller who has the :func:`price_census` saves that pass, and one who has :func:`shared_items` their shuffles.
     """
     tables = with_parsed_times(tables, settings.time_format)
     if census is None:
@@ -194,7 +240,7 @@ def build_fact_orders(
     else:
         prices = with_known(census, ["sold_price"]).select("sold_price", "rows").toDF("value", "weight")
     flag = _above_quantile(prices, settings.outlier_quantile)
-    return fact_rows(tables, settings.statuses).withColumn("price_outlier", flag)
+    return fact_rows(tables, settings.statuses, items).withColumn("price_outlier", flag)
 
 
 def _above_quantile(price_counts: DataFrame, quantile: float) -> Column:
@@ -202,6 +248,30 @@ def _above_quantile(price_counts: DataFrame, quantile: float) -> Column:
     return F.lit(False) if cut is None else F.col("price") > cut
 
 
+def _calendar_keys() -> dict[str, Column]:
+    return {"order_date": F.col(PURCHASE_TIME).cast("date"), "year_month": month_of(PURCHASE_TIME)}
+
+
+def _revenue() -> Column:
+    return F.col("price") + F.zeroifnull("freight_value")
+
+
+def _item_sides(tables: Tables) -> ItemSides:
+    packed, _ = _with_packed_ids(tables)
+    prices = packed["order_items"].select("order_id", nan_to_null("price").alias("price"))
+    return ItemSides(prices, with_category(priced_items(packed["order_items"]).drop("revenue"), packed))
+
+
+def _with_packed_ids(tables: Tables) -> tuple[Tables, list[str]]:
+    """Pack the ids that are text in every table that holds them; return the tables and the names of those ids."""
+    ids = [name for name, held_in in _ID_TABLES.items() if all((name, "string") in tables[t].dtypes for t in held_in)]
+
+    def read(table: str) -> DataFrame:
+        return tables[table].withColumns({name: pack_id(name) for name in ids if table in _ID_TABLES[name]})
+
+    return Tables(read), ids
+
+
 def _sides(tables: Tables, attributes: Sequence[str], statuses: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     items, orders = priced_items(tables["order_items"]), sold_orders(tables["shop_orders"], statuses)
     if set(attributes) & set(CATEGORY_COLUMNS):

@@ -39,12 +39,14 @@ class CleanSettings:
     ``time_format`` is how the orders write their times; text in any other form counts as no time.
     ``by_month`` partitions the table by purchase month. That costs one more shuffle of the whole
     table, and pays when it is then refreshed in place or read a few months at a time.
+    ``gzip_export`` compresses the table's CSV files; turn it off for a tool that reads only plain text.
     """
 
     statuses: tuple[str, ...] = SOLD_STATUSES
     outlier_quantile: float = OUTLIER_QUANTILE
     by_month: bool = False
     time_format: str = TIME_FORMAT
+    gzip_export: bool = True
 
     def __post_init__(self) -> None:
         _require(0 <= self.outlier_quantile <= 1, "outlier_quantile must lie between 0 and 1")

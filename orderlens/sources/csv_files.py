@@ -13,9 +13,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, creating it or replacing its earlier content."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
+    """Write a folder of CSV files, plain or gzipped, creating it or replacing its earlier content."""
+    rows.write.mode("overwrite").options(**_DIALECT).csv(path, compression="gzip" if gzip else None)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -13,6 +13,9 @@ from orderlens.sources.scratch import scratch_folder
 
 BATCH_ID = "batch_id"
 
+# Used unless the session names a codec. Snappy, Spark's own default, cannot shorten random hex ids.
+_DEFAULT_CODEC = "zstd"
+
 
 class TableNotReady(RuntimeError):
     """The table was never stored, or a merge into it stopped half way."""
@@ -102,10 +105,10 @@ class Store:
             self._set_pending(name, {})
             self._save(self._copy_path(name, version + 1), staged.where(F.lit(False)), partition_by, "static")
 
-    def export(self, name: str, order_by: Collection[str] = ()) -> None:
-        """Write a stored table as CSV for reporting tools, replacing the earlier export."""
+    def export(self, name: str, order_by: Collection[str] = (), gzip: bool = False) -> None:
+        """Write a stored table as CSV for reporting tools, plain or gzipped, replacing the earlier export."""
         rows = self.read(name)
-        write_csv(rows.orderBy(*order_by) if order_by else rows, self.export_path(name))
+        write_csv(rows.orderBy(*order_by) if order_by else rows, self.export_path(name), gzip)
 
     def read_export(self, name: str) -> DataFrame:
         """A table's CSV export, read by the table's schema."""
@@ -113,7 +116,8 @@ class Store:
 
     def _save(self, path: str, rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, partitionBy=partition_by)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or _DEFAULT_CODEC
+        writer.parquet(path, partitionBy=partition_by, compression=codec)
 
     def _read_copy(self, name: str, layout: dict, version: int) -> DataFrame:
         schema = StructType.fromJson(layout["schema"])
