@@ -12,6 +12,7 @@ from orderlens.operators.frames import stack
 from orderlens.operators.updates import VERSION_COLUMNS, latest_versions
 from orderlens.session import run_together
 from orderlens.settings import TIME_FORMAT, CleanSettings, Settings
+from orderlens.sources.key_sieve import KeySieve
 from orderlens.sources.merge import partitions_of, replace_keys
 from orderlens.sources.schemas import PURCHASE_TIME, SCHEMAS
 from orderlens.sources.scratch import materialize, scratch_scope
@@ -64,7 +65,7 @@ def merge_orders(store: Store, updates: DataFrame, time_format: str = TIME_FORMA
     if PURCHASE_MONTH not in stored.columns:
         store_orders(store, stored, time_format)
         stored = store.read(ORDER_TABLE)
-    concerned = stored.join(updates.select("order_id").distinct(), "order_id", "left_semi")
+    concerned = KeySieve(updates.select("order_id").distinct()).with_keys(stored)
     versions = stack([concerned, _mergeable(updates, time_format)])
     current = materialize(latest_versions(versions.select(concerned.columns)))
     replace_keys(store, ORDER_TABLE, current.select("order_id"), current, PURCHASE_MONTH)
@@ -84,16 +85,18 @@ def refresh_facts(
     stored = store.read(FACT_TABLE)
     changed = materialize(parse_order_times(changed_orders.select(tables[ORDER_TABLE].columns), settings.time_format))
     ids = changed.select("order_id")
-    details = {name: join_items(tables[name], ids) for name in ("order_items", "order_payments")}
+    sieve = KeySieve(ids)
+    details = {name: join_items(sieve.candidates(tables[name]), ids) for name in ("order_items", "order_payments")}
     rebuilt = materialize(fact_rows(tables.replacing(shop_orders=changed, **details), settings.statuses))
 
     # One narrow pass gives both the new cut and the months to write. A rebuilt row has no flag yet.
-    marked = stored.join(ids.withColumn("outdated", F.lit(True)), "order_id", "left")
-    prices = materialize(stack([marked, rebuilt]).groupBy("year_month", "price", "price_outlier", "outdated").count())
+    marked = sieve.candidates(stored).join(ids.withColumn("outdated", F.lit(True)), "order_id", "left")
+    old_and_new = stack([sieve.ruled_out(stored), marked, rebuilt])
+    prices = materialize(old_and_new.groupBy("year_month", "price", "price_outlier", "outdated").count())
     flag = price_outlier_flag(prices.where(F.col("outdated").isNull()), settings.outlier_quantile, weight="count")
     touched = partitions_of("year_month", prices.where(F.col("outdated") | ~flag.eqNullSafe(F.col("price_outlier"))))
 
-    refreshed = stack([stored.join(ids, "order_id", "left_anti"), rebuilt]).withColumn("price_outlier", flag)
+    refreshed = stack([sieve.without_keys(stored), rebuilt]).withColumn("price_outlier", flag)
     store.rewrite(FACT_TABLE, refreshed.select(stored.columns), "year_month", touched)
 
 

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.key_sieve import KeySieve
+from orderlens.sources.scratch import scratch_scope
 from orderlens.sources.store import Store
 
 
@@ -14,6 +16,7 @@ def partitions_of(column: str, *parts: DataFrame) -> list[str]:
     return values.agg(F.collect_set(column)).first()[0]
 
 
+@scratch_scope()
 def replace_keys(store: Store, name: str, keys: DataFrame, rows: DataFrame, partition_by: str) -> None:
     """Take the rows with the given ``keys`` out of a table and put ``rows`` in their place.
 
@@ -24,7 +27,7 @@ def replace_keys(store: Store, name: str, keys: DataFrame, rows: DataFrame, part
     if not store.has(name):
         store.write(name, rows, partition_by)
         return
-    stored = store.read(name)
-    merged = stored.join(keys, keys.columns, "left_anti").unionByName(rows).select(stored.columns)
-    touched = partitions_of(partition_by, stored.join(keys, keys.columns, "left_semi"), rows)
+    stored, sieve = store.read(name), KeySieve(keys)
+    merged = sieve.without_keys(stored).unionByName(rows).select(stored.columns)
+    touched = partitions_of(partition_by, sieve.with_keys(stored), rows)
     store.rewrite(name, merged, partition_by, touched)
