@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import total
 from orderlens.jobs import FACT_TABLE
-from orderlens.operators.facts import ItemSides, build_fact_orders, price_census
+from orderlens.operators.facts import ItemSides, build_fact_orders, has_huge_order, price_census
 from orderlens.operators.updates import VERSION_COLUMNS
 from orderlens.session import run_together
 from orderlens.settings import CleanSettings
@@ -53,7 +53,8 @@ def run(
     Runs that differ only in their orders and settings can share ``items``; see ``facts.shared_items``.
     """
     tables = tables or stored_tables(store)
-    census = price_census(tables, settings, items)
+    split_orders = has_huge_order(tables["order_items"])
+    census = price_census(tables, settings, items, split_orders)
     totals = census.agg(
         total("rows").alias("joined_rows"),
         total("rows", F.col("is_dated")).alias("dated_rows"),

@@ -37,6 +37,7 @@ _ID_TABLES = {
 
 # An order with more items than this must stay free to be split among tasks.
 MAX_UNSPLIT_ITEMS = 100_000
+_ORDER_BUCKETS = 1024
 
 
 class ItemSides(NamedTuple):
@@ -112,6 +113,16 @@ def with_category(items: DataFrame, tables: Tables) -> DataFrame:
     return categorised.join(tables["category_translation"], "product_category_name", "left")
 
 
+def has_huge_order(items: DataFrame) -> bool:
+    """Whether some order seems to have over ``MAX_UNSPLIT_ITEMS`` items. This chooses a plan, never a result.
+
+    No id is shuffled: the items are counted in hash buckets, and such an order lifts its own far above the emptiest.
+    """
+    buckets = items.groupBy(F.pmod(F.xxhash64("order_id"), F.lit(_ORDER_BUCKETS))).count()
+    filled, least, most = buckets.agg(F.count("*"), F.min("count"), F.max("count")).first()
+    return filled > 0 and most - (least if filled == _ORDER_BUCKETS else 0) > MAX_UNSPLIT_ITEMS
+
+
 def join_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each item beside its order; items without one are left out.
 
@@ -207,12 +218,13 @@ def price_outlier_flag(sales: DataFrame, quantile: float = OUTLIER_QUANTILE, wei
 
 
 def price_census(
-    tables: Tables, settings: CleanSettings = CleanSettings(), items: ItemSides | None = None
+    tables: Tables, settings: CleanSettings = CleanSettings(), items: ItemSides | None = None, split_orders: bool = True
 ) -> DataFrame:
     """A small scratch table that counts the ``rows`` of :func:`joined_rows` in one narrow pass.
 
     They are counted by whether their order ``is_dated`` and by ``sold_price``, which is null unless the row
-    is a sale. Only the order id and the price of an item are shuffled.
+    is a sale. Only the order id and the price of an item are shuffled. ``split_orders`` lets Spark split a huge
+    order, at the cost of a second shuffle of both tables' ids; see :func:`has_huge_order`.
     """
     packed, _ = _with_packed_ids(tables)
     orders = with_parsed_times(packed, settings.time_format)["shop_orders"]
@@ -220,8 +232,8 @@ def price_census(
     marked = orders.select("order_id", is_dated.alias("is_dated"), has_sold_status(settings.statuses).alias("is_sold"))
     prices = (items or _item_sides(tables)).prices
     sold_price = F.when(F.col("is_dated") & F.col("is_sold"), F.col("price")).alias("sold_price")
-    kinds = join_items_or_none(prices, marked).groupBy("is_dated", sold_price)
-    return materialize(kinds.agg(F.count("*").alias("rows")))
+    rows = join_items_or_none(prices, marked) if split_orders else marked.join(prices, "order_id", "left")
+    return materialize(rows.groupBy("is_dated", sold_price).agg(F.count("*").alias("rows")))
 
 
 def build_fact_orders(

@@ -12,10 +12,14 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# A gzipped file cannot be read in blocks, so this bounds what a reader's task has to take in one piece.
+MAX_GZIPPED_ROWS = 250_000
+
 
 def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Write a folder of CSV files, plain or gzipped, creating it or replacing its earlier content."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path, compression="gzip" if gzip else None)
+    packing = {"compression": "gzip", "maxRecordsPerFile": MAX_GZIPPED_ROWS} if gzip else {}
+    rows.write.mode("overwrite").options(**_DIALECT, **packing).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
