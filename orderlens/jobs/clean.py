@@ -33,9 +33,10 @@ def store_facts(
     settings: CleanSettings = CleanSettings(),
     census: DataFrame | None = None,
     items: ItemSides | None = None,
+    split_orders: bool = True,
 ) -> None:
     """Build the fact table and replace the stored one."""
-    fact = build_fact_orders(tables, settings, census, items)
+    fact = build_fact_orders(tables, settings, census, items, split_orders)
     store.write(FACT_TABLE, fact, "year_month" if settings.by_month else None)
 
 
@@ -60,7 +61,9 @@ def run(
         total("rows", F.col("is_dated")).alias("dated_rows"),
         total("rows", F.isnotnull("sold_price")).alias("fact_rows"),
     )
-    counts, _ = run_together(store.spark, totals.first, lambda: store_facts(store, tables, settings, census, items))
+    counts, _ = run_together(
+        store.spark, totals.first, lambda: store_facts(store, tables, settings, census, items, split_orders)
+    )
     store.export(FACT_TABLE, gzip=settings.gzip_export)
     log.info("Joined %d rows and kept %d", counts["joined_rows"], counts["fact_rows"])
     if counts["joined_rows"] and not counts["dated_rows"]:

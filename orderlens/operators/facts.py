@@ -198,15 +198,18 @@ def shared_items(tables: Tables) -> Iterator[ItemSides]:
         yield ItemSides(prices, details)
 
 
-def fact_rows(tables: Tables, statuses: Sequence[str] = SOLD_STATUSES, items: ItemSides | None = None) -> DataFrame:
+def fact_rows(
+    tables: Tables, statuses: Sequence[str] = SOLD_STATUSES, items: ItemSides | None = None, split_orders: bool = True
+) -> DataFrame:
     """The fact table without its outlier flag: one row per sold item, repeated lines included.
 
     ``total_payment`` belongs to the order and repeats on each of its items, so it must not be summed.
+    ``split_orders`` lets Spark split a huge order, at the cost of a third shuffle of the orders.
     """
     packed, ids = _with_packed_ids(tables)
     # These cost less to work out after the joins than to carry through them.
     derived = {"revenue": _revenue(), **_calendar_keys()}
-    orders = _with_order_details(sold_orders(packed["shop_orders"], statuses).drop(*derived), packed)
+    orders = _with_order_details(sold_orders(packed["shop_orders"], statuses).drop(*derived), packed, split_orders)
     joined = join_items((items or _item_sides(tables)).details, orders)
     rows = joined.withColumns({**derived, **{name: unpack_id(name) for name in ids}})
     return rows.select(*_joined_columns(tables), *derived)
@@ -241,6 +244,7 @@ def build_fact_orders(
     settings: CleanSettings = CleanSettings(),
     census: DataFrame | None = None,
     items: ItemSides | None = None,
+    split_orders: bool = True,
 ) -> DataFrame:
     """The fact table. The outlier cut comes from a narrow first pass, so wide rows are built once.
 
@@ -252,7 +256,7 @@ def build_fact_orders(
     else:
         prices = with_known(census, ["sold_price"]).select("sold_price", "rows").toDF("value", "weight")
     flag = _above_quantile(prices, settings.outlier_quantile)
-    return fact_rows(tables, settings.statuses, items).withColumn("price_outlier", flag)
+    return fact_rows(tables, settings.statuses, items, split_orders).withColumn("price_outlier", flag)
 
 
 def _above_quantile(price_counts: DataFrame, quantile: float) -> Column:
@@ -293,9 +297,12 @@ def _sides(tables: Tables, attributes: Sequence[str], statuses: Sequence[str]) -
     return items, orders
 
 
-def _with_order_details(orders: DataFrame, tables: Tables) -> DataFrame:
+def _with_order_details(orders: DataFrame, tables: Tables, split_orders: bool = True) -> DataFrame:
+    """With the payments last, the items' join reuses their shuffle by order, and so cannot split a hot key."""
     totals = payment_totals(tables["order_payments"]).drop("payment_count")
-    return with_customer(orders.join(totals, "order_id", "left"), tables)
+    if split_orders:
+        return with_customer(orders.join(totals, "order_id", "left"), tables)
+    return with_customer(orders, tables).join(totals, "order_id", "left")
 
 
 def _joined_columns(tables: Tables) -> list[str]:

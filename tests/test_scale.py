@@ -63,6 +63,19 @@ def test_the_fact_joins_split_every_hot_key_and_lose_no_row(spark, hot_shop):
     assert_same_rows(fact, defined_rows(hot_shop, "fact_orders"))
 
 
+@pytest.mark.parametrize(("unsplit_items", "order_key"), [(5_000, {"order_id"}), (facts.MAX_UNSPLIT_ITEMS, set())])
+def test_the_clean_stage_splits_a_huge_order_and_any_hot_product_or_customer(
+    spark, hot_shop, store, monkeypatch, unsplit_items, order_key
+):
+    write, plans = store.write, []
+    monkeypatch.setattr(facts, "MAX_UNSPLIT_ITEMS", unsplit_items)
+    monkeypatch.setattr(store, "write", lambda name, rows, by: plans.append(final_plan(rows)) or write(name, rows, by))
+    clean.run(store, tables=read_tables(spark, hot_shop))
+    (plan,) = plans
+    assert split_join_keys(plan) >= {"product_id", "customer_id", *order_key}
+    assert_same_rows(store.read(FACT_TABLE), defined_rows(hot_shop, "fact_orders"))
+
+
 def test_a_hot_order_is_split_even_if_a_grouping_by_order_follows(spark, hot_shop):
     assert "order_id" in split_join_keys(final_plan(facts.per_order(facts.sold_items(read_tables(spark, hot_shop)))))
 
