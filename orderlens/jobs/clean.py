clean_with_time_format: prepare items and payments once for all exports

Symptom: Cleaning three order exports scanned the items six times and totalled the payments three times.
Evidence: On 900,000 items the profiler counted 14,385,960 rows read, 5,399,238 of them items. Four of the item scans only asked whether an order is huge, and the items were shuffled and cached twice.
Fix: shared_items asks once and hands the answer on, serves prices and details from one cached copy, and shares the payment totals. If a product or translation is listed twice, prices still come from the raw items, so counts stay as they were.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1990 -> 1779 s, shuffle 4.18 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 9.45 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 9629 -> 7139 s, shuffle 24.68 -> 22.68 GB, spill 0.15 -> 0.19 GB, read 49.78 -> 55.99 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 840 -> 974 MB; with hot keys, at 1 GB of input CPU 2070 -> 1804 s, shuffle 4.17 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 9.32 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -54,7 +54,7 @@ def run(
     Runs that differ only in their orders and settings can share ``items``; see ``facts.shared_items``.
     """
     tables = tables or stored_tables(store)
-    split_orders = has_huge_order(tables["order_items"])
+    split_orders = items.split_orders if items else has_huge_order(tables["order_items"])
     census = price_census(tables, settings, items, split_orders)
     totals = census.agg(
         total("rows").alias("joined_rows"),

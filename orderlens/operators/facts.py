@@ -8,7 +8,7 @@ most of what the fact table's joins move, so they go through them packed.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +40,21 @@ MAX_UNSPLIT_ITEMS = 100_000
 _ORDER_BUCKETS = 1024
 
 
-class ItemSides(NamedTuple):
-    """The items, with packed ids, as they meet their orders: ``prices`` in the census and ``details`` in the facts."""
+@dataclass(frozen=True, eq=False)
+class ItemSides:
+    """What meets the orders, with packed ids: item ``prices`` in the census, ``details`` and ``payments`` in the facts.
+
+    ``split_orders`` is false once it is known that no order is huge; see :func:`has_huge_order`.
+    """
 
     prices: DataFrame
     details: DataFrame
+    payments: DataFrame
+    split_orders: bool = True
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        """Unpack as the two views of the items: ``prices, details = sides``."""
+        return iter((self.prices, self.details))
 
 
 def has_sold_status(statuses: Sequence[str] = SOLD_STATUSES) -> Column:
@@ -178,24 +188,28 @@ def order_sales(tables: Tables, keys: Sequence[str] = (), **measures: Column) ->
 
 def joined_rows(tables: Tables) -> DataFrame:
     """The six raw tables joined and not yet cleaned: every order, with each of its items or with none."""
-    rows = join_items_or_none(tables["order_items"], _with_order_details(tables["shop_orders"], tables))
+    orders = _with_order_details(tables["shop_orders"], _order_payments(tables), tables)
+    rows = join_items_or_none(tables["order_items"], orders)
     amounts = {name: nan_to_null(name) for name in ("price", "freight_value")}
     return with_category(rows, tables).withColumns(amounts).select(_joined_columns(tables))
 
 
 @contextmanager
 def shared_items(tables: Tables) -> Iterator[ItemSides]:
-    """Prepare the items once, for a block that cleans several order exports beside these same other tables.
+    """Prepare items and payment totals once, for a block that cleans several order exports beside these same tables.
 
-    They are cached by order, so no export shuffles them again. If one order is huge they are cached
+    They are cached by order, so no export shuffles them again. If one order is huge the items are cached
     as they come instead, and each export's join shuffles them and splits that order.
     """
-    sides = _item_sides(tables)
-    if sides.prices.groupBy("order_id").count().where(F.col("count") > MAX_UNSPLIT_ITEMS).isEmpty():
-        tasks = task_count(sides.prices.sparkSession)
-        sides = ItemSides(*(side.repartition(tasks, "order_id").sortWithinPartitions("order_id") for side in sides))
-    with cached(sides.prices) as prices, cached(sides.details) as details:
-        yield ItemSides(prices, details)
+    packed, _ = _with_packed_ids(tables)
+    unshared, split_orders = _item_sides(tables), has_huge_order(tables["order_items"])
+    items = with_category(packed["order_items"], packed)
+    if not split_orders:
+        items = items.repartition(task_count(items.sparkSession), "order_id").sortWithinPartitions("order_id")
+    with cached(items), cached(unshared.payments.sortWithinPartitions("order_id")) as payments:
+        # The census counts an item once, however many category rows it matches.
+        prices = unshared.prices if _repeats_a_category_key(tables) else _item_prices(items)
+        yield ItemSides(prices, priced_items(items).drop("revenue"), payments, split_orders)
 
 
 def fact_rows(
@@ -209,8 +223,8 @@ def fact_rows(
     packed, ids = _with_packed_ids(tables)
     # These cost less to work out after the joins than to carry through them.
     derived = {"revenue": _revenue(), **_calendar_keys()}
-    orders = _with_order_details(sold_orders(packed["shop_orders"], statuses).drop(*derived), packed, split_orders)
-    joined = join_items((items or _item_sides(tables)).details, orders)
+    sides, sold = items or _item_sides(tables), sold_orders(packed["shop_orders"], statuses).drop(*derived)
+    joined = join_items(sides.details, _with_order_details(sold, sides.payments, packed, split_orders))
     rows = joined.withColumns({**derived, **{name: unpack_id(name) for name in ids}})
     return rows.select(*_joined_columns(tables), *derived)
 
@@ -274,8 +288,23 @@ def _revenue() -> Column:
 
 def _item_sides(tables: Tables) -> ItemSides:
     packed, _ = _with_packed_ids(tables)
-    prices = packed["order_items"].select("order_id", nan_to_null("price").alias("price"))
-    return ItemSides(prices, with_category(priced_items(packed["order_items"]).drop("revenue"), packed))
+    details = with_category(priced_items(packed["order_items"]).drop("revenue"), packed)
+    return ItemSides(_item_prices(packed["order_items"]), details, _order_payments(packed))
+
+
+def _item_prices(items: DataFrame) -> DataFrame:
+    return items.select("order_id", nan_to_null("price").alias("price"))
+
+
+def _order_payments(tables: Tables) -> DataFrame:
+    return payment_totals(tables["order_payments"]).drop("payment_count")
+
+
+def _repeats_a_category_key(tables: Tables) -> bool:
+    """Whether a product or a translation is listed twice, so that :func:`with_category` can repeat an item."""
+    lookups = {"products": "product_id", "category_translation": "product_category_name"}
+    keys = stack(tables[table].select(key) for table, key in lookups.items())
+    return not keys.dropna(how="all").groupBy(keys.columns).count().where(F.col("count") > 1).isEmpty()
 
 
 def _with_packed_ids(tables: Tables) -> tuple[Tables, list[str]]:
@@ -297,9 +326,8 @@ def _sides(tables: Tables, attributes: Sequence[str], statuses: Sequence[str]) -
     return items, orders
 
 
-def _with_order_details(orders: DataFrame, tables: Tables, split_orders: bool = True) -> DataFrame:
+def _with_order_details(orders: DataFrame, totals: DataFrame, tables: Tables, split_orders: bool = True) -> DataFrame:
     """With the payments last, the items' join reuses their shuffle by order, and so cannot split a hot key."""
-    totals = payment_totals(tables["order_payments"]).drop("payment_count")
     if split_orders:
         return with_customer(orders.join(totals, "order_id", "left"), tables)
     return with_customer(orders, tables).join(totals, "order_id", "left")
