clean_with_time_format: do not parse purchase times again to filter them

Symptom: With a time format other than the default, reading the orders for the fact table was the costliest step of the clean stage.
Evidence: Spark pushed the filter for valid purchase times below the parsing, where it evaluated the whole parse expression several more times per order. The three stages that read the orders took 71 CPU seconds in the profiler's run on 900,000 items.
Fix: For such formats the parsed purchase time passes through a one-row generator, so the filter tests the value that is already there. The plan for the default format is unchanged.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1990 -> 1779 s, shuffle 4.18 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 9.45 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 9629 -> 7139 s, shuffle 24.68 -> 22.68 GB, spill 0.15 -> 0.19 GB, read 49.78 -> 55.99 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 840 -> 974 MB; with hot keys, at 1 GB of input CPU 2070 -> 1804 s, shuffle 4.17 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 9.32 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -80,7 +80,11 @@ def parse_order_times(orders: DataFrame, time_format: str = TIME_FORMAT) -> Data
 
 def with_parsed_times(tables: Tables, time_format: str) -> Tables:
     """The same tables with the order times already typed, so that later steps need not know their format."""
-    return tables.replacing(shop_orders=parse_order_times(tables["shop_orders"], time_format))
+    orders = parse_order_times(tables["shop_orders"], time_format)
+    if time_format != TIME_FORMAT:
+        # A generator keeps the filter for valid times from being pushed down, where it would parse each time again.
+        orders = orders.withColumn(PURCHASE_TIME, F.explode(F.array(PURCHASE_TIME)))
+    return tables.replacing(shop_orders=orders)
 
 
 def sold_orders(orders: DataFrame, statuses: Sequence[str] = SOLD_STATUSES) -> DataFrame:

@@ -1,10 +1,13 @@
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from orderlens.operators import facts
 from orderlens.settings import CleanSettings
 from orderlens.sources.schemas import CATEGORY, PURCHASE_TIME, STATE
 from orderlens.sources.tables import read_tables
-from tests.support import assert_same_rows
+from tests.odd_shop import item, order
+from tests.support import assert_same_rows, final_plan, write_tables
 
 
 def test_fact_rows_worked_out_by_hand(spark, odd_shop):
@@ -34,6 +37,19 @@ def test_extra_columns_pass_through_and_optional_times_may_be_absent_or_typed(sp
     assert_same_rows(fact.select(usual.columns), usual.collect())
 
 
+def test_times_in_another_format_are_not_parsed_again_to_drop_undated_orders(spark, tmp_path):
+    times = ["17/08/2023 14:05", None, "", "31/02/2023 14:05", "7/8/2023 14:05", "2023-08-17 14:05:00"]
+    orders = [order(f"o{no}", None, "delivered", time) for no, time in enumerate(times)]
+    items = [item(one[0], 1, None, None, 10.0, 1.0) for one in orders]
+    tables = read_tables(spark, write_tables(tmp_path, {"shop_orders": orders * 2, "order_items": items}))
+    settings = CleanSettings(time_format="dd/MM/yyyy HH:mm")
+    fact = facts.build_fact_orders(tables, settings)
+    (parsing,) = (step for step in final_plan(fact).splitlines() if "gettimestamp" in step)
+    assert "Project" in parsing
+    assert_same_rows(fact.select("order_id", PURCHASE_TIME), [("o0", datetime(2023, 8, 17, 14, 5))] * 2)
+    assert_same_rows(facts.price_census(tables, settings), [(True, 10.0, 2), (False, None, 10)])
+
+
 def test_statuses_and_the_outlier_quantile_are_settings(spark, odd_shop):
     settings = CleanSettings(statuses=("canceled", "shipped", "invoiced"), outlier_quantile=0.5)
     fact = facts.build_fact_orders(read_tables(spark, odd_shop), settings)
