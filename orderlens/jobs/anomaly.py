@@ -19,7 +19,7 @@ def run(store: Store, settings: AnomalySettings = AnomalySettings()) -> Row:
     fact = store.read(FACT_TABLE)
     store.write(ANOMALY_TABLE, detect_anomalies(fact, settings).hint("rebalance"))
     store.export(ANOMALY_TABLE)
-    flagged, items = store.read(ANOMALY_TABLE).count(), fact.count()
+    flagged, items = store.row_count(ANOMALY_TABLE), store.row_count(FACT_TABLE)
     share = 100 * flagged / items if items else None
     log.info("Flagged %d of %d items (%.1f%%)", flagged, items, share or 0)
     return Row(anomaly_count=flagged, item_count=items, anomaly_pct=share)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from orderlens.functions.numbers import total
 from orderlens.jobs import FACT_TABLE, anomaly, clean, forecast, ingest
 from orderlens.operators.frames import small_frame
 from orderlens.settings import Settings
@@ -44,13 +43,14 @@ def run_stages(
     def run_stage(stage: str) -> int:
         """Run one stage and return the number of rows that it took in."""
         if stage == "ingest":
-            return ingest.run(store, archive, manifest).agg(total("row_count")).first()[0]
+            ingest.run(store, archive, manifest)
+            return sum(store.row_count(export.table) for export in manifest if store.has(export.table))
         if stage == "clean":
             return clean.run(store, settings.clean)["joined_rows"]
         if stage == "anomaly":
             return anomaly.run(store, settings.anomaly)["item_count"]
         forecast.run(store, settings.forecast)
-        return store.read(FACT_TABLE).count()
+        return store.row_count(FACT_TABLE)
 
     state = _read_state(store)
     attempt = state["attempt"] + 1 if first else 1

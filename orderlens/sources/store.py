@@ -3,7 +3,7 @@
 import json
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,13 +62,24 @@ class Store:
         rows = self._read_copy(name, layout, layout["version"])
         return rows.where(~F.col(layout["partition_by"]).isin(layout["emptied"])) if layout["emptied"] else rows
 
+    def row_count(self, name: str) -> int:
+        """The rows of a stored table, as its write noted them. A table without that note is counted."""
+        noted = self._layout(name).get("row_count")
+        return self.read(name).count() if noted is None else noted
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table, or leave it unchanged if the write fails. A large partition is shared among tasks."""
         self.finish_rewrite(name)
         version = self._layout(name).get("version", -1) + 1
-        balanced = rows.hint("rebalance", partition_by) if partition_by else rows
-        self._save(self._copy_path(name, version), balanced, partition_by, "static")
-        self._set_layout(name, _new_layout(rows, partition_by, version))
+        path, layout = self._copy_path(name, version), _new_layout(rows, partition_by, version)
+        if partition_by:
+            # Partitions are later added and replaced in place, so a noted row count would not stay true.
+            self._save(path, rows.hint("rebalance", partition_by), partition_by, "static")
+        else:
+            written = Observation()
+            self._save(path, rows.observe(written, F.count("*").alias("row_count")), None, "static")
+            layout |= written.get
+        self._set_layout(name, layout)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch as a partition of its own. A replayed batch replaces its first copy."""

@@ -179,3 +179,26 @@ def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(tmp_path, m
     session = SimpleNamespace(sparkContext=context, conf={})
     assert Path(scratch.shared_folder(session)).parent == tmp_path
     assert [None, scratch.shared_folder(session)] == chosen
+
+
+def test_the_row_count_includes_null_and_repeated_rows_and_outlasts_a_failed_write(spark, store):
+    with pytest.raises(TableNotReady):
+        store.row_count("ids")
+    ids = spark.createDataFrame([("a",), ("a",), ("",), (None,)], "id string")
+    store.write("ids", ids)
+    with pytest.raises(Exception, match="disk full"):
+        store.write("ids", ids.limit(1).withColumn("id", F.raise_error("disk full").cast("string")))
+    assert store.row_count("ids") == 4
+    store.write("ids", ids.limit(0))
+    assert store.row_count("ids") == 0
+
+
+def test_the_row_count_follows_partitions_that_change_in_place(spark, store):
+    sales = spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (3, "2024-02")], "id int, month string")
+    store.write("sales", sales)
+    for kept in (2, 1):
+        store.rewrite("sales", sales.where(F.col("id") <= kept), "month", ["2024-02"])
+        assert store.row_count("sales") == kept
+    for batch_id in (1, 2):
+        store.append_batch("arrived", sales, batch_id)
+        assert store.row_count("arrived") == 3 * batch_id
