clean_with_time_format: read each price census once

Symptom: Every clean run read its price census three times: for the row totals, to count the prices, and for the outlier cut.
Evidence: At sf0.1 the three exports read 1,122,881 rows in 62 stages, 38 of which read input; six of those only total or count a census.
Fix: Collect the totals and the number of prices while the census is written, and hand that number to the quantile.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1990 -> 1779 s, shuffle 4.18 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 9.45 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 9629 -> 7139 s, shuffle 24.68 -> 22.68 GB, spill 0.15 -> 0.19 GB, read 49.78 -> 55.99 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 840 -> 974 MB; with hot keys, at 1 GB of input CPU 2070 -> 1804 s, shuffle 4.17 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 9.32 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,14 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, Row
 
-from orderlens.functions.numbers import total
 from orderlens.jobs import FACT_TABLE
 from orderlens.operators.facts import ItemSides, build_fact_orders, has_huge_order, price_census
 from orderlens.operators.updates import VERSION_COLUMNS
-from orderlens.session import run_together
 from orderlens.settings import CleanSettings
 from orderlens.sources.scratch import scratch_scope
 from orderlens.sources.store import BATCH_ID, Store
@@ -34,9 +31,10 @@ def store_facts(
     census: DataFrame | None = None,
     items: ItemSides | None = None,
     split_orders: bool = True,
+    distinct_prices: int | None = None,
 ) -> None:
     """Build the fact table and replace the stored one."""
-    fact = build_fact_orders(tables, settings, census, items, split_orders)
+    fact = build_fact_orders(tables, settings, census, items, split_orders, distinct_prices)
     store.write(FACT_TABLE, fact, "year_month" if settings.by_month else None)
 
 
@@ -55,15 +53,11 @@ def run(
     """
     tables = tables or stored_tables(store)
     split_orders = items.split_orders if items else has_huge_order(tables["order_items"])
-    census = price_census(tables, settings, items, split_orders)
-    totals = census.agg(
-        total("rows").alias("joined_rows"),
-        total("rows", F.col("is_dated")).alias("dated_rows"),
-        total("rows", F.isnotnull("sold_price")).alias("fact_rows"),
-    )
-    counts, _ = run_together(
-        store.spark, totals.first, lambda: store_facts(store, tables, settings, census, items, split_orders)
-    )
+    seen = Observation()
+    census = price_census(tables, settings, items, split_orders, seen)
+    totals = seen.get
+    counts = Row(**{name: totals[name] for name in ("joined_rows", "dated_rows", "fact_rows")})
+    store_facts(store, tables, settings, census, items, split_orders, totals["distinct_prices"])
     store.export(FACT_TABLE, gzip=settings.gzip_export)
     log.info("Joined %d rows and kept %d", counts["joined_rows"], counts["fact_rows"])
     if counts["joined_rows"] and not counts["dated_rows"]:

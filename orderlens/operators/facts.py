@@ -10,11 +10,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlens.functions.ids import pack_id, unpack_id
-from orderlens.functions.numbers import money_sum, nan_to_null
+from orderlens.functions.numbers import money_sum, nan_to_null, total
 from orderlens.functions.times import month_of, parse_time
 from orderlens.operators.frames import stack, with_known
 from orderlens.operators.quantiles import quantiles_of_counts, value_counts
@@ -239,13 +239,19 @@ def price_outlier_flag(sales: DataFrame, quantile: float = OUTLIER_QUANTILE, wei
 
 
 def price_census(
-    tables: Tables, settings: CleanSettings = CleanSettings(), items: ItemSides | None = None, split_orders: bool = True
+    tables: Tables,
+    settings: CleanSettings = CleanSettings(),
+    items: ItemSides | None = None,
+    split_orders: bool = True,
+    totals: Observation | None = None,
 ) -> DataFrame:
     """A small scratch table that counts the ``rows`` of :func:`joined_rows` in one narrow pass.
 
     They are counted by whether their order ``is_dated`` and by ``sold_price``, which is null unless the row
     is a sale. Only the order id and the price of an item are shuffled. ``split_orders`` lets Spark split a huge
     order, at the cost of a second shuffle of both tables' ids; see :func:`has_huge_order`.
+
+    Its write tells ``totals`` the ``joined_rows``, ``dated_rows``, ``fact_rows`` and ``distinct_prices``.
     """
     packed, _ = _with_packed_ids(tables)
     orders = with_parsed_times(packed, settings.time_format)["shop_orders"]
@@ -254,7 +260,16 @@ def price_census(
     prices = (items or _item_sides(tables)).prices
     sold_price = F.when(F.col("is_dated") & F.col("is_sold"), F.col("price")).alias("sold_price")
     rows = join_items_or_none(prices, marked) if split_orders else marked.join(prices, "order_id", "left")
-    return materialize(rows.groupBy("is_dated", sold_price).agg(F.count("*").alias("rows")))
+    census = rows.groupBy("is_dated", sold_price).agg(F.count("*").alias("rows"))
+    if totals is not None:
+        census = census.observe(
+            totals,
+            total("rows").alias("joined_rows"),
+            total("rows", F.col("is_dated")).alias("dated_rows"),
+            total("rows", F.isnotnull("sold_price")).alias("fact_rows"),
+            F.count("sold_price").alias("distinct_prices"),
+        )
+    return materialize(census)
 
 
 def build_fact_orders(
@@ -263,22 +278,24 @@ def build_fact_orders(
     census: DataFrame | None = None,
     items: ItemSides | None = None,
     split_orders: bool = True,
+    distinct_prices: int | None = None,
 ) -> DataFrame:
     """The fact table. The outlier cut comes from a narrow first pass, so wide rows are built once.
 
     A caller who has the :func:`price_census` saves that pass, and one who has :func:`shared_items` their shuffles.
+    The census's number of ``distinct_prices`` saves reading it to count them.
     """
     tables = with_parsed_times(tables, settings.time_format)
     if census is None:
         prices = value_counts(sold_items(tables, statuses=settings.statuses), "price")
     else:
         prices = with_known(census, ["sold_price"]).select("sold_price", "rows").toDF("value", "weight")
-    flag = _above_quantile(prices, settings.outlier_quantile)
+    flag = _above_quantile(prices, settings.outlier_quantile, distinct_prices)
     return fact_rows(tables, settings.statuses, items, split_orders).withColumn("price_outlier", flag)
 
 
-def _above_quantile(price_counts: DataFrame, quantile: float) -> Column:
-    cut = quantiles_of_counts(price_counts, {"cut": quantile}).first()["cut"]
+def _above_quantile(price_counts: DataFrame, quantile: float, size: int | None = None) -> Column:
+    cut = quantiles_of_counts(price_counts, {"cut": quantile}, size=size).first()["cut"]
     return F.lit(False) if cut is None else F.col("price") > cut
 
 

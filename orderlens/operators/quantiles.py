@@ -57,22 +57,22 @@ def exact_quantiles(
 
 
 def quantiles_of_counts(
-    counts: DataFrame, quantiles: Mapping[str, float], keys: Sequence[str] = ()
+    counts: DataFrame, quantiles: Mapping[str, float], keys: Sequence[str] = (), size: int | None = None
 ) -> DataFrame:
-    """:func:`exact_quantiles` for a caller who already has the :func:`value_counts`."""
+    """:func:`exact_quantiles` for a caller who already has the :func:`value_counts`, and perhaps their ``size``."""
     for resolution in _RESOLUTIONS:
-        if fits_in_tasks(counts, keys):
+        if fits_in_tasks(counts, keys, size):
             break
         in_cells = _in_cells(counts, resolution)
         cells = _mark_wanted(_cell_weights(in_cells, keys), quantiles.values(), keys)
-        counts = _thinned(in_cells, cells, keys)
+        counts, size = _thinned(in_cells, cells, keys), None
     found = F.percentile("value", list(quantiles.values()), F.col("weight"))
     return _named(counts.groupBy(*keys).agg(total("weight").alias("value_count"), found.alias("found")), quantiles)
 
 
-def fits_in_tasks(counts: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether every group of value counts is small enough for one task."""
-    if counts.count() <= VALUES_PER_TASK:
+def fits_in_tasks(counts: DataFrame, keys: Sequence[str], size: int | None = None) -> bool:
+    """Whether every group of value counts is small enough for one task. Their ``size`` in rows saves counting them."""
+    if (counts.count() if size is None else size) <= VALUES_PER_TASK:
         return True
     return bool(keys) and counts.groupBy(*keys).count().where(F.col("count") > VALUES_PER_TASK).isEmpty()
 
