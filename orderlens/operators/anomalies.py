@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import percentage
@@ -43,11 +43,13 @@ class Detectors:
     @classmethod
     def fit(cls, sales: DataFrame, settings: AnomalySettings = AnomalySettings()) -> "Detectors":
         """Fit both from a single pass over ``sales``."""
-        points = feature_points(sales, settings.features)
+        totals = Observation()
+        points = feature_points(sales, settings.features, totals)
+        row_count = totals.get["row_count"]
         fences, forest = run_together(
             sales.sparkSession,
             lambda: fit_fences(points, "point.price", settings.fence_multiplier, weight="weight"),
-            lambda: fit_forest(points, settings),
+            lambda: fit_forest(points, settings, row_count),
         )
         return cls(fences, forest)
 

@@ -12,11 +12,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.functions.numbers import nan_to_null
+from orderlens.functions.numbers import nan_to_null, total
 from orderlens.models.isolation import grow_isolation_trees, path_meter, path_savings
 from orderlens.models.trees import TREES_SCHEMA, Trees
 from orderlens.operators.frames import small_frame, with_known
@@ -86,20 +86,34 @@ class IsolationForest:
         return cls(tuple(row["features"]), Trees.from_record(row), row["score_cut"])
 
 
-def feature_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A scratch table of each distinct ``point`` (missing values as 0) and its ``weight`` in rows."""
-    return materialize(_count_points(rows, features, []))
+def feature_points(rows: DataFrame, features: Sequence[str], totals: Observation | None = None) -> DataFrame:
+    """A scratch table of each distinct ``point`` (missing values as 0) and its ``weight`` in rows.
+
+    Its write tells ``totals`` the ``row_count`` that all points stand for.
+    """
+    points = _count_points(rows, features, [])
+    if totals is not None:
+        points = points.observe(totals, total("weight").alias("row_count"))
+    return materialize(points)
 
 
-def grow_forest(points: DataFrame, settings: AnomalySettings = AnomalySettings()) -> IsolationForest:
-    """Train a forest, still without a cut, on :func:`feature_points`. With no points every score is 0.5."""
-    sized = points.withColumn("group_weight", points.agg(F.sum("weight")).scalar())
+def grow_forest(
+    points: DataFrame, settings: AnomalySettings = AnomalySettings(), row_count: int | None = None
+) -> IsolationForest:
+    """Train a forest, still without a cut, on :func:`feature_points`. With no points every score is 0.5.
+
+    A caller who knows the ``row_count`` that the points stand for saves the pass that adds up their weights.
+    """
+    weight = F.lit(row_count).cast("long") if row_count else points.agg(F.sum("weight")).scalar()
+    sized = points.withColumn("group_weight", weight)
     return _single_forest(_pool_of_points(sized, settings), settings)
 
 
-def fit_forest(points: DataFrame, settings: AnomalySettings = AnomalySettings()) -> IsolationForest:
+def fit_forest(
+    points: DataFrame, settings: AnomalySettings = AnomalySettings(), row_count: int | None = None
+) -> IsolationForest:
     """Train a forest and cut it at the exact score quantile that leaves ``contamination`` above."""
-    forest = grow_forest(points, settings)
+    forest = grow_forest(points, settings, row_count)
     scored = points.select("point.*", "weight").select(forest.score(), "weight")
     cut = exact_quantiles(scored, "isolation_score", _cut(settings), weight="weight").first()
     return replace(forest, score_cut=cut["score_cut"])
