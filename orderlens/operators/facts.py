@@ -287,7 +287,9 @@ def build_fact_orders(
     """
     tables = with_parsed_times(tables, settings.time_format)
     if census is None:
-        prices = value_counts(sold_items(tables, statuses=settings.statuses), "price")
+        totals = Observation()
+        prices = value_counts(sold_items(tables, statuses=settings.statuses), "price", totals=totals)
+        distinct_prices = totals.get["size"]
     else:
         prices = with_known(census, ["sold_price"]).select("sold_price", "rows").toDF("value", "weight")
     flag = _above_quantile(prices, settings.outlier_quantile, distinct_prices)

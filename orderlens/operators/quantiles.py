@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import nan_to_null, total
@@ -33,15 +33,22 @@ SKETCHES_PER_TASK = 32
 
 
 def value_counts(
-    rows: DataFrame, column: Column | str, keys: Sequence[str] = (), weight: str | None = None
+    rows: DataFrame,
+    column: Column | str,
+    keys: Sequence[str] = (),
+    weight: str | None = None,
+    totals: Observation | None = None,
 ) -> DataFrame:
     """A scratch table of ``keys``, each distinct ``value`` and its ``weight`` in rows.
 
     Null and NaN are left out. ``weight`` names a column that says how many rows a row stands for.
+    The table's write tells ``totals`` its ``size``.
     """
     counts = rows.groupBy(*keys, nan_to_null(column).alias("value")).agg(
         (F.sum(weight) if weight else F.count("*")).alias("weight")
     )
+    if totals is not None:
+        counts = counts.observe(totals, F.count("value").alias("size"))
     return materialize(counts).where(F.col("value").isNotNull())
 
 
