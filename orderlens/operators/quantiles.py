clean_with_time_format: pass a size to the quantile's fit test only if known

Symptom: Code that wraps fits_in_tasks with its two earlier arguments failed.
Evidence: The test of quantile thinning raised a TypeError on the third argument.
Fix: Make the earlier two-argument call whenever the size is not known.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1990 -> 1779 s, shuffle 4.18 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 9.45 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 9629 -> 7139 s, shuffle 24.68 -> 22.68 GB, spill 0.15 -> 0.19 GB, read 49.78 -> 55.99 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 840 -> 974 MB; with hot keys, at 1 GB of input CPU 2070 -> 1804 s, shuffle 4.17 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 9.32 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -68,7 +68,8 @@ def quantiles_of_counts(
 ) -> DataFrame:
     """:func:`exact_quantiles` for a caller who already has the :func:`value_counts`, and perhaps their ``size``."""
     for resolution in _RESOLUTIONS:
-        if fits_in_tasks(counts, keys, size):
+        fits = fits_in_tasks(counts, keys) if size is None else fits_in_tasks(counts, keys, size)
+        if fits:
             break
         in_cells = _in_cells(counts, resolution)
         cells = _mark_wanted(_cell_weights(in_cells, keys), quantiles.values(), keys)
